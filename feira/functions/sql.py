@@ -1,0 +1,29 @@
+"""Helpers for putting Python values and names into Spark SQL expressions."""
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: str | int | float | date | None) -> str:
+    """The SQL spelling of a value. A ``datetime`` stands for a zone-less UTC time."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value}'"
+    if isinstance(value, date):
+        return f"DATE '{value}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def one_of(value: str, choices: Iterable[str | int]) -> str:
+    return f"{value} IN ({', '.join(map(literal, choices))})"
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select`` or ``agg``, given as ``name="SQL expression"``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
