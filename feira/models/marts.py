@@ -1,0 +1,69 @@
+"""The models that follow staging: the view that protects contact data, and the marts."""
+
+from pyspark.sql import DataFrame
+
+from feira.functions.hashing import NAME_MASK, pseudonym
+from feira.functions.sql import literal
+from feira.functions.text import after_first_comma
+from feira.models.model import Model, unchanged
+from feira.models.staging import CUSTOMER_PII, STAGING
+from feira.storage.warehouse import Layer
+
+CUSTOMER_SECURITY = Model(
+    "int_customer_security",
+    Layer.INTERMEDIATE,
+    CUSTOMER_PII.name,
+    columns={
+        **unchanged(*CUSTOMER_PII.columns),
+        "email_hash": pseudonym("email"),
+        "phone_number_hash": pseudonym("phone_number"),
+        "real_name_masked": literal(NAME_MASK),
+        "home_address_generalized": after_first_comma("home_address"),
+    },
+)
+
+_ANONYMIZED = {
+    "customer_id": "customer_id",
+    "email_id": "email_hash",
+    "phone_id": "phone_number_hash",
+    "customer_name": "real_name_masked",
+    "city_state_zip": "home_address_generalized",
+    **unchanged("original_city", "original_state"),
+}
+
+CUSTOMERS_ANONYMIZED = Model(
+    "dim_customers_anonymized", Layer.MARTS, CUSTOMER_SECURITY.name, _ANONYMIZED, dict.fromkeys(_ANONYMIZED, "string")
+)
+
+CUSTOMERS_CRM = Model(
+    "dim_customers_crm", Layer.RESTRICTED, CUSTOMER_SECURITY.name, unchanged(*CUSTOMER_PII.columns), CUSTOMER_PII.contract
+)
+
+# Every other staging view is stored for analysts as it is.
+_STORED_VIEWS = [
+    Model(view.name.replace("stg_", "dim_"), Layer.MARTS, view.name, unchanged(*view.columns))
+    for view in STAGING.values()
+    if view is not CUSTOMER_PII
+]
+
+# All models by name, each after its parent.
+MODELS = {
+    model.name: model
+    for model in (*STAGING.values(), CUSTOMER_SECURITY, CUSTOMERS_ANONYMIZED, CUSTOMERS_CRM, *_STORED_VIEWS)
+}
+
+
+def lineage(model: Model) -> list[Model]:
+    """The models from the staging view down to this one."""
+    return [*lineage(MODELS[model.parent]), model] if model.parent in MODELS else [model]
+
+
+def source_table(model: Model) -> str:
+    return lineage(model)[0].parent
+
+
+def derive(model: Model, raw_rows: DataFrame) -> DataFrame:
+    """A model's rows, straight from its raw table."""
+    for step in lineage(model):
+        raw_rows = step.apply(raw_rows)
+    return raw_rows

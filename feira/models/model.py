@@ -1,0 +1,42 @@
+"""A model: a named, row-by-row reshaping of one table."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from feira.storage.warehouse import Layer
+
+
+@dataclass(frozen=True)
+class Model:
+    """``columns`` maps each output column to a SQL expression over ``parent``, a raw table or a model.
+
+    ``contract``, if given, declares the names and types that the output must have.
+    """
+
+    name: str
+    layer: Layer
+    parent: str
+    columns: Mapping[str, str]
+    contract: Mapping[str, str] | None = None
+
+    @property
+    def is_view(self) -> bool:
+        """Only the marts store data, so that each is a single projection of a single scan."""
+        return self.layer in (Layer.STAGING, Layer.INTERMEDIATE)
+
+    def apply(self, parent_rows: DataFrame) -> DataFrame:
+        """The model's rows, for a batch or a stream."""
+        return parent_rows.selectExpr(*self._select_list())
+
+    def query(self, parent_table: str) -> str:
+        """The same as a SQL statement over a catalog table."""
+        return f"SELECT {', '.join(self._select_list())} FROM {parent_table}"
+
+    def _select_list(self) -> list[str]:
+        return [f"{expression} AS `{name}`" for name, expression in self.columns.items()]
+
+
+def unchanged(*columns: str) -> dict[str, str]:
+    return {column: column for column in columns}
