@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.functions.numbers import great_circle_km, total
 from feira.functions.sql import named
 from feira.functions.text import has_content
-from feira.functions.times import day_of, month_of, seconds_between, whole_seconds_between
+from feira.functions.times import SECONDS_PER_DAY, day_of, month_of, seconds_between, whole_seconds_between
 from feira.geo.points import IN_BRAZIL, first_points
 from feira.models.entities import (
     DAYS_LATE,
@@ -23,7 +23,6 @@ from feira.operators.ranking import exact_medians
 from feira.sources.tables import read_table
 
 HAS_DURATION = f"{DELIVERED} >= {PURCHASED}"
-SECONDS_PER_DAY = 86_400
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000

@@ -1,6 +1,6 @@
 """Writing a DataFrame once while measuring it, and making one from a handful of values."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ def column_types(rows: DataFrame) -> dict[str, str]:
     return dict(rows.dtypes)
 
 
-def ddl(columns: dict[str, str]) -> str:
+def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 

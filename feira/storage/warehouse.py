@@ -160,21 +160,29 @@ class Table:
         self.register(version)
         return version
 
-    def replace_partitions(self, rows: DataFrame, column: str, values: Collection[str | int]) -> Version:
+    def replace_partitions(
+        self, rows: DataFrame, column: str, values: Collection[str | int], **measures: str
+    ) -> Version:
         """Publish the rows in place of the partitions ``values``, in one step; other files stay as they are.
 
-        The rows must all lie in those partitions, whose values must be fit for folder names.
+        The rows must all lie in those partitions, whose values must be fit for folder names. The facts
+        of the version describe the new rows only.
         """
         columns = self._admitted_columns(rows)
         columns[column] = columns.pop(column)
         previous, stamp, root = self.versions.current(), new_stamp(), self.versions.root
-        rows.withColumn("version", F.lit(stamp)).write.mode("append").partitionBy(column, "version").parquet(root)
+        facts = measured(
+            rows.withColumn("version", F.lit(stamp)),
+            lambda observed: observed.write.mode("append").partitionBy(column, "version").parquet(root),
+            **measures,
+        )
+        facts |= {"columns": columns, "partition": column}
 
         replaced = {f"{column}={value}" for value in values}
         kept = [folder for folder in (previous.folders if previous else ()) if folder.split("/")[0] not in replaced]
         candidates = [f"{partition}/version={stamp}" for partition in replaced]
         written = [folder for folder in candidates if self.versions.files.exists(f"{root}/{folder}")]
-        version = self.versions.publish(previous, sorted(kept + written), {"columns": columns, "partition": column})
+        version = self.versions.publish(previous, sorted(kept + written), facts)
         self.register(version)
         return version
 

@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.functions.sql import named
 from feira.sources.schemas import SCHEMAS
 from feira.storage.frames import ddl, small_table
+from feira.storage.versions import Version
 from feira.storage.warehouse import Layer, Table, Warehouse
 
 BATCH = "batch_id"
 
 # No row may be dropped for being late, so state is never evicted and has to live on disk, not on the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -59,19 +62,10 @@ def run_stream(
 
     The number of state partitions is fixed by the first run, at ``spark.sql.shuffle.partitions``.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # A sink may read its batch several times, but the stream's state must advance exactly once.
-        batch.persist()
-        try:
-            sink(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     with _settings(warehouse.spark, STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(handle)
+            .foreachBatch(sink)
             .option("checkpointLocation", f"{warehouse.location(Layer.STREAMS)}/{name}")
             .trigger(availableNow=True)
             .start()
@@ -82,16 +76,23 @@ def run_stream(
         query.stop()
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_batch(table: Table, rows: DataFrame, batch_id: int, **measures: str) -> Version:
     """Add a batch as a partition of its own, so that a repeat of it replaces rather than doubles."""
-    table.replace_partitions(rows.selectExpr("*", f"{batch_id}L AS {BATCH}"), BATCH, [batch_id])
+    return table.replace_partitions(rows.selectExpr("*", f"{batch_id}L AS {BATCH}"), BATCH, [batch_id], **measures)
+
+
+def result(table: Table, columns: Mapping[str, str]) -> DataFrame:
+    """These columns of what a stream has written so far; no rows if nothing has arrived yet."""
+    return table.read().selectExpr(*columns) if table.exists() else small_table(table.warehouse.spark, [], ddl(columns))
 
 
-def result(table: Table, like: DataFrame) -> DataFrame:
-    """What a stream has written so far, in the columns of ``like``; no rows if nothing has arrived yet."""
-    if table.exists():
-        return table.read().select(*like.columns)
-    return small_table(table.warehouse.spark, [], ddl(dict(like.dtypes)))
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once although it feeds several tables."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @contextmanager

@@ -1,21 +1,31 @@
 """The streaming jobs. Each works off what has arrived since its last run and returns its table as it then stands."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from feira.functions.sql import named
-from feira.functions.times import as_instant, day_of, parsed_time, seconds_between
+from feira.functions.sql import literal, named
+from feira.functions.times import SECONDS_PER_DAY, as_instant, day_of, parsed_time, seconds_between
 from feira.models.entities import PURCHASED
 from feira.models.marts import CUSTOMERS_ANONYMIZED, CUSTOMERS_CRM, derive
+from feira.operators.joins import lookup
 from feira.operators.merging import keep_last
 from feira.quality.quarantine import judge_payments
 from feira.rates.answers import BRL_TO_USD, parse_answers, quotes_of
 from feira.rates.history import MERGE_ORDER, RATE_COLUMNS
 from feira.session import run_together
+from feira.storage.frames import column_types
 from feira.storage.warehouse import Layer, Warehouse
-from feira.streaming.feeds import BATCH, Arrivals, append_batch, first_arrivals, result, run_stream
+from feira.streaming.feeds import BATCH, Arrivals, append_batch, cached, first_arrivals, result, run_stream
+
+ALERT_COLUMNS = {
+    "line_no": "bigint",
+    "order_id": "string",
+    "customer_id": "string",
+    "review_score": "bigint",
+    "purchased_at": "timestamp",
+    "answered_at": "timestamp",
+}
 
 
 def upsert_arriving_rates(warehouse: Warehouse, arrivals: Arrivals, opening: DataFrame) -> DataFrame:
@@ -32,9 +42,13 @@ def upsert_arriving_rates(warehouse: Warehouse, arrivals: Arrivals, opening: Dat
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored = history.read() if history.exists() else opening
-        merged = keep_last(stored.unionByName(quotes_of(batch), allowMissingColumns=True), ["rate_date"], MERGE_ORDER)
-        failed = batch.where("outcome != 'ok'").drop("quotes")
-        run_together(warehouse.spark, [partial(history.replace, merged), partial(append_batch, failures, failed, batch_id)])
+        with cached(batch):
+            candidates = stored.unionByName(quotes_of(batch), allowMissingColumns=True)
+            steps = [
+                partial(history.replace, keep_last(candidates, ["rate_date"], MERGE_ORDER)),
+                partial(append_batch, failures, batch.where("outcome != 'ok'").drop("quotes"), batch_id),
+            ]
+            run_together(warehouse.spark, steps)
 
     run_stream(warehouse, "rates", answers, merge)
     if not history.exists():
@@ -54,7 +68,7 @@ def protect_arriving_customers(warehouse: Warehouse, arrivals: Arrivals) -> Data
         )
 
     run_stream(warehouse, "customers", customers, split)
-    return result(protected, derive(CUSTOMERS_ANONYMIZED, customers))
+    return result(protected, CUSTOMERS_ANONYMIZED.contract)
 
 
 def count_arriving_orders(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
@@ -95,7 +109,7 @@ def count_arriving_orders(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame
         table.replace(totals, **{BATCH: str(batch_id)})
 
     run_stream(warehouse, "order_counts", first_arrivals(headers), add, "update")
-    return result(table, as_counts(headers))
+    return result(table, column_types(as_counts(headers)))
 
 
 def check_arriving_payments(warehouse: Warehouse, arrivals: Arrivals, raw_orders: DataFrame) -> DataFrame:
@@ -106,57 +120,60 @@ def check_arriving_payments(warehouse: Warehouse, arrivals: Arrivals, raw_orders
     order_ids = raw_orders.select("order_id").distinct()
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_payments(batch, order_ids).persist()
-        try:
+        with cached(judge_payments(batch, order_ids)) as judged:
             append_batch(clean, judged.where("verdict = 'accepted'").drop("verdict"), batch_id)
             append_batch(quarantine, judged.where("verdict != 'accepted'"), batch_id)
-        finally:
-            judged.unpersist()
 
     run_stream(warehouse, "payments", first_arrivals(payments), route, "update")
-    accepted = result(clean, payments).selectExpr("*", "'accepted' AS verdict")
-    return accepted.union(result(quarantine, accepted))
+    accepted = result(clean, column_types(payments)).selectExpr("*", "'accepted' AS verdict")
+    return accepted.union(result(quarantine, column_types(accepted)))
 
 
-def alert_on_low_reviews(
-    warehouse: Warehouse, arrivals: Arrivals, within: timedelta = timedelta(days=30), lanes: int = 4
-) -> DataFrame:
-    """Raise an alert for each review of 1 or 2 stars that was given ``within`` this time of its order's purchase.
+def alert_on_low_reviews(warehouse: Warehouse, arrivals: Arrivals, within_days: int = 30) -> DataFrame:
+    """Raise an alert for each review of 1 or 2 stars given at most ``within_days`` after its order's purchase.
 
-    Either side may arrive first. Streams can't split a hot key adaptively, so an order's reviews are
-    spread over ``lanes`` join keys and the order waits in each; ``lanes`` is fixed by the first run.
+    Either side may come first, and arbitrarily late. A stream-to-stream join would have to keep
+    every order in its state for ever, and can't split a hot key. So both feeds are logged in one
+    slim table, and each batch joins the stretch of that log that lies near it in time. An alert
+    belongs to the batch that completes it.
     """
-    spark, table = warehouse.spark, warehouse.table(Layer.MARTS, "low_review_alerts")
+    spark = warehouse.spark
+    log, table = warehouse.table(Layer.STREAMS, "review_alert_events"), warehouse.table(Layer.MARTS, "low_review_alerts")
     reviews = (
         arrivals.stream(spark, "order_reviews")
         .where("review_score IN (1, 2)")
-        .selectExpr(
-            "line_no",
-            "order_id",
-            "review_score",
-            f"{parsed_time('review_answer_timestamp')} AS answered",
-            f"int(pmod(hash(line_no), {lanes})) AS lane",
-        )
-        .where("answered IS NOT NULL")
+        .selectExpr("order_id", "line_no", "review_score", f"{parsed_time('review_answer_timestamp')} AS happened")
     )
-    headers = (
-        arrivals.stream(spark, "raw_orders")
-        .where(f"{PURCHASED} IS NOT NULL")
-        .select("order_id", "customer_id", PURCHASED)
-        .dropDuplicates(["order_id"])
-        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    headers = arrivals.stream(spark, "raw_orders").selectExpr("order_id", "customer_id", f"{PURCHASED} AS happened")
+    events = (
+        reviews.unionByName(headers, allowMissingColumns=True)
+        .where("happened IS NOT NULL")
+        .selectExpr("*", f"{day_of('happened')} AS day")
     )
-    alerts = (
-        reviews.join(headers, ["order_id", "lane"])
-        .where(f"{seconds_between(PURCHASED, 'answered')} BETWEEN 0 AND {within.total_seconds()}")
-        .selectExpr(
-            "line_no",
-            "order_id",
-            "customer_id",
-            "review_score",
-            f"{as_instant(PURCHASED)} AS purchased_at",
-            f"{as_instant('answered')} AS answered_at",
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        version = append_batch(log, batch, batch_id, first_day="min(day)", last_day="max(day)")
+        first, last = literal(version.facts["first_day"]), literal(version.facts["last_day"])
+        near = log.read(version).where(f"day BETWEEN date_sub({first}, {within_days}) AND date_add({last}, {within_days})")
+        purchases = (
+            near.where("line_no IS NULL")
+            .groupBy("order_id", "customer_id", *named(purchased="happened"))
+            .agg(*named(order_batch=f"min({BATCH})"))
         )
-    )
-    run_stream(warehouse, "review_alerts", alerts, partial(append_batch, table))
-    return result(table, alerts)
+        alerts = (
+            lookup(near.where("line_no IS NOT NULL").drop("customer_id"), purchases, "order_id", "inner")
+            .where(f"greatest({BATCH}, order_batch) = {batch_id}")
+            .where(f"{seconds_between('purchased', 'happened')} BETWEEN 0 AND {within_days * SECONDS_PER_DAY}")
+            .selectExpr(
+                "line_no",
+                "order_id",
+                "customer_id",
+                "review_score",
+                f"{as_instant('purchased')} AS purchased_at",
+                f"{as_instant('happened')} AS answered_at",
+            )
+        )
+        append_batch(table, alerts, batch_id)
+
+    run_stream(warehouse, "review_alerts", events, match)
+    return result(table, ALERT_COLUMNS)
