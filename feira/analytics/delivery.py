@@ -1,105 +1,77 @@
 """How long deliveries take, what they cost, and what a delay does to reviews."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from feira.functions.numbers import great_circle_km, total
-from feira.functions.sql import named
+from feira.functions.columns import named
+from feira.functions.numbers import great_circle_km, or_zero, ratio, total
 from feira.functions.text import has_content
-from feira.functions.times import SECONDS_PER_DAY, day_of, month_of, seconds_between, whole_seconds_between
-from feira.geo.points import IN_BRAZIL, first_points
+from feira.functions.times import SECOND, day_of, elapsed, fractional_days, month_of
+from feira.geo.points import PREFIX, first_points, in_brazil
 from feira.models.entities import (
-    DAYS_LATE,
     DELIVERED,
+    LOW_SCORE,
     PROMISED,
     PURCHASED,
-    customer_states,
-    latest_review,
-    order_lines,
-    orders,
-    seller_states,
+    Shop,
+    days_late,
+    distinct_lines,
+    valid_score,
 )
+from feira.operators.calendar import fill_days
 from feira.operators.joins import lookup
 from feira.operators.ranking import exact_medians
-from feira.sources.tables import read_table
-
-HAS_DURATION = f"{DELIVERED} >= {PURCHASED}"
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
+QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+
+# Orders with these statuses will never be delivered.
+CALLED_OFF = ("canceled", "unavailable")
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and exact median delivery time, and the share of late orders, per customer state and purchase month."""
-    deliveries = orders(
-        read_table(spark, data_dir, "raw_orders"),
-        "customer_id",
-        f"{month_of(PURCHASED)} AS purchase_month",
-        f"double({seconds_between(PURCHASED, DELIVERED)}) / {SECONDS_PER_DAY} AS days",
-        f"{DAYS_LATE} > 0 AS is_late",
-        where=HAS_DURATION,
+    deliveries = _deliveries(
+        Shop(spark, data_dir),
+        purchase_month=month_of(PURCHASED),
+        days=fractional_days(PURCHASED, DELIVERED),
+        is_late=days_late() > 0,
     )
     keys = ["customer_state", "purchase_month"]
-    return exact_medians(
-        lookup(deliveries, customer_states(read_table(spark, data_dir, "raw_customers")), "customer_id"),
-        keys,
-        {"median_days": "days"},
-        order_count="count(*)",
-        mean_days="avg(days)",
-        promised_count="count(is_late)",
-        late_count="count_if(is_late)",
-    ).selectExpr(
-        *keys,
-        "order_count",
-        "mean_days",
-        "median_days",
-        "promised_count",
-        "late_count",
-        "try_divide(late_count, promised_count) AS late_share",
-    )
+    volume = {"order_count": F.count("*"), "mean_days": F.avg("days")}
+    promised, late = F.count("is_late"), F.count_if("is_late")
+    punctuality = {"promised_count": promised, "late_count": late, "late_share": ratio(late, promised)}
+    groups = exact_medians(deliveries, keys, {"median_days": "days"}, **volume, **punctuality)
+    return groups.select(*keys, *volume, "median_days", *punctuality)
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated delivery-time quantiles per route from seller state to customer state, for setting promises."""
-    deliveries = lookup(
-        orders(
-            read_table(spark, data_dir, "raw_orders"),
-            "customer_id",
-            f"{whole_seconds_between(PURCHASED, DELIVERED)} AS seconds",
-            where=HAS_DURATION,
-        ),
-        customer_states(read_table(spark, data_dir, "raw_customers")).where("customer_state != ''"),
-        "customer_id",
-        "inner",
-    )
-    sellers = seller_states(read_table(spark, data_dir, "sellers")).where("seller_state != ''")
-    origins = lookup(read_table(spark, data_dir, "order_items"), sellers, "seller_id", "inner")
-    route = ("seller_state", "customer_state")
+    shop, route = Shop(spark, data_dir), ("seller_state", "customer_state")
+    deliveries = _deliveries(shop, seconds=elapsed(PURCHASED, DELIVERED, SECOND)).where(F.col("customer_state") != "")
+    sellers = shop.seller_states().where(F.col("seller_state") != "")
+    origins = lookup(shop.table("order_items"), sellers, "seller_id", "inner").select("order_id", "seller_state")
+    quantiles = F.percentile_approx("seconds", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        lookup(origins.select("order_id", "seller_state").distinct(), deliveries, "order_id", "inner")
+        lookup(origins.distinct(), deliveries, "order_id", "inner")
         .groupBy(*route)
-        .agg(*named(order_count="count(*)", q=f"percentile_approx(seconds, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"))
-        .selectExpr(*route, "order_count", "q[0] AS p50_seconds", "q[1] AS p90_seconds", "q[2] AS p99_seconds")
+        .agg(F.count("*").alias("order_count"), *(quantiles[place].alias(name) for place, name in enumerate(QUANTILES)))
     )
 
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest review scores of orders by how many days after the promised day they arrived."""
-    reviews = latest_review(
-        read_table(spark, data_dir, "order_reviews"), score="review_score", commented=has_content("review_comment_message")
-    )
-    return (
-        orders(read_table(spark, data_dir, "raw_orders"), f"{DAYS_LATE} AS days_late")
-        .join(reviews.where("score BETWEEN 1 AND 5"), "order_id")
-        .groupBy("days_late")
-        .agg(
-            *named(
-                order_count="count(*)",
-                mean_score="avg(score)",
-                low_share="count_if(score <= 2) / count(*)",
-                commented_count="count_if(commented)",
-            )
-        )
+    shop = Shop(spark, data_dir)
+    reviews = shop.latest_reviews(score=valid_score(), commented=has_content("review_comment_message"))
+    measures = named(
+        order_count=F.count("*"),
+        mean_score=F.avg("score"),
+        low_share=F.count_if(F.col("score") <= LOW_SCORE) / F.count("*"),
+        commented_count=F.count_if("commented"),
     )
+    scored = shop.orders(days_late().alias("days_late")).join(reviews.where(F.isnotnull("score")), "order_id")
+    return scored.groupBy("days_late").agg(*measures)
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,60 +80,69 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     An order is not joined to each day it is open. It adds one on the day that it becomes open or
     overdue and takes one away on delivery, and the running totals go over one row per calendar day.
     """
-    spans = orders(
-        read_table(spark, data_dir, "raw_orders"),
-        f"{day_of(PURCHASED)} AS purchased",
-        f"{day_of(DELIVERED)} AS delivered",
-        f"IF({PROMISED} IS NULL, NULL, greatest({day_of(PURCHASED)}, {day_of(PROMISED)} + 1)) AS overdue_from",
-        where=f"{PURCHASED} IS NOT NULL AND (order_status IS NULL OR order_status NOT IN ('canceled', 'unavailable'))",
-    ).selectExpr(
-        "*",
-        "int(delivered IS NULL OR delivered > purchased) AS gets_open",
-        "int(delivered IS NULL OR delivered > overdue_from) AS gets_overdue",
+    is_expected = F.isnull("order_status") | ~F.col("order_status").isin(*CALLED_OFF)
+    overdue_from = F.when(F.isnotnull(PROMISED), F.greatest(day_of(PURCHASED), F.date_add(day_of(PROMISED), 1)))
+    orders = Shop(spark, data_dir).orders(
+        *named(purchased=day_of(PURCHASED), overdue_from=overdue_from, delivered=day_of(DELIVERED)),
+        where=F.isnotnull(PURCHASED) & is_expected,
     )
-    changes = (
-        spans.selectExpr(
-            """stack(3, purchased, 1, gets_open, 0,
-                        overdue_from, 0, 0, gets_overdue,
-                        delivered, 0, -gets_open, -gets_overdue) AS (day, purchases, opened, overdue)"""
-        )
-        .where("day IS NOT NULL")
+
+    def still_open(day: str) -> Column:
+        return or_zero((F.isnull("delivered") | (F.col("delivered") > F.col(day))).cast("int"))
+
+    def change(day: str, purchases: int = 0, opened: Column | int = 0, overdue: Column | int = 0) -> Column:
+        return F.struct(*named(day=day, purchases=F.lit(purchases), opened=F.lit(opened), overdue=F.lit(overdue)))
+
+    changes = F.array(
+        change("purchased", purchases=1, opened=still_open("purchased")),
+        change("overdue_from", overdue=still_open("overdue_from")),
+        change("delivered", opened=-still_open("purchased"), overdue=-still_open("overdue_from")),
+    )
+    counters = ("purchases", "opened", "overdue")
+    days = (
+        orders.select(F.inline(changes))
+        .where(F.isnotnull("day"))
         .groupBy("day")
-        .agg(*named(purchases="sum(purchases)", opened="sum(opened)", overdue="coalesce(sum(overdue), 0)"))
+        .agg(*(F.sum(counter).alias(counter) for counter in counters))
     )
-    levels = changes.selectExpr(
-        "day",
-        "purchases",
-        "sum(opened) OVER (ORDER BY day) AS open_count",
-        "sum(overdue) OVER (ORDER BY day) AS overdue_count",
-        "lead(day) OVER (ORDER BY day) - 1 AS unchanged_until",
-        "min(IF(purchases > 0, day, NULL)) OVER () AS first_day",
-        "max(IF(purchases > 0, day, NULL)) OVER () AS last_day",
-    ).where("day BETWEEN first_day AND last_day")
-    return levels.selectExpr("*", "explode(sequence(day, least(unchanged_until, last_day))) AS calendar_day").selectExpr(
-        "calendar_day", "IF(calendar_day = day, purchases, 0) AS purchased_count", "open_count", "overdue_count"
+    so_far, from_here = Window.orderBy("day"), Window.orderBy(F.desc("day"))
+    levels = fill_days(days, "day", zeros=counters).select(
+        *named(
+            calendar_day="day",
+            purchased_count="purchases",
+            open_count=F.sum("opened").over(so_far),
+            overdue_count=F.sum("overdue").over(so_far),
+            in_season=(F.sum("purchases").over(so_far) > 0) & (F.sum("purchases").over(from_here) > 0),
+        )
     )
+    return levels.where("in_season").drop("in_season")
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str, band_km: int = 250) -> DataFrame:
-    """Lines, prices and freight by the distance from seller to customer. Lines that can't be placed form the null band."""
-    points = first_points(read_table(spark, data_dir, "geolocation")).where(IN_BRAZIL)
+    """Lines, prices and freight by the distance from seller to customer. Lines without one form the null band."""
+    shop = Shop(spark, data_dir)
+    points = first_points(shop.table("geolocation")).where(in_brazil("latitude", "longitude"))
 
     def located(table: str, role: str) -> DataFrame:
-        rows = read_table(spark, data_dir, table).selectExpr(
-            f"{role}_id", f"{role}_zip_code_prefix AS geolocation_zip_code_prefix"
-        )
-        return lookup(rows, points, "geolocation_zip_code_prefix", "inner").selectExpr(
-            f"{role}_id", f"latitude AS {role}_lat", f"longitude AS {role}_lng"
-        )
-
-    headers = orders(read_table(spark, data_dir, "raw_orders"), "customer_id")
-    destinations = lookup(headers, located("raw_customers", "customer"), "customer_id", "inner")
-    lines = order_lines(read_table(spark, data_dir, "order_items"), "seller_id", "price", "freight_value")
-    distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
+        rows = shop.table(table).withColumnRenamed(f"{role}_zip_code_prefix", PREFIX)
+        places = lookup(rows, points, PREFIX, "inner").select(f"{role}_id", "latitude", "longitude")
+        return places.toDF(f"{role}_id", f"{role}_lat", f"{role}_lng")
+
+    origins = lookup(shop.table("order_items"), located("sellers", "seller"), "seller_id")
+    lines = distinct_lines(origins, "seller_lat", "seller_lng", "price", "freight_value")
+    destinations = lookup(shop.orders("customer_id"), located("raw_customers", "customer"), "customer_id", "inner")
+    measures = named(
+        item_count=F.count("*"), price_total=total("price"), freight_total=total("freight_value"), mean_km=F.avg("km")
+    )
     return (
-        lookup(lookup(lines, destinations, "order_id"), located("sellers", "seller"), "seller_id")
-        .selectExpr("price", "freight_value", f"{distance} AS km")
-        .groupBy(*named(band_km=f"floor(km / {band_km}) * {band_km}"))
-        .agg(*named(item_count="count(*)", price_total=total("price"), freight_total=total("freight_value"), mean_km="avg(km)"))
+        lookup(lines, destinations, "order_id")
+        .withColumn("km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
+        .groupBy((F.floor(F.col("km") / band_km) * band_km).alias("band_km"))
+        .agg(*measures)
     )
+
+
+def _deliveries(shop: Shop, **columns: Column) -> DataFrame:
+    """The orders that have a delivery time, with the given columns and their ``customer_state``."""
+    orders = shop.orders("customer_id", *named(**columns), where=F.col(DELIVERED) >= F.col(PURCHASED))
+    return lookup(orders, shop.customer_states(), "customer_id")

@@ -1,55 +1,46 @@
 """Wide tables with one row per order or per seller."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.numbers import money
-from feira.functions.sql import named
+from feira.functions.columns import named
+from feira.functions.numbers import money, or_zero
 from feira.functions.times import as_instant, parsed_time
-from feira.models.entities import (
-    PURCHASED,
-    customer_states,
-    latest_review,
-    order_lines,
-    order_payments_total,
-    order_scores,
-    orders,
-)
+from feira.models.entities import HANDED_OVER, PURCHASED, Shop, valid_score
 from feira.operators.joins import lookup
-from feira.sources.tables import read_table
 from feira.storage.warehouse import Layer, Warehouse
 
 
 def order_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One row per order with its lines, payments, review and customer state.
 
-    Each child table is reduced to one row per order before the join, so no amount is multiplied.
+    Each child table is reduced to one row per order before the join, so no amount is multiplied, and
+    the joins need no further shuffle.
     """
-    headers = lookup(
-        orders(read_table(spark, data_dir, "raw_orders"), "customer_id", "order_status", PURCHASED),
-        customer_states(read_table(spark, data_dir, "raw_customers")),
-        "customer_id",
-    )
-    baskets = (
-        order_lines(read_table(spark, data_dir, "order_items"), "seller_id", "price", "freight_value")
-        .groupBy("order_id")
-        .agg(*named(items="count(*)", sellers="count(DISTINCT seller_id)", price="sum(price)", freight="sum(freight_value)"))
+    shop = Shop(spark, data_dir)
+    headers = lookup(shop.table("raw_orders"), shop.customer_states(), "customer_id").dropDuplicates(["order_id"])
+    basket = named(
+        items=F.count("*"), sellers=F.count_distinct("seller_id"), price=F.sum("price"), freight=F.sum("freight_value")
     )
+    baskets = shop.lines("seller_id", "price", "freight_value").groupBy("order_id").agg(*basket)
     facts = (
         headers.join(baskets, "order_id", "left")
-        .join(order_payments_total(read_table(spark, data_dir, "order_payments")), "order_id", "left")
-        .join(latest_review(read_table(spark, data_dir, "order_reviews"), review_score="review_score"), "order_id", "left")
-        .selectExpr(
+        .join(shop.paid_per_order(), "order_id", "left")
+        .join(shop.latest_reviews(review_score="review_score"), "order_id", "left")
+        .select(
             "order_id",
             "customer_id",
             "order_status",
-            f"{as_instant(PURCHASED)} AS purchased_at",
+            as_instant(PURCHASED).alias("purchased_at"),
             "customer_state",
-            "coalesce(items, 0) AS item_count",
-            "coalesce(sellers, 0) AS seller_count",
-            f"{money('price')} AS price_total",
-            f"{money('freight')} AS freight_total",
-            "coalesce(payment_count, 0) AS payment_count",
-            f"{money('paid')} AS paid_total",
+            *named(
+                item_count=or_zero("items"),
+                seller_count=or_zero("sellers"),
+                price_total=money("price"),
+                freight_total=money("freight"),
+                payment_count=or_zero("payment_count"),
+                paid_total=money("paid"),
+            ),
             "review_score",
         )
     )
@@ -58,40 +49,24 @@ def order_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue, missed hand-over deadlines and review score of every seller. An order's score counts once."""
-    headers = orders(read_table(spark, data_dir, "raw_orders"), "order_delivered_carrier_date AS handed_over").join(
-        order_scores(read_table(spark, data_dir, "order_reviews")), "order_id", "left"
-    )
-    lines = order_lines(
-        read_table(spark, data_dir, "order_items"), "seller_id", "price", f"{parsed_time('shipping_limit_date')} AS deadline"
-    )
-    per_order = (
+    shop = Shop(spark, data_dir)
+    headers = shop.orders(HANDED_OVER).join(shop.latest_reviews(score=valid_score()), "order_id", "left")
+    lines = shop.lines("seller_id", "price", parsed_time("shipping_limit_date").alias("deadline"))
+
+    is_late = F.col(HANDED_OVER) > F.col("deadline")
+    sums = {"items": F.count("*"), "revenue": F.sum("price"), "timed": F.count(is_late), "late": F.count_if(is_late)}
+    per_seller = (
         lookup(lines, headers, "order_id", "inner")
-        .groupBy("seller_id", "order_id")
-        .agg(
-            *named(
-                items="count(*)",
-                revenue="sum(price)",
-                timed="count(handed_over > deadline)",
-                late="count_if(handed_over > deadline)",
-                score="max(score)",
-            )
-        )
+        .groupBy("seller_id", "order_id", "score")
+        .agg(*named(**sums))
+        .groupBy("seller_id")
+        .agg(*(F.sum(name).alias(name) for name in sums), *named(orders=F.count("*"), mean_review_score=F.avg("score")))
     )
-    per_seller = per_order.groupBy("seller_id").agg(
-        *named(
-            items="sum(items)", orders="count(*)", revenue="sum(revenue)", timed="sum(timed)", late="sum(late)", score="avg(score)"
-        )
-    )
-    return (
-        read_table(spark, data_dir, "sellers")
-        .join(per_seller, "seller_id", "left")
-        .selectExpr(
-            "seller_id",
-            "coalesce(items, 0) AS item_count",
-            "coalesce(orders, 0) AS order_count",
-            f"{money('revenue')} AS revenue",
-            "coalesce(timed, 0) AS timed_items",
-            "coalesce(late, 0) AS late_items",
-            "score AS mean_review_score",
-        )
+    totals = named(
+        item_count=or_zero("items"),
+        order_count=or_zero("orders"),
+        revenue=money("revenue"),
+        timed_items=or_zero("timed"),
+        late_items=or_zero("late"),
     )
+    return shop.table("sellers").join(per_seller, "seller_id", "left").select("seller_id", *totals, "mean_review_score")

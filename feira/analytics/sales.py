@@ -1,50 +1,42 @@
 """What sells, where, and how it is paid for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from feira.functions.numbers import money, ratio, total
-from feira.functions.sql import named
+from feira.functions.columns import named
+from feira.functions.numbers import or_zero, ratio, total
 from feira.functions.text import unless_empty
 from feira.functions.times import month_of
-from feira.models.entities import (
-    IS_COMPLETED_SALE,
-    IS_DELIVERED,
-    PURCHASED,
-    customer_states,
-    order_lines,
-    orders,
-    seller_states,
-)
+from feira.models import staging
+from feira.models.entities import PURCHASED, Shop, distinct_lines, is_completed_sale, is_delivered, purchase_date
 from feira.operators.cooccurrence import frequent_pairs
 from feira.operators.joins import lookup
-from feira.rates.conversion import PURCHASE_DATE, rates_in_force
-from feira.sources.tables import read_table
-
-# A category's products are ranked in this many slices first, so that no task ranks a whole category.
-RANKING_SLICES = 1024
+from feira.operators.merging import union_all
+from feira.operators.ranking import top_per_group
+from feira.rates.conversion import rates_in_force
+from feira.storage.frames import materialize
 
 
 def category_monthly_revenue_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of delivered orders per month and English category name, in reais and in dollars."""
-    raw_orders = read_table(spark, data_dir, "raw_orders")
-    sales = orders(raw_orders, PURCHASE_DATE, where=IS_COMPLETED_SALE)
-    categories = lookup(
-        read_table(spark, data_dir, "products"), read_table(spark, data_dir, "category_translation"), "product_category_name"
-    ).selectExpr("product_id", "coalesce(product_category_name_english, product_category_name) AS category")
-    lines = lookup(order_lines(read_table(spark, data_dir, "order_items"), "product_id", "price"), sales, "order_id", "inner")
+    shop = Shop(spark, data_dir)
+    categories = lookup(shop.table("products"), shop.table("category_translation"), "product_category_name").select(
+        "product_id", F.coalesce("product_category_name_english", "product_category_name").alias("category")
+    )
+    category = F.coalesce("category", F.lit(staging.UNKNOWN)).alias("category")
+    lines = distinct_lines(lookup(shop.table("order_items"), categories, "product_id"), category, "price")
+    measures = named(
+        item_count=F.count("*"),
+        order_count=F.count_distinct("order_id"),
+        revenue_brl=total("price"),
+        revenue_usd=or_zero(F.sum(F.col("price") * F.col("exchange_rate"))),
+        unconverted_items=F.count_if(F.isnull("exchange_rate")),
+    )
     return (
-        lookup(lines, categories, "product_id")
-        .join(rates_in_force(read_table(spark, data_dir, "exchange_rates"), raw_orders), "purchase_date", "left")
-        .groupBy(*named(purchase_month=month_of("purchase_date"), category="coalesce(category, 'unknown')"))
-        .agg(
-            *named(
-                item_count="count(*)",
-                order_count="count(DISTINCT order_id)",
-                revenue_brl=total("price"),
-                revenue_usd="coalesce(sum(price * exchange_rate), 0)",
-                unconverted_items="count_if(exchange_rate IS NULL)",
-            )
-        )
+        lookup(lines, shop.orders(purchase_date(), where=is_completed_sale()), "order_id", "inner")
+        .join(rates_in_force(shop.table("exchange_rates"), shop.table("raw_orders")), "purchase_date", "left")
+        .groupBy(month_of("purchase_date").alias("purchase_month"), "category")
+        .agg(*measures)
     )
 
 
@@ -54,113 +46,71 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     An order has one customer state but may have many seller states. So the sellers' side is rolled
     up within each order, after which orders can simply be counted, with no distinct count per total.
     """
+    shop = Shop(spark, data_dir)
 
-    def or_unknown(state: str) -> str:
-        return f"coalesce({unless_empty(state)}, 'unknown')"
+    def itself_and_total(state: str) -> Column:
+        return F.explode(F.array(F.coalesce(unless_empty(state), F.lit(staging.UNKNOWN)), F.lit(None)))
 
-    lines = order_lines(read_table(spark, data_dir, "order_items"), "seller_id", "price", "freight_value")
+    origins = lookup(shop.table("order_items"), shop.seller_states(), "seller_id")
+    destinations = lookup(shop.orders("customer_id", where=is_delivered()), shop.customer_states(), "customer_id")
     per_order = (
-        lookup(lines, seller_states(read_table(spark, data_dir, "sellers")), "seller_id")
-        .selectExpr("order_id", f"{or_unknown('seller_state')} AS seller_state", "price", "freight_value")
-        .groupingSets([["order_id", "seller_state"], ["order_id"]], "order_id", "seller_state")
-        .agg(*named(items="count(*)", price="sum(price)", freight="sum(freight_value)"))
+        lookup(distinct_lines(origins, "seller_state", "price", "freight_value"), destinations, "order_id", "inner")
+        .withColumn("seller_state", itself_and_total("seller_state"))
+        .groupBy("order_id", "customer_state", "seller_state")
+        .agg(*named(items=F.count("*"), price=F.sum("price"), freight=F.sum("freight_value")))
+        .withColumn("customer_state", itself_and_total("customer_state"))
     )
-    buyers = lookup(
-        orders(read_table(spark, data_dir, "raw_orders"), "customer_id", where=IS_DELIVERED),
-        customer_states(read_table(spark, data_dir, "raw_customers")),
-        "customer_id",
-    )
-    cells = lookup(per_order, buyers, "order_id", "inner").selectExpr(
-        f"explode(array({or_unknown('customer_state')}, NULL)) AS customer_state", "seller_state", "items", "price", "freight"
-    )
-    empty_total = spark.range(1).selectExpr("0L AS items")
-    return (
-        cells.unionByName(empty_total, allowMissingColumns=True)
-        .groupBy("customer_state", "seller_state")
-        .agg(
-            *named(
-                item_count="sum(items)",
-                order_count="count_if(items > 0)",
-                price_total=total("price"),
-                freight_total=total("freight"),
-            )
-        )
+    # A row of nothing, so that the grand total exists even without sales.
+    nothing = spark.range(1).select(F.lit(0).alias("items"))
+    measures = named(
+        item_count=F.sum("items"),
+        order_count=F.count("order_id"),
+        price_total=total("price"),
+        freight_total=total("freight"),
     )
+    return union_all([per_order, nothing]).groupBy("customer_state", "seller_state").agg(*measures)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The best-selling products of each category by delivered revenue, next to the whole category's revenue."""
-    lines = order_lines(read_table(spark, data_dir, "order_items"), "product_id", "price")
-    revenues = (
-        lookup(lines, orders(read_table(spark, data_dir, "raw_orders"), where=IS_DELIVERED), "order_id", "semi")
+    shop = Shop(spark, data_dir)
+    revenues, _ = materialize(
+        lookup(shop.lines("product_id", "price"), shop.orders(where=is_delivered()), "order_id", "semi")
         .groupBy("product_id")
-        .agg(*named(item_count="count(*)", revenue=total("price")))
+        .agg(*named(item_count=F.count("*"), revenue=total("price")))
+        .join(staging.products(shop.table("products")).select("product_id", "category_name"), "product_id")
     )
-    products = read_table(spark, data_dir, "products").selectExpr(
-        "product_id",
-        "coalesce(product_category_name, 'unknown') AS category_name",
-        f"pmod(hash(product_id), {RANKING_SLICES}) AS slice",
+    leaders = top_per_group(revenues, ["category_name"], [F.desc("revenue"), "product_id"], top, rank="sales_rank")
+    categories = revenues.groupBy("category_name").agg(total("revenue").alias("category_revenue"))
+    return leaders.join(categories, "category_name").select(
+        "category_name", "sales_rank", "product_id", "item_count", "revenue", "category_revenue"
     )
-    best_first = "ORDER BY revenue DESC, product_id"
-    finalists = (
-        revenues.join(products, "product_id")
-        .selectExpr(
-            "*",
-            f"row_number() OVER (PARTITION BY category_name, slice {best_first}) AS slice_rank",
-            "sum(revenue) OVER (PARTITION BY category_name, slice) AS slice_revenue",
-        )
-        .where(f"slice_rank <= {top}")
-    )
-    return finalists.selectExpr(
-        "category_name",
-        f"row_number() OVER (PARTITION BY category_name {best_first}) AS sales_rank",
-        "product_id",
-        "item_count",
-        "revenue",
-        f"{money('sum(IF(slice_rank = 1, slice_revenue, NULL)) OVER (PARTITION BY category_name)')} AS category_revenue",
-    ).where(f"sales_rank <= {top}")
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Products that share at least ``min_orders`` orders. A ``lift`` above 1 means more often than by chance."""
-    members = (
-        read_table(spark, data_dir, "order_items")
-        .where("product_id IS NOT NULL")
-        .selectExpr("order_id AS basket", "product_id AS item")
-    )
-    return (
-        frequent_pairs(members.distinct(), min_orders)
-        .withColumn("all_baskets", members.selectExpr("count(DISTINCT basket)").scalar())
-        .selectExpr(
-            "item_a AS product_a",
-            "item_b AS product_b",
-            "shared AS pair_orders",
-            "baskets_a AS orders_a",
-            "baskets_b AS orders_b",
-            "double(shared) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
-        )
+    lines = Shop(spark, data_dir).table("order_items").where(F.isnotnull("product_id"))
+    return frequent_pairs(lines.select(*named(basket="order_id", item="product_id")), min_orders).select(
+        *named(product_a="item_a", product_b="item_b", pair_orders="shared"),
+        *named(orders_a="baskets_a", orders_b="baskets_b"),
+        "lift",
     )
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase month and payment type: payments, orders, amount, share of the month and mean instalments."""
-    months = orders(
-        read_table(spark, data_dir, "raw_orders"), f"{month_of(PURCHASED)} AS purchase_month", where=f"{PURCHASED} IS NOT NULL"
-    )
+    shop, keys = Shop(spark, data_dir), ("purchase_month", "payment_type")
+    months = shop.orders(month_of(PURCHASED).alias("purchase_month"), where=F.isnotnull(PURCHASED))
+    volume = {
+        "payment_count": F.count("*"),
+        "order_count": F.count_distinct("order_id"),
+        "paid_total": total("payment_value"),
+    }
     mix = (
-        lookup(read_table(spark, data_dir, "order_payments").distinct(), months, "order_id", "inner")
-        .groupBy("purchase_month", "payment_type")
-        .agg(
-            *named(
-                payment_count="count(*)",
-                order_count="count(DISTINCT order_id)",
-                paid_total=total("payment_value"),
-                mean_installments="avg(payment_installments)",
-            )
-        )
-    )
-    return mix.selectExpr(
-        "* EXCEPT (mean_installments)",
-        f"{ratio('paid_total', 'sum(paid_total) OVER (PARTITION BY purchase_month)')} AS paid_share",
-        "mean_installments",
+        lookup(shop.payments(), months, "order_id", "inner")
+        .groupBy(*keys)
+        .agg(*named(**volume, mean_installments=F.avg("payment_installments")))
     )
+    # The window holds one row per payment type.
+    share = ratio("paid_total", F.sum("paid_total").over(Window.partitionBy("purchase_month")))
+    return mix.select(*keys, *volume, share.alias("paid_share"), "mean_installments")

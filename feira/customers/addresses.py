@@ -3,9 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.numbers import is_finite
-from feira.geo.points import first_points
+from feira.functions.columns import named
+from feira.functions.numbers import is_finite, or_zero
+from feira.geo.points import PREFIX, first_points
 from feira.operators.joins import lookup
 from feira.sources.csv_files import read_csv, write_csv
 from feira.sources.tables import read_optional_table, read_table
@@ -26,21 +28,20 @@ def with_addresses(raw_customers: DataFrame, points: DataFrame | None) -> DataFr
     ``points`` has one row per prefix, as :func:`~feira.geo.points.first_points` gives them.
     """
     street, city, state, prefix = (
-        f"coalesce(customer_{part}, '{MISSING_PART}')" for part in ("street", "city", "state", "zip_code_prefix")
+        F.coalesce(f"customer_{part}", F.lit(MISSING_PART)) for part in ("street", "city", "state", "zip_code_prefix")
     )
-    customers, suffix = raw_customers, "NULL"
+    customers, parts = raw_customers, [street, F.lit(", "), city, F.lit(" - "), state, F.lit(", "), prefix]
     if points is not None:
         # Formatting is slow, so it is done once per prefix rather than once per customer.
-        suffixes = points.where(f"{is_finite('latitude')} AND {is_finite('longitude')}").selectExpr(
-            "geolocation_zip_code_prefix AS customer_zip_code_prefix",
-            "format_string(' (Lat: %.5f, Lng: %.5f)', latitude, longitude) AS suffix",
+        suffixes = points.where(is_finite("latitude") & is_finite("longitude")).select(
+            F.col(PREFIX).alias("customer_zip_code_prefix"),
+            F.format_string(" (Lat: %.5f, Lng: %.5f)", "latitude", "longitude").alias("coordinates"),
         )
-        customers, suffix = lookup(raw_customers, suffixes, "customer_zip_code_prefix", match_nulls=True), "suffix"
-    return customers.selectExpr(
+        customers = lookup(raw_customers, suffixes, "customer_zip_code_prefix", match_nulls=True)
+        parts.append(F.col("coordinates"))
+    return customers.select(
         "customer_id",
-        f"concat({street}, ', ', {city}, ' - ', {state}, ', ', {prefix}, coalesce({suffix}, '')) AS home_address",
-        "customer_city AS original_city",
-        "customer_state AS original_state",
+        *named(home_address=F.concat_ws("", *parts), original_city="customer_city", original_state="customer_state"),
     )
 
 
@@ -53,7 +54,7 @@ def customer_address_enrich(spark: SparkSession, data_dir: str, warehouse: Wareh
         log.warning("%s holds no geolocation table, so the addresses get no coordinates.", data_dir)
         points, counts = None, {"row_count": 0, "points": 0}
     else:
-        points, counts = materialize(first_points(geolocation), points="coalesce(sum(point_count), 0)")
+        points, counts = materialize(first_points(geolocation), points=or_zero(F.sum("point_count")))
 
     addresses = with_addresses(customers, points)
     folder = warehouse.folder(Layer.RESTRICTED, CUSTOMER_FILE)

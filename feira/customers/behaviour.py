@@ -2,139 +2,92 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from feira.defaults import AS_OF
-from feira.functions.numbers import total
-from feira.functions.sql import literal, named
-from feira.functions.times import as_instant, day_of, month_of
-from feira.models.entities import (
-    IS_COMPLETED_SALE,
-    PURCHASED,
-    order_lines,
-    order_payments_total,
-    order_scores,
-    orders,
-    people,
-    pseudonymous_people,
-)
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from feira.defaults import AS_OF_DAY
+from feira.functions.columns import named
+from feira.functions.hashing import pseudonym
+from feira.functions.numbers import distinct_sketch, total
+from feira.functions.times import as_instant, month_of
+from feira.models.entities import PURCHASED, Shop, distinct_lines, is_completed_sale, purchase_date, valid_score
 from feira.operators.joins import lookup
-from feira.operators.ranking import count_below
-from feira.sources.tables import read_table
+from feira.operators.merging import union_all
+from feira.operators.ranking import count_below, most_frequent
 from feira.storage.frames import materialize
 from feira.storage.warehouse import Layer, Warehouse
 
-# What each score rates, signed so that more is better.
-RFM_MEASURES = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
 SCORE_LEVELS = 5
 
-# 2^14 HyperLogLog buckets give a standard error of 0.8%.
-SKETCH_BITS = 14
+TRAILING_DAYS = 30
 
 
 def customer_profile(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The all-round view of each person: orders, spending, satisfaction and favourite category."""
-    customers = pseudonymous_people(read_table(spark, data_dir, "customer_pii"))
-    headers = orders(read_table(spark, data_dir, "raw_orders"), "customer_id", PURCHASED)
-    per_customer = (
-        headers.join(order_payments_total(read_table(spark, data_dir, "order_payments")), "order_id", "left")
-        .join(order_scores(read_table(spark, data_dir, "order_reviews")), "order_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            *named(
-                orders="count(*)",
-                first_purchase=f"min({PURCHASED})",
-                last_purchase=f"max({PURCHASED})",
-                paid="sum(paid)",
-                score_sum="sum(score)",
-                scores="count(score)",
-            )
-        )
+    shop = Shop(spark, data_dir)
+    headers = lookup(shop.table("raw_orders"), shop.people(), "customer_id", "inner").dropDuplicates(["order_id"])
+    orders, _ = materialize(
+        headers.join(shop.paid_per_order(), "order_id", "left")
+        .join(shop.latest_reviews(score=valid_score()), "order_id", "left")
+        .select("order_id", "email", PURCHASED, "paid", "score")
     )
-    profiles = (
-        customers.join(per_customer, "customer_id", "left")
-        .groupBy("email_id")
-        .agg(
-            *named(
-                customer_count="count(*)",
-                order_count="coalesce(sum(orders), 0)",
-                first_purchase_at=as_instant("min(first_purchase)"),
-                last_purchase_at=as_instant("max(last_purchase)"),
-                total_paid=total("paid"),
-                mean_review_score="try_divide(sum(score_sum), sum(scores))",
-            )
-        )
+    measures = named(
+        customer_count=F.count("customer_id"),
+        order_count=F.count("order_id"),
+        first_purchase_at=as_instant(F.min(PURCHASED)),
+        last_purchase_at=as_instant(F.max(PURCHASED)),
+        total_paid=total("paid"),
+        mean_review_score=F.avg("score"),
     )
-
-    categories = read_table(spark, data_dir, "products").selectExpr("product_id", "product_category_name AS category")
-    lines = order_lines(read_table(spark, data_dir, "order_items"), "product_id")
-    bought = lookup(lines, categories.where("category IS NOT NULL"), "product_id", "inner")
-    favourites = (
-        lookup(bought, lookup(headers, customers, "customer_id", "inner"), "order_id", "inner")
-        .groupBy("email_id", "category")
-        .agg(*named(lines="count(*)"))
-        .groupBy("email_id")
-        .agg(*named(top_category="min(struct(-lines, category)).category"))
+    profiles = (
+        union_all([shop.people(), orders])
+        .groupBy("email")
+        .agg(*measures)
+        .join(_favourite_categories(shop, orders), "email", "left")
     )
-    rows = profiles.join(favourites, "email_id", "left")
-    return (warehouse or Warehouse.trial(spark)).publish(Layer.MARTS, "customer_profile", rows)
+    return (warehouse or Warehouse.trial(spark)).publish(Layer.MARTS, "customer_profile", _under_pseudonym(profiles))
 
 
-def buying_habits(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+def buying_habits(shop: Shop, as_of: date) -> DataFrame:
     """Each buyer's ``recency_days``, ``frequency`` and ``monetary`` value, from their delivered orders."""
-    sales = orders(
-        read_table(spark, data_dir, "raw_orders"), "customer_id", f"{day_of(PURCHASED)} AS day", where=IS_COMPLETED_SALE
-    ).join(order_payments_total(read_table(spark, data_dir, "order_payments")), "order_id", "left")
-    return (
-        lookup(sales, pseudonymous_people(read_table(spark, data_dir, "customer_pii")), "customer_id", "inner")
-        .groupBy("email_id")
-        .agg(
-            *named(
-                recency_days=f"CAST(datediff({literal(as_of)}, max(day)) AS BIGINT)",
-                frequency="count(*)",
-                monetary=total("paid"),
-            )
-        )
+    sales = shop.orders("customer_id", purchase_date(), where=is_completed_sale())
+    sales = lookup(sales.join(shop.paid_per_order(), "order_id", "left"), shop.people(), "customer_id", "inner")
+    recency = F.datediff(F.lit(as_of), F.max("purchase_date")).cast("bigint")
+    return _under_pseudonym(
+        sales.groupBy("email").agg(*named(recency_days=recency, frequency=F.count("*"), monetary=total("paid")))
     )
 
 
-def customer_rfm_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF.date()) -> DataFrame:
+def customer_rfm_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF_DAY) -> DataFrame:
     """Score buyers from 1 to 5 by the share of others who are strictly worse, so equal values score alike.
 
     Most buyers have one order, so ranking them or joining on their values would be badly skewed.
-    Instead the lowest value that earns each score is found, and buyers are compared with those.
+    Instead the lowest value that earns each of the 15 scores is found, and buyers are compared with those.
     """
-    buyers, facts = materialize(buying_habits(spark, data_dir, as_of))
-    measures = ", ".join(f"'{score}', CAST({value} AS DECIMAL(38, 2))" for score, value in RFM_MEASURES.items())
-    values = buyers.selectExpr(f"stack({len(RFM_MEASURES)}, {measures}) AS (score, value)")
-    thresholds = (
-        count_below(values, ["score"], "value")
-        .groupBy("score", *named(level=f"1 + {SCORE_LEVELS} * rows_below div {facts['row_count']}"))
-        .agg(*named(lowest="min(value)"))
-        .collect()
-    )
+    buyers, facts = materialize(buying_habits(Shop(spark, data_dir), as_of))
+    # What each score rates, signed so that more is better.
+    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    values = buyers.select(*named(**merits)).unpivot([], list(merits), "score", "value")
+    level = 1 + F.floor(SCORE_LEVELS * F.col("rows_below") / facts["row_count"])
+    thresholds = count_below(values, ["score"], "value").groupBy("score", level).agg(F.min("value")).collect()
 
-    def scored(score: str) -> str:
-        earned = (f"IF({RFM_MEASURES[score]} >= {row.lowest}, {row.level}, 1)" for row in thresholds if row.score == score)
-        return f"array_max(array({', '.join(['1', *earned])})) AS {score}"
+    def scored(score: str) -> Column:
+        earned = (F.when(merits[score] >= lowest, level) for name, level, lowest in thresholds if name == score)
+        return F.array_max(F.array(F.lit(1), *earned))
 
-    return buyers.selectExpr("*", *map(scored, RFM_MEASURES)).selectExpr("*", f"concat({', '.join(RFM_MEASURES)}) AS segment")
+    return buyers.withColumns({score: scored(score) for score in merits}).withColumn("segment", F.concat(*merits))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the people who first bought in each month, how many ordered again so many months later."""
-    activity = (
-        _purchases_by_person(spark, data_dir, f"{month_of(PURCHASED)} AS month")
-        .groupBy("email", "month")
-        .agg(*named(orders="count(*)"))
-    )
+    activity = _purchases(Shop(spark, data_dir), month_of(PURCHASED).alias("month")).groupBy("email", "month").count()
     # Both windows see at most one row per calendar month.
     return (
-        activity.selectExpr("month", "orders", "min(month) OVER (PARTITION BY email) AS cohort_month")
-        .groupBy("cohort_month", *named(months_later="CAST(months_between(month, cohort_month) AS INT)"))
-        .agg(*named(active_people="count(*)", order_count="sum(orders)"))
-        .selectExpr("*", "max(active_people) OVER (PARTITION BY cohort_month) AS cohort_size")
-        .selectExpr("*", "active_people / cohort_size AS retention")
+        activity.withColumn("cohort_month", F.min("month").over(Window.partitionBy("email")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
+        .agg(*named(active_people=F.count("*"), order_count=F.sum("count")))
+        .withColumn("cohort_size", F.max("active_people").over(Window.partitionBy("cohort_month")))
+        .withColumn("retention", F.col("active_people") / F.col("cohort_size"))
     )
 
 
@@ -144,26 +97,40 @@ def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     Each day's buyers become one sketch, and the windows merge those: one row per calendar day.
     """
     days = (
-        _purchases_by_person(spark, data_dir, f"{day_of(PURCHASED)} AS purchase_date")
+        _purchases(Shop(spark, data_dir), purchase_date())
         .groupBy("purchase_date")
-        .agg(*named(order_count="count(*)", buyers=f"hll_sketch_agg(email, {SKETCH_BITS})"))
+        .agg(*named(order_count=F.count("*"), buyers=distinct_sketch("email")))
     )
 
-    def buyers_since(start: str) -> str:
-        frame = f"ORDER BY unix_date(purchase_date) RANGE BETWEEN {start} PRECEDING AND CURRENT ROW"
-        return f"hll_sketch_estimate(hll_union_agg(buyers) OVER ({frame}))"
-
-    return days.select(
-        "purchase_date",
-        "order_count",
-        *named(
-            buyers_day="hll_sketch_estimate(buyers)",
-            buyers_30_days=buyers_since("29"),
-            buyers_to_date=buyers_since("UNBOUNDED"),
-        ),
+    def buyers_since(offset: int) -> Column:
+        period = Window.orderBy(F.unix_date("purchase_date")).rangeBetween(offset, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("buyers").over(period))
+
+    estimates = named(
+        buyers_day=F.hll_sketch_estimate("buyers"),
+        buyers_30_days=buyers_since(1 - TRAILING_DAYS),
+        buyers_to_date=buyers_since(Window.unboundedPreceding),
     )
+    return days.select("purchase_date", "order_count", *estimates)
 
 
-def _purchases_by_person(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
-    dated = orders(read_table(spark, data_dir, "raw_orders"), "customer_id", period, where=f"{PURCHASED} IS NOT NULL")
-    return lookup(dated, people(read_table(spark, data_dir, "customer_pii")), "customer_id", "inner")
+def _under_pseudonym(people: DataFrame) -> DataFrame:
+    """Replace ``email`` by the ``email_id`` of the analysts' customer mart."""
+    return people.withColumn("email", pseudonym("email")).withColumnRenamed("email", "email_id")
+
+
+def _purchases(shop: Shop, period: Column) -> DataFrame:
+    dated = shop.orders("customer_id", period, where=F.isnotnull(PURCHASED))
+    return lookup(dated, shop.people(), "customer_id", "inner")
+
+
+def _favourite_categories(shop: Shop, orders: DataFrame) -> DataFrame:
+    products = shop.table("products").select("product_id", F.col("product_category_name").alias("category"))
+    bought = lookup(shop.table("order_items"), products.where(F.isnotnull("category")), "product_id", "inner")
+    return (
+        lookup(distinct_lines(bought, "category"), orders, "order_id", "inner")
+        .groupBy("email", "category")
+        .count()
+        .groupBy("email")
+        .agg(most_frequent("count", "category")["category"].alias("top_category"))
+    )

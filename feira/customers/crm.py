@@ -3,15 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feira.defaults import QUIET_SINCE
+from feira.functions.columns import named
 from feira.functions.numbers import total
-from feira.functions.sql import literal, named
 from feira.functions.text import trimmed, unless_empty
-from feira.functions.times import as_instant
-from feira.models.entities import IS_COMPLETED_SALE, PURCHASED, order_payments_total, orders, people
+from feira.functions.times import as_instant, time_literal
+from feira.models.entities import PURCHASED, Shop, is_completed_sale
 from feira.operators.joins import lookup
+from feira.operators.merging import keep_last
 from feira.sources.csv_files import read_csv, write_csv
-from feira.sources.tables import read_table
 from feira.storage.frames import column_types
 from feira.storage.warehouse import Layer, Warehouse
 
@@ -20,25 +22,17 @@ AUDIENCE_FILE = "winback_audience.csv"
 
 def crm_golden_record(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One contact record per e-mail. Each field comes from the most recent customer id that has it."""
-    fields = ("real_name", "phone_number", "home_address")
-    customers = people(
-        read_table(spark, data_dir, "customer_pii"), *(f"{unless_empty(trimmed(field))} AS {field}" for field in fields)
-    )
-    last_purchases = (
-        read_table(spark, data_dir, "raw_orders").groupBy("customer_id").agg(*named(purchased=f"max({PURCHASED})"))
-    )
+    shop, fields = Shop(spark, data_dir), ("real_name", "phone_number", "home_address")
+    customers = shop.people(*(unless_empty(trimmed(field)).alias(field) for field in fields))
     # A null time sorts lowest, so customers without a purchase are the last resort.
-    recency = "struct(purchased, customer_id)"
+    recency = F.struct("last_purchase", "customer_id")
     records = (
-        customers.join(last_purchases, "customer_id", "left")
+        customers.join(shop.last_purchases(), "customer_id", "left")
         .groupBy("email")
         .agg(
-            *named(
-                latest_customer_id=f"max({recency}).customer_id",
-                **{field: f"max_by({field}, IF({field} IS NULL, NULL, {recency}))" for field in fields},
-                customer_count="count(*)",
-                last_purchase_at=as_instant("max(purchased)"),
-            )
+            F.max(recency)["customer_id"].alias("latest_customer_id"),
+            *(F.max_by(field, F.when(F.isnotnull(field), recency)).alias(field) for field in fields),
+            *named(customer_count=F.count("*"), last_purchase_at=as_instant(F.max("last_purchase"))),
         )
     )
     return (warehouse or Warehouse.trial(spark)).publish(Layer.RESTRICTED, "crm_golden_record", records)
@@ -48,35 +42,24 @@ def crm_winback_audience(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    quiet_since: datetime = datetime(2024, 7, 1),
+    quiet_since: datetime = QUIET_SINCE,
     min_orders: int = 2,
 ) -> DataFrame:
     """Export the repeat buyers with no delivered order since ``quiet_since``, under their latest name and phone."""
-    sales = orders(read_table(spark, data_dir, "raw_orders"), "customer_id", PURCHASED, where=IS_COMPLETED_SALE).join(
-        order_payments_total(read_table(spark, data_dir, "order_payments")), "order_id", "left"
+    shop, fields = Shop(spark, data_dir), ("real_name", "phone_number")
+    sales = shop.orders("customer_id", PURCHASED, where=is_completed_sale())
+    contacts = shop.people(*(trimmed(field).alias(field) for field in fields))
+    sales = lookup(sales.join(shop.paid_per_order(), "order_id", "left"), contacts, "customer_id", "inner")
+    buyers = keep_last(
+        sales.drop("customer_id", "payment_count"),
+        keys=["email"],
+        order=[PURCHASED, "order_id"],
+        order_count=F.count("*"),
+        total_paid=total("paid"),
     )
-    contacts = people(
-        read_table(spark, data_dir, "customer_pii"), *(f"{trimmed(field)} AS {field}" for field in ("real_name", "phone_number"))
-    )
-    audience = (
-        lookup(sales, contacts, "customer_id", "inner")
-        .groupBy("email")
-        .agg(
-            *named(
-                latest=f"max(struct({PURCHASED}, order_id, real_name, phone_number))",
-                order_count="count(*)",
-                total_paid=total("paid"),
-            )
-        )
-        .where(f"order_count >= {min_orders} AND latest.{PURCHASED} < {literal(quiet_since)}")
-        .selectExpr(
-            "email",
-            "latest.real_name",
-            "latest.phone_number",
-            "order_count",
-            f"{as_instant(f'latest.{PURCHASED}')} AS last_purchase_at",
-            "total_paid",
-        )
+    has_gone_quiet = (F.col("order_count") >= min_orders) & (F.col(PURCHASED) < time_literal(quiet_since))
+    audience = buyers.where(has_gone_quiet).select(
+        "email", *fields, "order_count", as_instant(PURCHASED).alias("last_purchase_at"), "total_paid"
     )
     folder = (warehouse or Warehouse.trial(spark)).folder(Layer.RESTRICTED, AUDIENCE_FILE)
     version = folder.replace(lambda path: write_csv(audience, path))

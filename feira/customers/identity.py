@@ -1,13 +1,14 @@
 """Working out which customer ids belong together: by shared contact data, or by name and address."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
-from feira.functions.text import email_address, folded, trimmed, unless_empty
+from feira.functions.columns import named
+from feira.functions.text import email_address, plain_words, trimmed, unless_empty
 from feira.operators.components import component_roots
 from feira.operators.joins import lookup
 from feira.operators.similarity import one_typo_links
-from feira.sources.tables import read_table
+from feira.sources.tables import read_table, spread
 from feira.storage.frames import materialize
 
 # An e-mail or phone with more holders than this is a placeholder, such as a shop's own number.
@@ -16,6 +17,9 @@ MAX_HOLDERS = 100
 # A mobile number has 11 digits with its area code; formats differ in what stands before them.
 PHONE_DIGITS = 11
 
+# In an address reduced to plain words, the state and zip prefix that end its postal part.
+STATE_AND_ZIP = r" [a-z]{2} [0-9]{4,5}\b"
+
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Group customer ids into people and households by following shared e-mails and phones, however far.
@@ -24,24 +28,21 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str, max_holders:
     both joins the two. Only those links enter the iteration, and there are far fewer of them than
     customers.
     """
-    customers = read_table(spark, data_dir, "customer_pii").select(
-        "customer_id", *named(email=unless_empty(email_address("email")), phone=unless_empty(trimmed("phone_number")))
-    )
-    anchored = customers
-    for identifier in ("email", "phone"):
+    identifiers = {"email": unless_empty(email_address("email")), "phone": unless_empty(trimmed("phone_number"))}
+    anchored = customers = read_table(spark, data_dir, "customer_pii").select("customer_id", *named(**identifiers))
+    for identifier in identifiers:
         anchors = (
             customers.groupBy(identifier)
-            .agg(*named(anchor="min(customer_id)", holders="count(*)"))
-            .where(f"holders BETWEEN 2 AND {max_holders}")
-            .selectExpr(identifier, f"anchor AS {identifier}_anchor")
+            .agg(F.min("customer_id").alias(f"{identifier}_anchor"), F.count("*").alias("holders"))
+            .where(F.col("holders").between(2, max_holders))
         )
-        anchored = lookup(anchored, anchors, identifier).drop(identifier)
+        anchored = lookup(anchored, anchors, identifier).drop(identifier, "holders")
     anchored, _ = materialize(anchored)
 
     roots = component_roots(anchored.select("email_anchor", "phone_anchor"))
-    nodes = anchored.selectExpr("customer_id", "coalesce(email_anchor, phone_anchor, customer_id) AS node")
-    members = lookup(nodes, roots, "node").selectExpr("customer_id", "coalesce(root, node) AS cluster_id")
-    sizes = members.groupBy("cluster_id").agg(*named(cluster_size="count(*)"))
+    nodes = anchored.select("customer_id", F.coalesce("email_anchor", "phone_anchor", "customer_id").alias("node"))
+    members = lookup(nodes, roots, "node").select("customer_id", F.coalesce("root", "node").alias("cluster_id"))
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(members, sizes, "cluster_id", match_nulls=True).select("customer_id", "cluster_id", "cluster_size")
 
 
@@ -49,50 +50,50 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records that are probably the same person, although they share neither e-mail nor phone.
 
     Names and addresses are compared without case, accents and punctuation, and without the
-    coordinates or delivery notes that follow the zip prefix. Two records match if one of the two
-    is equal and the other at most one typo apart. Each record is reported with the smallest customer
-    id that it matches, not with all of them, so a crowd of copies gives one row each. ``similarity``
-    runs from 0 to 1.
+    coordinates or delivery notes that follow the zip prefix. Two records with the same zip prefix
+    match if one of the two is equal and the other at most one typo apart. Each record is held against
+    the smallest customer id that it matches, not against all of them, so a crowd of copies gives one
+    row each. ``similarity`` runs from 0 to 1.
     """
-    without_coordinates = r"regexp_replace(home_address, r'(?s)\(Lat:.*?\)', '')"
-    postal_address = rf"regexp_replace({_words(without_coordinates)}, r'(\b[a-z]{{2}} [0-9]{{4,5}})\b.*', '$1')"
-    records, _ = materialize(
-        read_table(spark, data_dir, "customer_pii")
-        .select(
-            "customer_id",
-            *named(
-                name=_words("real_name"),
-                address=postal_address,
-                email=unless_empty(email_address("email")),
-                phone=unless_empty(f"right(regexp_replace(phone_number, '[^0-9]', ''), {PHONE_DIGITS})"),
-            ),
-        )
-        .where("name != '' AND address != ''")
-    )
-    # Records that are spelled alike are searched for once, under their smallest id.
-    spellings, _ = materialize(records.groupBy("name", "address").agg(*named(first_id="min(customer_id)")))
-    links = one_typo_links(spellings, "address", "name", "first_id").union(
-        one_typo_links(spellings, "name", "address", "first_id")
+    records, _ = materialize(_comparable_records(spread(read_table(spark, data_dir, "customer_pii"))))
+    records = records.where("name != '' AND address != ''")
+    spelling = ["name", "address", "district"]
+    # Records that are spelled alike are searched for once, under the first of them.
+    first = F.min(F.struct("customer_id", "email", "phone")).alias("first")
+    spellings, _ = materialize(records.groupBy(spelling).agg(first).select(*spelling, "first.*"))
+
+    links = one_typo_links(spellings, ["address"], "name", "customer_id").union(
+        one_typo_links(spellings, ["name", "district"], "address", "customer_id")
     )
-    anchors = spellings.join(links.groupBy("first_id").agg(*named(linked="min(linked)")), "first_id", "left").selectExpr(
-        "name", "address", "coalesce(linked, first_id) AS matched_customer_id"
+    originals = spellings.select(F.col("customer_id").alias("linked"), F.struct("*").alias("original"))
+    typos, _ = materialize(lookup(links.groupBy("customer_id").agg(F.min("linked").alias("linked")), originals, "linked"))
+    matches = spellings.join(typos, "customer_id", "left").select(
+        *spelling, F.coalesce("original", F.struct(*spellings.columns)).alias("match")
     )
-    anchored = lookup(records, anchors, ["name", "address"], "inner").where("customer_id != matched_customer_id")
-    matched = records.toDF(*(f"matched_{column}" for column in records.columns))
+
+    shares_contact = (F.col("email") == F.col("match.email")) | (F.col("phone") == F.col("match.phone"))
+    name_edits, address_edits = (F.levenshtein(text, f"match.{text}", 2) for text in ("name", "address"))
+    similarity = 1 - (name_edits + address_edits) / (F.length("name") + F.length("address"))
     return (
-        lookup(anchored, matched, "matched_customer_id", "inner")
-        .where("NOT coalesce(email = matched_email OR phone = matched_phone, false)")
-        .selectExpr(
+        lookup(records, matches, spelling, "inner")
+        .where((F.col("customer_id") != F.col("match.customer_id")) & ~shares_contact.eqNullSafe(True))
+        .select(
             "customer_id",
-            "matched_customer_id",
-            "levenshtein(name, matched_name, 2) AS name_edits",
-            "levenshtein(address, matched_address, 2) AS address_edits",
-            "length(name) + length(address) AS characters",
+            F.col("match.customer_id").alias("matched_customer_id"),
+            *named(name_edits=name_edits, address_edits=address_edits, similarity=similarity),
         )
-        .selectExpr("* EXCEPT (characters)", "1 - (name_edits + address_edits) / characters AS similarity")
     )
 
 
-def _words(text: str) -> str:
-    """The folded letters and digits of a text, with one space between words."""
-    return rf"trim(regexp_replace({folded(text)}, r'[^\p{{L}}\p{{N}}]+', ' '))"
+def _comparable_records(customer_pii: DataFrame) -> DataFrame:
+    words = plain_words(F.regexp_replace("home_address", r"(?s)\(Lat:.*?\)", ""))
+    records = customer_pii.select(
+        "customer_id",
+        *named(
+            name=plain_words("real_name"),
+            address=F.regexp_replace(words, f"({STATE_AND_ZIP}).*", "$1"),
+            email=unless_empty(email_address("email")),
+            phone=unless_empty(F.right(F.regexp_replace("phone_number", "[^0-9]", ""), F.lit(PHONE_DIGITS))),
+        ),
+    )
+    return records.withColumn("district", F.regexp_extract("address", STATE_AND_ZIP, 0))

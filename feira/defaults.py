@@ -10,6 +10,13 @@ RUN_DATE = date(2024, 12, 31)
 
 # The first moment after the run date, from which recency and freshness are measured.
 AS_OF = datetime(2025, 1, 1)
+AS_OF_DAY = AS_OF.date()
+
+# The stretch of the rate history that a backfill refills.
+BACKFILL_FROM, BACKFILL_TO = date(2023, 6, 1), date(2024, 3, 31)
+
+# A repeat buyer with no order since this moment has gone quiet.
+QUIET_SINCE = datetime(2024, 7, 1)
 
 # Purchases from this moment on are kept back to judge the models that predict the future.
 HOLDOUT_FROM = datetime(2024, 9, 1)

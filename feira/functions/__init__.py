@@ -1,5 +1,4 @@
-"""Scalar building blocks, each a function from Spark SQL text to Spark SQL text.
+"""Scalar building blocks, each a function from columns to a column.
 
-Text serves both uses of a rule: ``DataFrame.selectExpr`` and the body of a catalog view. All of it
-runs in the JVM, and none of it depends on the session's time zone.
+All of them run in the JVM, and none depends on the session's time zone.
 """

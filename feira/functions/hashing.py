@@ -2,7 +2,10 @@
 
 import hashlib
 
-from feira.functions.sql import literal, one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from feira.functions.columns import ColumnLike, as_column
 
 # What stands for a null part of a surrogate key. Keys that are already stored depend on this text.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
@@ -13,15 +16,15 @@ NAME_MASK = "*****"
 _SHA256_BLOCK_BYTES = 64
 
 
-def surrogate_key(*parts: str) -> str:
+def surrogate_key(*parts: ColumnLike) -> Column:
     """The MD5 of the parts joined by hyphens; never null."""
-    texts = (f"coalesce(CAST({part} AS STRING), {literal(NULL_KEY_PART)})" for part in parts)
-    return f"md5(concat_ws('-', {', '.join(texts)}))"
+    texts = (F.coalesce(as_column(part).cast("string"), F.lit(NULL_KEY_PART)) for part in parts)
+    return F.md5(F.concat_ws("-", *texts))
 
 
-def pseudonym(text: str) -> str:
+def pseudonym(text: ColumnLike) -> Column:
     """The unsalted SHA-256 in hex. Whoever can guess the text can confirm the guess."""
-    return f"sha2({text}, 256)"
+    return F.sha2(text, 256)
 
 
 def hmac_pads(secret: bytes) -> tuple[bytes, bytes]:
@@ -31,12 +34,12 @@ def hmac_pads(secret: bytes) -> tuple[bytes, bytes]:
     return bytes(byte ^ 0x36 for byte in block), bytes(byte ^ 0x5C for byte in block)
 
 
-def keyed_pseudonym(text: str, inner_pad: str, outer_pad: str) -> str:
-    """HMAC-SHA-256 in hex, given expressions for the two blocks of :func:`hmac_pads`."""
-    inner = f"unhex(sha2(concat({inner_pad}, CAST({text} AS BINARY)), 256))"
-    return f"sha2(concat({outer_pad}, {inner}), 256)"
+def keyed_pseudonym(text: ColumnLike, inner_pad: Column, outer_pad: Column) -> Column:
+    """HMAC-SHA-256 in hex, given the two blocks of :func:`hmac_pads`."""
+    inner = F.unhex(F.sha2(F.concat(inner_pad, as_column(text).cast("binary")), 256))
+    return F.sha2(F.concat(outer_pad, inner), 256)
 
 
-def is_drawn(key: str, sixteenths: int) -> str:
+def is_drawn(key: ColumnLike, sixteenths: int) -> Column:
     """A draw that depends on the key alone, so it agrees across tables, runs and engines."""
-    return one_of(f"left(md5({key}), 1)", "0123456789abcdef"[:sixteenths])
+    return F.substring(F.md5(key), 1, 1).isin(list("0123456789abcdef"[:sixteenths]))

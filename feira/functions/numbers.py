@@ -1,38 +1,66 @@
 """Counts, money and distances."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from feira.functions.columns import ColumnLike, as_column
+
+# The type of amounts in reports.
+MONEY = "decimal(38,2)"
+
+# 2^14 HyperLogLog buckets give a standard error of 0.8%.
+SKETCH_BITS = 14
+
 EARTH_RADIUS_KM = 6371
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: ColumnLike) -> Column:
     """Spark sorts NaN above infinity, so one comparison rules out both."""
-    return f"abs({number}) < double('inf')"
+    return F.abs(number) < math.inf
 
 
-def whole_number(number: str) -> str:
+def whole_number(number: ColumnLike) -> Column:
     """The nearest 64-bit integer, halves away from zero; null if there is none."""
-    fits = f"{number} >= -power(2, 63) AND {number} < power(2, 63)"
-    return f"IF({fits}, CAST(round({number}) AS BIGINT), NULL)"
+    number = as_column(number)
+    return F.when((number >= -(2.0**63)) & (number < 2.0**63), F.round(number).cast("bigint"))
+
 
+def or_zero(number: ColumnLike) -> Column:
+    return F.coalesce(number, F.lit(0))
 
-def money(amount: str) -> str:
+
+def money(amount: ColumnLike) -> Column:
     """An exact amount in the type that reports use, with 0 for null."""
-    return f"CAST(coalesce({amount}, 0) AS DECIMAL(38, 2))"
+    return or_zero(amount).cast(MONEY)
 
 
-def total(amount: str) -> str:
+def total(amount: ColumnLike) -> Column:
     """The exact sum of a group's amounts, 0 if it has none."""
-    return money(f"sum({amount})")
+    return money(F.sum(amount))
 
 
-def ratio(part: str, whole: str) -> str:
+def ratio(part: ColumnLike, whole: ColumnLike) -> Column:
     """A quotient as a double, null if ``whole`` is 0."""
-    return f"try_divide(CAST({part} AS DOUBLE), CAST({whole} AS DOUBLE))"
+    return F.try_divide(as_column(part).cast("double"), whole)
+
+
+def damped(number: ColumnLike) -> Column:
+    """``ln(1 + number)``, which keeps huge values from dominating a model. Null and negative numbers give 0."""
+    return F.log1p(F.greatest(number, F.lit(0.0)))
+
+
+def distinct_sketch(value: ColumnLike) -> Column:
+    """A mergeable sketch of a group's distinct non-null values.
+
+    Sketches take few types and ignore empty text, so they are fed a hash of the value.
+    """
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), SKETCH_BITS)
 
 
-def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
+def great_circle_km(lat_a: ColumnLike, lng_a: ColumnLike, lat_b: ColumnLike, lng_b: ColumnLike) -> Column:
     """The haversine distance between two points given in degrees."""
-    haversine = (
-        f"power(sin(radians({lat_b} - {lat_a}) / 2), 2)"
-        f" + cos(radians({lat_a})) * cos(radians({lat_b})) * power(sin(radians({lng_b} - {lng_a}) / 2), 2)"
-    )
-    return f"2 * {EARTH_RADIUS_KM} * asin(sqrt({haversine}))"
+    lat_a, lng_a, lat_b, lng_b = map(F.radians, (lat_a, lng_a, lat_b, lng_b))
+    haversine = F.sin((lat_b - lat_a) / 2) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin((lng_b - lng_a) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(haversine))

@@ -1,62 +1,77 @@
 """Cleaning and standardising text."""
 
-# The code points with Unicode's White_Space property. Spark's own trim removes only the space.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_WHITE_SPACE_SQL = "'" + "".join(rf"\u{point:04X}" for point in WHITE_SPACE) + "'"
+from feira.functions.columns import ColumnLike, as_column
 
+# The characters with Unicode's White_Space property. Spark's own trim removes only the space.
+WHITE_SPACE = " \t\n\v\f\r\x85\xa0" + "".join(
+    map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
 
-def trimmed(text: str) -> str:
-    return f"btrim({text}, {_WHITE_SPACE_SQL})"
+# What exports write for a missing comment.
+MISSING_COMMENT = "NaN"
 
 
-def unless_empty(text: str) -> str:
-    return f"nullif({text}, '')"
+def trimmed(text: ColumnLike) -> Column:
+    # Given as bytes, the characters stay plain ASCII in the SQL of a stored view.
+    return F.btrim(text, F.lit(WHITE_SPACE.encode()).cast("string"))
 
 
-def unless_placeholder(text: str) -> str:
-    """Null in place of the text ``NaN``, which exports write for a missing comment."""
-    return f"nullif({text}, 'NaN')"
+def unless_empty(text: ColumnLike) -> Column:
+    return F.nullif(text, F.lit(""))
 
 
-def has_content(comment: str) -> str:
+def unless_placeholder(comment: ColumnLike) -> Column:
+    return F.nullif(comment, F.lit(MISSING_COMMENT))
+
+
+def has_content(comment: ColumnLike) -> Column:
     """Whether a comment is more than null, the placeholder or white space."""
-    return f"coalesce({trimmed(unless_placeholder(comment))} != '', false)"
+    return F.coalesce(trimmed(unless_placeholder(comment)) != "", F.lit(False))
 
 
-def on_one_line(text: str) -> str:
-    return rf"replace({text}, '\n', ' ')"
+def on_one_line(text: ColumnLike) -> Column:
+    return F.replace(text, F.lit("\n"), F.lit(" "))
 
 
-def without_accents(text: str) -> str:
+def without_accents(text: ColumnLike) -> Column:
     """Decompose canonically (NFD) and drop all combining marks.
 
     Spark has no function for this, but ships the ICU library. ASCII text skips the call.
     """
-    decomposed = f"reflect('com.ibm.icu.text.Normalizer', 'decompose', {text}, false)"
-    stripped = rf"regexp_replace({decomposed}, r'\p{{M}}', '')"
-    return f"IF(octet_length({text}) > char_length({text}), {stripped}, {text})"
+    text = as_column(text)
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    is_beyond_ascii = F.octet_length(text) > F.char_length(text)
+    return F.when(is_beyond_ascii, F.regexp_replace(decomposed, r"\p{M}", "")).otherwise(text)
 
 
-def folded(text: str) -> str:
+def folded(text: ColumnLike) -> Column:
     """The form in which city names compare: no padding, no accents, lower case."""
-    return f"lower({without_accents(trimmed(text))})"
+    return F.lower(without_accents(trimmed(text)))
+
+
+def plain_words(text: ColumnLike) -> Column:
+    """The folded letters and digits of a text, with one space between words."""
+    return F.trim(F.regexp_replace(F.lower(without_accents(text)), r"[^\p{L}\p{N}]+", " "))
 
 
-def state_code(text: str) -> str:
-    return f"upper({trimmed(text)})"
+def state_code(text: ColumnLike) -> Column:
+    return F.upper(trimmed(text))
 
 
-def email_address(text: str) -> str:
-    return f"lower({trimmed(text)})"
+def email_address(text: ColumnLike) -> Column:
+    return F.lower(trimmed(text))
 
 
-def padded_zip(prefix: str) -> str:
+def padded_zip(prefix: ColumnLike) -> Column:
     """Give back the leading zeros that a zip prefix lost when some tool took it for a number."""
-    return rf"IF({prefix} RLIKE r'\A[0-9]{{1,4}}\z', lpad({prefix}, 5, '0'), {prefix})"
+    prefix = as_column(prefix)
+    return F.when(prefix.rlike(r"\A[0-9]{1,4}\z"), F.lpad(prefix, 5, "0")).otherwise(prefix)
 
 
-def after_first_comma(text: str) -> str:
+def after_first_comma(text: ColumnLike) -> Column:
     """The rest of the line after the first comma, trimmed; null without a comma."""
-    rest_of_line = rf"substring_index(substr({text}, instr({text}, ',') + 1), '\n', 1)"
-    return f"IF(contains({text}, ','), {trimmed(rest_of_line)}, NULL)"
+    comma = F.instr(text, ",")
+    return F.when(comma > 0, trimmed(F.substring_index(F.substr(text, comma + 1), "\n", 1)))

@@ -1,56 +1,66 @@
 """Dates and times.
 
-Raw times carry no zone and mean UTC. Jobs calculate with them as ``TIMESTAMP_NTZ``, on which the
+Raw times carry no zone and mean UTC. Jobs calculate with them as ``timestamp_ntz``, on which the
 session's time zone has no bearing, and turn them into instants only for output.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-SECONDS_PER_DAY = 86_400
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from feira.functions.columns import ColumnLike, as_column
+
+EPOCH = datetime(1970, 1, 1)
+MICROSECOND, SECOND, DAY = timedelta(microseconds=1), timedelta(seconds=1), timedelta(days=1)
 
 _DAY_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK_PATTERN = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def seconds_between(earlier: str, later: str) -> str:
-    """Exact seconds with fractions. ``timestampdiff`` would apply the session's daylight saving."""
-    return f"CAST({later} - {earlier} AS DECIMAL(19, 6))"
+def time_literal(time: datetime) -> Column:
+    """A zone-less time. ``lit`` would take it for an instant in the machine's zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def elapsed(earlier: ColumnLike, later: ColumnLike, unit: timedelta) -> Column:
+    """The whole units between two zone-less times. ``timestamp_diff`` would apply the session's daylight saving."""
+    return F.call_function("div", as_column(later) - as_column(earlier), F.lit(unit))
 
 
-def whole_seconds_between(earlier: str, later: str) -> str:
-    return f"CAST(floor({seconds_between(earlier, later)}) AS BIGINT)"
+def fractional_days(earlier: ColumnLike, later: ColumnLike) -> Column:
+    return elapsed(earlier, later, MICROSECOND) / (DAY / MICROSECOND)
 
 
-def as_instant(time: str) -> str:
+def as_instant(time: ColumnLike) -> Column:
     """The instant that a zone-less time names in UTC."""
-    return f"timestamp_seconds({seconds_between(EPOCH, time)})"
+    return F.timestamp_micros(elapsed(time_literal(EPOCH), time, MICROSECOND))
 
 
-def as_utc_time(instant: str) -> str:
+def as_utc_time(instant: ColumnLike) -> Column:
     """The zone-less UTC time of an instant; the inverse of :func:`as_instant`."""
-    seconds = f"CAST(unix_micros({instant}) AS DECIMAL(19, 0)) * 0.000001"
-    return f"({EPOCH} + make_dt_interval(0, 0, 0, {seconds}))"
+    return time_literal(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
-def parsed_time(text: str) -> str:
+def parsed_time(text: ColumnLike) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``; anything else gives null."""
-    well_formed = rf"{text} RLIKE r'\A{_DAY_PATTERN}( {_CLOCK_PATTERN})?\z'"
-    return f"IF({well_formed}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{_DAY_PATTERN}( {_CLOCK_PATTERN})?\z"), text.try_cast("timestamp_ntz"))
 
 
-def parsed_day(text: str) -> str:
+def parsed_day(text: ColumnLike) -> Column:
     """Read exactly ``yyyy-MM-dd``; anything else gives null."""
-    return rf"IF({text} RLIKE r'\A{_DAY_PATTERN}\z', try_cast({text} AS DATE), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{_DAY_PATTERN}\z"), text.try_cast("date"))
 
 
-def day_of(time: str) -> str:
-    return f"CAST({time} AS DATE)"
+def day_of(time: ColumnLike) -> Column:
+    return as_column(time).cast("date")
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnLike) -> Column:
     """The first day of the month."""
-    return f"trunc({day_of(time)}, 'MM')"
+    return F.trunc(day_of(time), "month")
 
 
 def day_chunks(first: date, last: date, days: int) -> list[tuple[date, date]]:

@@ -1,25 +1,32 @@
 """Reducing the many sampled points to one row per zip prefix or per city."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
+from feira.functions.columns import named
 from feira.functions.text import folded, state_code
-from feira.operators.ranking import exact_medians
-from feira.sources.schemas import file_columns
+from feira.operators.ranking import exact_medians, most_frequent
+from feira.sources.schemas import LINE_NO
 from feira.sources.tables import read_table
 
+PREFIX = "geolocation_zip_code_prefix"
+
 # A box around Brazil. Points outside it are swapped, mirrored or missing.
-IN_BRAZIL = "latitude BETWEEN -34 AND 6 AND longitude BETWEEN -74 AND -34"
+LATITUDES, LONGITUDES = (-34, 6), (-74, -34)
+
+
+def in_brazil(latitude: str, longitude: str) -> Column:
+    return F.col(latitude).between(*LATITUDES) & F.col(longitude).between(*LONGITUDES)
 
 
 def first_points(geolocation: DataFrame) -> DataFrame:
     """Each prefix's first point in file order, plausible or not; null prefixes form one group."""
-    return geolocation.groupBy("geolocation_zip_code_prefix").agg(
+    return geolocation.groupBy(PREFIX).agg(
         *named(
-            first_line_no="min(line_no)",
-            latitude="min_by(geolocation_lat, line_no)",
-            longitude="min_by(geolocation_lng, line_no)",
-            point_count="count(*)",
+            first_line_no=F.min(LINE_NO),
+            latitude=F.min_by("geolocation_lat", LINE_NO),
+            longitude=F.min_by("geolocation_lng", LINE_NO),
+            point_count=F.count("*"),
         )
     )
 
@@ -29,16 +36,20 @@ def place_counts(geolocation: DataFrame) -> DataFrame:
 
     Counting comes first, so accents are stripped once per spelling and prefix rather than once per point.
     """
+    spellings = geolocation.groupBy(PREFIX, "geolocation_city", "geolocation_state").count()
+    return spellings.toDF("zip_prefix", "spelling", "state", "points").withColumns(
+        {"city": folded("spelling"), "state": state_code("state")}
+    )
+
+
+def place_votes(geolocation: DataFrame) -> DataFrame:
+    """For each ``zip_prefix``, the ``votes`` of its points for every ``city`` and ``state`` that they name in full."""
     return (
-        geolocation.groupBy("geolocation_zip_code_prefix", "geolocation_city", "geolocation_state")
-        .agg(*named(points="count(*)"))
-        .selectExpr(
-            "geolocation_zip_code_prefix AS zip_prefix",
-            "geolocation_city AS spelling",
-            f"{folded('geolocation_city')} AS city",
-            f"{state_code('geolocation_state')} AS state",
-            "points",
-        )
+        place_counts(geolocation.where(F.isnotnull(PREFIX)))
+        .groupBy("zip_prefix", "city", "state")
+        # Spark would move a plain filter on the names down to the scan, and strip accents there.
+        .agg(F.sum(F.when((F.col("city") != "") & (F.col("state") != ""), F.col("points"))).alias("votes"))
+        .where("votes > 0")
     )
 
 
@@ -49,48 +60,38 @@ def geo_first_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trustworthy row per prefix: the median of its plausible points, and the city most points agree on."""
-    points = (
-        read_table(spark, data_dir, "geolocation")
-        .where("geolocation_zip_code_prefix IS NOT NULL")
-        .selectExpr(*file_columns("geolocation"))
-        .distinct()
-    )
-    plausible = points.selectExpr(
-        "geolocation_zip_code_prefix AS zip_prefix", "geolocation_lat AS latitude", "geolocation_lng AS longitude"
-    ).selectExpr("zip_prefix", f"IF({IN_BRAZIL}, latitude, NULL) AS lat", f"IF({IN_BRAZIL}, longitude, NULL) AS lng")
-    centres = exact_medians(
-        plausible, ["zip_prefix"], {"latitude": "lat", "longitude": "lng"}, point_count="count(*)", inside_count="count(lat)"
-    )
-    majorities = (
-        place_counts(points)
-        .where("city != '' AND state != ''")
-        .groupBy("zip_prefix", "city", "state")
-        .agg(*named(votes="sum(points)"))
-        .groupBy("zip_prefix")
-        .agg(*named(place="min(struct(-votes, city, state))"))
+    points = read_table(spark, data_dir, "geolocation").where(F.isnotnull(PREFIX)).drop(LINE_NO).distinct()
+    is_inside = in_brazil("geolocation_lat", "geolocation_lng")
+    plausible = points.select(
+        F.col(PREFIX).alias("zip_prefix"),
+        F.when(is_inside, F.col("geolocation_lat")).alias("lat"),
+        F.when(is_inside, F.col("geolocation_lng")).alias("lng"),
     )
-    return centres.join(majorities, "zip_prefix", "left").selectExpr(
-        "zip_prefix", "point_count", "inside_count", "latitude", "longitude", "place.city", "place.state"
+    medians = {"latitude": "lat", "longitude": "lng"}
+    centres = exact_medians(plausible, ["zip_prefix"], medians, point_count=F.count("*"), inside_count=F.count("lat"))
+    majorities = place_votes(points).groupBy("zip_prefix").agg(most_frequent("votes", "city", "state").alias("place"))
+    return centres.join(majorities, "zip_prefix", "left").select(
+        "zip_prefix", "point_count", "inside_count", *medians, "place.city", "place.state"
     )
 
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw spellings fold into each standardised city, and the commonest one, for display."""
     city = ("state", "city")
+    is_spelling = F.grouping("spelling") == 0
     # Each row below counts either one spelling or one prefix of a city, and is null in the other.
     tallies = (
         place_counts(read_table(spark, data_dir, "geolocation"))
-        .where("city != ''")
         .groupingSets([(*city, "spelling"), (*city, "zip_prefix")], *city, "spelling", "zip_prefix")
-        .agg(*named(points="sum(points)"))
-        .selectExpr(*city, "spelling", "zip_prefix", "IF(spelling IS NULL, 0, points) AS points")
+        .agg(F.when(is_spelling, F.sum("points")).otherwise(0).alias("points"))
+        .where(F.col("city") != "")
     )
     return tallies.groupBy(*city).agg(
         *named(
-            row_count="sum(points)",
-            spelling_count="count(spelling)",
-            top_spelling="min(struct(-points, spelling)).spelling",
-            top_spelling_rows="max(points)",
-            zip_count="count(zip_prefix)",
+            row_count=F.sum("points"),
+            spelling_count=F.count("spelling"),
+            top_spelling=most_frequent("points", "spelling")["spelling"],
+            top_spelling_rows=F.max("points"),
+            zip_count=F.count("zip_prefix"),
         )
     )

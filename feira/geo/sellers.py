@@ -1,32 +1,36 @@
 """Holding the addresses that sellers typed in against the geolocation points."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
+from feira.functions.columns import first_match, named
+from feira.functions.numbers import or_zero
 from feira.functions.text import padded_zip
-from feira.geo.points import place_counts
-from feira.models.staging import SELLERS
+from feira.geo.points import place_counts, place_votes
+from feira.models import staging
 from feira.operators.joins import lookup
 from feira.operators.similarity import nearest_text
 from feira.sources.tables import read_table
+from feira.storage.frames import materialize
+
+# From the best match to the worst, with what has to agree for each.
+MATCH_LEVELS = {
+    "full": ("zip_prefix", "state", "city"),
+    "state_only": ("zip_prefix", "state"),
+    "zip_only": ("zip_prefix",),
+}
 
 
 def seller_geo_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each seller's prefix, city and state agree with any point, once lost leading zeros are restored."""
-    places = place_counts(read_table(spark, data_dir, "geolocation")).selectExpr(
-        f"{padded_zip('zip_prefix')} AS zip_prefix", "state", "city", "points"
-    )
+    places = place_counts(read_table(spark, data_dir, "geolocation"))
+    places, _ = materialize(places.withColumn("zip_prefix", padded_zip("zip_prefix")).drop("spelling"))
     sellers = _seller_places(spark, data_dir)
-    for keys, count in (
-        (["zip_prefix"], "in_zip"),
-        (["zip_prefix", "state"], "in_state"),
-        (["zip_prefix", "state", "city"], "in_city"),
-    ):
-        sellers = lookup(sellers, places.groupBy(*keys).agg(*named(**{count: "sum(points)"})), keys)
-    level = """CASE WHEN in_zip IS NULL THEN 'zip_unknown' WHEN in_city > 0 THEN 'full'
-                    WHEN in_state > 0 THEN 'state_only' ELSE 'zip_only' END"""
-    return sellers.selectExpr(
-        "seller_id", "zip_prefix", "city", "state", f"{level} AS match_level", "coalesce(in_zip, 0) AS point_count"
+    for level, keys in MATCH_LEVELS.items():
+        sellers = lookup(sellers, places.groupBy(*keys).agg(F.sum("points").alias(level)), keys)
+    best_level = first_match({level: F.isnotnull(level) for level in MATCH_LEVELS}, otherwise="zip_unknown")
+    return sellers.select(
+        "seller_id", "zip_prefix", "city", "state", *named(match_level=best_level, point_count=or_zero("zip_only"))
     )
 
 
@@ -35,25 +39,22 @@ def seller_city_repair(spark: SparkSession, data_dir: str, max_edits: int = 2) -
 
     The points have typos too, so a city is known only if it leads the vote in some zip prefix.
     """
+    # Spark applies a filter on a rank before the shuffle as well, so a task sends only a prefix's leaders.
     known = (
-        place_counts(read_table(spark, data_dir, "geolocation"))
-        .where("zip_prefix IS NOT NULL AND city != '' AND state != ''")
-        .groupBy("zip_prefix", "state", "city")
-        .agg(*named(votes="sum(points)"))
-        # Spark applies a filter on a rank before the shuffle as well, so a prefix sends only its leaders.
-        .selectExpr("state", "city", "rank() OVER (PARTITION BY zip_prefix ORDER BY votes DESC) AS place")
+        place_votes(read_table(spark, data_dir, "geolocation"))
+        .withColumn("place", F.rank().over(Window.partitionBy("zip_prefix").orderBy(F.desc("votes"))))
         .where("place = 1")
         .select("state", "city")
         .distinct()
     )
     sellers = _seller_places(spark, data_dir)
-    repairs = nearest_text(sellers.where("city != ''"), known, ["state"], "city", max_edits)
-    return lookup(sellers, repairs, ["state", "city"]).selectExpr(
-        "seller_id", "city", "state", "nearest AS matched_city", "edits AS edit_distance"
+    repairs = nearest_text(sellers.where(F.col("city") != ""), known, ["state"], "city", max_edits)
+    return lookup(sellers, repairs, ["state", "city"]).select(
+        "seller_id", "city", "state", *named(matched_city="nearest", edit_distance="edits")
     )
 
 
 def _seller_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SELLERS.apply(read_table(spark, data_dir, "sellers")).selectExpr(
-        "seller_id", f"{padded_zip('seller_zip_code_prefix')} AS zip_prefix", "seller_city AS city", "seller_state AS state"
+    return staging.sellers(read_table(spark, data_dir, "sellers")).select(
+        "seller_id", *named(zip_prefix=padded_zip("seller_zip_code_prefix"), city="seller_city", state="seller_state")
     )

@@ -2,11 +2,11 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feira.functions.numbers import is_finite
-from feira.functions.sql import named
 from feira.functions.text import unless_empty
 from feira.learning.training import fit_and_save, is_held_out
 from feira.sources.schemas import SCHEMAS
@@ -15,45 +15,46 @@ from feira.storage.warehouse import Layer, Warehouse
 
 MODEL_NAME = "product_category"
 
-# Within a category the logarithm of a measure is close to normal. It is null if the measure is unusable.
-LOG_MEASURES = {
-    f"log_{name}": f"IF({name} > 0 AND {is_finite(name)}, ln({name}), NULL)"
-    for name, kind in SCHEMAS["products"].items()
-    if kind == "double"
-}
+MEASURES = [name for name, kind in SCHEMAS["products"].items() if kind == "double"]
+
+
+def with_log_measures(products: DataFrame) -> DataFrame:
+    """Replace each measure by its logarithm, which is close to normal within a category; null if it has none."""
+    return products.withColumns({name: F.when(is_finite(name), F.ln(name)) for name in MEASURES})
 
 
 def product_category_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Learn each category's typical measures by Gaussian naive Bayes, and suggest a category for every product.
 
-    The saved pipeline scores raw product rows; a missing measure counts as the overall mean.
+    A missing measure counts as the overall mean. If no measure tells the examples apart, every
+    product gets the commonest category.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    products = read_table(spark, data_dir, "products").selectExpr(
-        "*", f"{unless_empty('product_category_name')} AS known_category", f"{is_held_out('product_id')} AS held_out"
+    products = with_log_measures(read_table(spark, data_dir, "products")).withColumns(
+        {"known_category": unless_empty("product_category_name"), "held_out": is_held_out("product_id")}
     )
     examples = products.where("NOT held_out AND known_category IS NOT NULL")
-    means = {name: f"coalesce(avg({value}), 0)" for name, value in LOG_MEASURES.items()}
-    summary = examples.agg(*named(examples="count(*)", **means)).first()
+    varies = examples.agg(*((F.min(name) < F.max(name)).alias(name) for name in MEASURES)).first()
+    telling = [name for name in MEASURES if varies[name]]
+    # The labels come in order of frequency.
+    categories = StringIndexer(inputCol="known_category", outputCol="label").fit(examples)
 
-    scored = products.selectExpr("*", "CAST(NULL AS STRING) AS predicted_category")
-    if summary.examples:
-        categories = StringIndexer(inputCol="known_category", outputCol="label").fit(examples)
-        filled = ", ".join(f"coalesce({value}, {summary[name]}D) AS {name}" for name, value in LOG_MEASURES.items())
+    if telling:
         stages = [
-            SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-            VectorAssembler(inputCols=list(LOG_MEASURES), outputCol="features"),
+            Imputer(inputCols=telling, outputCols=telling),
+            VectorAssembler(inputCols=telling, outputCol="features"),
             NaiveBayes(modelType="gaussian"),
             IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels),
         ]
-        scored = fit_and_save(warehouse, MODEL_NAME, Pipeline(stages=stages), categories.transform(examples)).transform(products)
-
+        model = fit_and_save(warehouse, MODEL_NAME, Pipeline(stages=stages), categories.transform(examples))
+        scored = model.transform(products)
+    else:
+        scored = products.withColumn("predicted_category", F.lit(next(iter(categories.labels), None)).cast("string"))
+
+    is_judged = F.col("held_out") & F.isnotnull("known_category")
+    is_right = F.equal_null("predicted_category", "known_category")
+    quality = {"held_out_rows": F.count_if(is_judged), "accuracy": F.avg(F.when(is_judged, is_right.cast("double")))}
     table = warehouse.table(Layer.MARTS, "product_category_suggestions")
-    is_judged = "held_out AND known_category IS NOT NULL"
-    quality = {
-        "held_out_rows": f"count_if({is_judged})",
-        "accuracy": f"avg(IF({is_judged}, double(predicted_category <=> known_category), NULL))",
-    }
     version = table.replace(scored.select("product_id", "known_category", "held_out", "predicted_category"), **quality)
-    warehouse.record(MODEL_NAME, examples=summary.examples, **{name: version.facts[name] for name in quality})
+    warehouse.record(MODEL_NAME, **{name: version.facts[name] for name in quality})
     return table.read(version)

@@ -5,67 +5,39 @@ from datetime import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feira.defaults import HOLDOUT_FROM
-from feira.functions.numbers import is_finite
-from feira.functions.sql import literal, named
-from feira.functions.times import day_of
-from feira.learning.training import fit_and_save, held_out_quality, with_probability
-from feira.models.entities import DAYS_LATE, PROMISED, PURCHASED, customer_states, order_lines, orders, seller_states
+from feira.functions.columns import all_present, named
+from feira.functions.numbers import damped, is_finite
+from feira.functions.times import day_of, time_literal
+from feira.learning.training import YesNoModel
+from feira.models.entities import PROMISED, PURCHASED, Shop, days_late
 from feira.operators.joins import lookup
-from feira.sources.tables import read_table
-from feira.storage.frames import materialize
-from feira.storage.warehouse import Layer, Warehouse
+from feira.storage.warehouse import Warehouse
 
-MODEL_NAME = "late_delivery"
+LATE_DELIVERY = YesNoModel("late_delivery", key="order_id", label="is_late", probability="late_probability")
 
-# All of these are known at purchase. The hasher takes text as a category and skips nulls.
-FEATURES = {
-    "destination": "customer_state",
-    "origin": "seller_state",
-    "route": "concat(seller_state, '>', customer_state)",
-    "crosses_states": "coalesce(customer_state != seller_state OR customer_state != other_seller_state, true)",
-    "month": f"string(month({PURCHASED}))",
-    "promised_days": f"double(datediff({day_of(PROMISED)}, {day_of(PURCHASED)}))",
-    "log_lines": "log1p(lines)",
-    "log_freight": "log1p(greatest(freight, 0))",
-    "log_weight": "log1p(greatest(weight, 0))",
-}
 
-
-def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with a purchase time and a promised day: that time, ``is_late`` and the :data:`FEATURES`.
-
-    The origin is the state of the line with the dearest freight, which tends to have the longest way.
-    """
-    weights = read_table(spark, data_dir, "products").where(is_finite("product_weight_g")).select("product_id", "product_weight_g")
-    lines = order_lines(read_table(spark, data_dir, "order_items"), "seller_id", "product_id", "freight_value")
-    parcels = (
-        lookup(lookup(lines, seller_states(read_table(spark, data_dir, "sellers")), "seller_id"), weights, "product_id")
-        .groupBy("order_id")
-        .agg(
-            *named(
-                lines="count(*)",
-                freight="double(max(freight_value))",
-                weight="max(product_weight_g)",
-                seller_state="max(struct(freight_value, seller_state)).seller_state",
-                other_seller_state="min(struct(freight_value, seller_state)).seller_state",
-            )
+def order_features(shop: Shop) -> DataFrame:
+    """Every order with a purchase time and a promised day: that time, ``is_late`` and what the model learns from."""
+    weights = shop.table("products").where(is_finite("product_weight_g")).select("product_id", "product_weight_g")
+    lines = lookup(lookup(shop.table("order_items"), shop.seller_states(), "seller_id"), weights, "product_id")
+    # The line with the dearest freight tends to have the longest way. Repeated rows don't change extremes.
+    by_freight = F.struct("freight_value", "seller_state")
+    parcels = lines.groupBy("order_id").agg(
+        *named(
+            freight=F.max("freight_value"),
+            weight=F.max("product_weight_g"),
+            farthest_state=F.max(by_freight)["seller_state"],
+            nearest_state=F.min(by_freight)["seller_state"],
         )
     )
-    headers = orders(
-        read_table(spark, data_dir, "raw_orders"),
-        "customer_id",
-        PURCHASED,
-        PROMISED,
-        f"{DAYS_LATE} > 0 AS is_late",
-        where=f"{PURCHASED} IS NOT NULL AND {PROMISED} IS NOT NULL",
-    )
-    return (
-        lookup(headers, customer_states(read_table(spark, data_dir, "raw_customers")), "customer_id")
-        .join(parcels, "order_id", "left")
-        .select("order_id", PURCHASED, "is_late", *named(**FEATURES))
+    promised = shop.table("raw_orders").where(all_present(PURCHASED, PROMISED))
+    headers = lookup(promised, shop.customer_states(), "customer_id").dropDuplicates(["order_id"])
+    return headers.join(parcels, "order_id", "left").select(
+        "order_id", PURCHASED, *named(is_late=days_late() > 0, **_features())
     )
 
 
@@ -73,22 +45,25 @@ def late_delivery_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, holdout_from: datetime = HOLDOUT_FROM
 ) -> DataFrame:
     """Learn from the orders purchased before ``holdout_from``, score all orders, and judge on the later ones."""
-    warehouse = warehouse or Warehouse.trial(spark)
-    is_example = "NOT held_out AND is_late IS NOT NULL"
-    rows, facts = materialize(
-        order_features(spark, data_dir).selectExpr("*", f"{PURCHASED} >= {literal(holdout_from)} AS held_out"),
-        examples=f"count_if({is_example})",
-    )
-    model = None
-    if facts["examples"]:
-        stages = [
-            FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12),
-            LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4),
-        ]
-        examples = rows.where(is_example).selectExpr(*FEATURES, "double(is_late) AS label")
-        model = fit_and_save(warehouse, MODEL_NAME, Pipeline(stages=stages), examples)
+    rows = order_features(Shop(spark, data_dir)).withColumn("held_out", F.col(PURCHASED) >= time_literal(holdout_from))
+    stages = [
+        FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**12),
+        LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4),
+    ]
+    return LATE_DELIVERY.learn_and_score(warehouse or Warehouse.trial(spark), Pipeline(stages=stages), rows)
+
 
-    scores = with_probability(model, rows, "late_probability").select("order_id", "held_out", "is_late", "late_probability")
-    scores = warehouse.publish(Layer.MARTS, "late_delivery_scores", scores)
-    warehouse.record(MODEL_NAME, examples=facts["examples"], **held_out_quality(scores, "is_late", "late_probability"))
-    return scores
+def _features() -> dict[str, Column]:
+    """All of these are known at purchase. The hasher takes text as a category and skips nulls."""
+    destination = F.col("customer_state")
+    stays_in_state = (destination == F.col("farthest_state")) & (destination == F.col("nearest_state"))
+    return {
+        "destination": destination,
+        "origin": F.col("farthest_state"),
+        "route": F.concat("farthest_state", F.lit(">"), destination),
+        "stays_in_state": stays_in_state.eqNullSafe(True),
+        "month": F.month(PURCHASED).cast("string"),
+        "promised_days": F.datediff(day_of(PROMISED), day_of(PURCHASED)).cast("double"),
+        "log_freight": damped("freight"),
+        "log_weight": damped("weight"),
+    }

@@ -1,7 +1,8 @@
 """Recommending products from what a person bought before.
 
-People come back to the categories they know. So each person is offered the best sellers of their own
-categories and of the whole shop, and the ten with the highest estimated chance of a purchase win.
+People come back to the categories they know. Every category has a *shelf* of its best sellers, and so
+has the shop as a whole. A person is offered the shop's shelf and those of their favourite categories,
+less what they own, and the products with the highest estimated chance of a purchase win.
 """
 
 from datetime import datetime
@@ -10,14 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.defaults import HOLDOUT_FROM
-from feira.functions.sql import literal, named
-from feira.models.entities import PURCHASED, orders, pseudonymous_people
+from feira.functions.columns import named
+from feira.functions.hashing import pseudonym
+from feira.functions.numbers import or_zero
+from feira.functions.times import time_literal
+from feira.models import staging
+from feira.models.entities import PURCHASED, Shop
 from feira.operators.joins import lookup
-from feira.operators.ranking import number_rows
-from feira.sources.tables import read_table
+from feira.operators.ranking import number_rows, top_per_group
+from feira.session import run_together
 from feira.storage.frames import materialize
 from feira.storage.warehouse import Layer, Warehouse
 
+# What a person owns of a shelf is a bit mask, so a shelf can't hold more than 62 products.
+SHELF_SIZE = 32
+
+FAVOURITE_CATEGORIES = 3
+
 # The shop-wide taste weighs as much as this many purchases of the person's own.
 PRIOR_PURCHASES = 2
 
@@ -35,87 +45,130 @@ def product_recommendations(
     and for simply offering the best sellers.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    purchases, facts = materialize(_purchases(spark, data_dir, holdout_from), history="count_if(before)")
-    history = purchases.where("before")
-    popularity = history.groupBy("product_id", "category").agg(*named(buyers="count(*)"))
+    purchases, facts = materialize(_purchases(Shop(spark, data_dir), holdout_from), earlier=F.count_if("is_earlier"))
+    history, later = purchases.where("is_earlier"), purchases.where("NOT is_earlier")
+    popularity = history.groupBy("product_id", "category_name").agg(F.count("*").alias("buyers"))
     products = number_rows(popularity, [F.desc("buyers"), "product_id"], "shop_rank")
-    best_sellers, _ = materialize(_unowned_best_sellers(history, products, slots))
-
-    from_shop = best_sellers.selectExpr("email_id", "product_id", "0D AS affinity", "buyers")
-    offers = (
-        _category_offers(history, products, slots)
-        .union(from_shop)
-        .groupBy("email_id", "product_id")
-        .agg(*named(score=f"max(buyers) * (max(affinity) + {PRIOR_PURCHASES} / {max(facts['history'], 1)})"))
-    )
-    slot = "row_number() OVER (PARTITION BY email_id ORDER BY score DESC, product_id) AS slot"
-    chosen = offers.selectExpr("email_id", slot, "product_id").where(f"slot <= {slots}")
-    chosen = warehouse.publish(Layer.MARTS, "product_recommendations", chosen)
 
-    lists = chosen.selectExpr("email_id", "product_id", "'model' AS method").union(
-        best_sellers.selectExpr("email_id", "product_id", "'baseline'")
+    lists = _shelf_lists(history, products, slots, shop_weight=PRIOR_PURCHASES / max(facts["earlier"], 1))
+    is_short = F.size("products") < slots
+    lists, facts = materialize(lists, short=F.count_if(is_short))
+    if facts["short"]:
+        # Whoever owns most of their shelves gets the best sellers that they lack, however far down those are.
+        well_stocked = lookup(history, lists.where(is_short), "email_id", "semi")
+        lists = lists.where(~is_short).union(materialize(_best_seller_lists(well_stocked, products, slots))[0])
+
+    chosen = lists.select("email_id", F.posexplode("products").alias("slot", "product_id"))
+    chosen, model_hits, baseline_hits = run_together(
+        spark,
+        [
+            lambda: warehouse.publish(Layer.MARTS, "product_recommendations", chosen.withColumn("slot", chosen.slot + 1)),
+            lambda: _hits(lists, later),
+            lambda: _best_seller_hits(history, later, products, slots),
+        ],
     )
-    hits = lists.join(purchases.where("later"), ["email_id", "product_id"], "semi").select("email_id", "method").distinct()
-    counts = hits.agg(*named(model_hits="count_if(method = 'model')", baseline_hits="count_if(method = 'baseline')"))
-    warehouse.record("product_recommendations", **counts.first().asDict())
+    warehouse.record("product_recommendations", model_hits=model_hits, baseline_hits=baseline_hits)
     return chosen
 
 
-def _purchases(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
-    """Each person's products with their ``category``, and whether they were bought ``before`` the cut or ``later``."""
-    dated = orders(
-        read_table(spark, data_dir, "raw_orders"),
-        "customer_id",
-        f"{PURCHASED} < {literal(cut)} AS before",
-        where=f"{PURCHASED} IS NOT NULL",
-    )
-    buyers = lookup(dated, pseudonymous_people(read_table(spark, data_dir, "customer_pii")), "customer_id", "inner")
+def _purchases(shop: Shop, cut: datetime) -> DataFrame:
+    """Each person's products with their category, and whether the first purchase ``is_earlier`` than the cut."""
+    is_earlier = (F.col(PURCHASED) < time_literal(cut)).alias("is_earlier")
+    dated = shop.orders("customer_id", is_earlier, where=F.isnotnull(PURCHASED))
     bought = (
-        lookup(read_table(spark, data_dir, "order_items"), buyers, "order_id", "inner")
-        .groupBy("email_id", "product_id")
-        .agg(*named(before="bool_or(before)", later="bool_or(NOT before)"))
+        lookup(shop.table("order_items"), lookup(dated, shop.people(), "customer_id", "inner"), "order_id", "inner")
+        .groupBy("email", "product_id")
+        .agg(F.bool_or("is_earlier").alias("is_earlier"))
+    )
+    return lookup(bought, staging.products(shop.table("products")), "product_id", "inner").select(
+        pseudonym("email").alias("email_id"), "product_id", "category_name", "is_earlier"
+    )
+
+
+def _shelf_lists(history: DataFrame, products: DataFrame, slots: int, shop_weight: float) -> DataFrame:
+    """Each person's up to ``slots`` best ``products`` from their shelves.
+
+    A product scores its number of buyers, weighted by the person's share of all purchases in its
+    category: that is how many of it one would expect among purchases like theirs.
+    """
+    shelves, _ = materialize(_shelves(products))
+    bits = shelves.select("shelf", F.inline("stock")).select("shelf", "product_id", "bit")
+    tastes = (
+        lookup(_on_shelves(history), bits, ["shelf", "product_id"], match_nulls=True)
+        .groupBy("email_id", "shelf")
+        .agg(*named(own=F.count("*"), owned=or_zero(F.bit_or("bit"))))
+    )
+    # The shop's shelf counts all of a person's purchases and its name is null, so it always comes first.
+    favourites = top_per_group(tastes, ["email_id"], [F.desc("own"), "shelf"], 1 + FAVOURITE_CATEGORIES)
+
+    weight = F.when(F.isnotnull("shelf"), F.col("own") / F.col("purchases")).otherwise(0) + shop_weight
+    unowned = F.filter("stock", lambda product: product["bit"].bitwiseAND(F.col("owned")) == 0)
+    offers = F.transform(
+        F.slice(unowned, 1, slots),
+        lambda product: F.struct(-product["buyers"] * weight, product["product_id"].alias("product_id")),
     )
-    categories = read_table(spark, data_dir, "products").selectExpr("product_id", "product_category_name AS category")
-    return lookup(bought, categories, "product_id", "inner")
+    best_first = F.sort_array(F.flatten(F.collect_list(offers)))["product_id"]
+    return (
+        lookup(favourites, shelves, "shelf", "inner", match_nulls=True)
+        .groupBy("email_id")
+        .agg(F.slice(F.array_distinct(best_first), 1, slots).alias("products"))
+    )
+
+
+def _on_shelves(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shelf", F.explode(F.array("category_name", F.lit(None))))
+
+
+def _shelves(products: DataFrame) -> DataFrame:
+    """Each ``shelf`` with its ``stock``, best first, and the ``purchases`` of all products that belong to it."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place")).alias("bit")
+    stock = (
+        top_per_group(_on_shelves(products), ["shelf"], ["shop_rank"], SHELF_SIZE)
+        .groupBy("shelf")
+        .agg(F.sort_array(F.collect_list(F.struct(bit, "product_id", "buyers"))).alias("stock"))
+    )
+    sales = _on_shelves(products).groupBy("shelf").agg(F.sum("buyers").alias("purchases"))
+    return lookup(stock, sales, "shelf", match_nulls=True)
 
 
-def _unowned_best_sellers(history: DataFrame, products: DataFrame, slots: int) -> DataFrame:
-    """For each person, the ``slots`` most popular products that they have not bought, however many they have.
+def _ranked(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    return lookup(purchases, products.select("product_id", "shop_rank"), "product_id", "inner")
 
-    Someone with n products finds them among the first n + ``slots`` ranks, each at most ``slots``
-    ranks behind the start or behind a product they own. That gives a few candidates per owned
-    product, with no list of a person's products in any one place.
+
+def _best_seller_lists(history: DataFrame, products: DataFrame, slots: int) -> DataFrame:
+    """For each person, the ``slots`` most popular ``products`` that they have not bought, however many they have.
+
+    Each of those lies at most ``slots`` ranks behind the start or behind a product they own. That
+    gives a few candidates per owned product, with no list of a person's products in any one place.
     """
-    sizes = history.groupBy("email_id").agg(*named(reach=f"count(*) + {slots}"))
-    ranked = lookup(history.select("email_id", "product_id"), products.select("product_id", "shop_rank"), "product_id", "inner")
-    owned = lookup(ranked, sizes, "email_id", "inner").where("shop_rank <= reach")
+    start = F.col("start")
+    starts = _ranked(history, products).select("email_id", F.col("shop_rank").alias("start"))
     free = (
-        owned.selectExpr("email_id", "shop_rank AS start")
-        .union(sizes.selectExpr("email_id", "0L"))
-        .selectExpr("email_id", "start", f"explode(sequence(start, start + {slots})) AS shop_rank")
+        starts.union(history.select("email_id", F.lit(0)).distinct())
+        .withColumn("shop_rank", F.explode(F.sequence(start, start + slots)))
         .groupBy("email_id", "shop_rank")
-        .agg(*named(taken="bool_or(shop_rank = start)"))
+        .agg(F.bool_or(F.col("shop_rank") == start).alias("taken"))
         .where("NOT taken")
-        .selectExpr("email_id", "shop_rank", "row_number() OVER (PARTITION BY email_id ORDER BY shop_rank) AS place")
-        .where(f"place <= {slots}")
     )
-    return lookup(free, products, "shop_rank", "inner").select("email_id", "product_id", "buyers")
+    return (
+        lookup(top_per_group(free, ["email_id"], ["shop_rank"], slots), products, "shop_rank", "inner")
+        .groupBy("email_id")
+        .agg(F.sort_array(F.collect_list(F.struct("shop_rank", "product_id")))["product_id"].alias("products"))
+    )
 
 
-def _category_offers(history: DataFrame, products: DataFrame, slots: int) -> DataFrame:
-    """The best sellers of each category a person bought in, less what they own.
+def _hits(lists: DataFrame, later: DataFrame) -> int:
+    bought = lookup(later, lists, "email_id", "inner").where(F.array_contains("products", F.col("product_id")))
+    return bought.select("email_id").distinct().count()
 
-    ``affinity`` is the person's share of all purchases in the category, so that affinity times
-    ``buyers`` is how many of the product one would expect among purchases like theirs.
-    """
-    leaders = products.selectExpr(
-        "category", "product_id", "buyers", "row_number() OVER (PARTITION BY category ORDER BY shop_rank) AS place"
-    ).where(f"place <= {slots}")
-    shelves = (
-        leaders.groupBy("category")
-        .agg(*named(shelf="collect_list(struct(product_id, buyers))"))
-        .join(products.groupBy("category").agg(*named(purchases="sum(buyers)")), "category")
+
+def _best_seller_hits(history: DataFrame, later: DataFrame, products: DataFrame, slots: int) -> int:
+    """The people whose most popular new product has fewer than ``slots`` products ahead of it that they lack."""
+    wanted = _ranked(later, products).groupBy("email_id").agg(F.min("shop_rank").alias("wanted"))
+    return (
+        _ranked(lookup(history, wanted, "email_id", "inner"), products)
+        .groupBy("email_id", "wanted")
+        .agg(F.count_if(F.col("shop_rank") < F.col("wanted")).alias("owned_ahead"))
+        .where(F.col("wanted") - F.col("owned_ahead") <= slots)
+        .count()
     )
-    tastes = history.groupBy("email_id", "category").agg(*named(own="count(*)"))
-    offers = lookup(tastes, shelves, "category", "inner").selectExpr("email_id", "own / purchases AS affinity", "inline(shelf)")
-    return offers.join(history, ["email_id", "product_id"], "anti").select("email_id", "product_id", "affinity", "buyers")

@@ -5,57 +5,58 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.customers.behaviour import buying_habits
-from feira.defaults import AS_OF
+from feira.defaults import AS_OF_DAY
+from feira.functions.numbers import damped
+from feira.models.entities import Shop
 from feira.storage.frames import materialize, small_table
 from feira.storage.warehouse import Layer, Warehouse
 
 HABITS = ("recency_days", "frequency", "monetary")
 
+# A table of one row: the scaling of each habit, and the centre of each segment in order of its number.
 SEGMENTS_TABLE = "customer_segments"
-SEGMENT_COLUMNS = "cluster_no int, centre array<double>, means array<double>, deviations array<double>"
+SEGMENT_COLUMNS = "means array<double>, deviations array<double>, centres array<array<double>>"
 
 
 def customer_clusters(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, segments: int = 5, as_of: date = AS_OF.date()
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, segments: int = 5, as_of: date = AS_OF_DAY
 ) -> DataFrame:
     """Cluster buyers by k-means on their standardised log habits; centres and scaling go to the learned layer."""
     warehouse = warehouse or Warehouse.trial(spark)
+    logs = [damped(habit) for habit in HABITS]
     buyers, facts = materialize(
-        buying_habits(spark, data_dir, as_of),
-        means=f"array({', '.join(f'avg({_log(habit)})' for habit in HABITS)})",
-        deviations=f"array({', '.join(f'stddev_pop({_log(habit)})' for habit in HABITS)})",
+        buying_habits(Shop(spark, data_dir), as_of),
+        means=F.array(*map(F.avg, logs)),
+        deviations=F.array(*map(F.stddev_pop, logs)),
     )
-    centres = []
+    scaling, centres = (facts["means"], facts["deviations"]), []
     if facts["row_count"]:
-        point = F.expr(f"array({', '.join(_standardised(facts['means'], facts['deviations']))})")
-        model = KMeans(k=segments, maxIter=100, tol=0.002, seed=1).fit(buyers.select(array_to_vector(point).alias("features")))
+        points = buyers.select(array_to_vector(F.array(*_standardised(*scaling))).alias("features"))
+        model = KMeans(k=segments, maxIter=100, tol=0.002, seed=1).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    lines = [(number, centre, facts["means"], facts["deviations"]) for number, centre in enumerate(centres)]
-    warehouse.table(Layer.LEARNED, SEGMENTS_TABLE).replace(small_table(spark, lines, SEGMENT_COLUMNS))
+    warehouse.table(Layer.LEARNED, SEGMENTS_TABLE).replace(small_table(spark, [(*scaling, centres)], SEGMENT_COLUMNS))
     return assign_segments(warehouse, buyers)
 
 
 def assign_segments(warehouse: Warehouse, habits: DataFrame) -> DataFrame:
     """Add the ``cluster_no`` of the nearest saved centre to rows of buying habits."""
-    choices = []
-    for segment in warehouse.table(Layer.LEARNED, SEGMENTS_TABLE).read().collect():
-        point = _standardised(segment.means, segment.deviations)
-        distance = " + ".join(f"power({value} - {centre}D, 2)" for value, centre in zip(point, segment.centre, strict=True))
-        choices.append(f"struct({distance} AS distance, {segment.cluster_no} AS cluster_no)")
-    nearest = f"array_min(array({', '.join(choices)})).cluster_no" if choices else "CAST(NULL AS INT)"
-    return habits.selectExpr("*", f"{nearest} AS cluster_no")
-
-
-def _log(habit: str) -> str:
-    return f"log1p(greatest(double({habit}), 0))"
+    saved = warehouse.table(Layer.LEARNED, SEGMENTS_TABLE).read().first()
+    point = [F.col("_point")[axis] for axis in range(len(HABITS))]
+    distances = [sum((value - middle) ** 2 for value, middle in zip(point, centre, strict=True)) for centre in saved.centres]
+    nearest = F.array_position("_distances", F.array_min("_distances")) - 1
+    return (
+        habits.withColumn("_point", F.array(*_standardised(saved.means, saved.deviations)))
+        .withColumn("_distances", F.array(*distances).cast("array<double>"))
+        .select(*habits.columns, nearest.cast("int").alias("cluster_no"))
+    )
 
 
-def _standardised(means: Sequence[float], deviations: Sequence[float]) -> list[str]:
+def _standardised(means: Sequence[float], deviations: Sequence[float]) -> list[Column]:
     return [
-        f"({_log(habit)} - {mean}D) / {deviation}D" if deviation else "0D"
+        (damped(habit) - mean) / deviation if deviation else F.lit(0.0)
         for habit, mean, deviation in zip(HABITS, means, deviations, strict=True)
     ]

@@ -4,50 +4,37 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feira.functions.columns import named
 from feira.functions.text import has_content, without_accents
-from feira.learning.training import fit_and_save, held_out_quality, is_held_out, with_probability
+from feira.learning.training import YesNoModel, is_held_out
+from feira.models.entities import LOW_SCORE, valid_score
 from feira.sources.tables import read_table
-from feira.storage.frames import materialize
-from feira.storage.warehouse import Layer, Warehouse
+from feira.storage.warehouse import Warehouse
 
-MODEL_NAME = "low_review"
+LOW_REVIEW = YesNoModel("low_review", key="line_no", label="is_low", probability="low_probability")
+
+MESSAGE = "review_comment_message"
 
 
 def with_terms(reviews: DataFrame) -> DataFrame:
     """Add the ``terms`` of each whole message: its words, and pairs of neighbours, which catch negations."""
     # Going through upper case as well makes letters like the sharp s fold the same way in any case.
-    plain = without_accents("lower(upper(lower(review_comment_message)))")
-    pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> concat_ws(' ', word, next))"
-    return reviews.selectExpr("*", rf"regexp_extract_all({plain}, r'\p{{L}}+', 0) AS words").selectExpr(
-        "* EXCEPT (words)", f"array_union(words, {pairs}) AS terms"
-    )
+    reviews = reviews.withColumn("_folded", F.lower(F.upper(F.lower(MESSAGE))))
+    reviews = reviews.withColumn("_words", F.regexp_extract_all(without_accents("_folded"), F.lit(r"\p{L}+"), 0))
+    next_words = F.slice("_words", 2, F.size("_words"))
+    pairs = F.zip_with("_words", next_words, lambda word, next_word: F.concat_ws(" ", word, next_word))
+    return reviews.withColumn("terms", F.array_union("_words", pairs)).drop("_folded", "_words")
 
 
 def low_review_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Learn which messages go with 1 or 2 stars, and score every review that has a message."""
-    warehouse = warehouse or Warehouse.trial(spark)
-    reviews = read_table(spark, data_dir, "order_reviews").where(has_content("review_comment_message"))
-    is_example = "NOT held_out AND is_low IS NOT NULL"
-    rows, facts = materialize(
-        with_terms(reviews).selectExpr(
-            "line_no",
-            f"{is_held_out('review_id')} AS held_out",
-            "IF(review_score BETWEEN 1 AND 5, review_score <= 2, NULL) AS is_low",
-            "terms",
-        ),
-        examples=f"count_if({is_example})",
-    )
-    model = None
-    if facts["examples"]:
-        stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True),
-            LogisticRegression(family="binomial", regParam=0.1, maxIter=25, tol=1e-4),
-        ]
-        examples = rows.where(is_example).selectExpr("terms", "double(is_low) AS label")
-        model = fit_and_save(warehouse, MODEL_NAME, Pipeline(stages=stages), examples)
-
-    scores = with_probability(model, rows, "low_probability").select("line_no", "held_out", "is_low", "low_probability")
-    scores = warehouse.publish(Layer.MARTS, "low_review_scores", scores)
-    warehouse.record(MODEL_NAME, examples=facts["examples"], **held_out_quality(scores, "is_low", "low_probability"))
-    return scores
+    reviews = with_terms(read_table(spark, data_dir, "order_reviews").where(has_content(MESSAGE)))
+    labels = named(held_out=is_held_out("review_id"), is_low=valid_score() <= LOW_SCORE)
+    stages = [
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True),
+        LogisticRegression(family="binomial", regParam=0.1, maxIter=25, tol=1e-4),
+    ]
+    rows = reviews.select("line_no", "terms", *labels)
+    return LOW_REVIEW.learn_and_score(warehouse or Warehouse.trial(spark), Pipeline(stages=stages), rows)

@@ -1,19 +1,68 @@
 """What the model jobs share: fitting, saving and loading a pipeline, and judging a yes-or-no prediction."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.functions.columns import named
 from feira.functions.hashing import is_drawn
-from feira.functions.sql import named
+from feira.functions.numbers import or_zero, ratio
+from feira.storage.frames import Facts, materialize
 from feira.storage.warehouse import Layer, Warehouse
 
 # Probabilities are compared to this many decimals when the area under the ROC curve is taken.
 ROC_DECIMALS = 4
 
 
-def is_held_out(key: str) -> str:
+@dataclass(frozen=True)
+class YesNoModel:
+    """A classifier, saved under ``name``, that gives each row's ``probability`` that the boolean ``label`` holds."""
+
+    name: str
+    key: str
+    label: str
+    probability: str
+
+    def learn_and_score(self, warehouse: Warehouse, pipeline: Pipeline, rows: DataFrame) -> DataFrame:
+        """Fit on the labelled rows that are not ``held_out``, publish all scores, and record the held-out quality.
+
+        Without any examples, either label is taken to be as likely.
+        """
+        is_example = ~F.col("held_out") & F.isnotnull(self.label)
+        rows, facts = materialize(rows, examples=F.count_if(is_example))
+        if facts["examples"]:
+            examples = rows.where(is_example).withColumn("label", F.col(self.label).cast("double"))
+            scored = self.score(fit_and_save(warehouse, self.name, pipeline, examples), rows)
+        else:
+            scored = rows.withColumn(self.probability, F.lit(0.5))
+        scores = scored.select(self.key, "held_out", self.label, self.probability)
+        scores = warehouse.publish(Layer.MARTS, f"{self.name}_scores", scores)
+        warehouse.record(self.name, examples=facts["examples"], **self.held_out_quality(scores))
+        return scores
+
+    def score(self, fitted: PipelineModel, rows: DataFrame) -> DataFrame:
+        return fitted.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(self.probability))
+
+    def held_out_quality(self, scores: DataFrame) -> Facts:
+        """The number of labelled held-out rows and the area under their ROC curve; None if one class is missing.
+
+        Rows are counted per rounded probability, so the window holds a bounded number of rows.
+        """
+        yes, no = F.col("yes"), F.col("no")
+        levels = (
+            scores.where(F.col("held_out") & F.isnotnull(self.label))
+            .groupBy(F.round(self.probability, ROC_DECIMALS).alias("level"))
+            .agg(*named(yes=F.count_if(self.label), no=F.count_if(~F.col(self.label))))
+            .withColumn("beaten", F.sum(no).over(Window.orderBy("level")) - no / 2)
+        )
+        area = ratio(ratio(F.sum(yes * F.col("beaten")), F.sum(yes)), F.sum(no))
+        return levels.agg(*named(held_out_rows=or_zero(F.sum(yes + no)), area_under_roc=area)).first().asDict()
+
+
+def is_held_out(key: str) -> Column:
     """Three sixteenths of the keys, so that all rows of a key fall on one side."""
     return is_drawn(key, 3)
 
@@ -25,7 +74,7 @@ def fit_and_save(warehouse: Warehouse, name: str, pipeline: Pipeline, training:
     can't be sent to executors. The saved one doesn't, and is also what later runs will score with.
     """
 
-    def save(path: str) -> dict:
+    def save(path: str) -> Facts:
         pipeline.fit(training).save(path)
         return {}
 
@@ -38,25 +87,3 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     if path is None:
         raise FileNotFoundError(f"No model {name} has been saved.")
     return PipelineModel.load(path)
-
-
-def with_probability(model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
-    """Add the chance of label 1. Without a model, for want of examples, either label is as likely."""
-    if model is None:
-        return rows.withColumn(name, F.lit(0.5))
-    return model.transform(rows).withColumn(name, vector_to_array("probability")[1])
-
-
-def held_out_quality(scored: DataFrame, label: str, probability: str) -> dict[str, float | None]:
-    """The number of labelled held-out rows and the area under their ROC curve; None if one class is missing.
-
-    Rows are counted per rounded probability, so the window holds a bounded number of rows.
-    """
-    levels = (
-        scored.where(f"held_out AND {label} IS NOT NULL")
-        .groupBy(*named(level=f"round({probability}, {ROC_DECIMALS})"))
-        .agg(*named(yes=f"count_if({label})", no=f"count_if(NOT {label})"))
-        .selectExpr("yes", "no", "sum(no) OVER (ORDER BY level) - no / 2 AS beaten")
-    )
-    area = "try_divide(sum(yes * beaten), double(sum(yes)) * sum(no))"
-    return levels.agg(*named(held_out_rows="coalesce(sum(yes + no), 0)", area_under_roc=area)).first().asDict()

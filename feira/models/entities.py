@@ -1,68 +1,107 @@
-"""Business entities that many reports start from, each with one row per key.
+"""Business entities that many reports start from, each with one row per key."""
 
-Exports repeat rows. The copies of an order or an order line are equal in all columns, so they are
-removed after narrowing to the columns a report needs: the shuffle is slim, and every task drops its
-own copies before it.
-"""
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.hashing import pseudonym
-from feira.functions.sql import named
+from feira.functions.columns import ColumnLike, named
 from feira.functions.text import email_address, state_code
 from feira.functions.times import day_of
+from feira.sources.schemas import LINE_NO
+from feira.sources.tables import read_table
 
 PURCHASED = "order_purchase_timestamp"
+APPROVED = "order_approved_at"
+HANDED_OVER = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 PROMISED = "order_estimated_delivery_date"
 
-IS_DELIVERED = "order_status = 'delivered'"
-IS_COMPLETED_SALE = f"{IS_DELIVERED} AND {PURCHASED} IS NOT NULL"
-DAYS_LATE = f"datediff({day_of(DELIVERED)}, {day_of(PROMISED)})"
+LINE_KEY = ["order_id", "order_item_id"]
 
+# A review with at most this score is a bad one.
+LOW_SCORE = 2
 
-def orders(raw_orders: DataFrame, *columns: str, where: str = "true") -> DataFrame:
-    """One row per order that meets ``where``, with ``order_id`` and the given SQL expressions."""
-    return raw_orders.where(where).selectExpr("order_id", *columns).distinct()
 
+def is_delivered() -> Column:
+    return F.col("order_status") == "delivered"
 
-def order_lines(order_items: DataFrame, *columns: str) -> DataFrame:
-    """One row per order line, with its key and the given SQL expressions."""
-    return order_items.selectExpr("order_id", "order_item_id", *columns).distinct()
 
+def is_completed_sale() -> Column:
+    return is_delivered() & F.isnotnull(PURCHASED)
 
-def order_payments_total(order_payments: DataFrame) -> DataFrame:
-    """``payment_count`` and ``paid`` per order. A retry with another amount is a payment of its own."""
-    return order_payments.distinct().groupBy("order_id").agg(*named(payment_count="count(*)", paid="sum(payment_value)"))
 
+def purchase_date() -> Column:
+    return day_of(PURCHASED).alias("purchase_date")
 
-def latest_review(order_reviews: DataFrame, **columns: str) -> DataFrame:
-    """The given SQL expressions on each order's last review."""
-    latest = {name: f"max_by({expression}, line_no)" for name, expression in columns.items()}
-    return order_reviews.groupBy("order_id").agg(*named(**latest))
 
+def days_late() -> Column:
+    """Calendar days from the promised day to the delivery; negative when early."""
+    return F.datediff(day_of(DELIVERED), day_of(PROMISED))
 
-def order_scores(order_reviews: DataFrame) -> DataFrame:
-    """The ``score`` of each order's last review; null if that is not from 1 to 5."""
-    return latest_review(order_reviews, score="IF(review_score BETWEEN 1 AND 5, review_score, NULL)")
 
+def valid_score() -> Column:
+    """The review's score if it is on the survey's scale, else null."""
+    score = F.col("review_score")
+    return F.when(score.between(1, 5), score)
 
-def people(customer_pii: DataFrame, *columns: str) -> DataFrame:
-    """The cleaned ``email`` of each customer id that has one.
 
-    The shop issues a customer id per order, so the e-mail is what makes a person.
+def distinct_lines(order_items: DataFrame, *columns: ColumnLike) -> DataFrame:
+    """One row per order line, with its key and the given columns."""
+    return order_items.select(*LINE_KEY, *columns).distinct()
+
+
+@dataclass(frozen=True)
+class Shop:
+    """The entities of the raw tables in ``data_dir``.
+
+    Exports repeat rows. The copies of an order or an order line are equal in all columns, so they are
+    removed after narrowing to the columns a report needs: the shuffle is slim, and every task drops
+    its own copies before it.
     """
-    return customer_pii.selectExpr("customer_id", f"{email_address('email')} AS email", *columns).where("email != ''")
 
+    spark: SparkSession
+    data_dir: str
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    def orders(self, *columns: ColumnLike, where: Column | None = None) -> DataFrame:
+        """One row per order that meets ``where``, with ``order_id`` and the given columns."""
+        headers = self.table("raw_orders")
+        if where is not None:
+            headers = headers.where(where)
+        return headers.select("order_id", *columns).dropDuplicates(["order_id"])
+
+    def lines(self, *columns: ColumnLike) -> DataFrame:
+        return distinct_lines(self.table("order_items"), *columns)
+
+    def payments(self) -> DataFrame:
+        """Each payment once. A retry with the same number and another amount is a payment of its own."""
+        return self.table("order_payments").distinct()
+
+    def paid_per_order(self) -> DataFrame:
+        return self.payments().groupBy("order_id").agg(*named(payment_count=F.count("*"), paid=F.sum("payment_value")))
+
+    def latest_reviews(self, **columns: ColumnLike) -> DataFrame:
+        """The given columns of each order's last review."""
+        latest = {name: F.max_by(column, LINE_NO) for name, column in columns.items()}
+        return self.table("order_reviews").groupBy("order_id").agg(*named(**latest))
 
-def pseudonymous_people(customer_pii: DataFrame) -> DataFrame:
-    """:func:`people` under the ``email_id`` of the analysts' customer mart."""
-    return people(customer_pii).selectExpr("customer_id", f"{pseudonym('email')} AS email_id")
+    def people(self, *columns: ColumnLike) -> DataFrame:
+        """The cleaned ``email`` of each customer id that has one.
 
+        The shop issues a customer id per order, so the e-mail is what makes a person.
+        """
+        customers = self.table("customer_pii").select("customer_id", email_address("email").alias("email"), *columns)
+        return customers.where(F.col("email") != "")
 
-def customer_states(raw_customers: DataFrame) -> DataFrame:
-    return raw_customers.selectExpr("customer_id", f"{state_code('customer_state')} AS customer_state")
+    def last_purchases(self) -> DataFrame:
+        """The time of the ``last_purchase`` under each customer id, whatever became of the order."""
+        return self.table("raw_orders").groupBy("customer_id").agg(F.max(PURCHASED).alias("last_purchase"))
 
+    def customer_states(self) -> DataFrame:
+        return self.table("raw_customers").select("customer_id", state_code("customer_state").alias("customer_state"))
 
-def seller_states(sellers: DataFrame) -> DataFrame:
-    return sellers.selectExpr("seller_id", f"{state_code('seller_state')} AS seller_state")
+    def seller_states(self) -> DataFrame:
+        return self.table("sellers").select("seller_id", state_code("seller_state").alias("seller_state"))

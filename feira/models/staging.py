@@ -1,189 +1,127 @@
 """The staging views: one per raw table, cleaned and typed, with every row kept.
 
-A value that can't be converted becomes null here, and is reported by the checks on conversions.
+Each is a single ``select``, and works on a batch or a stream. A value that can't be converted becomes
+null here, and is reported by the checks on conversions.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feira.functions.columns import named
 from feira.functions.hashing import surrogate_key
 from feira.functions.numbers import whole_number
 from feira.functions.text import email_address, folded, on_one_line, state_code, trimmed, unless_placeholder
 from feira.functions.times import as_instant, parsed_time
-from feira.models.model import Model, unchanged
-from feira.storage.warehouse import Layer
-
-AMOUNT = "decimal(38,9)"
-
-ORDER_TIMES = (
-    "order_purchase_timestamp",
-    "order_approved_at",
-    "order_delivered_carrier_date",
-    "order_delivered_customer_date",
-    "order_estimated_delivery_date",
-)
-
-_CONTACT = {
-    "customer_id": "customer_id",
-    "real_name": trimmed("real_name"),
-    "email": email_address("email"),
-    "phone_number": trimmed("phone_number"),
-    "home_address": trimmed("home_address"),
-    "original_city": trimmed("original_city"),
-    "original_state": trimmed("original_state"),
-}
-
-CUSTOMER_PII = Model("stg_customer_pii", Layer.STAGING, "customer_pii", _CONTACT, dict.fromkeys(_CONTACT, "string"))
-
-GEOLOCATION = Model(
-    "stg_geolocation",
-    Layer.STAGING,
-    "geolocation",
-    columns={
-        "geolocation_zip_code_prefix": "CAST(geolocation_zip_code_prefix AS STRING)",
-        "latitude": "CAST(geolocation_lat AS DOUBLE)",
-        "longitude": "CAST(geolocation_lng AS DOUBLE)",
-        "city": folded("geolocation_city"),
-        "state": state_code("geolocation_state"),
-    },
-    contract={
-        "geolocation_zip_code_prefix": "string",
-        "latitude": "double",
-        "longitude": "double",
-        "city": "string",
-        "state": "string",
-    },
-)
-
-ORDERS = Model(
-    "stg_order",
-    Layer.STAGING,
-    "raw_orders",
-    columns=unchanged("order_id", "customer_id", "order_status") | {time: as_instant(time) for time in ORDER_TIMES},
-    contract={
-        "order_id": "string",
-        "customer_id": "string",
-        "order_status": "string",
-        **dict.fromkeys(ORDER_TIMES, "timestamp"),
-    },
-)
-
-ORDER_ITEMS = Model(
-    "stg_order_items",
-    Layer.STAGING,
-    "order_items",
-    columns={
-        "order_item_sk": surrogate_key("order_id", "order_item_id"),
-        **unchanged("order_id", "order_item_id", "product_id", "seller_id"),
-        "shipping_limit_date": as_instant(parsed_time("shipping_limit_date")),
-        "price": f"CAST(price AS {AMOUNT})",
-        "freight_value": f"CAST(freight_value AS {AMOUNT})",
-    },
-    contract={
-        "order_item_sk": "string",
-        "order_id": "string",
-        "order_item_id": "bigint",
-        "product_id": "string",
-        "seller_id": "string",
-        "shipping_limit_date": "timestamp",
-        "price": AMOUNT,
-        "freight_value": AMOUNT,
-    },
-)
-
-ORDER_PAYMENTS = Model(
-    "stg_order_payments",
-    Layer.STAGING,
-    "order_payments",
-    columns={
-        "payment_sk": surrogate_key("order_id", "payment_sequential"),
-        **unchanged("order_id", "payment_sequential", "payment_type", "payment_installments"),
-        "payment_value": f"CAST(payment_value AS {AMOUNT})",
-    },
-    contract={
-        "payment_sk": "string",
-        "order_id": "string",
-        "payment_sequential": "bigint",
-        "payment_type": "string",
-        "payment_installments": "bigint",
-        "payment_value": AMOUNT,
-    },
-)
-
-ORDER_REVIEWS = Model(
-    "stg_order_reviews",
-    Layer.STAGING,
-    "order_reviews",
-    columns={
-        **unchanged("review_id", "order_id"),
-        "review_score": "CAST(review_score AS BIGINT)",
-        "review_comment_title": unless_placeholder("review_comment_title"),
-        "review_comment_message": on_one_line(unless_placeholder("review_comment_message")),
-        "review_creation_date": as_instant(parsed_time("review_creation_date")),
-        "review_answer_timestamp": as_instant(parsed_time("review_answer_timestamp")),
-    },
-    contract={
-        "review_id": "string",
-        "order_id": "string",
-        "review_score": "bigint",
-        "review_comment_title": "string",
-        "review_comment_message": "string",
-        "review_creation_date": "timestamp",
-        "review_answer_timestamp": "timestamp",
-    },
-)
-
-PRODUCTS = Model(
-    "stg_products",
-    Layer.STAGING,
-    "products",
-    columns={
-        "product_id": "product_id",
-        "category_name": "coalesce(product_category_name, 'unknown')",
-        "name_length": whole_number("product_name_lenght"),
-        "description_length": whole_number("product_description_lenght"),
-        "photos_quantity": whole_number("product_photos_qty"),
-        **{size: f"CAST(product_{size} AS DOUBLE)" for size in ("weight_g", "length_cm", "height_cm", "width_cm")},
-    },
-)
-
-_SELLER = {
-    "seller_id": "seller_id",
-    "seller_zip_code_prefix": "CAST(seller_zip_code_prefix AS STRING)",
-    "seller_city": folded("seller_city"),
-    "seller_state": state_code("seller_state"),
-}
-
-SELLERS = Model("stg_sellers", Layer.STAGING, "sellers", _SELLER, dict.fromkeys(_SELLER, "string"))
-
-CATEGORY_TRANSLATION = Model(
-    "stg_product_category_translation",
-    Layer.STAGING,
-    "category_translation",
-    columns={"product_category_name": "product_category_name", "category_name_english": "product_category_name_english"},
-)
-
-EXCHANGE_RATES = Model(
-    "stg_exchange_rates",
-    Layer.STAGING,
-    "exchange_rates",
-    columns={
-        "date": "CAST(rate_date AS DATE)",
-        "exchange_rate": "CAST(exchange_rate AS DOUBLE)",
-        **unchanged("source_currency", "target_currency"),
-    },
-)
-
-# The staging view of each raw table.
-STAGING = {
-    model.parent: model
-    for model in (
-        CUSTOMER_PII,
-        GEOLOCATION,
-        ORDERS,
-        ORDER_ITEMS,
-        ORDER_PAYMENTS,
-        ORDER_REVIEWS,
-        PRODUCTS,
-        SELLERS,
-        CATEGORY_TRANSLATION,
-        EXCHANGE_RATES,
+from feira.models.declarations import AMOUNT, ORDER_TIMES
+
+UNKNOWN = "unknown"
+
+
+def customer_pii(raw: DataFrame) -> DataFrame:
+    """Contact data without padding, and e-mails in lower case."""
+    return raw.select(
+        "customer_id",
+        trimmed("real_name").alias("real_name"),
+        email_address("email").alias("email"),
+        *(trimmed(name).alias(name) for name in ("phone_number", "home_address", "original_city", "original_state")),
+    )
+
+
+def geolocation(raw: DataFrame) -> DataFrame:
+    """Every sampled point, with city and state standardised."""
+    return raw.select(
+        *named(
+            geolocation_zip_code_prefix=F.col("geolocation_zip_code_prefix").cast("string"),
+            latitude=F.col("geolocation_lat").cast("double"),
+            longitude=F.col("geolocation_lng").cast("double"),
+            city=folded("geolocation_city"),
+            state=state_code("geolocation_state"),
+        )
+    )
+
+
+def orders(raw: DataFrame) -> DataFrame:
+    """Order headers with their times as UTC instants."""
+    times = (as_instant(time).alias(time) for time in ORDER_TIMES)
+    return raw.select("order_id", "customer_id", "order_status", *times)
+
+
+def order_items(raw: DataFrame) -> DataFrame:
+    """Order lines with a surrogate key, a typed deadline and exact amounts."""
+    return raw.select(
+        surrogate_key("order_id", "order_item_id").alias("order_item_sk"),
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "seller_id",
+        as_instant(parsed_time("shipping_limit_date")).alias("shipping_limit_date"),
+        F.col("price").cast(AMOUNT),
+        F.col("freight_value").cast(AMOUNT),
+    )
+
+
+def order_payments(raw: DataFrame) -> DataFrame:
+    """Payments with a surrogate key and exact amounts."""
+    return raw.select(
+        surrogate_key("order_id", "payment_sequential").alias("payment_sk"),
+        "order_id",
+        "payment_sequential",
+        "payment_type",
+        "payment_installments",
+        F.col("payment_value").cast(AMOUNT),
+    )
+
+
+def order_reviews(raw: DataFrame) -> DataFrame:
+    """Reviews with placeholder comments made null, messages on one line and typed times."""
+    return raw.select(
+        "review_id",
+        "order_id",
+        *named(
+            review_score=F.col("review_score").cast("bigint"),
+            review_comment_title=unless_placeholder("review_comment_title"),
+            review_comment_message=on_one_line(unless_placeholder("review_comment_message")),
+            review_creation_date=as_instant(parsed_time("review_creation_date")),
+            review_answer_timestamp=as_instant(parsed_time("review_answer_timestamp")),
+        ),
+    )
+
+
+def products(raw: DataFrame) -> DataFrame:
+    """Products with short column names, whole counts, and a name for the missing category."""
+    sizes = ("weight_g", "length_cm", "height_cm", "width_cm")
+    return raw.select(
+        "product_id",
+        *named(
+            category_name=F.coalesce("product_category_name", F.lit(UNKNOWN)),
+            name_length=whole_number("product_name_lenght"),
+            description_length=whole_number("product_description_lenght"),
+            photos_quantity=whole_number("product_photos_qty"),
+        ),
+        *(F.col(f"product_{size}").cast("double").alias(size) for size in sizes),
+    )
+
+
+def sellers(raw: DataFrame) -> DataFrame:
+    """Sellers with city and state spelled as in :func:`geolocation`."""
+    return raw.select(
+        "seller_id",
+        F.col("seller_zip_code_prefix").cast("string"),
+        folded("seller_city").alias("seller_city"),
+        state_code("seller_state").alias("seller_state"),
+    )
+
+
+def category_translation(raw: DataFrame) -> DataFrame:
+    """The English name of each Portuguese category."""
+    return raw.select("product_category_name", F.col("product_category_name_english").alias("category_name_english"))
+
+
+def exchange_rates(raw: DataFrame) -> DataFrame:
+    """The rate history with typed dates and rates."""
+    return raw.select(
+        F.col("rate_date").cast("date").alias("date"),
+        F.col("exchange_rate").cast("double"),
+        "source_currency",
+        "target_currency",
     )
-}

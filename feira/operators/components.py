@@ -6,8 +6,9 @@ only ever reduced by ``min``, so a hub with a third of all edges is no burden.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
+from feira.functions.columns import named
 from feira.operators.joins import lookup
 from feira.storage.frames import materialize
 
@@ -21,10 +22,8 @@ def component_roots(links: DataFrame, max_passes: int = 60) -> DataFrame:
 
     ``links`` has two columns, the ends of undirected edges.
     """
-    one, other = links.columns
-    edges = links.where(f"{one} != {other}").selectExpr(
-        f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS parent"
-    )
+    one, other = map(F.col, links.columns)
+    edges = links.where(one != other).select(*named(node=F.greatest(one, other), parent=F.least(one, other)))
     edges, _ = materialize(edges.distinct())
     passes = 0
     while not _are_stars(edges):
@@ -36,24 +35,23 @@ def component_roots(links: DataFrame, max_passes: int = 60) -> DataFrame:
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(*named(lowest="min(parent)"))
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Let every edge skip to its parent's lowest parent."""
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return lookup(edges, above, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
+    return lookup(edges, above, "parent").select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node and its other parents under its lowest parent."""
-    return lookup(edges, _lowest_parents(edges), "node").selectExpr(
-        "IF(parent = lowest, node, parent) AS node", "lowest AS parent"
-    )
+    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    return lookup(edges, _lowest_parents(edges), "node").select(*named(node=child, parent="lowest"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node either has one parent and no children, or no parent."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    degrees = ends.groupBy("node").agg(*named(parents="count_if(is_child)", degree="count(*)"))
+    ends = edges.unpivot([], ["node", "parent"], "role", "end")
+    degrees = ends.groupBy("end").agg(*named(parents=F.count_if(F.col("role") == "node"), degree=F.count("*")))
     return degrees.where("parents > 0 AND degree > 1").isEmpty()

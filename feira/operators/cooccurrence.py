@@ -1,87 +1,91 @@
 """Pairs of items that share several baskets, counted exactly whatever the size of a basket."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
+from feira.functions.columns import named
+from feira.functions.numbers import or_zero
 from feira.operators.joins import lookup
+from feira.operators.ranking import top_per_group
 from feira.storage.frames import materialize
 
-PAIR = ("item_a", "item_b", "baskets_a", "baskets_b")
+PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(members: DataFrame, min_shared: int, small_basket: int = 100) -> DataFrame:
-    """Pairs ``item_a < item_b`` with ``shared >= min_shared`` baskets, and each item's number of baskets.
+def frequent_pairs(members: DataFrame, min_shared: int, small_basket: int = 256) -> DataFrame:
+    """Pairs ``item_a < item_b`` with ``shared >= min_shared`` baskets, each item's baskets, and their ``lift``.
 
-    ``members`` holds distinct, non-null (``basket``, ``item``) rows. Items in too few baskets are
-    set aside first. A basket of up to ``small_basket`` items is expanded in place, which costs a
-    bounded number of rows per member. Larger baskets go through a prefix filter instead.
+    ``members`` holds non-null (``basket``, ``item``) rows, which may repeat. Only baskets of up to
+    ``small_basket`` rows are gathered and expanded, which costs a bounded number of rows per member.
+    Larger baskets go through a prefix filter instead.
     """
-    support = members.groupBy("item").agg(*named(baskets="count(*)")).where(f"baskets >= {min_shared}")
-    sizes = members.groupBy("basket").agg(*named(size="count(*)")).where("size > 1")
-    frequent = lookup(lookup(members, support, "item", "inner"), sizes, "basket", "inner")
-    frequent, facts = materialize(frequent, large=f"count_if(size > {small_basket})")
-
-    small = _expand_in_place(frequent.where(f"size <= {small_basket}"))
-    if facts["large"]:
-        counts = _count_with_large(small, frequent.where(f"size > {small_basket}"), min_shared, small_basket)
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    is_large = F.col("size") > small_basket
+    large_baskets, baskets = materialize(sizes, keep=is_large, large=F.count_if(is_large))
+
+    if baskets["large"]:
+        small = _gather(lookup(members, large_baskets, "basket", "anti"))
+        large, _ = materialize(lookup(members, large_baskets, "basket", "inner").distinct())
+        counts = _count_with_large(_expand(small), large, min_shared, small_basket)
+        items = small.select(F.explode("items").alias("item")).union(large.select("item"))
     else:
-        counts = _count(small)
-    return counts.where(f"shared >= {min_shared}")
+        small = _gather(members)
+        counts = _count(_expand(small))
+        items = small.select(F.explode("items").alias("item"))
 
+    support = items.groupBy("item").count()
+    pairs = counts.where(F.col("shared") >= min_shared)
+    pairs = lookup(pairs, support.toDF("item_a", "baskets_a"), "item_a", "inner")
+    pairs = lookup(pairs, support.toDF("item_b", "baskets_b"), "item_b", "inner")
+    by_chance = F.col("baskets_a") / baskets["row_count"] * F.col("baskets_b")
+    return pairs.withColumn("lift", F.col("shared") / by_chance)
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(*named(shared="count(*)"))
 
+def _gather(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
-def _expand_in_place(members: DataFrame) -> DataFrame:
-    return (
-        members.groupBy("basket")
-        .agg(*named(items="sort_array(collect_list(struct(item, baskets)))"))
-        .selectExpr("items", "posexplode(items) AS (place, a)")
-        .selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b")
-        .selectExpr("a.item AS item_a", "b.item AS item_b", "a.baskets AS baskets_a", "b.baskets AS baskets_b")
+
+def _expand(baskets: DataFrame) -> DataFrame:
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    return baskets.select("items", F.posexplode("items").alias("place", "item_a")).select(
+        "item_a", F.explode(later_items).alias("item_b")
     )
 
 
+def _count(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(PAIR).agg(F.count("*").alias("shared"))
+
+
 def _count_with_large(small_pairs: DataFrame, large: DataFrame, min_shared: int, tile: int) -> DataFrame:
     """Count pairs without pairing any item in its ``min_shared - 1`` largest baskets.
 
     A pair with ``min_shared`` baskets in common still meets in the smallest of them, so it becomes
     a candidate. The withheld baskets are then checked for the candidates alone, by key.
     """
-    if min_shared == 1:
-        return _count(small_pairs.union(_expand_in_tiles(large, tile)))
-    withheld = (
-        large.selectExpr("item", "basket", "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket) AS place")
-        .where(f"place < {min_shared}")
-        .drop("place")
-    )
+    withheld = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_shared - 1).select("item", "basket")
     remaining = large.join(withheld, ["item", "basket"], "anti")
     candidates, _ = materialize(_count(small_pairs.union(_expand_in_tiles(remaining, tile))))
 
-    ends = candidates.selectExpr("item_a", "item_b", "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
-    probes = lookup(ends, withheld, "item", "inner").selectExpr("item_a", "item_b", "basket", "partner AS item")
+    ends = candidates.select(*PAIR, F.stack(F.lit(2), *PAIR, *reversed(PAIR)).alias("item", "partner"))
+    probes = lookup(ends, withheld, "item", "inner").select(*PAIR, "basket", F.col("partner").alias("item"))
     confirmed = (
         lookup(probes, large.select("basket", "item"), ["basket", "item"], "semi")
-        .groupBy("item_a", "item_b")
-        .agg(*named(also_shared="count(DISTINCT basket)"))
-    )
-    return candidates.join(confirmed, ["item_a", "item_b"], "left").selectExpr(
-        *PAIR, "shared + coalesce(also_shared, 0) AS shared"
+        .groupBy(PAIR)
+        .agg(F.count_distinct("basket").alias("also_shared"))
     )
+    shared = F.col("shared") + or_zero("also_shared")
+    return candidates.join(confirmed, PAIR, "left").select(*PAIR, shared.alias("shared"))
 
 
 def _expand_in_tiles(members: DataFrame, tile: int) -> DataFrame:
     """Pair the members of each basket in tiles of about ``tile`` by ``tile`` items, each its own join key."""
-    strips = members.groupBy("basket").agg(*named(strips=f"CAST(ceil(count(*) / {tile}) AS INT)"))
-    placed = lookup(members, strips, "basket", "inner").selectExpr(
-        "basket", "struct(item, baskets) AS member", "strips", "pmod(hash(item), strips) AS strip"
-    )
-    across = placed.selectExpr("basket", "member AS x", "strip AS i", "explode(sequence(strip, strips - 1)) AS j")
-    down = placed.selectExpr("basket", "member AS y", "explode(sequence(0, strip)) AS i", "strip AS j")
+    strips = members.groupBy("basket").agg(F.ceil(F.count("*") / tile).alias("strips"))
+    placed = lookup(members, strips, "basket", "inner").withColumn("strip", F.pmod(F.xxhash64("item"), "strips"))
+    later_strips, earlier_strips = F.sequence("strip", F.col("strips") - 1), F.sequence(F.lit(0), "strip")
+    across = placed.select("basket", *named(one="item", row="strip", column=F.explode(later_strips)))
+    down = placed.select("basket", *named(other="item", row=F.explode(earlier_strips), column="strip"))
     return (
-        across.join(down, ["basket", "i", "j"])
-        .where("i < j OR x.item < y.item")
-        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-        .selectExpr("a.item AS item_a", "b.item AS item_b", "a.baskets AS baskets_a", "b.baskets AS baskets_b")
+        across.join(down, ["basket", "row", "column"])
+        .where((F.col("row") < F.col("column")) | (F.col("one") < F.col("other")))
+        .select(*named(item_a=F.least("one", "other"), item_b=F.greatest("one", "other")))
     )

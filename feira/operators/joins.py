@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feira.functions.columns import all_of, all_present
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", match_nulls: bool = False
@@ -19,10 +21,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_nulls:
-        present = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-        table = table.where(present)
+        has_key = all_present(*keys)
+        table = table.where(has_key)
         if how in ("inner", "semi"):
-            rows = rows.where(present)
+            rows = rows.where(has_key)
     theirs = {key: f"_their_{key}" for key in keys}
-    same_key = " AND ".join(f"{key} <=> {other}" for key, other in theirs.items())
-    return rows.join(table.withColumnsRenamed(theirs), F.expr(same_key), how).drop(*theirs.values())
+    same_key = all_of(F.equal_null(key, other) for key, other in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())

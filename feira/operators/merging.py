@@ -1,13 +1,22 @@
-"""Keeping one row per key, and merging a batch into stored rows."""
+"""Stacking tables, keeping one row per key, and merging a batch into stored rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
+from feira.functions.columns import first_match, named
 
+KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **also: str) -> DataFrame:
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables, by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **also: Column) -> DataFrame:
     """The row of each key that sorts last by ``order``, plus the aggregates ``also`` over all its rows.
 
     Null keys form one group, and nulls in ``order`` sort first. This is an aggregation rather than
@@ -15,19 +24,16 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **also
     """
     others = [column for column in rows.columns if column not in keys and column not in order]
     # Structs compare field by field, so the greatest one carries the winner's other columns along.
-    winner = f"max(struct({', '.join([*order, *others])}))"
-    columns = [column if column in keys else f"_winner.{column}" for column in rows.columns]
-    return rows.groupBy(*keys).agg(*named(_winner=winner, **also)).selectExpr(*columns, *also)
+    winners = rows.groupBy(*keys).agg(*named(_winner=F.max(F.struct(*order, *others)), **also))
+    return winners.select(*(column if column in keys else f"_winner.{column}" for column in rows.columns), *also)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str], **also: str) -> DataFrame:
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str], **also: Column) -> DataFrame:
     """One row per key: a batch row beats any stored row, and within a side the last by ``order`` wins.
 
     Columns that only one side has are null on the other. ``action`` tells whether the key was
-    'kept', 'inserted' or 'updated'. The aggregates ``also`` can tell the sides apart by ``in_batch``.
+    kept, inserted or updated. The aggregates ``also`` can tell the sides apart by ``in_batch``.
     """
-    both = stored.selectExpr("*", "false AS in_batch").unionByName(
-        batch.selectExpr("*", "true AS in_batch"), allowMissingColumns=True
-    )
-    action = "CASE WHEN NOT bool_or(in_batch) THEN 'kept' WHEN bool_and(in_batch) THEN 'inserted' ELSE 'updated' END"
+    both = union_all([stored.withColumn("in_batch", F.lit(False)), batch.withColumn("in_batch", F.lit(True))])
+    action = first_match({KEPT: ~F.bool_or("in_batch"), INSERTED: F.bool_and("in_batch")}, otherwise=UPDATED)
     return keep_last(both, keys, ["in_batch", *order], **also, action=action).drop("in_batch")

@@ -2,18 +2,36 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.functions.sql import named
+from feira.functions.columns import ColumnLike, named
 from feira.operators.joins import lookup
 from feira.storage.frames import materialize
 
 # monotonically_increasing_id counts the rows of a task in this many low bits.
 POSITION_BITS = 33
 
+# The sketch errs by at most a tenth of the bracket's margin around the median.
 _SKETCH_ACCURACY = 10_000
-_BRACKET = "array(0.499, 0.501)"
+_BRACKET = [0.499, 0.501]
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], limit: int, rank: str = "place"
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1.
+
+    Spark applies a limit of up to 1,000 on a row number before the shuffle as well, so each task
+    sends only its own leaders of a group.
+    """
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= limit)
+
+
+def most_frequent(count: str, *values: str) -> Column:
+    """An aggregate: a struct of the ``values`` with the highest ``count``. Ties go to the smallest values."""
+    return F.min(F.struct(F.negative(count), *values))
 
 
 def close_gaps(rows: DataFrame, column: str) -> DataFrame:
@@ -23,19 +41,19 @@ def close_gaps(rows: DataFrame, column: str) -> DataFrame:
     are consecutive. The window and the broadcast hold one row per block, which is fewer than Spark
     itself keeps track of to schedule the scan.
     """
-    rows = rows.selectExpr("*", f"shiftright({column}, {POSITION_BITS}) AS _block")
+    rows = rows.withColumn("_block", F.shiftright(column, POSITION_BITS))
     shifts = (
         rows.groupBy("_block")
-        .agg(*named(size="count(*)", last=f"max({column})"))
-        .selectExpr("_block", "sum(size) OVER (ORDER BY _block) - last AS _shift")
+        .agg(*named(size=F.count("*"), last=F.max(column)))
+        .select("_block", (F.sum("size").over(Window.orderBy("_block")) - F.col("last")).alias("_shift"))
     )
-    renumbered = rows.join(F.broadcast(shifts), "_block").withColumn(column, F.expr(f"{column} + _shift"))
+    renumbered = rows.join(F.broadcast(shifts), "_block").withColumn(column, F.col(column) + F.col("_shift"))
     return renumbered.drop("_block", "_shift")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:
     """Add each row's position in ``order``, from 1, by a range-partitioned sort."""
-    ordered, _ = materialize(rows.orderBy(*order).selectExpr("*", f"monotonically_increasing_id() AS {name}"))
+    ordered, _ = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     return close_gaps(ordered, name)
 
 
@@ -45,35 +63,36 @@ def count_below(rows: DataFrame, keys: Sequence[str], value: str, span: int = 10
     The values must be whole numbers or exact amounts. The running total is taken in two levels,
     within blocks of width ``span`` and then over the blocks.
     """
-    group = ", ".join(keys)
-    counts = (
-        rows.groupBy(*keys, value).agg(*named(_rows="count(*)")).selectExpr("*", f"floor({value} / {span}) AS _block")
-    )
-    blocks = (
-        counts.groupBy(*keys, "_block")
-        .agg(*named(_rows="sum(_rows)"))
-        .selectExpr(*keys, "_block", f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _block) - _rows AS _before")
-    )
-    within = f"sum(_rows) OVER (PARTITION BY {group}, _block ORDER BY {value}) - _rows"
-    return lookup(counts, blocks, [*keys, "_block"], match_nulls=True).selectExpr(
-        *keys, value, f"_before + {within} AS rows_below"
+
+    def rows_before(order: str, *within: str) -> Column:
+        return F.sum("_rows").over(Window.partitionBy(*keys, *within).orderBy(order)) - F.col("_rows")
+
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    counts = counts.withColumn("_block", F.floor(F.col(value) / span))
+    blocks = counts.groupBy(*keys, "_block").agg(F.sum("_rows").alias("_rows"))
+    blocks = blocks.select(*keys, "_block", rows_before("_block").alias("_before"))
+    return lookup(counts, blocks, [*keys, "_block"], match_nulls=True).select(
+        *keys, value, (F.col("_before") + rows_before(value, "_block")).alias("rows_below")
     )
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], **also: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], **also: Column) -> DataFrame:
     """Group by ``keys`` and take exact medians (result name to column of doubles) and the aggregates ``also``.
 
     Spark's ``median`` holds all distinct values of a group in one task. So a first pass brackets
     each median with a mergeable sketch, and the second clamps the values to that bracket. Clamping
     leaves the median as it is, and about a five-hundredth of the values distinct.
     """
-    sketches = {f"_{name}": f"percentile_approx({of}, {_BRACKET}, {_SKETCH_ACCURACY})" for name, of in medians.items()}
+    sketches = {f"_{name}": F.percentile_approx(value, _BRACKET, _SKETCH_ACCURACY) for name, value in medians.items()}
     brackets = rows.groupBy(*keys).agg(*named(**sketches))
-    exact = {name: _clamped_median(of, f"_{name}[0]", f"_{name}[1]") for name, of in medians.items()}
+    exact = {name: _clamped_median(F.col(value), F.col(f"_{name}")) for name, value in medians.items()}
     return lookup(rows, brackets, keys, match_nulls=True).groupBy(*keys).agg(*named(**exact, **also))
 
 
-def _clamped_median(value: str, low: str, high: str) -> str:
-    clamped = f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
-    held = f"2 * greatest(count_if({value} < {low}), count_if({value} > {high})) < greatest(count({value}), 1)"
-    return f"IF({held}, median({clamped}), raise_error('The sketch did not bracket the median.'))"
+def _clamped_median(value: Column, bracket: Column) -> Column:
+    low, high = bracket[0], bracket[1]
+    is_below, is_above = value < low, value > high
+    clamped = F.when(is_below, low).when(is_above, high).otherwise(value)
+    most_moved = F.greatest(F.count_if(is_below), F.count_if(is_above))
+    is_exact = (most_moved == 0) | (2 * most_moved < F.count(value))
+    return F.when(is_exact, F.median(clamped)).otherwise(F.raise_error("The sketch did not bracket the median."))

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
+from feira.functions.columns import named
 from feira.operators.joins import lookup
+from feira.storage.frames import small_table
 
 
 def nearest_text(probes: DataFrame, known: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
@@ -16,50 +18,60 @@ def nearest_text(probes: DataFrame, known: DataFrame, keys: Sequence[str], text:
     almost in place (Li et al., "Pass-Join", 2011). That gives a fixed number of join keys per text,
     however long it is, and misses no match.
     """
-    pieces = max_edits + 1
-    start, stop = f"CAST(piece * length div {pieces} AS INT)", f"CAST((piece + 1) * length div {pieces} AS INT)"
-    indexed = known.selectExpr(
-        *keys, f"{text} AS nearest", f"length({text}) AS length", f"explode(sequence(0, {max_edits})) AS piece"
-    ).selectExpr("*", f"substr(nearest, {start} + 1, {stop} - {start}) AS fragment")
+    piece, length, shift = F.col("piece"), F.col("length"), F.col("shift")
+    start = (piece * length / (max_edits + 1)).cast("int")
+    stop = ((piece + 1) * length / (max_edits + 1)).cast("int")
 
-    placements = ", ".join(
-        f"struct(length({text}) - {longer} AS length, {piece} AS piece, {shift} AS shift)"
-        for longer in range(-max_edits, max_edits + 1)
-        for piece in range(pieces)
-        for shift in range(-piece, piece + 1)
-        if abs(longer - shift) <= max_edits - piece
+    pieces = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
+    indexed = known.select(*keys, *named(nearest=text, length=F.length(text), piece=pieces))
+    indexed = indexed.withColumn("fragment", F.substr("nearest", start + 1, stop - start))
+
+    placements = small_table(
+        probes.sparkSession, [(_placements(max_edits),)], "each array<struct<longer: int, piece: int, shift: int>>"
     )
     searches = (
         probes.select(*keys, text)
         .distinct()
-        .selectExpr("*", f"inline(array({placements}))")
-        .where(f"length >= 0 AND {start} + shift >= 0 AND {stop} + shift <= length({text})")
-        .selectExpr("*", f"substr({text}, {start} + shift + 1, {stop} - {start}) AS fragment")
+        .withColumn("placements", placements.scalar())
+        .select(*keys, text, F.inline("placements"))
+        .withColumn("length", F.length(text) - F.col("longer"))
+        .where((length >= 0) & (start + shift >= 0) & (stop + shift <= F.length(text)))
+        .withColumn("fragment", F.substr(text, start + shift + 1, stop - start))
     )
     return (
         searches.join(indexed, [*keys, "length", "piece", "fragment"])
-        .selectExpr(*keys, text, "nearest", f"levenshtein({text}, nearest, {max_edits}) AS edits")
+        .withColumn("edits", F.levenshtein(text, "nearest", max_edits))
         .where("edits >= 0")
         .groupBy(*keys, text)
-        .agg(*named(best="min(struct(edits, nearest))"))
-        .selectExpr(*keys, text, "best.nearest", "best.edits")
+        .agg(F.min(F.struct("edits", "nearest")).alias("best"))
+        .select(*keys, text, "best.nearest", "best.edits")
     )
 
 
-def one_typo_links(rows: DataFrame, same: str, similar: str, label: str) -> DataFrame:
-    """Link rows that agree in ``same`` and are one typo apart in ``similar``.
+def one_typo_links(rows: DataFrame, same: Sequence[str], similar: str, label: str) -> DataFrame:
+    """Link rows that agree in the columns ``same`` and are one typo apart in ``similar``.
 
     A typo adds, drops, replaces or moves one character; two texts that close become equal once each
     loses at most one character. Rows are grouped by those shortened forms, and each is linked to the
-    smallest ``label`` of its group (returned as ``linked``), so the work is linear in the text.
+    smallest ``label`` of its group (returned as ``linked``), so a row costs one key per character.
     """
-    shared = rows.groupBy(same).agg(*named(holders="count(*)")).where("holders > 1").select(same)
+    shared = rows.groupBy(*same).count().where("count > 1").select(*same)
+    shortened = F.concat(F.left(similar, "place"), F.substr(similar, F.col("place") + 2))
     forms = (
         lookup(rows, shared, same, "semi")
-        .selectExpr(label, same, similar, f"explode(sequence(0, length({similar}))) AS place")
-        .selectExpr(label, f"sha2(concat({same}, chr(0), left({similar}, place), substr({similar}, place + 2)), 256) AS form")
-    )
-    smallest = (
-        forms.groupBy("form").agg(*named(linked=f"min({label})", holders="count(*)")).where("holders > 1").drop("holders")
+        .select(label, *same, similar, F.explode(F.sequence(F.lit(0), F.length(similar))).alias("place"))
+        .select(label, F.unhex(F.md5(F.concat_ws("\0", *same, shortened))).alias("form"))
     )
-    return lookup(forms, smallest, "form", "inner").where(f"linked != {label}").select(label, "linked")
+    groups = forms.groupBy("form").agg(*named(linked=F.min(label), last=F.max(label))).where("linked < last")
+    return lookup(forms, groups, "form", "inner").where(F.col("linked") != F.col(label)).select(label, "linked")
+
+
+def _placements(max_edits: int) -> list[tuple[int, int, int]]:
+    """How much longer a near probe can be, which piece it then holds, and how far that piece has shifted."""
+    return [
+        (longer, piece, shift)
+        for longer in range(-max_edits, max_edits + 1)
+        for piece in range(max_edits + 1)
+        for shift in range(-piece, piece + 1)
+        if abs(longer - shift) <= max_edits - piece
+    ]

@@ -6,95 +6,60 @@ stay in place, so analysts see yesterday's good data rather than today's bad dat
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from enum import StrEnum
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.models.marts import MODELS, source_table
-from feira.models.model import Model
-from feira.models.staging import STAGING
-from feira.quality import rules
-from feira.quality.checks import Check, run_checks
+from feira.models.lineage import MARTS, MODELS, STAGING_VIEWS, Model
+from feira.quality.checks import Check, Field, Finding, Stage, run_checks
 from feira.quality.contracts import ContractError, enforce_contract
+from feira.quality.reports import report_findings
+from feira.quality.rules import CONVERSION_CHECKS, NON_BLOCKING, SOURCE_CHECKS, STAGING_CHECKS
 from feira.session import run_together
 from feira.sources.tables import find_table, read_as_stored
-from feira.storage.frames import column_types, small_table
+from feira.storage.frames import column_types
 from feira.storage.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 
-BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
-
-FINDING_COLUMNS = "stage string, table_name string, column_name string, check_name string, failures bigint, passed boolean"
 STATUS_COLUMNS = "model_name string, layer string, materialized string, status string, row_count bigint"
 
 
-class Finding(NamedTuple):
-    """The result of a check. ``failures`` is null if the check could not be run."""
-
-    stage: str
-    table_name: str
-    column_name: str | None
-    check_name: str
-    failures: int | None
-    passed: bool
+class Status(StrEnum):
+    BUILT = "built"
+    FAILED = "failed"
+    SKIPPED = "skipped"
 
 
 @dataclass
 class Build:
-    """What a build found and did."""
+    """What a build found, and the number of rows it published from each raw table."""
 
     findings: list[Finding] = field(default_factory=list)
-    row_counts: dict[str, int] = field(default_factory=dict)
+    row_counts: dict[str, int | None] = field(default_factory=dict)
 
-    def failed_checks(self, stage: str) -> Counter[str]:
+    def failed_checks(self, stage: Stage) -> Counter[str]:
         """For each raw table, how many of the checks that can hold it back failed at this stage."""
         return Counter(
             finding.table_name
             for finding in self.findings
-            if finding.stage == stage and not finding.passed and finding.check_name not in rules.NON_BLOCKING
+            if finding.stage == stage and not finding.passed and finding.check_name not in NON_BLOCKING
         )
 
-    def status(self, model: Model) -> str:
-        table = source_table(model)
-        if self.failed_checks(rules.SOURCE)[table]:
-            return SKIPPED
-        if self.failed_checks(rules.STAGING)[table]:
-            return FAILED if model.layer == Layer.STAGING else SKIPPED
-        return BUILT
-
-
-def build_models(warehouse: Warehouse, data_dir: str) -> Build:
-    """Build all models from the raw tables in ``data_dir``; the findings go to ``audit.build_checks``."""
-    spark, build = warehouse.spark, Build()
-    attached = run_together(spark, (partial(attach_source, warehouse, data_dir, table) for table in STAGING))
-    relations = {table: spark.table(name) for table, name in zip(STAGING, attached, strict=True) if name}
-    build.findings += _evaluate(rules.SOURCE_CHECKS, relations)
+    def status(self, model: Model) -> Status:
+        if self.failed_checks(Stage.SOURCE)[model.source_table]:
+            return Status.SKIPPED
+        if self.failed_checks(Stage.STAGING)[model.source_table]:
+            return Status.FAILED if model.layer == Layer.STAGING else Status.SKIPPED
+        return Status.BUILT
 
-    sound = [table for table in STAGING if not build.failed_checks(rules.SOURCE)[table]]
-    for table in sound:
-        try:
-            relations[STAGING[table].name] = spark.table(register_view(warehouse, STAGING[table]))
-        except (ContractError, AnalysisException) as error:
-            log.error("%s cannot be staged: %s", table, error)
-            build.findings.append(Finding(rules.STAGING, table, None, "contract", None, False))
-    staged = [table for table in sound if STAGING[table].name in relations]
-    build.findings += _evaluate(
-        [check for check in rules.STAGING_CHECKS + rules.CONVERSION_CHECKS if check.table in staged], relations
-    )
-    log_failures(build.findings)
-    warehouse.table(Layer.AUDIT, "build_checks").replace(small_table(spark, build.findings, FINDING_COLUMNS))
-
-    for model in MODELS.values():
-        if model.layer == Layer.INTERMEDIATE and build.status(model) == BUILT:
-            register_view(warehouse, model)
-    marts = [model for model in MODELS.values() if not model.is_view]
-    run_together(spark, (partial(_settle_mart, warehouse, mart, build) for mart in marts))
-    return build
+    def allows(self, model: Model) -> bool:
+        """Whether nothing found so far holds the model back."""
+        return self.status(model) == Status.BUILT
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -104,55 +69,72 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """
     warehouse = warehouse or Warehouse.trial(spark)
     build = build_models(warehouse, data_dir)
-    lines = [
-        (name, model.layer, "view" if model.is_view else "table", build.status(model), build.row_counts.get(source_table(model)))
-        for name, model in MODELS.items()
-    ]
-    return warehouse.publish(Layer.AUDIT, "build_status", small_table(spark, lines, STATUS_COLUMNS))
+    lines = []
+    for model in MODELS.values():
+        materialized = "view" if model.is_view else "table"
+        lines.append((model.name, model.layer, materialized, build.status(model), build.row_counts[model.source_table]))
+    return warehouse.report("build_status", lines, STATUS_COLUMNS)
 
 
-def attach_source(warehouse: Warehouse, data_dir: str, table: str) -> str | None:
-    """Put a raw table into the catalog without copying it. Returns its name there, or None if it is missing."""
+def build_models(warehouse: Warehouse, data_dir: str) -> Build:
+    """Build all models from the raw tables in ``data_dir``; the findings go to ``audit.build_checks``."""
+    spark, build = warehouse.spark, Build()
+    sources = run_together(spark, (partial(attach_source, warehouse, data_dir, table) for table in STAGING_VIEWS))
+    relations = {table: rows for table, rows in zip(STAGING_VIEWS, sources, strict=True) if rows is not None}
+    build.findings += _evaluate(SOURCE_CHECKS, relations)
+
+    for view in filter(build.allows, STAGING_VIEWS.values()):
+        try:
+            relations[view.name] = register_view(warehouse, view)
+        except (ContractError, AnalysisException) as error:
+            log.error("%s cannot be staged: %s", view.parent, error)
+            build.findings.append(Finding(Stage.STAGING, view.parent, None, "contract", None, False))
+    checks = [check for check in STAGING_CHECKS + CONVERSION_CHECKS if build.allows(STAGING_VIEWS[check.table])]
+    build.findings += _evaluate(checks, relations)
+    report_findings(warehouse, "build_checks", build.findings)
+
+    for model in filter(build.allows, MODELS.values()):
+        if model.layer == Layer.INTERMEDIATE:
+            register_view(warehouse, model)
+    counts = run_together(spark, (partial(_settle_mart, warehouse, mart, build.allows(mart)) for mart in MARTS))
+    build.row_counts = {mart.source_table: count for mart, count in zip(MARTS, counts, strict=True)}
+    return build
+
+
+def attach_source(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame | None:
+    """Put a raw table into the catalog without copying it. Returns its rows, or None if it is missing."""
     path = find_table(warehouse.spark, data_dir, table)
-    return path and warehouse.attach(Layer.RAW, table, path, column_types(read_as_stored(warehouse.spark, path)))
+    if path is None:
+        return None
+    rows = read_as_stored(warehouse.spark, path)
+    warehouse.attach(Layer.RAW, table, path, column_types(rows))
+    return rows
 
 
-def register_view(warehouse: Warehouse, model: Model) -> str:
+def register_view(warehouse: Warehouse, model: Model) -> DataFrame:
     """Create a model's view over its parent in the catalog, unless it breaks its contract."""
-    query = _query(warehouse, model)
-    if model.contract:
-        enforce_contract(model, warehouse.spark.sql(query))
-    return warehouse.create_view(model.layer, model.name, query)
+    return warehouse.create_view(model.layer, model.name, _parent(warehouse, model), _rows(warehouse, model))
 
 
-def log_failures(findings: Sequence[Finding]) -> None:
-    for stage, table, column, check, failures, passed in findings:
-        if not passed:
-            log.error("The %s check %s failed on %s.%s with %s failures.", stage, check, table, column, failures)
+def _parent(warehouse: Warehouse, model: Model) -> str:
+    return warehouse.catalog_name(MODELS[model.parent].layer if model.parent in MODELS else Layer.RAW, model.parent)
 
 
-def _query(warehouse: Warehouse, model: Model) -> str:
-    parent_layer = MODELS[model.parent].layer if model.parent in MODELS else Layer.RAW
-    return model.query(f"{warehouse.schema(parent_layer)}.{model.parent}")
+def _rows(warehouse: Warehouse, model: Model) -> DataFrame:
+    return enforce_contract(model, model.transform(warehouse.spark.table(_parent(warehouse, model))))
 
 
-def _evaluate(checks: Sequence[Check], relations: dict[str, DataFrame]) -> list[Finding]:
+def _evaluate(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> list[Finding]:
     """Run the checks. One whose table or column has gone missing fails without being run."""
-    present = {(name, column) for name, rows in relations.items() for column in rows.columns}
-    runnable = [check for check in checks if all((column.relation, column.name) in present for column in check.columns_read)]
-    findings = [Finding(*row) for row in run_checks(runnable, relations).collect()] if runnable else []
-    return findings + [
-        Finding(check.stage, check.table, check.column.name, check.kind, None, False)
-        for check in checks
-        if check not in runnable
-    ]
-
-
-def _settle_mart(warehouse: Warehouse, mart: Model, build: Build) -> None:
-    """Replace a mart that passed; otherwise make sure that the catalog shows its earlier version."""
+    present = {Field(name, column) for name, rows in relations.items() for column in rows.columns}
+    runnable = [check for check in checks if present.issuperset(check.fields_read)]
+    return run_checks(runnable, relations) + [check.finding(None) for check in checks if check not in runnable]
+
+
+def _settle_mart(warehouse: Warehouse, mart: Model, passed: bool) -> int | None:
+    """Replace a mart that passed and return its number of rows; otherwise have the catalog show its earlier version."""
     table = warehouse.table(mart.layer, mart.name)
-    if build.status(mart) == BUILT:
-        version = table.replace(enforce_contract(mart, warehouse.spark.sql(_query(warehouse, mart))))
-        build.row_counts[source_table(mart)] = version.facts["row_count"]
-    else:
-        table.register()
+    if passed:
+        return table.replace(_rows(warehouse, mart)).facts["row_count"]
+    table.register()
+    return None

@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from feira.models.marts import MODELS, source_table
-from feira.plans.build import BUILT, build_models
-from feira.quality.rules import SOURCE, STAGING
+from feira.models.lineage import MARTS
+from feira.plans.build import build_models
+from feira.quality.checks import Stage
 from feira.rates.history import HISTORY_FILE, RateHistory, refresh_raw_rates, refresh_window
 from feira.session import run_together
 from feira.sources.csv_files import read_csv
@@ -15,7 +15,6 @@ from feira.sources.loading import load_files
 from feira.sources.schemas import SCHEMAS
 from feira.sources.tables import read_table
 from feira.storage.files import Files
-from feira.storage.frames import small_table
 from feira.storage.warehouse import Layer, Warehouse
 
 REPORT_COLUMNS = (
@@ -36,14 +35,14 @@ def run_daily(warehouse: Warehouse, landing_dir: str, run_date: date, answers_di
     run_together(spark, [rates, partial(load_files, warehouse, landing_dir)])
     build = build_models(warehouse, warehouse.location(Layer.RAW))
 
-    at_source, at_staging = build.failed_checks(SOURCE), build.failed_checks(STAGING)
+    at_source, at_staging = build.failed_checks(Stage.SOURCE), build.failed_checks(Stage.STAGING)
     lines = []
-    for mart in (model for model in MODELS.values() if not model.is_view):
-        table = source_table(mart)
+    for mart in MARTS:
+        table = mart.source_table
         loaded = warehouse.table(Layer.RAW, table).versions.current().facts["row_count"]
         staging_failures = None if at_source[table] else at_staging[table]
-        lines.append((mart.name, mart.layer, table, loaded, at_source[table], staging_failures, build.status(mart) == BUILT))
-    return warehouse.publish(Layer.AUDIT, "daily_run", small_table(spark, lines, REPORT_COLUMNS))
+        lines.append((mart.name, mart.layer, table, loaded, at_source[table], staging_failures, build.allows(mart)))
+    return warehouse.report("daily_run", lines, REPORT_COLUMNS)
 
 
 def _refresh_rates(warehouse: Warehouse, landing_dir: str, answers_dir: str, run_date: date) -> None:

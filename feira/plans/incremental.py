@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions.sql import named
-from feira.functions.times import day_of
+from feira.functions.columns import named
+from feira.functions.numbers import or_zero
+from feira.functions.times import as_utc_time, day_of
+from feira.models import staging
 from feira.models.entities import DELIVERED, PURCHASED
-from feira.models.staging import ORDERS
 from feira.operators.merging import upsert
 from feira.sources.schemas import LINE_NO
-from feira.storage.frames import materialize
+from feira.storage.frames import materialize, measured
 from feira.storage.warehouse import Layer, Warehouse
 
 REVIEW_KEY = ("review_id", "order_id")
@@ -18,7 +19,7 @@ MONTH = "purchase_month"
 
 
 def merge_reviews(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """Merge survey answers into ``raw.current_reviews``, which holds the latest answer per review and order.
+    """Merge answers into ``raw.current_reviews``, which holds the latest answer per review and order.
 
     The first batch creates the table. Returns the merged rows with the ``action`` taken on each.
     The action is not stored, so that merging a batch again leaves the table exactly as it is.
@@ -26,15 +27,17 @@ def merge_reviews(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     table = warehouse.table(Layer.RAW, "current_reviews")
     previous = table.versions.current()
     stored = table.read(previous) if previous else batch.limit(0)
-    merged = upsert(stored, batch, REVIEW_KEY, [LINE_NO])
-    version = table.replace(merged.drop("action"))
+    merged = upsert(stored, batch, REVIEW_KEY, [LINE_NO], batch_rows=F.count_if("in_batch"))
+    counts = measured(
+        merged, lambda rows: table.replace(rows.drop("batch_rows", "action")), batch_rows=or_zero(F.sum("batch_rows"))
+    )
     warehouse.record(
         "merge_reviews",
         stored_rows=previous.facts["row_count"] if previous else 0,
-        batch_rows=batch.count(),
-        merged_rows=version.facts["row_count"],
+        batch_rows=counts["batch_rows"],
+        merged_rows=counts["row_count"],
     )
-    return merged
+    return merged.drop("batch_rows")
 
 
 def refresh_order_months(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -44,24 +47,24 @@ def refresh_order_months(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     order to another month. The first batch creates the table. Returns the counts of every month.
     """
     table = warehouse.table(Layer.MARTS, "orders_by_month")
-    month = f"coalesce(date_format({day_of(PURCHASED)}, 'yyyy-MM'), 'unknown')"
-    # Months are bounded by the calendar, so their names can be collected.
-    changes, facts = materialize(
-        batch.distinct().select(*named(**ORDERS.columns, **{MONTH: month})), months=f"collect_set({MONTH})"
-    )
-    touched, merged = set(facts["months"]), changes
-    if touched and table.exists():
+    month = F.coalesce(F.date_format(day_of(as_utc_time(PURCHASED)), "yyyy-MM"), F.lit(staging.UNKNOWN))
+    rows = changes = staging.orders(batch.distinct()).withColumn(MONTH, month)
+    touched = set()
+    if table.exists():
+        # Months are bounded by the calendar, so their names can be collected.
+        changes, facts = materialize(changes, months=F.collect_set(MONTH))
         stored = table.read()
-        replaced = stored.join(changes, "order_id", "semi").select(MONTH).distinct()
-        touched.update(row[MONTH] for row in replaced.collect())
-        merged = stored.where(F.col(MONTH).isin(touched)).join(changes, "order_id", "anti").unionByName(changes)
+        left_behind = stored.join(changes, "order_id", "semi").select(MONTH).distinct().collect()
+        touched = {*facts["months"], *(row[MONTH] for row in left_behind)}
+        rows = stored.where(F.col(MONTH).isin(touched)).join(changes, "order_id", "anti").unionByName(changes)
     # Rebalancing gives each month few files, and still splits a dominant month over many tasks.
-    version = table.replace_partitions(merged.hint("rebalance", MONTH), MONTH, touched)
+    version = table.replace_partitions(rows.hint("rebalance", MONTH), MONTH, emptied=touched)
 
+    counts = named(order_count=F.count("*"), delivered_count=F.count(DELIVERED), batch_count=F.count("in_batch"))
     return (
         table.read(version)
-        .join(changes.selectExpr("order_id", "true AS in_batch"), "order_id", "left")
+        .join(changes.select("order_id", F.lit(True).alias("in_batch")), "order_id", "left")
         .groupBy(MONTH)
-        .agg(*named(order_count="count(*)", delivered_count=f"count({DELIVERED})", batch_count="count(in_batch)"))
-        .withColumn("rewritten", F.col(MONTH).isin(touched))
+        .agg(*counts)
+        .withColumn("rewritten", F.col(MONTH).isin({*touched, *version.facts["written"]}))
     )

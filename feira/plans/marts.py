@@ -6,10 +6,11 @@ Unlike the gated build, these jobs publish whatever the data checks find, and le
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.models.marts import CUSTOMER_SECURITY, MODELS, lineage, source_table
-from feira.plans.build import Finding, attach_source, log_failures, register_view
+from feira.models.lineage import MODELS
+from feira.plans.build import attach_source, register_view
 from feira.quality.checks import run_checks
 from feira.quality.contracts import enforce_contract
+from feira.quality.reports import report_findings
 from feira.quality.rules import CONVERSION_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
 from feira.session import run_together
 from feira.sources.loading import load_table
@@ -20,19 +21,15 @@ from feira.storage.warehouse import Layer, Warehouse
 def publish_mart(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Derive a mart from its raw table, replace it as a whole, and report that table's checks."""
     warehouse, mart = warehouse or Warehouse.trial(spark), MODELS[name]
-    table = source_table(mart)
-    relations = {table: read_as_stored(spark, table_path(spark, data_dir, table))}
-    for model in lineage(mart):
-        relations[model.name] = enforce_contract(model, model.apply(relations[model.parent]))
-
-    def report() -> None:
-        checks = [check for check in SOURCE_CHECKS + STAGING_CHECKS + CONVERSION_CHECKS if check.table == table]
-        parents = {check.parent.relation for check in checks if check.parent}
-        findings = run_checks(checks, relations | {parent: read_table(spark, data_dir, parent) for parent in parents})
-        version = warehouse.table(Layer.AUDIT, f"{name}_checks").replace(
-            findings, failed="collect_list(IF(passed, NULL, struct(*)))"
-        )
-        log_failures([Finding(*row) for row in version.facts["failed"]])
+    checks = [check for check in SOURCE_CHECKS + STAGING_CHECKS + CONVERSION_CHECKS if check.table == mart.source_table]
+    parents = {check.parent.relation for check in checks if check.parent}
+    relations = {parent: read_table(spark, data_dir, parent) for parent in parents}
+    relations[mart.source_table] = read_as_stored(spark, table_path(spark, data_dir, mart.source_table))
+    for model in mart.lineage:
+        relations[model.name] = enforce_contract(model, model.transform(relations[model.parent]))
+
+    def report() -> DataFrame:
+        return report_findings(warehouse, f"{name}_checks", run_checks(checks, relations))
 
     rows, _ = run_together(spark, [lambda: warehouse.publish(mart.layer, name, relations[name]), report])
     return rows
@@ -46,11 +43,11 @@ def publish_rates_mart(warehouse: Warehouse, history_path: str) -> DataFrame:
 
 def int_customer_security(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Register the view that shows clear and protected values side by side, for staff who may resolve pseudonyms."""
-    warehouse = warehouse or Warehouse.trial(spark)
-    if not attach_source(warehouse, data_dir, source_table(CUSTOMER_SECURITY)):
-        raise FileNotFoundError(f"{data_dir} holds no table {source_table(CUSTOMER_SECURITY)}.")
-    views = [register_view(warehouse, model) for model in lineage(CUSTOMER_SECURITY)]
-    return spark.table(views[-1])
+    warehouse, view = warehouse or Warehouse.trial(spark), MODELS["int_customer_security"]
+    if attach_source(warehouse, data_dir, view.source_table) is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {view.source_table}.")
+    register_view(warehouse, MODELS[view.parent])
+    return register_view(warehouse, view)
 
 
 def dim_customers_anonymized(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,31 +1,33 @@
 """Measuring what the analysts' marts still give away. The reports hold counts and ids, never contact data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
-from feira.functions.text import email_address, trimmed, unless_empty
-from feira.models.entities import orders
-from feira.models.marts import CUSTOMERS_ANONYMIZED, derive
+from feira.functions.columns import any_of, named
+from feira.functions.text import unless_empty
+from feira.models import staging
+from feira.models.entities import Shop
+from feira.models.lineage import MODELS
 from feira.operators.joins import lookup
 from feira.sources.tables import read_table
 from feira.storage.warehouse import Layer, Warehouse
 
 # The published address is whatever follows the first comma, so these parts of it can survive.
-ADDRESS_LEAKS = {
-    "with_house_number": r"city_state_zip RLIKE r'\A[0-9]+,'",
-    "with_zip": "city_state_zip RLIKE ', [0-9]{5}'",
-    "with_coordinates": "contains(city_state_zip, '(Lat:')",
-}
+ADDRESS_LEAKS = {"with_house_number": r"\A[0-9]+,", "with_zip": ", [0-9]{5}", "with_coordinates": r"\(Lat:"}
+
+COMMENTS = ("review_comment_title", "review_comment_message")
 
 
 def anonymized_leak_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per state, how many published addresses still show a house number, a zip prefix or coordinates."""
-    leaks = derive(CUSTOMERS_ANONYMIZED, read_table(spark, data_dir, "customer_pii")).select(
-        *named(customer_state="upper(original_state)", **ADDRESS_LEAKS)
+    leaks = _published_customers(spark, data_dir).select(
+        F.upper("original_state").alias("customer_state"),
+        *(F.col("city_state_zip").rlike(pattern).alias(leak) for leak, pattern in ADDRESS_LEAKS.items()),
     )
-    counts = {leak: f"count_if({leak})" for leak in ADDRESS_LEAKS}
     report = leaks.groupBy("customer_state").agg(
-        *named(customer_count="count(*)", **counts, with_any=f"count_if({' OR '.join(ADDRESS_LEAKS)})")
+        F.count("*").alias("customer_count"),
+        *(F.count_if(leak).alias(leak) for leak in ADDRESS_LEAKS),
+        F.count_if(any_of(map(F.col, ADDRESS_LEAKS))).alias("with_any"),
     )
     return (warehouse or Warehouse.trial(spark)).publish(Layer.AUDIT, "address_leaks", report)
 
@@ -36,37 +38,39 @@ def anonymized_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     A customer in a group of one can be singled out by place alone.
     """
     place = ("original_state", "original_city", "city_state_zip")
-    level = "CASE grouping_id() WHEN 0 THEN 'published' WHEN 1 THEN 'city' ELSE 'state' END"
-    groups = (
-        derive(CUSTOMERS_ANONYMIZED, read_table(spark, data_dir, "customer_pii"))
+    level = F.when(F.grouping_id() == 0, "published").when(F.grouping_id() == 1, "city").otherwise("state")
+    sizes = (
+        _published_customers(spark, data_dir)
         .groupingSets([place, place[:2], place[:1]], *place)
-        .agg(*named(place_level=level, group_size="count(*)"))
+        .agg(*named(place_level=level, group_size=F.count("*")))
+        .groupBy("place_level", "group_size")
+        .agg(*named(group_count=F.count("*"), customer_count=F.sum("group_size")))
     )
-    sizes = groups.groupBy("place_level", "group_size").agg(*named(group_count="count(*)", customer_count="sum(group_size)"))
     # n customers make at most sqrt(2n) different group sizes, so these windows stay small.
-    so_far = "sum(customer_count) OVER (PARTITION BY place_level ORDER BY group_size)"
-    return sizes.selectExpr("*", f"{so_far} / sum(customer_count) OVER (PARTITION BY place_level) AS cumulative_share")
+    customers, whole_level = F.sum("customer_count"), Window.partitionBy("place_level")
+    share = customers.over(whole_level.orderBy("group_size")) / customers.over(whole_level)
+    return sizes.withColumn("cumulative_share", share)
 
 
 def review_contact_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews in which customers wrote their own e-mail or phone, which the review mart would show in clear."""
-    contacts = read_table(spark, data_dir, "customer_pii").select(
-        "customer_id", *named(email=unless_empty(email_address("email")), phone=unless_empty(trimmed("phone_number")))
-    )
-    comments = (
-        read_table(spark, data_dir, "order_reviews")
-        .selectExpr("line_no", "review_id", "order_id", "review_comment_title AS title", "review_comment_message AS message")
-        .where("title != '' OR message != ''")
+    shop = Shop(spark, data_dir)
+    contacts = staging.customer_pii(shop.table("customer_pii")).select(
+        "customer_id", *named(email=unless_empty("email"), phone=unless_empty("phone_number"))
     )
-    buyers = lookup(orders(read_table(spark, data_dir, "raw_orders"), "customer_id"), contacts, "customer_id", "inner")
-    return (
-        lookup(comments, buyers, "order_id", "inner")
-        .selectExpr(
-            "line_no",
-            "review_id",
-            "order_id",
-            "coalesce(contains(lower(title), email) OR contains(lower(message), email), false) AS shows_email",
-            "coalesce(contains(title, phone) OR contains(message, phone), false) AS shows_phone",
-        )
-        .where("shows_email OR shows_phone")
+    buyers = lookup(shop.orders("customer_id"), contacts, "customer_id", "inner")
+    commented = shop.table("order_reviews").where(any_of(F.col(comment) != "" for comment in COMMENTS))
+
+    def shows(value: str, texts: list[Column]) -> Column:
+        return F.coalesce(any_of(F.contains(text, value) for text in texts), F.lit(False))
+
+    exposures = named(
+        shows_email=shows("email", [F.lower(comment) for comment in COMMENTS]),
+        shows_phone=shows("phone", [F.col(comment) for comment in COMMENTS]),
     )
+    reviews = lookup(commented, buyers, "order_id", "inner").select("line_no", "review_id", "order_id", *exposures)
+    return reviews.where("shows_email OR shows_phone")
+
+
+def _published_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MODELS["dim_customers_anonymized"].derive(read_table(spark, data_dir, "customer_pii"))

@@ -5,11 +5,12 @@ keeps the zip prefix and coordinates. Here the hashes need a secret and the addr
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feira.functions.columns import named
 from feira.functions.hashing import NAME_MASK, hmac_pads, keyed_pseudonym
-from feira.functions.sql import literal, named
 from feira.functions.text import unless_empty
-from feira.models.staging import CUSTOMER_PII
+from feira.models import staging
 from feira.sources.tables import read_table
 from feira.storage.frames import small_table
 from feira.storage.warehouse import Layer, Warehouse
@@ -22,18 +23,16 @@ def with_keyed_pseudonyms(customer_pii: DataFrame, secret: bytes) -> DataFrame:
     """Replace e-mail and phone by their HMAC-SHA-256. Blanks give null, so that they link nobody."""
     # As data rather than as a literal, the key stays out of query plans and so out of event logs.
     key = small_table(customer_pii.sparkSession, [(hmac_pads(secret),)], "pads array<binary>")
-    return (
-        CUSTOMER_PII.apply(customer_pii)
-        .withColumn("pads", key.scalar())
-        .select(
-            "customer_id",
-            *named(
-                email_id=keyed_pseudonym(unless_empty("email"), "pads[0]", "pads[1]"),
-                phone_id=keyed_pseudonym(unless_empty("phone_number"), "pads[0]", "pads[1]"),
-                customer_name=literal(NAME_MASK),
-                city_state=f"concat({unless_empty('original_city')}, ' - ', upper({unless_empty('original_state')}))",
-            ),
-        )
+    contacts = staging.customer_pii(customer_pii).withColumn("pads", key.scalar())
+    pads = F.col("pads")[0], F.col("pads")[1]
+    return contacts.select(
+        "customer_id",
+        *named(
+            email_id=keyed_pseudonym(unless_empty("email"), *pads),
+            phone_id=keyed_pseudonym(unless_empty("phone_number"), *pads),
+            customer_name=F.lit(NAME_MASK),
+            city_state=F.concat(unless_empty("original_city"), F.lit(" - "), F.upper(unless_empty("original_state"))),
+        ),
     )
 
 

@@ -1,130 +1,180 @@
-"""Declarative data checks, all evaluated in one scan per table and one shuffle.
+"""Declarative data checks, all evaluated in one scan per table and one shuffle of values.
 
 Every row contributes the values that some check needs to see, tagged with a *tally* and a *slot*.
 A check on single rows gets a tally to itself and contributes only offending rows. Checks on a key
 share that key's tally: slot 0 counts its own rows, and each column that points to it has a further
-slot. Counting by (tally, value) then answers them all without a join, and since counts are summed
-before the shuffle, neither a hot key nor a flood of nulls lands on one task.
+slot. Counting by (tally, value) then answers them all without joining any two tables, and since
+counts are summed before the shuffle, neither a hot key nor a flood of nulls lands on one task.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from feira.functions.sql import literal, named
+from feira.functions.numbers import whole_number
+from feira.functions.times import parsed_time
+from feira.operators.merging import union_all
+from feira.storage.frames import small_table
+
+
+class Stage(StrEnum):
+    SOURCE = "source"
+    STAGING = "staging"
+    CONSTRAINT = "constraint"
 
 
 class Kind(StrEnum):
     NOT_NULL = "not_null"
-    UNIQUE = "unique"
     ACCEPTED_VALUES = "accepted_values"
-    RELATIONSHIPS = "relationships"
-    PRIMARY_KEY = "primary_key"
-    FOREIGN_KEY = "foreign_key"
     VALID_TIME = "valid_time"
     WHOLE_NUMBER = "whole_number"
+    UNIQUE = "unique"
+    PRIMARY_KEY = "primary_key"
+    RELATIONSHIPS = "relationships"
+    FOREIGN_KEY = "foreign_key"
 
 
-@dataclass(frozen=True)
-class Column:
+# The kinds that hold rows against each other; the others look at one row at a time.
+KEY_KINDS = frozenset({Kind.UNIQUE, Kind.PRIMARY_KEY, Kind.RELATIONSHIPS, Kind.FOREIGN_KEY})
+
+# The kinds that count failing values; the others count failing rows.
+VALUE_KINDS = frozenset({Kind.UNIQUE, Kind.ACCEPTED_VALUES})
+
+CONVERSIONS = {Kind.VALID_TIME: parsed_time, Kind.WHOLE_NUMBER: whole_number}
+
+
+class Field(NamedTuple):
     """A column of a relation, that is of a raw table or a model."""
 
     relation: str
-    name: str
+    column: str
+
+
+class Finding(NamedTuple):
+    """The result of a check. ``failures`` is None if the check could not be run."""
+
+    stage: str
+    table_name: str
+    column_name: str | None
+    check_name: str
+    failures: int | None
+    passed: bool
+
+
+FINDING_COLUMNS = (
+    "stage string, table_name string, column_name string, check_name string, failures bigint, passed boolean"
+)
+_PLAN_COLUMNS = (
+    "tally int, slot int, check_no int, table_name string, column_name string, kind string, parent_table string"
+)
 
 
 @dataclass(frozen=True)
 class Check:
-    """One check of ``column``, reported under ``stage`` and the raw ``table`` it goes back to.
+    """One check of ``field``, reported under ``stage`` and the raw ``table`` that the field goes back to."""
 
-    It has a SQL condition that ``offending`` rows meet, or a ``parent`` that must hold its values,
-    or neither, and is then a check of uniqueness.
-    """
-
-    stage: str
+    stage: Stage
     table: str
     kind: Kind
-    column: Column
-    offending: str | None = None
-    parent: Column | None = None
+    field: Field
+    accepted: tuple[str | int, ...] = ()
+    parent: Field | None = None
 
     @property
-    def columns_read(self) -> tuple[Column, ...]:
-        return (self.column, self.parent) if self.parent else (self.column,)
+    def fields_read(self) -> tuple[Field, ...]:
+        return (self.field, self.parent) if self.parent else (self.field,)
 
+    def finding(self, failures: int | None) -> Finding:
+        return Finding(self.stage, self.table, self.field.column, self.kind, failures, failures == 0)
 
-def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check: stage, table_name, column_name, check_name, failures and passed.
 
-    Uniqueness and accepted values count failing values; the other kinds count failing rows.
-    """
-    counts, places = _count_values(checks, relations)
-    lines = []
-    for check, (tally, slot) in places.items():
-        amount = "1" if check.kind in (Kind.UNIQUE, Kind.ACCEPTED_VALUES) else f"rows_{slot}"
-        failures = f"coalesce(sum(IF(tally = {tally} AND {_fails(check)}, {amount}, 0)), 0)"
-        lines.append(f"struct({_labels(check)}, {failures} AS failures)")
-    report = counts.agg(*named(lines=f"array({', '.join(lines)})"))
-    return report.selectExpr("inline(lines)").selectExpr("*", "failures = 0 AS passed")
+def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> list[Finding]:
+    """The finding of each check."""
+    if not checks:
+        return []
+    totals = failing_values(checks, relations).groupBy("check_no").agg(F.count("*"), F.sum("row_count")).collect()
+    failures = {number: values if checks[number].kind in VALUE_KINDS else rows for number, values, rows in totals}
+    return [check.finding(failures.get(number, 0)) for number, check in enumerate(checks)]
 
 
 def failing_values(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
-    """The values behind failures, as text: one row per check and ``value``, with its ``row_count``."""
-    counts, places = _count_values(checks, relations)
-    findings = [
-        f"IF(tally = {tally} AND rows_{slot} > 0 AND {_fails(check)}, struct({_labels(check)},"
-        f" CAST({literal(check.parent and check.parent.relation)} AS STRING) AS parent_table,"
-        f" value, rows_{slot} AS row_count), NULL)"
-        for check, (tally, slot) in places.items()
+    """One row per check and failing ``value``, as text, with its ``row_count`` and the names of the check."""
+    places = _assign_places(checks)
+    counts = _count_values(places, relations)
+    lines = [
+        (*places[check], number, check.table, check.field.column, check.kind, check.parent and check.parent.relation)
+        for number, check in enumerate(checks)
     ]
-    return counts.selectExpr(f"inline(array({', '.join(findings)}))").where("row_count IS NOT NULL")
+    # One row per check, so it can always be broadcast.
+    plan = small_table(counts.sparkSession, lines, _PLAN_COLUMNS)
+    kind, key_rows, has_value = F.col("kind"), F.col("rows")[0], F.isnotnull("value")
+    fails = (
+        F.when(F.isnotnull("parent_table"), has_value & (key_rows == 0))
+        .when(kind == Kind.UNIQUE, has_value & (key_rows > 1))
+        .when(kind == Kind.PRIMARY_KEY, ~has_value | (key_rows > 1))
+        .otherwise(True)
+    )
+    return (
+        counts.join(F.broadcast(plan), "tally")
+        .withColumn("row_count", F.get("rows", "slot"))
+        .where((F.col("row_count") > 0) & fails)
+        .drop("tally", "slot", "rows")
+    )
 
 
-def _fails(check: Check) -> str:
-    """The condition under which a counted value fails the check."""
-    if check.offending:
-        return "true"
-    if check.parent:
-        return "value IS NOT NULL AND rows_0 = 0"
-    if check.kind == Kind.PRIMARY_KEY:
-        return "(value IS NULL OR rows_0 > 1)"
-    return "value IS NOT NULL AND rows_0 > 1"
+def _assign_places(checks: Sequence[Check]) -> dict[Check, tuple[int, int]]:
+    """The tally and slot of each check."""
+    tallies: dict[Field | Check, list[Field]] = {}
+    places = {}
+    for check in checks:
+        key = check.parent or check.field
+        subject = key if check.kind in KEY_KINDS else check
+        slots = tallies.setdefault(subject, [key])
+        if check.field not in slots:
+            slots.append(check.field)
+        places[check] = (list(tallies).index(subject), slots.index(check.field))
+    return places
+
+
+def _count_values(places: Mapping[Check, tuple[int, int]], relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``tally`` and ``value``, an array with the number of ``rows`` in each slot."""
+    contributions = defaultdict(dict)
+    for check, (tally, slot) in places.items():
+        counts, value = _counted_rows(check)
+        contributions[check.field.relation][tally, slot] = (F.when(counts, tally), F.lit(slot), value)
+        if check.parent:
+            contributions[check.parent.relation][tally, 0] = (F.lit(tally), F.lit(0), _as_text(check.parent))
+
+    def stacked(relation: str) -> DataFrame:
+        entries = contributions[relation].values()
+        stack = F.stack(F.lit(len(entries)), *(part for entry in entries for part in entry))
+        return relations[relation].select(stack).toDF("tally", "slot", "value")
+
+    slots = range(max(slot for _, slot in places.values()) + 1)
+    return (
+        union_all(map(stacked, contributions))
+        .where(F.isnotnull("tally"))
+        .groupBy("tally", "value")
+        .agg(F.array(*(F.count_if(F.col("slot") == slot) for slot in slots)).alias("rows"))
+    )
 
 
-def _labels(check: Check) -> str:
-    labels = {"stage": check.stage, "table_name": check.table, "column_name": check.column.name, "check_name": check.kind}
-    return ", ".join(f"{literal(str(value))} AS {name}" for name, value in labels.items())
+def _counted_rows(check: Check) -> tuple[Column, Column]:
+    """Which rows a check needs to count, and under what value."""
+    name = check.field.column
+    if check.kind == Kind.NOT_NULL:
+        return F.isnull(name), F.lit("")
+    if check.kind == Kind.ACCEPTED_VALUES:
+        return ~F.col(name).isin(*check.accepted), _as_text(check.field)
+    if check.kind in CONVERSIONS:
+        return F.isnotnull(name) & F.isnull(CONVERSIONS[check.kind](name)), _as_text(check.field)
+    return F.lit(True), _as_text(check.field)
 
 
-def _count_values(
-    checks: Sequence[Check], relations: Mapping[str, DataFrame]
-) -> tuple[DataFrame, dict[Check, tuple[int, int]]]:
-    """The row counts per (tally, value), one column per slot, and the tally and slot of each check."""
-    tallies: dict[tuple[Column, str | None], list[Column]] = {}
-    places = {}
-    for check in checks:
-        key = (check.parent or check.column, check.offending)
-        slots = tallies.setdefault(key, [key[0]])
-        if check.column not in slots:
-            slots.append(check.column)
-        places[check] = (list(tallies).index(key), slots.index(check.column))
-
-    contributions = defaultdict(list)
-    for tally, ((_, offending), slots) in enumerate(tallies.items()):
-        for slot, column in enumerate(slots):
-            tag = f"IF({offending}, {tally}, NULL)" if offending else tally
-            contributions[column.relation].append(f"{tag}, {slot}, CAST(`{column.name}` AS STRING)")
-
-    values = reduce(
-        DataFrame.union,
-        (
-            relations[name].selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (tally, slot, value)")
-            for name, entries in contributions.items()
-        ),
-    )
-    counters = {f"rows_{slot}": f"count_if(slot = {slot})" for slot in range(max(map(len, tallies.values())))}
-    return values.where("tally IS NOT NULL").groupBy("tally", "value").agg(*named(**counters)), places
+def _as_text(field: Field) -> Column:
+    return F.col(field.column).cast("string")

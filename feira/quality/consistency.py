@@ -1,40 +1,38 @@
 """Checks that hold facts against each other: an order's times, its money, and the two customer files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.numbers import money
-from feira.functions.sql import literal, named
+from feira.functions.columns import first_match, named
+from feira.functions.numbers import MONEY, money, or_zero, total
 from feira.functions.text import folded, state_code
-from feira.functions.times import whole_seconds_between
-from feira.models.entities import DELIVERED, IS_DELIVERED, PURCHASED, order_lines, order_payments_total
-from feira.sources.tables import read_table
+from feira.functions.times import SECOND, elapsed
+from feira.models.entities import APPROVED, DELIVERED, HANDED_OVER, PURCHASED, Shop, is_delivered
 
 # Rule name to the step that should come later, and the step it must not precede.
 STEP_ORDER = {
-    "approved_before_purchase": ("order_approved_at", PURCHASED),
-    "carrier_before_approval": ("order_delivered_carrier_date", "order_approved_at"),
-    "delivered_before_carrier": (DELIVERED, "order_delivered_carrier_date"),
+    "approved_before_purchase": (APPROVED, PURCHASED),
+    "carrier_before_approval": (HANDED_OVER, APPROVED),
+    "delivered_before_carrier": (DELIVERED, HANDED_OVER),
     "delivered_before_purchase": (DELIVERED, PURCHASED),
 }
 
-STATUS_RULES = {
-    "delivered_without_date": f"{IS_DELIVERED} AND {DELIVERED} IS NULL",
-    "date_without_delivery": f"NOT {IS_DELIVERED} AND {DELIVERED} IS NOT NULL",
-}
-
 
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose times run backwards or contradict their status, one row per broken rule."""
     rules = [
-        *(
-            f"{literal(name)}, {step} < {earlier_step}, {whole_seconds_between(step, earlier_step)}"
-            for name, (step, earlier_step) in STEP_ORDER.items()
-        ),
-        *(f"{literal(name)}, {broken}, NULL" for name, broken in STATUS_RULES.items()),
+        (F.lit(name), F.col(step) < F.col(earlier_step), elapsed(step, earlier_step, SECOND))
+        for name, (step, earlier_step) in STEP_ORDER.items()
+    ]
+    rules += [
+        (F.lit("delivered_without_date"), is_delivered() & F.isnull(DELIVERED), F.lit(None)),
+        (F.lit("date_without_delivery"), ~is_delivered() & F.isnotnull(DELIVERED), F.lit(None)),
     ]
+    verdicts = F.stack(F.lit(len(rules)), *(part for rule in rules for part in rule))
     return (
-        read_table(spark, data_dir, "raw_orders")
-        .selectExpr("order_id", f"stack({len(rules)}, {', '.join(rules)}) AS (rule_name, broken, gap_seconds)")
+        Shop(spark, data_dir)
+        .table("raw_orders")
+        .select("order_id", verdicts.alias("rule_name", "broken", "gap_seconds"))
         .where("broken")
         .drop("broken")
         .distinct()
@@ -43,32 +41,45 @@ def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order's lines charge against what its payments add up to, to the cent."""
-    charges = (
-        order_lines(read_table(spark, data_dir, "order_items"), "coalesce(price, 0) + coalesce(freight_value, 0) AS due")
-        .groupBy("order_id")
-        .agg(*named(charged="CAST(sum(due) AS DECIMAL(38, 2))"))
-    )
-    payments = order_payments_total(read_table(spark, data_dir, "order_payments"))
-    verdict = """CASE WHEN charged IS NULL THEN 'no_items' WHEN paid IS NULL THEN 'no_payments'
-                      WHEN paid > charged THEN 'overpaid' WHEN paid < charged THEN 'underpaid' ELSE 'balanced' END"""
-    return charges.join(payments.selectExpr("order_id", f"{money('paid')} AS paid"), "order_id", "full").selectExpr(
-        "order_id", "charged", "paid", "CAST(paid - charged AS DECIMAL(38, 2)) AS difference", f"{verdict} AS verdict"
+    shop = Shop(spark, data_dir)
+    lines = shop.lines((or_zero("price") + or_zero("freight_value")).alias("due"))
+    charges = lines.groupBy("order_id").agg(total("due").alias("charged"))
+    payments = shop.paid_per_order().select("order_id", money("paid").alias("paid"))
+
+    difference = (F.col("paid") - F.col("charged")).cast(MONEY)
+    verdicts = {
+        "no_items": F.isnull("charged"),
+        "no_payments": F.isnull("paid"),
+        "overpaid": difference > 0,
+        "underpaid": difference < 0,
+    }
+    return charges.join(payments, "order_id", "full").withColumns(
+        {"difference": difference, "verdict": first_match(verdicts, otherwise="balanced")}
     )
 
 
 def customer_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers that only one of the two customer files has, or that they put in different places."""
-    customers = read_table(spark, data_dir, "raw_customers").select(
+    shop = Shop(spark, data_dir)
+    customers = shop.table("raw_customers").select(
         "customer_id",
-        *named(in_customers="true", customer_city=folded("customer_city"), customer_state=state_code("customer_state")),
+        *named(customer_city=folded("customer_city"), customer_state=state_code("customer_state")),
+        F.lit(True).alias("in_customers"),
     )
-    contacts = read_table(spark, data_dir, "customer_pii").select(
-        "customer_id", *named(in_pii="true", pii_city=folded("original_city"), pii_state=state_code("original_state"))
+    contacts = shop.table("customer_pii").select(
+        "customer_id",
+        *named(pii_city=folded("original_city"), pii_state=state_code("original_state")),
+        F.lit(True).alias("in_pii"),
     )
-    finding = """CASE WHEN in_pii IS NULL THEN 'missing_in_pii' WHEN in_customers IS NULL THEN 'missing_in_customers'
-                      WHEN NOT (customer_city <=> pii_city AND customer_state <=> pii_state) THEN 'place_differs' END"""
+    same_place = F.equal_null("customer_city", "pii_city") & F.equal_null("customer_state", "pii_state")
+    findings = {
+        "missing_in_pii": F.isnull("in_pii"),
+        "missing_in_customers": F.isnull("in_customers"),
+        "place_differs": ~same_place,
+    }
     return (
         customers.join(contacts, "customer_id", "full")
-        .selectExpr("customer_id", f"{finding} AS finding", "customer_city", "customer_state", "pii_city", "pii_state")
-        .where("finding IS NOT NULL")
+        .withColumn("finding", first_match(findings))
+        .where(F.isnotnull("finding"))
+        .select("customer_id", "finding", "customer_city", "customer_state", "pii_city", "pii_state")
     )

@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from feira.models.model import Model
-from feira.storage.frames import column_types, small_table
-from feira.storage.warehouse import Layer, Warehouse
+from feira.models.lineage import Model
+from feira.storage.frames import column_types
+from feira.storage.warehouse import Warehouse
 
 OK = "ok"
 
@@ -64,4 +64,4 @@ def admit_candidates(warehouse: Warehouse, model: Model, candidates: Mapping[str
         if passes:
             warehouse.table(model.layer, f"{model.name}_{name}").replace(rows)
         lines += [(name, *column, passes) for column in verdicts]
-    return warehouse.publish(Layer.AUDIT, f"{model.name}_contract", small_table(warehouse.spark, lines, REPORT_COLUMNS))
+    return warehouse.report(f"{model.name}_contract", lines, REPORT_COLUMNS)

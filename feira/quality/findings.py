@@ -1,16 +1,19 @@
 """The values behind failing checks, for whoever has to fix them at the source."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.sql import literal, named, one_of
+from feira.functions.columns import all_present, any_of, named
 from feira.functions.text import trimmed
+from feira.functions.times import parsed_time
+from feira.operators.joins import lookup
+from feira.operators.merging import union_all
 from feira.quality.checks import failing_values
 from feira.quality.reports import read_relations
-from feira.quality.rules import ACCEPTED, SOURCE, TIME_TEXTS, expect, unparsable_time
+from feira.quality.rules import ACCEPTED, RELATIONSHIPS, TIME_TEXTS, VALUE_LISTS
 from feira.sources.schemas import file_columns
 from feira.sources.tables import read_table
+from feira.storage.frames import materialize
 
 # The columns that are meant to identify a row.
 NATURAL_KEYS = {
@@ -21,82 +24,64 @@ NATURAL_KEYS = {
     "exchange_rates": ("rate_date",),
 }
 
-VALUE_LISTS = (
-    *expect(SOURCE, "raw_orders", accepted=["order_status"]),
-    *expect(SOURCE, "sellers", accepted=["seller_state"]),
-    *expect(SOURCE, "order_payments", accepted=["payment_type"]),
-    *expect(SOURCE, "order_reviews", accepted=["review_score"]),
-    *expect(SOURCE, "exchange_rates", accepted=["source_currency", "target_currency"]),
-)
-
-RELATIONSHIPS = (
-    *expect(
-        SOURCE,
-        "order_items",
-        parents={"order_id": "raw_orders.order_id", "product_id": "products.product_id", "seller_id": "sellers.seller_id"},
-    ),
-    *expect(SOURCE, "order_payments", parents={"order_id": "raw_orders.order_id"}),
-    *expect(SOURCE, "order_reviews", parents={"order_id": "raw_orders.order_id"}),
-    *expect(SOURCE, "raw_orders", parents={"customer_id": "customer_pii.customer_id"}),
-    *expect(SOURCE, "products", parents={"product_category_name": "category_translation.product_category_name"}),
-)
-
 
 def duplicate_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key held by several rows. A ``version_count`` of 1 means plain repeats, more means a conflict."""
-
-    def repeated(table: str) -> DataFrame:
-        keys = NATURAL_KEYS[table]
+    """Every key held by several rows. A ``version_count`` of 1 means plain repeats, more means a conflict.
+
+    Few keys repeat, so a first pass shuffles only a hash of each key. Whole rows are compared just
+    for the hashes that occur twice, which also settles any collision.
+    """
+    tables = {
+        table: read_table(spark, data_dir, table)
+        .where(all_present(*keys))
+        .withColumn("key_hash", F.xxhash64(F.lit(table), *keys))
+        for table, keys in NATURAL_KEYS.items()
+    }
+    hashes = union_all(rows.select("key_hash") for rows in tables.values())
+    suspects, _ = materialize(hashes.groupBy("key_hash").count().where("count > 1").drop("count"))
+
+    def repeated_keys(table: str) -> DataFrame:
+        key_value = F.concat_ws("-", *(F.col(key).cast("string") for key in NATURAL_KEYS[table]))
+        versions = lookup(tables[table], suspects, "key_hash", "semi").groupBy(*file_columns(table)).count()
         return (
-            read_table(spark, data_dir, table)
-            .where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-            .groupBy(*file_columns(table))
-            .agg(*named(copies="count(*)"))
-            .groupBy(*keys)
-            .agg(*named(row_count="sum(copies)", version_count="count(*)"))
+            versions.groupBy(*NATURAL_KEYS[table])
+            .agg(*named(row_count=F.sum("count"), version_count=F.count("*")))
             .where("row_count > 1")
-            .selectExpr(
-                f"{literal(table)} AS table_name",
-                f"concat_ws('-', {', '.join(f'CAST({key} AS STRING)' for key in keys)}) AS key_value",
-                "row_count",
-                "version_count",
-            )
+            .select(*named(table_name=F.lit(table), key_value=key_value), "row_count", "version_count")
         )
 
-    return reduce(DataFrame.union, map(repeated, NATURAL_KEYS))
+    return union_all(map(repeated_keys, NATURAL_KEYS))
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value outside its column's list, and whether it differs only by case or padding (``curable``)."""
-    cures = " ".join(
-        f"WHEN {literal(column)} THEN {one_of(f'lower({trimmed("value")})', (str(value).lower() for value in values))}"
+    cleaned = F.lower(trimmed("value"))
+    curable = any_of(
+        (F.col("column_name") == column) & cleaned.isin([str(value).lower() for value in values])
         for column, values in ACCEPTED.items()
     )
-    return failing_values(VALUE_LISTS, read_relations(spark, data_dir, VALUE_LISTS)).selectExpr(
-        "table_name", "column_name", "value AS bad_value", "row_count", f"CASE column_name {cures} END AS curable"
+    return failing_values(VALUE_LISTS, read_relations(spark, data_dir, VALUE_LISTS)).select(
+        "table_name", "column_name", F.col("value").alias("bad_value"), "row_count", curable.alias("curable")
     )
 
 
 def orphan_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key that rows point to but its parent table lacks, untranslated categories included."""
-    return failing_values(RELATIONSHIPS, read_relations(spark, data_dir, RELATIONSHIPS)).selectExpr(
-        "table_name AS child_table", "column_name AS child_column", "value AS missing_value", "parent_table", "row_count"
+    return failing_values(RELATIONSHIPS, read_relations(spark, data_dir, RELATIONSHIPS)).select(
+        *named(child_table="table_name", child_column="column_name", missing_value="value"), "parent_table", "row_count"
     )
 
 
 def time_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time text that staging can't read, with an order to look it up by."""
-
-    def texts(table: str) -> DataFrame:
-        columns = TIME_TEXTS[table]
-        entries = ", ".join(f"{literal(column)}, {column}" for column in columns)
-        return read_table(spark, data_dir, table).selectExpr(
-            f"{literal(table)} AS table_name", f"stack({len(columns)}, {entries}) AS (column_name, raw_value)", "order_id"
-        )
-
+    texts = union_all(
+        read_table(spark, data_dir, table)
+        .unpivot("order_id", columns, "column_name", "raw_value")
+        .withColumn("table_name", F.lit(table))
+        for table, columns in TIME_TEXTS.items()
+    )
     return (
-        reduce(DataFrame.union, map(texts, TIME_TEXTS))
-        .where(unparsable_time("raw_value"))
+        texts.where(F.isnotnull("raw_value") & F.isnull(parsed_time("raw_value")))
         .groupBy("table_name", "column_name", "raw_value")
-        .agg(*named(row_count="count(*)", first_order_id="min(order_id)"))
+        .agg(*named(row_count=F.count("*"), first_order_id=F.min("order_id")))
     )

@@ -1,79 +1,81 @@
 """Cheap signs that a load went wrong: stale sources, and columns that lost their values."""
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feira.defaults import AS_OF
-from feira.functions.sql import literal, named
-from feira.functions.times import as_instant, parsed_time, whole_seconds_between
+from feira.functions.columns import named
+from feira.functions.numbers import distinct_sketch
+from feira.functions.times import DAY, SECOND, as_instant, elapsed, parsed_time, time_literal
 from feira.models.entities import PURCHASED
-from feira.sources.schemas import file_columns
+from feira.operators.merging import union_all
+from feira.sources.schemas import LINE_NO
 from feira.sources.tables import read_table
 
-# When a row of each source came about; null for rows that say nothing about it.
-ROW_TIMES = {
-    "raw_orders": PURCHASED,
-    "order_reviews": parsed_time("review_answer_timestamp"),
-    "exchange_rates": "CAST(rate_date AS TIMESTAMP_NTZ)",
-    "rate_payloads": "IF(http_status = 200, fetched_at, NULL)",
-}
-
 PROFILED_TABLES = ("customer_pii", "raw_orders", "order_items", "order_payments", "order_reviews", "geolocation")
 
-# 2^14 HyperLogLog buckets give a standard error of 0.8%.
-SKETCH_BITS = 14
+
+def row_times(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """For each source that tells, the ``row_time`` at which each of its rows came about; null if unknown."""
+    times = {
+        "raw_orders": F.col(PURCHASED),
+        "order_reviews": parsed_time("review_answer_timestamp"),
+        "exchange_rates": F.col("rate_date").cast("timestamp_ntz"),
+        "rate_payloads": F.when(F.col("http_status") == 200, F.col("fetched_at")),
+    }
+    return {table: read_table(spark, data_dir, table).select(time.alias("row_time")) for table, time in times.items()}
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, checked_at: datetime = AS_OF, max_age: timedelta = timedelta(days=1)
+    spark: SparkSession, data_dir: str, checked_at: datetime = AS_OF, max_age: timedelta = DAY
 ) -> DataFrame:
     """Warn of each source with no row in the ``max_age`` up to ``checked_at``. Future rows don't make it fresh."""
-    now, since = literal(checked_at), literal(checked_at - max_age)
-
-    def activity(table: str) -> DataFrame:
-        times = read_table(spark, data_dir, table).selectExpr(f"{ROW_TIMES[table]} AS row_time")
-        return times.agg(
-            *named(
-                table_name=literal(table),
-                latest=f"max(IF(row_time <= {now}, row_time, NULL))",
-                recent_rows=f"count_if(row_time BETWEEN {since} AND {now})",
-                future_rows=f"count_if(row_time > {now})",
-            )
-        )
-
-    return reduce(DataFrame.union, map(activity, ROW_TIMES)).selectExpr(
+    time, now = F.col("row_time"), time_literal(checked_at)
+    activity = named(
+        latest=F.max(F.when(time <= now, time)),
+        recent_rows=F.count_if(time.between(time_literal(checked_at - max_age), now)),
+        future_rows=F.count_if(time > now),
+    )
+    sources = union_all(
+        times.agg(F.lit(table).alias("table_name"), *activity) for table, times in row_times(spark, data_dir).items()
+    )
+    return sources.select(
         "table_name",
-        f"{as_instant('latest')} AS latest_at",
-        f"{whole_seconds_between('latest', now)} AS age_seconds",
+        *named(latest_at=as_instant("latest"), age_seconds=elapsed("latest", now, SECOND)),
         "recent_rows",
         "future_rows",
-        "IF(recent_rows > 0, 'pass', 'warn') AS status",
+        F.when(F.col("recent_rows") > 0, "pass").otherwise("warn").alias("status"),
     )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: exact row and null counts, estimated distinct values, and the longest text. One scan, no big shuffle."""
-
-    def profile(name: str, kind: str) -> str:
-        # Sketches take few types and ignore empty text, so they are fed a hash of the value.
-        sketch = f"hll_sketch_agg(IF(`{name}` IS NULL, NULL, xxhash64(`{name}`)), {SKETCH_BITS})"
-        longest = f"max(char_length(`{name}`))" if kind == "string" else "NULL"
-        return (
-            f"struct({literal(name)} AS column_name, count(*) AS row_count, count(*) - count(`{name}`) AS null_count,"
-            f" hll_sketch_estimate({sketch}) AS distinct_estimate, CAST({longest} AS BIGINT) AS max_length)"
+    """Per column: exact row and null counts, estimated distinct values, and the longest text, from one scan."""
+    longest = (F.max(F.char_length(name)) if kind == "string" else F.lit(None) for name, kind in rows.dtypes)
+    summary = rows.agg(
+        *named(
+            row_count=F.count("*"),
+            column_name=F.lit(rows.columns),
+            filled=F.array(*map(F.count, rows.columns)),
+            sketch=F.array(*map(distinct_sketch, rows.columns)),
+            longest=F.array(*longest),
         )
-
-    profiles = ", ".join(profile(name, kind) for name, kind in rows.dtypes)
-    return rows.agg(*named(profiles=f"array({profiles})")).selectExpr("inline(profiles)")
+    )
+    return summary.select("row_count", F.inline(F.arrays_zip("column_name", "filled", "sketch", "longest"))).select(
+        "column_name",
+        "row_count",
+        *named(
+            null_count=F.col("row_count") - F.col("filled"),
+            distinct_estimate=F.hll_sketch_estimate("sketch"),
+            max_length=F.col("longest").cast("bigint"),
+        ),
+    )
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the large sources, to spot lost values and broken keys after a load."""
-
-    def profile(table: str) -> DataFrame:
-        rows = read_table(spark, data_dir, table).selectExpr(*file_columns(table))
-        return profile_columns(rows).selectExpr(f"{literal(table)} AS table_name", "*")
-
-    return reduce(DataFrame.union, map(profile, PROFILED_TABLES))
+    return union_all(
+        profile_columns(read_table(spark, data_dir, table).drop(LINE_NO)).select(F.lit(table).alias("table_name"), "*")
+        for table in PROFILED_TABLES
+    )

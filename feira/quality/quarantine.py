@@ -1,66 +1,70 @@
 """Setting bad rows aside with their reasons, so that a few of them needn't hold back a whole mart."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.sql import literal, named, one_of
+from feira.functions.columns import all_present, first_match
+from feira.functions.text import unless_empty
 from feira.functions.times import parsed_time
-from feira.models.staging import ORDER_ITEMS
+from feira.models.entities import LINE_KEY
 from feira.operators.joins import lookup
-from feira.quality.rules import PAYMENT_TYPES
-from feira.session import run_together
-from feira.sources.schemas import SCHEMAS
-from feira.sources.tables import read_table
+from feira.operators.merging import union_all
+from feira.quality.checks import failing_values
+from feira.quality.reports import read_relations
+from feira.quality.rules import ACCEPTED, RELATIONSHIPS
 from feira.storage.frames import materialize
 from feira.storage.warehouse import Layer, Warehouse
 
-LINE_FAULTS = {
-    "bad_order": "has_order_id IS NULL",
-    "bad_product": "has_product_id IS NULL",
-    "bad_seller": "has_seller_id IS NULL",
-    "bad_deadline": f"{parsed_time('shipping_limit_date')} IS NULL",
-    "no_price": "price IS NULL",
-    "no_freight": "freight_value IS NULL",
-}
+PASSED = "accepted"
 
-# In order of precedence: a payment is turned away for the first that applies.
-PAYMENT_FAULTS = {
-    "missing_value": " OR ".join(f"{column} IS NULL" for column in SCHEMAS["order_payments"]),
-    "unknown_type": f"NOT {one_of('payment_type', PAYMENT_TYPES)}",
-    "unknown_order": "has_order_id IS NULL",
-}
+LINE_RELATIONSHIPS = [check for check in RELATIONSHIPS if check.table == "order_items"]
 
 
-def judge_lines(order_items: DataFrame, raw_orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Each order line once, with its number of ``copies`` and the ``reasons`` against it, if any."""
-    lines = order_items.groupBy(*order_items.columns).agg(*named(copies="count(*)"))
-    for parent, key in ((raw_orders.select("order_id").distinct(), "order_id"), (products, "product_id"), (sellers, "seller_id")):
-        lines = _flag_parent(lines, parent, key)
-    reasons = ", ".join(f"IF({fault}, {literal(name)}, NULL)" for name, fault in LINE_FAULTS.items())
-    return lines.selectExpr(*order_items.columns, "copies", f"nullif(concat_ws(',', {reasons}), '') AS reasons")
+def judge_lines(order_items: DataFrame, orphans: DataFrame) -> DataFrame:
+    """Add the ``reasons`` against each row, if any. ``orphans`` holds each ``column_name``'s parentless ``value``s."""
+    lines, faults = order_items, {}
+    for parent in ("order", "product", "seller"):
+        key, flag = f"{parent}_id", f"unknown_{parent}"
+        unknown = orphans.where(F.col("column_name") == key).select(F.col("value").alias(key), F.lit(True).alias(flag))
+        lines = lookup(lines, unknown, key)
+        faults[f"bad_{parent}"] = F.isnull(key) | F.isnotnull(flag)
+    faults |= {
+        "bad_deadline": F.isnull(parsed_time("shipping_limit_date")),
+        "no_price": F.isnull("price"),
+        "no_freight": F.isnull("freight_value"),
+    }
+    reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+    return lines.select(*order_items.columns, unless_empty(reasons).alias("reasons"))
 
 
 def judge_payments(payments: DataFrame, order_ids: DataFrame) -> DataFrame:
     """Each payment with a ``verdict``: its first fault, or 'accepted'. ``order_ids`` holds each order once."""
-    faults = " ".join(f"WHEN {fault} THEN {literal(name)}" for name, fault in PAYMENT_FAULTS.items())
-    return _flag_parent(payments, order_ids, "order_id").selectExpr(
-        *payments.columns, f"CASE {faults} ELSE 'accepted' END AS verdict"
-    )
+    faults = {
+        "missing_value": ~all_present(*payments.columns),
+        "unknown_type": ~F.col("payment_type").isin(*ACCEPTED["payment_type"]),
+        "unknown_order": F.isnull("has_order"),
+    }
+    flagged = lookup(payments, order_ids.select("order_id", F.lit(True).alias("has_order")), "order_id")
+    return flagged.select(*payments.columns, first_match(faults, otherwise=PASSED).alias("verdict"))
 
 
 def order_items_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Split the order lines into a clean mart and a quarantine, and return the outcome for every line."""
+    """Split the order lines into ``raw.order_items_clean`` and a quarantine; returns the outcome for every line.
+
+    The lines are joined to the few keys that lack a parent rather than to the three parent tables,
+    so as long as those keys are few, whole rows are shuffled only to merge their copies.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
-    tables = (read_table(spark, data_dir, name) for name in ("order_items", "raw_orders", "products", "sellers"))
-    lines, _ = materialize(judge_lines(*tables))
-    outputs = {
-        warehouse.table(Layer.MARTS, "order_items_clean"): ORDER_ITEMS.apply(lines.where("reasons IS NULL")),
-        warehouse.table(Layer.QUARANTINE, "order_items"): lines.where("reasons IS NOT NULL"),
-    }
-    run_together(spark, (partial(table.replace, rows) for table, rows in outputs.items()))
-    return lines.selectExpr("order_id", "order_item_id", "copies", "reasons", "reasons IS NULL AS accepted")
+    relations = read_relations(spark, data_dir, LINE_RELATIONSHIPS)
+    order_items = relations["order_items"]
+    orphans, _ = materialize(failing_values(LINE_RELATIONSHIPS, relations).select("column_name", "value"))
+
+    faulty = judge_lines(order_items, orphans).where(F.isnotnull("reasons"))
+    quarantined = warehouse.publish(Layer.QUARANTINE, "order_items", _with_copies(faulty))
+    sound = lookup(order_items, quarantined.select(LINE_KEY), LINE_KEY, "anti")
+    clean = warehouse.publish(Layer.RAW, "order_items_clean", _with_copies(sound))
+    return union_all([quarantined, clean]).select(*LINE_KEY, "copies", "reasons", F.isnull("reasons").alias("accepted"))
 
 
-def _flag_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, parent.selectExpr(key, f"true AS has_{key}"), key)
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))

@@ -1,14 +1,17 @@
 """Running the declared checks on a data folder and keeping their reports in the audit layer."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.models.marts import MODELS, derive, source_table
-from feira.quality.checks import Check, run_checks
+from feira.models.lineage import MODELS
+from feira.quality.checks import FINDING_COLUMNS, Check, Finding, run_checks
 from feira.quality.rules import CONSTRAINTS, SOURCE_CHECKS, STAGING_CHECKS
 from feira.sources.tables import read_table
-from feira.storage.warehouse import Layer, Warehouse
+from feira.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def read_relations(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> dict[str, DataFrame]:
@@ -16,27 +19,36 @@ def read_relations(spark: SparkSession, data_dir: str, checks: Sequence[Check])
 
     def read(name: str) -> DataFrame:
         if name in MODELS:
-            return derive(MODELS[name], read_table(spark, data_dir, source_table(MODELS[name])))
+            return MODELS[name].derive(read_table(spark, data_dir, MODELS[name].source_table))
         return read_table(spark, data_dir, name)
 
-    return {name: read(name) for name in {column.relation for check in checks for column in check.columns_read}}
+    return {name: read(name) for name in {field.relation for check in checks for field in check.fields_read}}
+
+
+def report_findings(warehouse: Warehouse, name: str, findings: Sequence[Finding]) -> DataFrame:
+    """Log every failure as an error, and store all findings as ``audit.<name>``."""
+    for stage, table, column, check, failures, passed in findings:
+        if not passed:
+            log.error("The %s check %s failed on %s.%s (failures: %s).", stage, check, table, column, failures)
+    return warehouse.report(name, findings, FINDING_COLUMNS)
 
 
 def source_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the raw tables for nulls, repeated keys, unexpected values and missing parents."""
-    report = run_checks(SOURCE_CHECKS, read_relations(spark, data_dir, SOURCE_CHECKS))
-    return (warehouse or Warehouse.trial(spark)).publish(Layer.AUDIT, "source_checks", report.drop("stage"))
+    return _check(warehouse or Warehouse.trial(spark), data_dir, "source_checks", SOURCE_CHECKS)
 
 
 def staging_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check the staged form of every source, whatever the source checks found."""
-    report = run_checks(STAGING_CHECKS, read_relations(spark, data_dir, STAGING_CHECKS))
-    return (warehouse or Warehouse.trial(spark)).publish(Layer.AUDIT, "staging_checks", report.drop("stage"))
+    return _check(warehouse or Warehouse.trial(spark), data_dir, "staging_checks", STAGING_CHECKS)
 
 
 def declared_constraints_check(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the rows that break the primary and foreign keys of the staging views, which a view can't enforce."""
-    report = run_checks(CONSTRAINTS, read_relations(spark, data_dir, CONSTRAINTS)).selectExpr(
-        "table_name", "column_name", "check_name AS constraint_type", "failures AS failing_rows", "passed"
-    )
-    return (warehouse or Warehouse.trial(spark)).publish(Layer.AUDIT, "declared_constraints", report)
+    report = _check(warehouse or Warehouse.trial(spark), data_dir, "declared_constraints", CONSTRAINTS)
+    return report.withColumnsRenamed({"check_name": "constraint_type", "failures": "failing_rows"})
+
+
+def _check(warehouse: Warehouse, data_dir: str, name: str, checks: Sequence[Check]) -> DataFrame:
+    findings = run_checks(checks, read_relations(warehouse.spark, data_dir, checks))
+    return report_findings(warehouse, name, findings).drop("stage")

@@ -1,127 +1,120 @@
 """What the platform expects of its data, from the raw tables to the staging views."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from feira.functions.numbers import whole_number
-from feira.functions.sql import one_of
-from feira.functions.times import parsed_time
 from feira.models.entities import PROMISED, PURCHASED
-from feira.models.marts import MODELS, source_table
-from feira.quality.checks import Check, Column, Kind
-from feira.sources.schemas import file_columns
-
-SOURCE, STAGING, CONSTRAINT = "source", "staging", "constraint"
+from feira.models.lineage import MODELS
+from feira.quality.checks import Check, Field, Kind, Stage
 
 # The values that the shop's systems are meant to send.
-ORDER_STATUSES = ("approved", "canceled", "created", "delivered", "invoiced", "processing", "shipped", "unavailable")
-PAYMENT_TYPES = ("boleto", "credit_card", "debit_card", "not_defined", "voucher")
-STATE_CODES = tuple("AC AL AM AP BA CE DF ES GO MA MG MS MT PA PB PE PI PR RJ RN RO RR RS SC SE SP TO".split())
-
 ACCEPTED = {
-    "order_status": ORDER_STATUSES,
-    "payment_type": PAYMENT_TYPES,
-    "seller_state": STATE_CODES,
+    "order_status": (
+        "approved", "canceled", "created", "delivered", "invoiced", "processing", "shipped", "unavailable",
+    ),
+    "payment_type": ("boleto", "credit_card", "debit_card", "not_defined", "voucher"),
+    "seller_state": (
+        "AC", "AL", "AM", "AP", "BA", "CE", "DF", "ES", "GO", "MA", "MG", "MS", "MT", "PA",
+        "PB", "PE", "PI", "PR", "RJ", "RN", "RO", "RR", "RS", "SC", "SE", "SP", "TO",
+    ),
     "review_score": (1, 2, 3, 4, 5),
     "source_currency": ("BRL",),
     "target_currency": ("USD",),
 }
 
-# The raw columns that hold times as text.
+# The raw columns that hold times as text, and counts as floats.
 TIME_TEXTS = {
     "order_items": ("shipping_limit_date",),
     "order_reviews": ("review_creation_date", "review_answer_timestamp"),
 }
-
-
-def unparsable_time(column: str) -> str:
-    return f"{column} IS NOT NULL AND {parsed_time(column)} IS NULL"
+FLOAT_COUNTS = {"products": ("product_name_lenght", "product_description_lenght", "product_photos_qty")}
 
 
 def expect(
-    stage: str,
+    stage: Stage,
     relation: str,
-    not_null: Iterable[str] = (),
-    unique: Iterable[str] = (),
-    accepted: Iterable[str] = (),
-    parents: dict[str, str] | None = None,
+    key: str | None = None,
+    not_null: Sequence[str] = (),
+    accepted: Sequence[str] = (),
+    parents: Mapping[str, str] | None = None,
 ) -> list[Check]:
-    """Declare the checks of a raw table or model. ``parents`` maps columns to ``"relation.column"``."""
-    table = source_table(MODELS[relation]) if relation in MODELS else relation
-    is_constraint = stage == CONSTRAINT
+    """Declare the checks of a raw table or model.
 
-    def check(kind: Kind, column: str, **details) -> Check:
-        return Check(stage, table, kind, Column(relation, column), **details)
+    ``key`` must be unique and not null. ``parents`` maps each referring column to the relation that
+    must hold its values in a column of the same name, or to ``"relation.column"``.
+    """
+    table = MODELS[relation].source_table if relation in MODELS else relation
+    unique, related = (Kind.UNIQUE, Kind.RELATIONSHIPS)
+    if stage == Stage.CONSTRAINT:
+        unique, related = (Kind.PRIMARY_KEY, Kind.FOREIGN_KEY)
 
-    return [
-        *(check(Kind.NOT_NULL, column, offending=f"`{column}` IS NULL") for column in not_null),
-        *(check(Kind.PRIMARY_KEY if is_constraint else Kind.UNIQUE, column) for column in unique),
-        *(check(Kind.ACCEPTED_VALUES, column, offending=f"NOT {one_of(column, ACCEPTED[column])}") for column in accepted),
-        *(
-            check(Kind.FOREIGN_KEY if is_constraint else Kind.RELATIONSHIPS, column, parent=Column(*parent.split(".")))
-            for column, parent in (parents or {}).items()
-        ),
-    ]
+    def check(kind: Kind, column: str, **details) -> Check:
+        return Check(stage, table, kind, Field(relation, column), **details)
 
+    checks = [check(Kind.NOT_NULL, key), check(unique, key)] if key else []
+    checks += [check(Kind.NOT_NULL, column) for column in not_null]
+    checks += [check(Kind.ACCEPTED_VALUES, column, accepted=ACCEPTED[column]) for column in accepted]
+    for column, parent in (parents or {}).items():
+        parent_relation, _, parent_column = parent.partition(".")
+        checks.append(check(related, column, parent=Field(parent_relation, parent_column or column)))
+    return checks
 
-def _keyed(stage: str, relation: str, key: str, not_null: Sequence[str] = (), **others) -> list[Check]:
-    return expect(stage, relation, not_null=[key, *not_null], unique=[key], **others)
 
+source = partial(expect, Stage.SOURCE)
+staged = partial(expect, Stage.STAGING)
+constraint = partial(expect, Stage.CONSTRAINT)
 
 SOURCE_CHECKS = (
-    *_keyed(SOURCE, "customer_pii", "customer_id"),
-    *expect(SOURCE, "geolocation", not_null=["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"]),
-    *expect(
-        SOURCE,
+    *source("customer_pii", key="customer_id"),
+    *source("geolocation", not_null=["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"]),
+    *source(
+        "raw_orders",
+        key="order_id",
+        not_null=["customer_id", "order_status", PURCHASED, PROMISED],
+        accepted=["order_status"],
+    ),
+    *source(
         "order_items",
         not_null=["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date"],
-        parents={"seller_id": "sellers.seller_id"},
+        parents={"seller_id": "sellers"},
     ),
-    *expect(SOURCE, "order_payments", not_null=file_columns("order_payments"), parents={"order_id": "raw_orders.order_id"}),
-    *expect(
-        SOURCE,
+    *source(
+        "order_payments",
+        not_null=["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"],
+        parents={"order_id": "raw_orders"},
+    ),
+    *source(
         "order_reviews",
         not_null=["review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"],
-        parents={"order_id": "raw_orders.order_id"},
+        parents={"order_id": "raw_orders"},
     ),
-    *_keyed(
-        SOURCE, "raw_orders", "order_id", ["customer_id", "order_status", PURCHASED, PROMISED], accepted=["order_status"]
+    *source("products", key="product_id"),
+    *source("sellers", key="seller_id", not_null=["seller_zip_code_prefix", "seller_state"], accepted=["seller_state"]),
+    *source("category_translation", key="product_category_name", not_null=["product_category_name_english"]),
+    *source(
+        "exchange_rates", key="rate_date", not_null=["exchange_rate"], accepted=["source_currency", "target_currency"]
     ),
-    *_keyed(SOURCE, "products", "product_id"),
-    *_keyed(SOURCE, "sellers", "seller_id", ["seller_zip_code_prefix", "seller_state"], accepted=["seller_state"]),
-    *_keyed(SOURCE, "category_translation", "product_category_name", ["product_category_name_english"]),
-    *_keyed(SOURCE, "exchange_rates", "rate_date", ["exchange_rate"], accepted=["source_currency", "target_currency"]),
 )
 
 STAGING_CHECKS = (
-    *_keyed(STAGING, "stg_customer_pii", "customer_id"),
-    *expect(STAGING, "stg_geolocation", not_null=["geolocation_zip_code_prefix"]),
-    *_keyed(STAGING, "stg_order_items", "order_item_sk", ["price", "freight_value"]),
-    *_keyed(STAGING, "stg_order_payments", "payment_sk", ["payment_value"], accepted=["payment_type"]),
-    *expect(STAGING, "stg_order_reviews", not_null=["review_score"], accepted=["review_score"]),
-    *_keyed(STAGING, "stg_order", "order_id", accepted=["order_status"]),
-    *_keyed(STAGING, "stg_products", "product_id"),
-    *_keyed(STAGING, "stg_sellers", "seller_id", ["seller_zip_code_prefix"]),
-    *_keyed(STAGING, "stg_product_category_translation", "product_category_name"),
-    *expect(STAGING, "stg_exchange_rates", not_null=["date"]),
+    *staged("stg_customer_pii", key="customer_id"),
+    *staged("stg_geolocation", not_null=["geolocation_zip_code_prefix"]),
+    *staged("stg_order", key="order_id", accepted=["order_status"]),
+    *staged("stg_order_items", key="order_item_sk", not_null=["price", "freight_value"]),
+    *staged("stg_order_payments", key="payment_sk", not_null=["payment_value"], accepted=["payment_type"]),
+    *staged("stg_order_reviews", not_null=["review_score"], accepted=["review_score"]),
+    *staged("stg_products", key="product_id"),
+    *staged("stg_sellers", key="seller_id", not_null=["seller_zip_code_prefix"]),
+    *staged("stg_product_category_translation", key="product_category_name"),
+    *staged("stg_exchange_rates", not_null=["date"]),
 )
 
 # Values that staging would turn into null. They are looked for in the raw rows, where they still show.
-CONVERSION_CHECKS = (
-    *(
-        Check(STAGING, table, Kind.VALID_TIME, Column(table, column), unparsable_time(column))
-        for table, columns in TIME_TEXTS.items()
-        for column in columns
-    ),
-    *(
-        Check(
-            STAGING,
-            "products",
-            Kind.WHOLE_NUMBER,
-            Column("products", column),
-            f"{column} IS NOT NULL AND {whole_number(column)} IS NULL",
-        )
-        for column in ("product_name_lenght", "product_description_lenght", "product_photos_qty")
-    ),
+CONVERSION_CHECKS = tuple(
+    Check(Stage.STAGING, table, kind, Field(table, column))
+    for kind, tables in ((Kind.VALID_TIME, TIME_TEXTS), (Kind.WHOLE_NUMBER, FLOAT_COUNTS))
+    for table, columns in tables.items()
+    for column in columns
 )
 
 # Failures of these kinds are reported as errors, but don't hold back a mart: the counts only describe a listing.
@@ -129,24 +122,18 @@ NON_BLOCKING = frozenset({Kind.WHOLE_NUMBER})
 
 # The keys that tie the staging views together.
 CONSTRAINTS = (
-    *_keyed(CONSTRAINT, "stg_customer_pii", "customer_id"),
-    *_keyed(CONSTRAINT, "stg_order", "order_id", parents={"customer_id": "stg_customer_pii.customer_id"}),
-    *_keyed(
-        CONSTRAINT,
+    *constraint("stg_customer_pii", key="customer_id"),
+    *constraint("stg_order", key="order_id", parents={"customer_id": "stg_customer_pii"}),
+    *constraint(
         "stg_order_items",
-        "order_item_sk",
-        parents={
-            "order_id": "stg_order.order_id",
-            "product_id": "stg_products.product_id",
-            "seller_id": "stg_sellers.seller_id",
-        },
+        key="order_item_sk",
+        parents={"order_id": "stg_order", "product_id": "stg_products", "seller_id": "stg_sellers"},
     ),
-    *_keyed(CONSTRAINT, "stg_order_payments", "payment_sk", parents={"order_id": "stg_order.order_id"}),
-    *expect(CONSTRAINT, "stg_order_reviews", parents={"order_id": "stg_order.order_id"}),
-    *_keyed(
-        CONSTRAINT,
+    *constraint("stg_order_payments", key="payment_sk", parents={"order_id": "stg_order"}),
+    *constraint("stg_order_reviews", parents={"order_id": "stg_order"}),
+    *constraint(
         "stg_sellers",
-        "seller_id",
+        key="seller_id",
         parents={
             "seller_zip_code_prefix": "stg_geolocation.geolocation_zip_code_prefix",
             "seller_city": "stg_geolocation.city",
@@ -154,3 +141,19 @@ CONSTRAINTS = (
         },
     ),
 )
+
+# Every list of values and every key that points to a parent, on the raw tables, for the detailed findings.
+VALUE_LISTS = (
+    *source("raw_orders", accepted=["order_status"]),
+    *source("sellers", accepted=["seller_state"]),
+    *source("order_payments", accepted=["payment_type"]),
+    *source("order_reviews", accepted=["review_score"]),
+    *source("exchange_rates", accepted=["source_currency", "target_currency"]),
+)
+RELATIONSHIPS = (
+    *source("raw_orders", parents={"customer_id": "customer_pii"}),
+    *source("order_items", parents={"order_id": "raw_orders", "product_id": "products", "seller_id": "sellers"}),
+    *source("order_payments", parents={"order_id": "raw_orders"}),
+    *source("order_reviews", parents={"order_id": "raw_orders"}),
+    *source("products", parents={"product_category_name": "category_translation"}),
+)

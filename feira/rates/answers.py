@@ -3,34 +3,66 @@
 An answer is used whole or not at all: one bad day casts doubt on the others.
 """
 
-from typing import NamedTuple
+from datetime import date, timedelta
+from http import HTTPStatus
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.sql import literal
+from feira.functions.columns import first_match, named
 from feira.functions.times import parsed_day
-from feira.sources.tables import read_table
+from feira.sources.tables import read_table, spread
 
 
 class Pair(NamedTuple):
     source: str
     target: str
 
-    @property
-    def condition(self) -> str:
-        return f"source_currency = {literal(self.source)} AND target_currency = {literal(self.target)}"
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read a pair such as ``BRL/USD``."""
+        return cls(*text.split("/"))
+
+    def __str__(self) -> str:
+        return f"{self.source}/{self.target}"
+
+    def matches(self) -> Column:
+        return (F.col("source_currency") == self.source) & (F.col("target_currency") == self.target)
+
+
+class Days(NamedTuple):
+    """A range of days, both ends included."""
+
+    first: date
+    last: date
+
+    def holds(self, day: Column) -> Column:
+        return day.between(self.first, self.last)
 
 
 BRL_TO_USD = Pair("BRL", "USD")
 
+USABLE = "ok"
 # Outcomes that need attention. 'not_found' and 'no_rates' are normal on weekends and holidays.
 ERRORS = ("request_failed", "malformed", "missing_target")
-OUTCOMES = ("ok", "not_found", "no_rates", *ERRORS)
+OUTCOMES = (USABLE, "not_found", "no_rates", *ERRORS)
 
 # Of several quotes for a day, the last in this order counts.
 QUOTE_ORDER = ("fetched_at", "payload_id")
 
 _REQUEST = ("payload_id", "fetched_at", "source_currency", "target_currency", "start_date", "end_date", "http_status")
+_END_MARK = "end of body"
+
+
+def concerning(payloads: DataFrame, days: Days) -> DataFrame:
+    """The payloads that asked for one of the days or may quote one, so that a daily run needn't parse the whole log.
+
+    A body can only quote a day if it spells out that day's month, or hides it behind an escape.
+    """
+    months = {f"{days.first + timedelta(offset):%Y-%m}" for offset in range((days.last - days.first).days + 1)}
+    asked = (F.col("start_date") <= days.last) & (F.col("end_date") >= days.first)
+    return payloads.where(asked | F.col("body").rlike("|".join([*sorted(months), r"\\"])))
 
 
 def parse_answers(payloads: DataFrame) -> DataFrame:
@@ -39,49 +71,58 @@ def parse_answers(payloads: DataFrame) -> DataFrame:
     The body is parsed as a variant, which unlike ``from_json`` takes only strict JSON, tells numbers
     from quoted numbers, and tolerates further keys of any type.
     """
+    status, rates, quotes = F.col("http_status"), F.col("rates"), F.col("quotes")
+    days = F.map_entries(rates.try_cast("map<string, map<string, variant>>"))
+    has_no_rates = rates.isNull() | F.is_variant_null(rates) | (F.array_size(quotes) == 0)
+    outcomes = {
+        "not_found": status == HTTPStatus.NOT_FOUND,
+        "request_failed": ~status.eqNullSafe(HTTPStatus.OK),
+        "no_rates": F.col("is_object") & has_no_rates,
+        "malformed": quotes.isNull() | F.exists(quotes["rate_date"], F.isnull),
+        "missing_target": F.exists(quotes["exchange_rate"], F.isnull),
+    }
     # The parser ignores whatever follows a complete value, so the body goes into an array with an end mark.
-    wrapped = """IF(http_status = 200, try_parse_json(concat('[', body, ', "end of body"]')), NULL)"""
-    is_complete = "try_variant_get(wrapped, '$[1]', 'string') = 'end of body'"
-    number = "day.value[target_currency]"
-    quotes = f"""transform(map_entries(try_cast(rates AS MAP<STRING, MAP<STRING, VARIANT>>)), day -> struct(
-        IF(day.value IS NULL, NULL, {parsed_day("day.key")}) AS rate_date,
-        IF(schema_of_variant({number}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({number} AS DOUBLE)) AS exchange_rate))"""
-    outcome = """CASE WHEN http_status = 404 THEN 'not_found'
-                      WHEN NOT http_status <=> 200 THEN 'request_failed'
-                      WHEN NOT is_object THEN 'malformed'
-                      WHEN is_absent OR size(quotes) = 0 THEN 'no_rates'
-                      WHEN quotes IS NULL OR exists(quotes, quote -> quote.rate_date IS NULL) THEN 'malformed'
-                      WHEN exists(quotes, quote -> quote.exchange_rate IS NULL) THEN 'missing_target'
-                      ELSE 'ok' END"""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END_MARK}"]')))
+    is_complete = F.try_variant_get("wrapped", "$[1]", "string") == _END_MARK
+    answer = F.when(is_complete, F.try_variant_get("wrapped", "$[0]", "map<string, variant>"))
     return (
-        payloads.selectExpr(*_REQUEST, f"{wrapped} AS wrapped")
-        .selectExpr(*_REQUEST, f"IF({is_complete}, try_variant_get(wrapped, '$[0]', 'map<string, variant>'), NULL) AS answer")
-        .selectExpr(*_REQUEST, "answer IS NOT NULL AS is_object", "answer['rates'] AS rates")
-        .selectExpr(*_REQUEST, "is_object", "rates IS NULL OR is_variant_null(rates) AS is_absent", f"{quotes} AS quotes")
-        .selectExpr(*_REQUEST, f"{outcome} AS outcome", "quotes")
-        .selectExpr(*_REQUEST, "outcome", "IF(outcome = 'ok', quotes, NULL) AS quotes")
+        payloads.select(*_REQUEST, F.when(status == HTTPStatus.OK, wrapped).alias("wrapped"))
+        .withColumn("answer", answer)
+        .withColumns({"is_object": F.isnotnull("answer"), "rates": F.col("answer")["rates"]})
+        .withColumn("quotes", F.transform(days, _quote))
+        .withColumn("outcome", first_match(outcomes, otherwise=USABLE))
+        .select(*_REQUEST, "outcome", F.when(F.col("outcome") == USABLE, quotes).alias("quotes"))
     )
 
 
 def quotes_of(answers: DataFrame) -> DataFrame:
     """One row per day of every usable answer, with the fetch it came from."""
     # Exploding a bare column would make Spark filter on it first, and so parse every body again.
-    return answers.selectExpr("source_currency", "target_currency", *QUOTE_ORDER, "inline(coalesce(quotes, array()))")
-
-
-def outcome_measures() -> dict[str, str]:
-    """Aggregates that count parsed answers by outcome."""
-    return {outcome: f"count_if(outcome = {literal(outcome)})" for outcome in OUTCOMES}
+    return answers.select("source_currency", "target_currency", *QUOTE_ORDER, F.inline(F.coalesce("quotes", F.array())))
 
 
 def rates_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request and the days a good answer covers, so that no fetch is lost silently."""
-    outside = "filter(quotes.rate_date, day -> day NOT BETWEEN start_date AND end_date)"
-    return parse_answers(read_table(spark, data_dir, "rate_payloads")).selectExpr(
+    days = F.col("quotes.rate_date")
+    outside = F.filter(days, lambda day: ~day.between(F.col("start_date"), F.col("end_date")))
+    return parse_answers(spread(read_table(spark, data_dir, "rate_payloads"))).select(
         "payload_id",
         "outcome",
-        "CAST(array_size(quotes) AS BIGINT) AS day_count",
-        "array_min(quotes.rate_date) AS first_day",
-        "array_max(quotes.rate_date) AS last_day",
-        f"CAST(array_size({outside}) AS BIGINT) AS outside_days",
+        *named(
+            day_count=F.array_size(days).cast("bigint"),
+            first_day=F.array_min(days),
+            last_day=F.array_max(days),
+            outside_days=F.array_size(outside).cast("bigint"),
+        ),
+    )
+
+
+def _quote(day: Column) -> Column:
+    """The date and rate of an entry of ``rates``; each is null if the entry does not hold it properly."""
+    currencies = day["value"]
+    number = currencies[F.col("target_currency")]
+    is_number = ~F.schema_of_variant(number).isin("STRING", "BOOLEAN")
+    return F.struct(
+        F.when(currencies.isNotNull(), parsed_day(day["key"])).alias("rate_date"),
+        F.when(is_number, number.try_cast("double")).alias("exchange_rate"),
     )

@@ -1,17 +1,15 @@
 """Converting amounts at the rate in force on the day of purchase."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feira.functions.columns import named
 from feira.functions.numbers import is_finite
-from feira.functions.sql import named
-from feira.functions.times import day_of
-from feira.models.entities import PURCHASED, order_lines, orders
+from feira.models.entities import LINE_KEY, Shop, purchase_date
 from feira.operators.joins import lookup
+from feira.operators.merging import union_all
 from feira.rates.answers import BRL_TO_USD, Pair
-from feira.sources.tables import read_table
-
-PURCHASE_DATE = f"{day_of(PURCHASED)} AS purchase_date"
+from feira.sources.schemas import LINE_NO
 
 
 def rates_in_force(exchange_rates: DataFrame, raw_orders: DataFrame, pair: Pair = BRL_TO_USD) -> DataFrame:
@@ -21,39 +19,30 @@ def rates_in_force(exchange_rates: DataFrame, raw_orders: DataFrame, pair: Pair
     the window, so the as-of match is made on the calendar and not on the orders. For the same reason
     the result is bounded, and is marked for broadcast.
     """
-    usable = f"{pair.condition} AND rate_date IS NOT NULL AND exchange_rate > 0 AND {is_finite('exchange_rate')}"
-    rates = exchange_rates.where(usable).selectExpr("rate_date AS purchase_date", "exchange_rate", "line_no")
-    days = raw_orders.selectExpr(PURCHASE_DATE).where("purchase_date IS NOT NULL")
+    rate, day = F.col("exchange_rate"), F.col("purchase_date")
+    usable = exchange_rates.where(pair.matches() & (rate > 0) & is_finite(rate))
     calendar = (
-        rates.unionByName(days, allowMissingColumns=True)
-        .groupBy("purchase_date")
-        .agg(*named(rate="max_by(exchange_rate, line_no)"))
+        union_all([usable.withColumnRenamed("rate_date", "purchase_date"), raw_orders.select(purchase_date())])
+        .where(day.isNotNull())
+        .groupBy(day)
+        .agg(F.max_by(rate, LINE_NO).alias("exchange_rate"))
     )
-    so_far = "IGNORE NULLS OVER (ORDER BY purchase_date)"
+    so_far = Window.orderBy(day)
     return F.broadcast(
-        calendar.selectExpr(
-            "purchase_date",
-            f"last(IF(rate IS NULL, NULL, purchase_date)) {so_far} AS rate_date",
-            f"last(rate) {so_far} AS exchange_rate",
+        calendar.select(
+            day,
+            F.max(F.when(rate.isNotNull(), day)).over(so_far).alias("rate_date"),
+            F.last(rate, ignorenulls=True).over(so_far).alias("exchange_rate"),
         )
     )
 
 
 def order_items_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line in US dollars; the amounts are null if there is no purchase day or no earlier rate."""
-    raw_orders = read_table(spark, data_dir, "raw_orders")
-    lines = order_lines(read_table(spark, data_dir, "order_items"), "price", "freight_value")
-    rates = rates_in_force(read_table(spark, data_dir, "exchange_rates"), raw_orders)
+    shop, rate = Shop(spark, data_dir), F.col("exchange_rate")
+    dollars = named(price_usd=F.col("price") * rate, freight_usd=F.col("freight_value") * rate)
     return (
-        lookup(lines, orders(raw_orders, PURCHASE_DATE), "order_id")
-        .join(rates, "purchase_date", "left")
-        .selectExpr(
-            "order_id",
-            "order_item_id",
-            "purchase_date",
-            "rate_date",
-            "exchange_rate",
-            "price * exchange_rate AS price_usd",
-            "freight_value * exchange_rate AS freight_usd",
-        )
+        lookup(shop.lines("price", "freight_value"), shop.orders(purchase_date()), "order_id")
+        .join(rates_in_force(shop.table("exchange_rates"), shop.table("raw_orders")), "purchase_date", "left")
+        .select(*LINE_KEY, "purchase_date", "rate_date", rate, *dollars)
     )

@@ -11,16 +11,25 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.defaults import RUN_DATE
-from feira.functions.numbers import is_finite
-from feira.functions.sql import literal
+from feira.defaults import BACKFILL_FROM, BACKFILL_TO, RUN_DATE
+from feira.functions.numbers import is_finite, or_zero
 from feira.functions.times import day_chunks
-from feira.operators.merging import upsert
-from feira.rates.answers import BRL_TO_USD, ERRORS, QUOTE_ORDER, Pair, outcome_measures, parse_answers, quotes_of
+from feira.operators.merging import KEPT, UPDATED, upsert
+from feira.rates.answers import (
+    BRL_TO_USD,
+    ERRORS,
+    OUTCOMES,
+    QUOTE_ORDER,
+    Days,
+    Pair,
+    concerning,
+    parse_answers,
+    quotes_of,
+)
 from feira.rates.planning import CHUNK_DAYS
 from feira.sources.csv_files import read_csv, write_csv
 from feira.sources.schemas import LINE_NO, SCHEMAS, file_columns
-from feira.sources.tables import read_optional_table, read_table
+from feira.sources.tables import read_optional_table, read_table, spread
 from feira.storage.frames import ddl, small_table
 from feira.storage.warehouse import Layer, Warehouse
 
@@ -42,86 +51,97 @@ class MissingRateError(ValueError):
 
 @dataclass(frozen=True)
 class RateHistory:
+    """The history of one currency pair. If ``strict``, an answer without the target currency stops an update."""
+
     warehouse: Warehouse
     file_name: str = HISTORY_FILE
     opening: DataFrame | None = None
+    pair: Pair = BRL_TO_USD
+    strict: bool = False
+
+    def __post_init__(self) -> None:
+        # Rows are keyed by date alone, so one pair would overwrite the other.
+        if self.pair != BRL_TO_USD and self.file_name == HISTORY_FILE:
+            raise ValueError(f"{HISTORY_FILE} holds {BRL_TO_USD}; {self.pair} needs a file of its own.")
+
+    def exists(self) -> bool:
+        return self.opening is not None or self._path() is not None
 
-    def read(self) -> DataFrame | None:
-        """The stored rows with their ``line_no``, or None if there is no history yet."""
-        path = self.warehouse.folder(Layer.FILES, self.file_name).current_path()
-        return read_csv(self.warehouse.spark, path, SCHEMAS["exchange_rates"]) if path else self.opening
+    def read(self) -> DataFrame:
+        """The stored rows with their ``line_no``; no rows if there is no history yet."""
+        spark, columns, path = self.warehouse.spark, SCHEMAS["exchange_rates"], self._path()
+        if path:
+            return read_csv(spark, path, columns)
+        return small_table(spark, [], ddl(columns)) if self.opening is None else self.opening
 
     def write(self, rows: DataFrame, *tie_breakers: str) -> int:
         """Replace the history and return its number of rows."""
         ordered = rows.orderBy(F.asc_nulls_last("rate_date"), *tie_breakers)
-        lines = ordered.selectExpr("rate_date AS date", *RATE_COLUMNS[1:])
+        lines = ordered.select(*RATE_COLUMNS).withColumnRenamed("rate_date", "date")
         version = self.warehouse.folder(Layer.FILES, self.file_name).replace(lambda path: write_csv(lines, path))
         return version.facts["row_count"]
 
-
-def refresh_window(run_date: date, start: date | None = None, end: date | None = None) -> tuple[date, date]:
+    def fetch(self, payloads: DataFrame, window: Days | None) -> tuple[DataFrame, int]:
+        """The pair's quotes within the window, and their number.
+
+        Each body is parsed once, into ``audit.rate_answers``, which is also the report of the
+        answers that failed.
+        """
+        is_wanted = window.holds if window else F.isnotnull
+        payloads = (concerning(payloads, window) if window else payloads).where(self.pair.matches())
+        table = self.warehouse.table(Layer.AUDIT, "rate_answers")
+        version = table.replace(
+            parse_answers(spread(payloads)),
+            fetched=or_zero(F.sum(F.array_size(F.filter("quotes.rate_date", is_wanted)))),
+            **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES},
+        )
+        errors = {outcome: version.facts[outcome] for outcome in ERRORS if version.facts[outcome]}
+        if errors:
+            log.error("Answers of the rate service gave no rates: %s. See %s.", errors, table.catalog_name)
+        if self.strict and "missing_target" in errors:
+            raise MissingRateError(f"{errors['missing_target']} answers lack a rate in {self.pair.target}.")
+        return quotes_of(table.read(version)).where(is_wanted(F.col("rate_date"))), version.facts["fetched"]
+
+    def update(self, payloads: DataFrame, window: Days | None = None) -> DataFrame:
+        """Merge the window's quotes into the history and return it as it then stands.
+
+        A merge leaves one row per date. With no history yet the quotes are stored as they came, and
+        with no quotes nothing is written.
+        """
+        quotes, fetched = self.fetch(payloads, window)
+        written = None
+        if fetched and self.exists():
+            written = self.write(upsert(self.read(), quotes, ["rate_date"], MERGE_ORDER))
+        elif fetched:
+            written = self.write(quotes, *QUOTE_ORDER)
+        self.warehouse.record("rate_history", file=self.file_name, days=window, fetched_rows=fetched, merged_rows=written)
+        return self.read()
+
+    def _path(self) -> str | None:
+        return self.warehouse.folder(Layer.FILES, self.file_name).current_path()
+
+
+def refresh_window(run_date: date, start: date | None = None, end: date | None = None) -> Days:
     """The given range if both ends are given, else the last week up to the run date."""
-    return (start, end) if start and end else (run_date - timedelta(REFETCH_DAYS), run_date)
-
-
-def fetch_quotes(
-    warehouse: Warehouse,
-    payloads: DataFrame,
-    window: tuple[date, date] | None = None,
-    pair: Pair = BRL_TO_USD,
-    strict: bool = False,
-) -> tuple[DataFrame, int]:
-    """The pair's quotes within the window, and their number.
-
-    Each body is parsed once, into ``audit.rate_answers``, which is also the report of the answers
-    that failed. An answer without the target currency is logged as an error, or raised if ``strict``.
-    """
-    inside = f"BETWEEN {literal(window[0])} AND {literal(window[1])}" if window else "IS NOT NULL"
-    table = warehouse.table(Layer.AUDIT, "rate_answers")
-    version = table.replace(
-        parse_answers(payloads.where(pair.condition)),
-        fetched=f"coalesce(sum(array_size(filter(quotes.rate_date, day -> day {inside}))), 0)",
-        **outcome_measures(),
-    )
-    errors = {outcome: version.facts[outcome] for outcome in ERRORS if version.facts[outcome]}
-    if errors:
-        log.error("Answers of the rate service gave no rates: %s. They are listed in %s.", errors, table.versions.root)
-    if strict and "missing_target" in errors:
-        raise MissingRateError(f"{errors['missing_target']} answers lack a rate in {pair.target}.")
-    return quotes_of(table.read(version)).where(f"rate_date {inside}"), version.facts["fetched"]
-
+    return Days(start, end) if start and end else Days(run_date - timedelta(REFETCH_DAYS), run_date)
 
-def update_history(
-    history: RateHistory, payloads: DataFrame, window: tuple[date, date] | None, strict: bool = False
-) -> DataFrame:
-    """Merge the window's quotes into the history and return it as it then stands.
 
-    A merge leaves one row per date. With no history yet the quotes are stored as they came, and with
-    no quotes nothing is written.
-    """
-    warehouse, stored = history.warehouse, history.read()
-    quotes, fetched = fetch_quotes(warehouse, payloads, window, strict=strict)
-    written = None
-    if fetched and stored is None:
-        written = history.write(quotes, *QUOTE_ORDER)
-    elif fetched:
-        written = history.write(upsert(stored, quotes, ["rate_date"], MERGE_ORDER))
-    warehouse.record("rate_history", file=history.file_name, window=window, fetched_rows=fetched, merged_rows=written)
-    current = history.read() if fetched else stored
-    return small_table(warehouse.spark, [], ddl(SCHEMAS["exchange_rates"])) if current is None else current
-
-
-def refresh_raw_rates(history: RateHistory, payloads: DataFrame, window: tuple[date, date], strict: bool = False) -> DataFrame:
+def refresh_raw_rates(history: RateHistory, payloads: DataFrame, window: Days) -> DataFrame:
     """Update the history, then reload the raw table from it."""
-    return history.warehouse.publish(Layer.RAW, "exchange_rates", update_history(history, payloads, window, strict))
+    return history.warehouse.publish(Layer.RAW, "exchange_rates", history.update(payloads, window))
 
 
 def rates_first_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, file_name: str = HISTORY_FILE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    file_name: str = HISTORY_FILE,
+    pair: Pair = BRL_TO_USD,
+    strict: bool = False,
 ) -> DataFrame:
     """Create the history from all landed answers, one row per answer and day."""
-    history = RateHistory(warehouse or Warehouse.trial(spark), file_name)
-    return update_history(history, read_table(spark, data_dir, "rate_payloads"), None).select(*RATE_COLUMNS)
+    history = RateHistory(warehouse or Warehouse.trial(spark), file_name, pair=pair, strict=strict)
+    return history.update(read_table(spark, data_dir, "rate_payloads")).select(*RATE_COLUMNS)
 
 
 def rates_daily_refresh(
@@ -134,50 +154,55 @@ def rates_daily_refresh(
     strict: bool = False,
 ) -> DataFrame:
     """Merge the last week's rates, or those from ``start`` to ``end``, into the history and the raw table."""
-    history = RateHistory(warehouse or Warehouse.trial(spark), opening=read_optional_table(spark, data_dir, "exchange_rates"))
+    opening = read_optional_table(spark, data_dir, "exchange_rates")
+    history = RateHistory(warehouse or Warehouse.trial(spark), opening=opening, strict=strict)
     payloads = read_table(spark, data_dir, "rate_payloads")
-    return refresh_raw_rates(history, payloads, refresh_window(run_date, start, end), strict).select(*RATE_COLUMNS)
+    return refresh_raw_rates(history, payloads, refresh_window(run_date, start, end)).select(*RATE_COLUMNS)
 
 
 def rates_backfill(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    start: date = date(2023, 6, 1),
-    end: date = date(2024, 3, 31),
+    start: date = BACKFILL_FROM,
+    end: date = BACKFILL_TO,
     file_name: str = HISTORY_FILE,
+    pair: Pair = BRL_TO_USD,
 ) -> DataFrame:
     """Refill a long range of the history, and show for each date whether it was inserted, replaced or kept.
 
     The chunks of the range that gave no rows, and so need to be requested again, go to the run log.
+    Another ``pair`` needs a ``file_name`` of its own, and opens with no rows.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    history = RateHistory(warehouse, file_name, read_optional_table(spark, data_dir, "exchange_rates"))
-    stored = history.read() or small_table(spark, [], ddl(SCHEMAS["exchange_rates"]))
-    quotes, fetched = fetch_quotes(warehouse, read_table(spark, data_dir, "rate_payloads"), (start, end))
+    opening = read_optional_table(spark, data_dir, "exchange_rates") if pair == BRL_TO_USD else None
+    history = RateHistory(warehouse, file_name, opening, pair)
+    quotes, fetched = history.fetch(read_table(spark, data_dir, "rate_payloads"), Days(start, end))
 
-    merged = upsert(stored, quotes, ["rate_date"], MERGE_ORDER, previous_rate=f"max_by(exchange_rate, {LINE_NO})")
+    stored_rate = F.max_by("exchange_rate", LINE_NO)
+    merged = upsert(history.read(), quotes, ["rate_date"], MERGE_ORDER, previous_rate=stored_rate)
+    chunk_no = F.floor(F.datediff("rate_date", F.lit(start)) / CHUNK_DAYS)
     table = warehouse.table(Layer.AUDIT, "rates_backfill")
     version = table.replace(
-        merged.selectExpr(*RATE_COLUMNS, "previous_rate", "IF(action = 'updated', 'replaced', action) AS action"),
-        filled=f"collect_set(IF(action = 'kept', NULL, datediff(rate_date, {literal(start)}) div {CHUNK_DAYS}))",
+        merged.select(*RATE_COLUMNS, "previous_rate", "action").replace(UPDATED, "replaced", "action"),
+        filled=F.collect_set(F.when(F.col("action") != KEPT, chunk_no)),
     )
     changes = table.read(version)
     written = history.write(changes) if fetched else None
 
     chunks = enumerate(day_chunks(start, end, CHUNK_DAYS))
-    empty = [chunk for number, chunk in chunks if number not in version.facts["filled"]]
+    empty = [f"{first} to {last}" for number, (first, last) in chunks if number not in version.facts["filled"]]
     if empty:
-        log.warning("No rates came for %s.", ", ".join(f"{first} to {last}" for first, last in empty))
+        log.warning("No rates came for %s.", ", ".join(empty))
     warehouse.record("rates_backfill", file=file_name, fetched_rows=fetched, merged_rows=written, empty_chunks=empty)
     return changes
 
 
 def rates_upsert_by_pair(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep a history keyed by currency pair and date, with how far the quotes for each day differed."""
-    keys = ["source_currency", "target_currency", "rate_date"]
-    stored = read_table(spark, data_dir, "exchange_rates").dropna(subset=keys).where(is_finite("exchange_rate"))
-    quotes = quotes_of(parse_answers(read_table(spark, data_dir, "rate_payloads")))
-    spread = {"quote_count": "count(*)", "lowest_rate": "min(exchange_rate)", "highest_rate": "max(exchange_rate)"}
-    merged = upsert(stored, quotes, keys, MERGE_ORDER, **spread).select(*keys, "exchange_rate", *spread)
+    keys, rate = ["source_currency", "target_currency", "rate_date"], F.col("exchange_rate")
+    stored = read_table(spark, data_dir, "exchange_rates").dropna(subset=keys).where(is_finite(rate))
+    quotes = quotes_of(parse_answers(spread(read_table(spark, data_dir, "rate_payloads"))))
+    revisions = {"quote_count": F.count("*"), "lowest_rate": F.min(rate), "highest_rate": F.max(rate)}
+    merged = upsert(stored, quotes, keys, MERGE_ORDER, **revisions).select(*keys, rate, *revisions)
     return (warehouse or Warehouse.trial(spark)).publish(Layer.MARTS, "exchange_rates_by_pair", merged)

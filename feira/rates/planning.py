@@ -1,46 +1,42 @@
 """Planning which requests to send to the rate service."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
-from feira.functions.times import day_of
-from feira.models.entities import PURCHASED, orders
-from feira.rates.answers import BRL_TO_USD
-from feira.sources.tables import read_table
+from feira.functions.columns import named
+from feira.models.entities import PURCHASED, Shop, purchase_date
+from feira.operators.calendar import fill_days
+from feira.rates.answers import BRL_TO_USD, Pair
 
 # The longest range, both ends included, for which the service still gives daily values.
 CHUNK_DAYS = 91
 
+SATURDAY = 5
 
-def rates_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def rates_request_plan(spark: SparkSession, data_dir: str, pair: Pair = BRL_TO_USD) -> DataFrame:
     """Cut the span of all purchases into requests, each with its orders and its weekdays that lack a rate."""
-    purchases = (
-        orders(read_table(spark, data_dir, "raw_orders"), f"{day_of(PURCHASED)} AS day", where=f"{PURCHASED} IS NOT NULL")
-        .groupBy("day")
-        .agg(*named(order_count="count(*)"))
-    )
-    # From here on there is one row per calendar day, so a window over all of them is small.
-    calendar = purchases.selectExpr(
-        "day AS purchase_day",
-        "order_count",
-        "min(day) OVER () AS first_day",
-        "coalesce(lead(day) OVER (ORDER BY day) - 1, day) AS last_quiet_day",
-    ).selectExpr("*", "explode(sequence(purchase_day, last_quiet_day)) AS day")
+    shop = Shop(spark, data_dir)
+    purchases = shop.orders(purchase_date().alias("day"), where=F.isnotnull(PURCHASED)).groupBy("day").count()
     rated = (
-        read_table(spark, data_dir, "exchange_rates")
-        .where(f"{BRL_TO_USD.condition} AND exchange_rate IS NOT NULL")
-        .selectExpr("rate_date AS day", "true AS has_rate")
+        shop.table("exchange_rates")
+        .where(pair.matches() & F.isnotnull("exchange_rate"))
+        .select(*named(day="rate_date", has_rate=F.lit(True)))
         .distinct()
     )
+    # There is one row per calendar day, so a window over all of them is small.
+    days_in = F.datediff("day", F.min("day").over(Window.orderBy("day")))
     return (
-        calendar.join(rated, "day", "left")
-        .groupBy(*named(chunk_no=f"datediff(day, first_day) div {CHUNK_DAYS} + 1"))
+        fill_days(purchases, "day", zeros=["count"])
+        .withColumn("chunk_no", F.floor(days_in / CHUNK_DAYS) + 1)
+        .join(rated, "day", "left")
+        .groupBy("chunk_no")
         .agg(
             *named(
-                chunk_start="min(day)",
-                chunk_end="max(day)",
-                order_count="sum(IF(day = purchase_day, order_count, 0))",
-                missing_weekdays="count_if(weekday(day) < 5 AND has_rate IS NULL)",
+                chunk_start=F.min("day"),
+                chunk_end=F.max("day"),
+                order_count=F.sum("count"),
+                missing_weekdays=F.count_if((F.weekday("day") < SATURDAY) & F.isnull("has_rate")),
             )
         )
     )

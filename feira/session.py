@@ -15,6 +15,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Both apply to sizes measured at run time; larger joins fall back to sorting.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -33,7 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="feira-"))
         shared = context.getCheckpointDir()

@@ -6,22 +6,18 @@ where records start, so Spark reads each file in one task; large sources should
 
 import uuid
 from collections.abc import Mapping
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.sql import literal
 from feira.functions.times import as_utc_time
 from feira.operators.ranking import POSITION_BITS
 from feira.sources.schemas import LINE_NO
 from feira.storage.files import Files
-from feira.storage.frames import ddl, measured, small_table
+from feira.storage.frames import Facts, ddl, measured, small_table
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_POSITION_IN_TASK = f"(monotonically_increasing_id() & {2**POSITION_BITS - 1})"
-
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read by column position, skipping each file's header. A malformed record fails the read.
@@ -49,27 +45,36 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     return _with_line_no(records).select(*columns) if LINE_NO in columns else records
 
 
-def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_end: str = "\n") -> dict[str, Any]:
+def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_end: str = "\n") -> Facts:
     """Write a new folder of UTF-8 part files that keep the order of the rows; returns their ``row_count``.
 
     Text stands in quotes, null is a bare empty field and instants are given in UTC. Spark's CSV
     writer can't quote text without also quoting null, so the lines are put together as text.
     """
     header = (BYTE_ORDER_MARK if byte_order_mark else "") + ",".join(rows.columns) + line_end
-    fields = ", ".join(f"coalesce({_field(f'`{name}`', kind)}, '')" for name, kind in rows.dtypes)
-    lines = rows.selectExpr(f"concat(IF({_POSITION_IN_TASK} = 0, {literal(header)}, ''), concat_ws(',', {fields}))")
-    facts = measured(lines, lambda observed: observed.write.option("maxRecordsPerFile", 0).text(path, lineSep=line_end))
+    record = F.concat_ws(",", *(F.coalesce(_field(name, kind), F.lit("")) for name, kind in rows.dtypes))
+    lines = rows.select(F.concat(F.when(_position_in_task() == 0, header).otherwise(""), record))
+
+    def write(observed: DataFrame) -> None:
+        observed.write.option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
+
+    facts = measured(lines, write)
     if not facts["row_count"]:
         Files(rows.sparkSession, path).create(f"{path}/header.csv", header)
     return facts
 
 
-def _field(column: str, kind: str) -> str:
+def _field(column: str, kind: str) -> Column:
     if kind == "string":
-        return f"""concat('"', replace({column}, '"', '""'), '"')"""
+        quote = F.lit('"')
+        return F.concat(quote, F.replace(column, quote, F.lit('""')), quote)
     if kind == "timestamp":
-        return f"concat(CAST({as_utc_time(column)} AS STRING), 'Z')"
-    return f"CAST({column} AS STRING)"
+        return F.concat(as_utc_time(column).cast("string"), F.lit("Z"))
+    return F.col(column).cast("string")
+
+
+def _position_in_task() -> Column:
+    return F.monotonically_increasing_id() % 2**POSITION_BITS
 
 
 def _lines_end_in_crlf(spark: SparkSession, path: str) -> bool:
@@ -81,9 +86,9 @@ def _with_line_no(records: DataFrame) -> DataFrame:
     names = sorted(path.rpartition("/")[2] for path in records.inputFiles())
     # One row per input file: the listing that Spark already holds in memory to plan the scan.
     ranks = small_table(records.sparkSession, enumerate(names), "_rank bigint, _file string")
-    rank = "coalesce(_rank, raise_error(concat('Not in the listing: ', _file)))"
+    rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("Not in the listing: "), "_file")))
     return (
-        records.selectExpr("*", "_metadata.file_name AS _file", f"{_POSITION_IN_TASK} AS _position")
+        records.withColumns({"_file": F.col("_metadata.file_name"), "_position": _position_in_task()})
         .join(F.broadcast(ranks), "_file", "left")
-        .selectExpr("*", f"shiftleft({rank}, {POSITION_BITS}) + _position + 1 AS {LINE_NO}")
+        .withColumn(LINE_NO, F.shiftleft(rank, POSITION_BITS) + F.col("_position") + 1)
     )

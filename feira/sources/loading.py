@@ -1,16 +1,17 @@
 """Loading landed CSV exports into the raw layer, each load replacing the one before."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feira.functions.numbers import or_zero
 from feira.operators.ranking import close_gaps
 from feira.session import run_together
 from feira.sources.csv_files import read_csv
 from feira.sources.schemas import LINE_NO, SCHEMAS, file_columns
-from feira.storage.frames import small_table
+from feira.storage.frames import Facts
 from feira.storage.versions import Version
 from feira.storage.warehouse import Layer, Warehouse
 
@@ -43,7 +44,7 @@ def load_table(warehouse: Warehouse, path: str, table: str) -> Version:
     """Replace a raw table by a CSV dataset. If a record is bad, the load fails and the table stays as it was."""
     rows = read_csv(warehouse.spark, path, SCHEMAS[table])
     for column in REQUIRED.get(table, ()):
-        rows = rows.withColumn(column, F.expr(f"coalesce({column}, raise_error('{table}.{column} is required.'))"))
+        rows = rows.withColumn(column, F.coalesce(column, F.raise_error(f"{table}.{column} is required.")))
     return warehouse.table(Layer.RAW, table).replace(rows, **_column_measures(table))
 
 
@@ -55,12 +56,9 @@ def load_files(warehouse: Warehouse, landing_dir: str, files: Iterable[str] = DA
     """
     paths = {table_name(file): f"{landing_dir}/{file}" for file in files}
     versions = run_together(warehouse.spark, (partial(load_table, warehouse, paths[table], table) for table in paths))
-    lines = [
-        (table, column, facts["row_count"], *(facts.get(f"{kind}_{column}") for kind in ("nulls", "empties", "chars")))
-        for table, facts in zip(paths, (version.facts for version in versions), strict=True)
-        for column in file_columns(table)
-    ]
-    return warehouse.publish(Layer.AUDIT, "load_report", small_table(warehouse.spark, lines, REPORT_COLUMNS))
+    loads = zip(paths, versions, strict=True)
+    lines = [line for table, version in loads for line in _report_lines(table, version.facts)]
+    return warehouse.report("load_report", lines, REPORT_COLUMNS)
 
 
 def load_numbered(warehouse: Warehouse, path: str, table: str) -> DataFrame:
@@ -73,11 +71,18 @@ def load_numbered(warehouse: Warehouse, path: str, table: str) -> DataFrame:
     return warehouse.publish(Layer.RAW, f"{table}_records", rows.withColumnRenamed(LINE_NO, "record_no"))
 
 
-def _column_measures(table: str) -> dict[str, str]:
+def _column_measures(table: str) -> dict[str, Column]:
     measures = {}
     for column, kind in file_columns(table).items():
-        measures[f"nulls_{column}"] = f"count_if({column} IS NULL)"
+        measures[f"values_{column}"] = F.count(column)
         if kind == "string":
-            measures[f"empties_{column}"] = f"count_if({column} = '')"
-            measures[f"chars_{column}"] = f"coalesce(sum(char_length({column})), 0)"
+            measures[f"empties_{column}"] = F.count_if(F.col(column) == "")
+            measures[f"chars_{column}"] = or_zero(F.sum(F.char_length(column)))
     return measures
+
+
+def _report_lines(table: str, facts: Facts) -> Iterator[tuple]:
+    rows = facts["row_count"]
+    for column in file_columns(table):
+        nulls = rows - facts[f"values_{column}"]
+        yield table, column, rows, nulls, facts.get(f"empties_{column}"), facts.get(f"chars_{column}")

@@ -45,3 +45,9 @@ def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.parquet(path)
     columns = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in found.dtypes}
     return found if columns == dict(found.dtypes) else spark.read.schema(ddl(columns)).parquet(path)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table out over all cores if it lies in fewer files than that, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

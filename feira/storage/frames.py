@@ -4,16 +4,23 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feira.functions.sql import named
+from feira.functions.columns import named
 from feira.session import scratch_folder
 
+# What was measured on rows while they were written: always their ``row_count``.
+type Facts = dict[str, Any]
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of rows that the job itself holds, such as the lines of a report."""
+    """A DataFrame of rows that the job itself holds, such as the lines of a report.
+
+    Going through Arrow makes it a local relation, which needs no Python workers.
+    """
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
@@ -27,20 +34,24 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def measured(rows: DataFrame, action: Callable[[DataFrame], None], **measures: str) -> dict[str, Any]:
+def measured(rows: DataFrame, action: Callable[[DataFrame], object], **measures: Column) -> Facts:
     """Run an action and return ``row_count`` and the given aggregates of its rows, without a second pass."""
     observation = Observation()
-    action(rows.observe(observation, *named(row_count="count(*)", **measures)))
+    action(rows.observe(observation, *named(row_count=F.count("*"), **measures)))
     return observation.get
 
 
-def materialize(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize(rows: DataFrame, keep: Column | None = None, **measures: Column) -> tuple[DataFrame, Facts]:
     """Cut the lineage of an intermediate result by writing it to the shared scratch folder.
 
     Unlike a cache, the files survive the loss of executors, and they tell the optimiser the size.
-    Returns the stored rows and their measures.
+    Returns the stored rows, which are those that meet ``keep``, and the measures of all rows.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    facts = measured(rows, lambda observed: observed.write.parquet(path), **measures)
+
+    def write(observed: DataFrame) -> None:
+        (observed if keep is None else observed.where(keep)).write.parquet(path)
+
+    facts = measured(rows, write, **measures)
     return spark.read.schema(rows.schema).parquet(path), facts

@@ -10,11 +10,11 @@ import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from typing import Any
 
 from pyspark.sql import SparkSession
 
 from feira.storage.files import Files
+from feira.storage.frames import Facts
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class Version:
 
     number: int
     folders: list[str]
-    facts: dict[str, Any]
+    facts: Facts
 
 
 def new_stamp() -> str:
@@ -53,13 +53,13 @@ class VersionedFolder:
         version = self.current()
         return self.paths(version)[0] if version else None
 
-    def replace(self, write: Callable[[str], dict[str, Any]]) -> Version:
+    def replace(self, write: Callable[[str], Facts]) -> Version:
         """Have ``write`` fill a new folder and return facts about it, then publish that folder."""
         previous = self.current()
         folder = f"version={new_stamp()}"
         return self.publish(previous, [folder], write(f"{self.root}/{folder}"))
 
-    def publish(self, previous: Version | None, folders: list[str], facts: dict[str, Any]) -> Version:
+    def publish(self, previous: Version | None, folders: list[str], facts: Facts) -> Version:
         version = Version(previous.number + 1 if previous else 1, folders, facts)
         self.files.create(self._record_path(version.number), json.dumps(asdict(version), default=str))
         return version

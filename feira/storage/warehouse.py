@@ -7,18 +7,18 @@ folders are the record of what is published; the catalog points at them for SQL
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from enum import StrEnum
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.sql import literal
 from feira.session import scratch_folder
+from feira.storage import catalog
 from feira.storage.files import Files
-from feira.storage.frames import column_types, ddl, measured, small_table
+from feira.storage.frames import Facts, column_types, ddl, measured, small_table
 from feira.storage.versions import Version, VersionedFolder, new_stamp
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,7 @@ class Layer(StrEnum):
 
 TAGS = {Layer.MARTS: "analytics", Layer.RESTRICTED: "pii,sensitive"}
 
+# No table with one of these columns is written to a layer that analysts can read.
 CONTACT_COLUMNS = frozenset({"real_name", "email", "phone_number", "home_address"})
 OPEN_LAYERS = frozenset({Layer.MARTS, Layer.AUDIT, Layer.LEARNED})
 
@@ -54,10 +55,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "shop", restricted_root: str | None = None):
-        if not (prefix.isascii() and prefix.isidentifier()):
-            raise ValueError(f"The prefix {prefix!r} cannot start a schema name.")
         self.spark = spark
-        self.prefix = prefix
+        self.prefix = _identifier(prefix)
         self.root = Files(spark, root).absolute(root)
         self.restricted_root = Files(spark, restricted_root).absolute(restricted_root) if restricted_root else self.root
 
@@ -73,6 +72,9 @@ class Warehouse:
     def schema(self, layer: Layer) -> str:
         return f"{self.prefix}_{layer}"
 
+    def catalog_name(self, layer: Layer, name: str) -> str:
+        return f"{self.schema(layer)}.{_identifier(name)}"
+
     def location(self, layer: Layer) -> str:
         return f"{self.restricted_root if layer == Layer.RESTRICTED else self.root}/{self.schema(layer)}"
 
@@ -88,25 +90,23 @@ class Warehouse:
         table = self.table(layer, name)
         return table.read(table.replace(rows))
 
-    def create_view(self, layer: Layer, name: str, query: str) -> str:
-        view = self._catalog_name(layer, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return view
-
-    def attach(self, layer: Layer, name: str, path: str, columns: dict[str, str], partition: str | None = None) -> str:
-        """Point a catalog table at Parquet files. The table is external, so no change to it touches data."""
-        table = self._catalog_name(layer, name)
-        location = literal(Files(self.spark, path).absolute(path))
-        if self.spark.catalog.tableExists(table):
-            if column_types(self.spark.table(table)) == columns:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-                self.spark.catalog.refreshTable(table)
-                return table
-            self.spark.sql(f"DROP TABLE {table}")
-        partitioning = f"PARTITIONED BY ({partition})" if partition else ""
-        tags = f"TBLPROPERTIES ('tags' = '{TAGS[layer]}')" if layer in TAGS else ""
-        self.spark.sql(f"CREATE TABLE {table} ({ddl(columns)}) USING parquet {partitioning} LOCATION {location} {tags}")
-        return table
+    def report(self, name: str, lines: Iterable[Sequence], schema: str) -> DataFrame:
+        """Replace a table of the audit layer by a few lines, such as one per check, and return it as stored."""
+        return self.publish(Layer.AUDIT, name, small_table(self.spark, lines, schema).coalesce(1))
+
+    def create_view(self, layer: Layer, name: str, parent: str, projection: DataFrame) -> DataFrame:
+        """Store a ``select`` from the catalog's ``parent`` as a view, and return the view."""
+        catalog.create_schema(self.spark, self.schema(layer), self.location(layer))
+        catalog.create_view(self.catalog_name(layer, name), parent, projection)
+        return self.spark.table(self.catalog_name(layer, name))
+
+    def attach(
+        self, layer: Layer, name: str, path: str, columns: Mapping[str, str], partition: str | None = None
+    ) -> None:
+        """Show Parquet files as a table of a layer, with the layer's tags, without copying them."""
+        catalog.create_schema(self.spark, self.schema(layer), self.location(layer))
+        table, location = self.catalog_name(layer, name), Files(self.spark, path).absolute(path)
+        catalog.point_table(self.spark, table, location, columns, TAGS.get(layer, ""), partition)
 
     def record(self, job: str, **measures: Any) -> None:
         """Add what a job counted to the log and to :meth:`run_log`."""
@@ -119,10 +119,6 @@ class Warehouse:
         schema = "job string, recorded_at timestamp, measures map<string, string>"
         return self.spark.read.schema(schema).json(f"{self.location(Layer.AUDIT)}/run_log")
 
-    def _catalog_name(self, layer: Layer, name: str) -> str:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} LOCATION {literal(self.location(layer))}")
-        return f"{self.schema(layer)}.{name}"
-
 
 class Table:
     """A Parquet table that is replaced either as a whole or partition by partition."""
@@ -131,6 +127,7 @@ class Table:
         self.warehouse = warehouse
         self.layer = layer
         self.name = name
+        self.catalog_name = warehouse.catalog_name(layer, name)
         self.versions = warehouse.folder(layer, name)
 
     def exists(self) -> bool:
@@ -149,11 +146,11 @@ class Table:
             return spark.read.schema(schema).option("basePath", self.versions.root).parquet(*paths).drop("version")
         return spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, **measures: str) -> Version:
+    def replace(self, rows: DataFrame, **measures: Column) -> Version:
         """Publish the rows as the whole table. Their count and ``measures`` become facts of the version."""
         columns = self._admitted_columns(rows)
 
-        def write(path: str) -> dict[str, Any]:
+        def write(path: str) -> Facts:
             return measured(rows, lambda observed: observed.write.parquet(path), **measures) | {"columns": columns}
 
         version = self.versions.replace(write)
@@ -161,12 +158,12 @@ class Table:
         return version
 
     def replace_partitions(
-        self, rows: DataFrame, column: str, values: Collection[str | int], **measures: str
+        self, rows: DataFrame, column: str, emptied: Collection[str | int] = (), **measures: Column
     ) -> Version:
-        """Publish the rows in place of the partitions ``values``, in one step; other files stay as they are.
+        """Replace the partitions that the rows lie in, in one step; the files of the others stay as they are.
 
-        The rows must all lie in those partitions, whose values must be fit for folder names. The facts
-        of the version describe the new rows only.
+        The partitions ``emptied`` are replaced even if they get no rows. The values of ``column`` must
+        be fit for folder names. The facts of the version describe the new rows only.
         """
         columns = self._admitted_columns(rows)
         columns[column] = columns.pop(column)
@@ -174,14 +171,13 @@ class Table:
         facts = measured(
             rows.withColumn("version", F.lit(stamp)),
             lambda observed: observed.write.mode("append").partitionBy(column, "version").parquet(root),
+            written=F.collect_set(column),
             **measures,
         )
+        replaced = {str(value) for value in (*emptied, *facts["written"])}
+        kept = [folder for value, folder in _partition_folders(previous).items() if value not in replaced]
+        written = [f"{column}={value}/version={stamp}" for value in facts["written"]]
         facts |= {"columns": columns, "partition": column}
-
-        replaced = {f"{column}={value}" for value in values}
-        kept = [folder for folder in (previous.folders if previous else ()) if folder.split("/")[0] not in replaced]
-        candidates = [f"{partition}/version={stamp}" for partition in replaced]
-        written = [folder for folder in candidates if self.versions.files.exists(f"{root}/{folder}")]
         version = self.versions.publish(previous, sorted(kept + written), facts)
         self.register(version)
         return version
@@ -193,25 +189,22 @@ class Table:
             return
         partition = version.facts.get("partition")
         path = self.versions.root if partition else self.versions.paths(version)[0]
-        table = self.warehouse.attach(self.layer, self.name, path, version.facts["columns"], partition)
+        self.warehouse.attach(self.layer, self.name, path, version.facts["columns"], partition)
         if partition:
-            self._register_partitions(table, version)
-
-    def _register_partitions(self, table: str, version: Version) -> None:
-        """Drop and add the partitions that changed since the version the catalog last saw."""
-        spark, column = self.warehouse.spark, version.facts["partition"]
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-        seen = self.versions.numbered(int(properties["version"])).folders if "version" in properties else []
+            self._register_partitions(version)
 
-        def spec(folder: str) -> str:
-            return f"PARTITION ({column} = {literal(folder.split('/')[0].partition('=')[2])})"
-
-        if gone := sorted(set(seen) - set(version.folders)):
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(spec, gone))}")
-        if new := sorted(set(version.folders) - set(seen)):
-            places = (f"{spec(folder)} LOCATION {literal(f'{self.versions.root}/{folder}')}" for folder in new)
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(places)}")
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('version' = '{version.number}')")
+    def _register_partitions(self, version: Version) -> None:
+        """Swap the partitions that changed since the version that the catalog last saw."""
+        spark = self.warehouse.spark
+        last_seen = catalog.properties(spark, self.catalog_name).get("version")
+        before = _partition_folders(self.versions.numbered(int(last_seen)) if last_seen else None)
+        after = _partition_folders(version)
+        dropped = [value for value, folder in before.items() if after.get(value) != folder]
+        added = {
+            value: f"{self.versions.root}/{folder}" for value, folder in after.items() if before.get(value) != folder
+        }
+        catalog.swap_partitions(spark, self.catalog_name, version.facts["partition"], dropped, added)
+        catalog.set_property(spark, self.catalog_name, "version", str(version.number))
 
     def _admitted_columns(self, rows: DataFrame) -> dict[str, str]:
         columns = column_types(rows)
@@ -219,3 +212,14 @@ class Table:
         if exposed and self.layer in OPEN_LAYERS:
             raise ContactDataError(f"{self.name} would put {sorted(exposed)} into the {self.layer} layer.")
         return columns
+
+
+def _partition_folders(version: Version | None) -> dict[str, str]:
+    """The folder ``<column>=<value>/version=<stamp>`` of each partition value."""
+    return {folder.split("/")[0].partition("=")[2]: folder for folder in version.folders} if version else {}
+
+
+def _identifier(name: str) -> str:
+    if not (name.isascii() and name.isidentifier()):
+        raise ValueError(f"{name!r} cannot be part of a name in the catalog.")
+    return name

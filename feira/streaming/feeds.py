@@ -9,9 +9,9 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feira.functions.sql import named
 from feira.sources.schemas import SCHEMAS
 from feira.storage.frames import ddl, small_table
 from feira.storage.versions import Version
@@ -47,9 +47,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     before the shuffle, and a row is new as long as all its sightings carry the same batch time.
     """
     return (
-        stream.selectExpr("*", "current_timestamp() AS _batch_time")
+        stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg(*named(_is_new="min(_batch_time) = max(_batch_time)"))
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
         .drop("_is_new")
     )
@@ -76,14 +76,15 @@ def run_stream(
         query.stop()
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int, **measures: str) -> Version:
+def append_batch(table: Table, rows: DataFrame, batch_id: int, **measures: Column) -> Version:
     """Add a batch as a partition of its own, so that a repeat of it replaces rather than doubles."""
-    return table.replace_partitions(rows.selectExpr("*", f"{batch_id}L AS {BATCH}"), BATCH, [batch_id], **measures)
+    rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    return table.replace_partitions(rows, BATCH, emptied=[batch_id], **measures)
 
 
 def result(table: Table, columns: Mapping[str, str]) -> DataFrame:
     """These columns of what a stream has written so far; no rows if nothing has arrived yet."""
-    return table.read().selectExpr(*columns) if table.exists() else small_table(table.warehouse.spark, [], ddl(columns))
+    return table.read().select(*columns) if table.exists() else small_table(table.warehouse.spark, [], ddl(columns))
 
 
 @contextmanager

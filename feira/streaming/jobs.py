@@ -1,23 +1,28 @@
 """The streaming jobs. Each works off what has arrived since its last run and returns its table as it then stands."""
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feira.functions.sql import literal, named
-from feira.functions.times import SECONDS_PER_DAY, as_instant, day_of, parsed_time, seconds_between
-from feira.models.entities import PURCHASED
-from feira.models.marts import CUSTOMERS_ANONYMIZED, CUSTOMERS_CRM, derive
+from feira.functions.columns import named
+from feira.functions.times import as_instant, day_of, parsed_time
+from feira.models.entities import LOW_SCORE, PURCHASED, purchase_date, valid_score
+from feira.models.lineage import MODELS
 from feira.operators.joins import lookup
-from feira.operators.merging import keep_last
-from feira.quality.quarantine import judge_payments
-from feira.rates.answers import BRL_TO_USD, parse_answers, quotes_of
+from feira.operators.merging import keep_last, union_all
+from feira.quality.quarantine import PASSED, judge_payments
+from feira.rates.answers import BRL_TO_USD, USABLE, parse_answers, quotes_of
 from feira.rates.history import MERGE_ORDER, RATE_COLUMNS
 from feira.session import run_together
-from feira.storage.frames import column_types
+from feira.storage.frames import column_types, materialize
 from feira.storage.warehouse import Layer, Warehouse
 from feira.streaming.feeds import BATCH, Arrivals, append_batch, cached, first_arrivals, result, run_stream
 
+# A bad review raises an alert if it comes at most this long after the purchase.
+ALERT_PERIOD = timedelta(days=30)
+
 ALERT_COLUMNS = {
     "line_no": "bigint",
     "order_id": "string",
@@ -36,17 +41,18 @@ def upsert_arriving_rates(warehouse: Warehouse, arrivals: Arrivals, opening: Dat
     """
     history = warehouse.table(Layer.MARTS, "live_exchange_rates")
     failures = warehouse.table(Layer.AUDIT, "failed_rate_answers")
-    answers = parse_answers(arrivals.stream(warehouse.spark, "rate_payloads").where(BRL_TO_USD.condition))
-    # Stored rows have no fetch time, and null sorts first, so any quote beats them.
-    opening = opening.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS fetched_at", "CAST(NULL AS BIGINT) AS payload_id")
+    answers = parse_answers(arrivals.stream(warehouse.spark, "rate_payloads").where(BRL_TO_USD.matches()))
+    # Opening rows have no fetch, and null sorts first, so any quote beats them.
+    opening = opening.withColumns(
+        {"fetched_at": F.lit(None).cast("timestamp_ntz"), "payload_id": F.lit(None).cast("bigint")}
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = history.read() if history.exists() else opening
         with cached(batch):
-            candidates = stored.unionByName(quotes_of(batch), allowMissingColumns=True)
+            candidates = union_all([history.read() if history.exists() else opening, quotes_of(batch)])
             steps = [
                 partial(history.replace, keep_last(candidates, ["rate_date"], MERGE_ORDER)),
-                partial(append_batch, failures, batch.where("outcome != 'ok'").drop("quotes"), batch_id),
+                partial(append_batch, failures, batch.where(F.col("outcome") != USABLE).drop("quotes"), batch_id),
             ]
             run_together(warehouse.spark, steps)
 
@@ -58,38 +64,36 @@ def upsert_arriving_rates(warehouse: Warehouse, arrivals: Arrivals, opening: Dat
 
 def protect_arriving_customers(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
     """Feed the analysts' and the restricted customer table from one stream; returns the analysts' table."""
-    customers = arrivals.stream(warehouse.spark, "customer_pii")
-    protected = warehouse.table(Layer.MARTS, "live_customers_anonymized")
-    outputs = ((protected, CUSTOMERS_ANONYMIZED), (warehouse.table(Layer.RESTRICTED, "live_customers_crm"), CUSTOMERS_CRM))
+    anonymized, crm = MODELS["dim_customers_anonymized"], MODELS["dim_customers_crm"]
+    protected = warehouse.table(anonymized.layer, "live_customers_anonymized")
+    clear = warehouse.table(crm.layer, "live_customers_crm")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            warehouse.spark, (partial(append_batch, table, derive(model, batch), batch_id) for table, model in outputs)
-        )
+        steps = [
+            partial(append_batch, protected, anonymized.derive(batch), batch_id),
+            partial(append_batch, clear, crm.derive(batch), batch_id),
+        ]
+        run_together(warehouse.spark, steps)
 
-    run_stream(warehouse, "customers", customers, split)
-    return result(protected, CUSTOMERS_ANONYMIZED.contract)
+    run_stream(warehouse, "customers", arrivals.stream(warehouse.spark, "customer_pii"), split)
+    return result(protected, anonymized.contract)
 
 
 def count_arriving_orders(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
     """Keep running counts per purchase day and status. An order counts once, however late it or its repeats come."""
     table = warehouse.table(Layer.MARTS, "live_daily_order_counts")
-    headers = (
-        arrivals.stream(warehouse.spark, "raw_orders")
-        .where(f"{PURCHASED} IS NOT NULL")
-        .select("order_id", "order_status", PURCHASED)
+    headers = arrivals.stream(warehouse.spark, "raw_orders").where(F.isnotnull(PURCHASED))
+    purchased = as_instant(PURCHASED)
+    new_orders = first_arrivals(headers.select("order_id", "order_status", PURCHASED)).select(
+        purchase_date(),
+        "order_status",
+        *named(order_count=F.lit(1).cast("bigint"), first_purchase_at=purchased, last_purchase_at=purchased),
+    )
+    totals = named(
+        order_count=F.sum("order_count"),
+        first_purchase_at=F.min("first_purchase_at"),
+        last_purchase_at=F.max("last_purchase_at"),
     )
-
-    def as_counts(orders: DataFrame) -> DataFrame:
-        return orders.select(
-            *named(
-                purchase_date=day_of(PURCHASED),
-                order_status="order_status",
-                order_count="1L",
-                first_purchase_at=as_instant(PURCHASED),
-                last_purchase_at=as_instant(PURCHASED),
-            )
-        )
 
     def add(batch: DataFrame, batch_id: int) -> None:
         version = table.versions.current()
@@ -97,19 +101,12 @@ def count_arriving_orders(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame
             # Already added before a stop. The batch still has to be read for the stream's state to advance.
             batch.count()
             table.register(version)
-            return
-        counts = as_counts(batch).union(table.read(version)) if version else as_counts(batch)
-        totals = counts.groupBy("purchase_date", "order_status").agg(
-            *named(
-                order_count="sum(order_count)",
-                first_purchase_at="min(first_purchase_at)",
-                last_purchase_at="max(last_purchase_at)",
-            )
-        )
-        table.replace(totals, **{BATCH: str(batch_id)})
+        else:
+            counts = batch.union(table.read(version)) if version else batch
+            table.replace(counts.groupBy("purchase_date", "order_status").agg(*totals), **{BATCH: F.lit(batch_id)})
 
-    run_stream(warehouse, "order_counts", first_arrivals(headers), add, "update")
-    return result(table, column_types(as_counts(headers)))
+    run_stream(warehouse, "order_counts", new_orders, add, "update")
+    return result(table, column_types(new_orders))
 
 
 def check_arriving_payments(warehouse: Warehouse, arrivals: Arrivals, raw_orders: DataFrame) -> DataFrame:
@@ -117,63 +114,66 @@ def check_arriving_payments(warehouse: Warehouse, arrivals: Arrivals, raw_orders
     payments = arrivals.stream(warehouse.spark, "order_payments")
     clean = warehouse.table(Layer.MARTS, "live_payments")
     quarantine = warehouse.table(Layer.QUARANTINE, "live_payments")
-    order_ids = raw_orders.select("order_id").distinct()
+    order_ids, _ = materialize(raw_orders.select("order_id").distinct())
+    has_passed = F.col("verdict") == PASSED
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with cached(judge_payments(batch, order_ids)) as judged:
-            append_batch(clean, judged.where("verdict = 'accepted'").drop("verdict"), batch_id)
-            append_batch(quarantine, judged.where("verdict != 'accepted'"), batch_id)
+            append_batch(clean, judged.where(has_passed).drop("verdict"), batch_id)
+            append_batch(quarantine, judged.where(~has_passed), batch_id)
 
     run_stream(warehouse, "payments", first_arrivals(payments), route, "update")
-    accepted = result(clean, column_types(payments)).selectExpr("*", "'accepted' AS verdict")
+    accepted = result(clean, column_types(payments)).withColumn("verdict", F.lit(PASSED))
     return accepted.union(result(quarantine, column_types(accepted)))
 
 
-def alert_on_low_reviews(warehouse: Warehouse, arrivals: Arrivals, within_days: int = 30) -> DataFrame:
-    """Raise an alert for each review of 1 or 2 stars given at most ``within_days`` after its order's purchase.
+def alert_on_low_reviews(warehouse: Warehouse, arrivals: Arrivals, within: timedelta = ALERT_PERIOD) -> DataFrame:
+    """Raise an alert for each review of 1 or 2 stars that is given ``within`` a period after its order's purchase.
 
     Either side may come first, and arbitrarily late. A stream-to-stream join would have to keep
     every order in its state for ever, and can't split a hot key. So both feeds are logged in one
     slim table, and each batch joins the stretch of that log that lies near it in time. An alert
     belongs to the batch that completes it.
     """
-    spark = warehouse.spark
-    log, table = warehouse.table(Layer.STREAMS, "review_alert_events"), warehouse.table(Layer.MARTS, "low_review_alerts")
+    log, table = warehouse.table(Layer.STREAMS, "review_events"), warehouse.table(Layer.MARTS, "low_review_alerts")
     reviews = (
-        arrivals.stream(spark, "order_reviews")
-        .where("review_score IN (1, 2)")
-        .selectExpr("order_id", "line_no", "review_score", f"{parsed_time('review_answer_timestamp')} AS happened")
+        arrivals.stream(warehouse.spark, "order_reviews")
+        .where(valid_score() <= LOW_SCORE)
+        .select("order_id", "line_no", "review_score", parsed_time("review_answer_timestamp").alias("happened"))
     )
-    headers = arrivals.stream(spark, "raw_orders").selectExpr("order_id", "customer_id", f"{PURCHASED} AS happened")
+    headers = arrivals.stream(warehouse.spark, "raw_orders")
     events = (
-        reviews.unionByName(headers, allowMissingColumns=True)
-        .where("happened IS NOT NULL")
-        .selectExpr("*", f"{day_of('happened')} AS day")
+        union_all([reviews, headers.select("order_id", "customer_id", F.col(PURCHASED).alias("happened"))])
+        .where(F.isnotnull("happened"))
+        .withColumn("day", day_of("happened"))
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        version = append_batch(log, batch, batch_id, first_day="min(day)", last_day="max(day)")
-        first, last = literal(version.facts["first_day"]), literal(version.facts["last_day"])
-        near = log.read(version).where(f"day BETWEEN date_sub({first}, {within_days}) AND date_add({last}, {within_days})")
-        purchases = (
-            near.where("line_no IS NULL")
-            .groupBy("order_id", "customer_id", *named(purchased="happened"))
-            .agg(*named(order_batch=f"min({BATCH})"))
-        )
-        alerts = (
-            lookup(near.where("line_no IS NOT NULL").drop("customer_id"), purchases, "order_id", "inner")
-            .where(f"greatest({BATCH}, order_batch) = {batch_id}")
-            .where(f"{seconds_between('purchased', 'happened')} BETWEEN 0 AND {within_days * SECONDS_PER_DAY}")
-            .selectExpr(
-                "line_no",
-                "order_id",
-                "customer_id",
-                "review_score",
-                f"{as_instant('purchased')} AS purchased_at",
-                f"{as_instant('happened')} AS answered_at",
-            )
-        )
-        append_batch(table, alerts, batch_id)
+        version = append_batch(log, batch, batch_id, first_day=F.min("day"), last_day=F.max("day"))
+        near = _near(log.read(version), version.facts["first_day"], version.facts["last_day"], within)
+        append_batch(table, _alerts(near, batch_id, within), batch_id)
 
     run_stream(warehouse, "review_alerts", events, match)
     return result(table, ALERT_COLUMNS)
+
+
+def _near(events: DataFrame, first: date | None, last: date | None, within: timedelta) -> DataFrame:
+    days = within.days + 1
+    return events.where(F.col("day").between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days)))
+
+
+def _alerts(events: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
+    """The alerts for which this batch brought the review, or the first copy of the order, whichever came last."""
+    is_review = F.isnotnull("line_no")
+    purchases = (
+        events.where(~is_review)
+        .groupBy("order_id", "customer_id", F.col("happened").alias("purchased"))
+        .agg(F.min(BATCH).alias("order_batch"))
+    )
+    return (
+        lookup(events.where(is_review).drop("customer_id"), purchases, "order_id", "inner")
+        .where(F.greatest(BATCH, "order_batch") == batch_id)
+        .where((F.col("happened") - F.col("purchased")).between(timedelta(0), within))
+        .withColumns({"purchased_at": as_instant("purchased"), "answered_at": as_instant("happened")})
+        .select(*ALERT_COLUMNS)
+    )
