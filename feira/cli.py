@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from types import NoneType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ from feira.customers import addresses, behaviour, crm, identity
 from feira.geo import points, sellers
 from feira.learning import categories, lateness, recommendations, segments, sentiment
 from feira.plans import build, commands, marts, sampling
-from feira.privacy import audits
+from feira.privacy import audits, generalisation, redaction, retention
 from feira.quality import consistency, findings, monitoring, quarantine, reports
 from feira.rates import answers, conversion, history, planning
 from feira.session import build_session
@@ -35,6 +35,7 @@ WRITERS = (
     sampling.ci_sample,
     commands.merge_review_batch,
     commands.merge_order_batch,
+    commands.table_changes,
     marts.int_customer_security,
     marts.dim_customers_anonymized,
     marts.dim_customers_crm,
@@ -57,6 +58,9 @@ WRITERS = (
     quarantine.order_items_quarantine,
     audits.anonymized_leak_audit,
     commands.keyed_pseudonyms,
+    generalisation.customers_k_anonymous,
+    redaction.reviews_redacted,
+    retention.crm_contact_retention,
     addresses.customer_address_enrich,
     crm.crm_golden_record,
     crm.crm_winback_audience,
@@ -85,6 +89,7 @@ REPORTS = {
         consistency.payment_reconciliation,
         consistency.customer_file_reconciliation,
         monitoring.source_freshness,
+        monitoring.daily_volume_anomalies,
         monitoring.approx_column_profile,
         answers.rates_payload_audit,
         planning.rates_request_plan,
@@ -120,7 +125,13 @@ JOBS: dict[str, tuple[Job, Layer | None]] = {job.__name__: (job, None) for job i
     job.__name__: (job, layer) for layer, jobs in REPORTS.items() for job in jobs
 }
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, timedelta: lambda hours: timedelta(hours=float(hours))}
+# How to read an option of each type whose constructor doesn't take text.
+_PARSERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda hours: timedelta(hours=float(hours)),
+    answers.Pair: answers.Pair.parse,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -168,8 +179,14 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
     default = {"run_date": now.date(), "as_of": now.date(), "checked_at": now}.get(parameter.name, parameter.default)
     if kind is bool:
         options.add_argument(flag, action="store_true")
-    elif default is inspect.Parameter.empty:
-        options.add_argument(flag, type=_PARSERS.get(kind, kind), required=True)
-    else:
-        unit = "in hours; " if kind is timedelta else ""
-        options.add_argument(flag, type=_PARSERS.get(kind, kind), default=default, help=f"{unit}default: %(default)s")
+        return
+    is_required = default is inspect.Parameter.empty
+    options.add_argument(
+        flag,
+        type=_PARSERS.get(kind, kind),
+        nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+        metavar="HOURS" if kind is timedelta else None,
+        required=is_required,
+        default=default,
+        help=None if is_required else "default: %(default)s",
+    )

@@ -62,11 +62,13 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     first = F.min(F.struct("customer_id", "email", "phone")).alias("first")
     spellings, _ = materialize(records.groupBy(spelling).agg(first).select(*spelling, "first.*"))
 
-    links = one_typo_links(spellings, ["address"], "name", "customer_id").union(
-        one_typo_links(spellings, ["name", "district"], "address", "customer_id")
-    )
+    # Each spelling is searched twice: by its name within its address, and by its address within name and district.
+    searches = F.stack(F.lit(2), "address", "name", F.concat_ws("@", "name", "district"), "address")
+    searches = spellings.select("customer_id", searches.alias("same", "similar"))
+    links = one_typo_links(searches, ["same"], "similar", "customer_id")
+    links = links.groupBy("customer_id").agg(F.min("linked").alias("linked"))
     originals = spellings.select(F.col("customer_id").alias("linked"), F.struct("*").alias("original"))
-    typos, _ = materialize(lookup(links.groupBy("customer_id").agg(F.min("linked").alias("linked")), originals, "linked"))
+    typos, _ = materialize(lookup(links, originals, "linked", "inner"))
     matches = spellings.join(typos, "customer_id", "left").select(
         *spelling, F.coalesce("original", F.struct(*spellings.columns)).alias("match")
     )

@@ -59,16 +59,17 @@ def product_recommendations(
         lists = lists.where(~is_short).union(materialize(_best_seller_lists(well_stocked, products, slots))[0])
 
     chosen = lists.select("email_id", F.posexplode("products").alias("slot", "product_id"))
-    chosen, model_hits, baseline_hits = run_together(
+    chosen = chosen.withColumn("slot", F.col("slot") + 1)
+    published, model_hits, baseline_hits = run_together(
         spark,
         [
-            lambda: warehouse.publish(Layer.MARTS, "product_recommendations", chosen.withColumn("slot", chosen.slot + 1)),
+            lambda: warehouse.publish(Layer.MARTS, "product_recommendations", chosen),
             lambda: _hits(lists, later),
             lambda: _best_seller_hits(history, later, products, slots),
         ],
     )
     warehouse.record("product_recommendations", model_hits=model_hits, baseline_hits=baseline_hits)
-    return chosen
+    return published
 
 
 def _purchases(shop: Shop, cut: datetime) -> DataFrame:

@@ -46,7 +46,7 @@ def assign_segments(warehouse: Warehouse, habits: DataFrame) -> DataFrame:
     """Add the ``cluster_no`` of the nearest saved centre to rows of buying habits."""
     saved = warehouse.table(Layer.LEARNED, SEGMENTS_TABLE).read().first()
     point = [F.col("_point")[axis] for axis in range(len(HABITS))]
-    distances = [sum((value - middle) ** 2 for value, middle in zip(point, centre, strict=True)) for centre in saved.centres]
+    distances = [sum((x - middle) ** 2 for x, middle in zip(point, centre, strict=True)) for centre in saved.centres]
     nearest = F.array_position("_distances", F.array_min("_distances")) - 1
     return (
         habits.withColumn("_point", F.array(*_standardised(saved.means, saved.deviations)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feira.functions.columns import named
 from feira.operators.joins import lookup
-from feira.storage.frames import small_table
+from feira.operators.repeats import repeated_hashes
+from feira.storage.frames import materialize, small_table
 
 
 def nearest_text(probes: DataFrame, known: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
@@ -55,15 +56,20 @@ def one_typo_links(rows: DataFrame, same: Sequence[str], similar: str, label: st
     loses at most one character. Rows are grouped by those shortened forms, and each is linked to the
     smallest ``label`` of its group (returned as ``linked``), so a row costs one key per character.
     """
-    shared = rows.groupBy(*same).count().where("count > 1").select(*same)
-    shortened = F.concat(F.left(similar, "place"), F.substr(similar, F.col("place") + 2))
+    place, form = F.col("place"), [*same, "shortened"]
+    # Dropping either half of a double letter gives the same form, so only the second is dropped.
+    ends_run = F.substr(similar, place + 1, F.lit(1)) != F.substr(similar, place + 2, F.lit(1))
+    blocks = rows.withColumn("block", F.xxhash64(*same))
     forms = (
-        lookup(rows, shared, same, "semi")
-        .select(label, *same, similar, F.explode(F.sequence(F.lit(0), F.length(similar))).alias("place"))
-        .select(label, F.unhex(F.md5(F.concat_ws("\0", *same, shortened))).alias("form"))
+        lookup(blocks, repeated_hashes(blocks, "block"), "block", "semi")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(similar))))
+        .where(ends_run | (place == F.length(similar)))
+        .select(label, *same, F.concat(F.left(similar, place), F.substr(similar, place + 2)).alias("shortened"))
+        .withColumn("form_hash", F.xxhash64(*form))
     )
-    groups = forms.groupBy("form").agg(*named(linked=F.min(label), last=F.max(label))).where("linked < last")
-    return lookup(forms, groups, "form", "inner").where(F.col("linked") != F.col(label)).select(label, "linked")
+    forms, _ = materialize(lookup(forms, repeated_hashes(forms, "form_hash"), "form_hash", "semi"))
+    smallest = forms.groupBy(form).agg(F.min(label).alias("linked"))
+    return lookup(forms, smallest, form, "inner").where(F.col("linked") != F.col(label)).select(label, "linked")
 
 
 def _placements(max_edits: int) -> list[tuple[int, int, int]]:

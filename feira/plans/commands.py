@@ -1,31 +1,33 @@
-"""The loads and streams in the form that all jobs have: a session, a data folder, a warehouse and options."""
+"""The loads, merges and streams with plain values for parameters, as the command line needs them."""
 
+from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.plans.changes import report_changes
 from feira.plans.daily import run_daily
 from feira.plans.incremental import merge_reviews, refresh_order_months
 from feira.privacy.pseudonyms import customers_keyed_pseudonyms
 from feira.sources.loading import DAILY_FILES, load_files, load_numbered
 from feira.sources.tables import read_table
-from feira.storage.warehouse import Warehouse
+from feira.storage.warehouse import Layer, Warehouse
 from feira.streaming import jobs
 from feira.streaming.feeds import Arrivals
 
 
-def daily_run(spark: SparkSession, data_dir: str, warehouse: Warehouse, run_date: date) -> DataFrame:
+def daily_run(data_dir: str, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Refresh the rates, load the CSV exports in the data folder, then check the data and publish what passes."""
     return run_daily(warehouse, data_dir, run_date)
 
 
-def load_exports(spark: SparkSession, data_dir: str, warehouse: Warehouse, files: str = ",".join(DAILY_FILES)) -> DataFrame:
+def load_exports(data_dir: str, warehouse: Warehouse, files: Sequence[str] = DAILY_FILES) -> DataFrame:
     """Load CSV exports from the data folder into the raw layer, and report what arrived."""
-    return load_files(warehouse, data_dir, files.split(","))
+    return load_files(warehouse, data_dir, files)
 
 
-def load_records(spark: SparkSession, data_dir: str, warehouse: Warehouse, table: str = "order_reviews") -> DataFrame:
+def load_records(data_dir: str, warehouse: Warehouse, table: str = "order_reviews") -> DataFrame:
     """Load one CSV export with the number of each record, to trace findings back to the file."""
     return load_numbered(warehouse, f"{data_dir}/{table}.csv", table)
 
@@ -40,6 +42,14 @@ def merge_order_batch(spark: SparkSession, data_dir: str, warehouse: Warehouse)
     return refresh_order_months(warehouse, read_table(spark, data_dir, "raw_orders"))
 
 
+def table_changes(
+    warehouse: Warehouse, table: str, keys: Sequence[str], layer: Layer = Layer.MARTS, against_prefix: str | None = None
+) -> DataFrame:
+    """List the keys at which a table differs from its previous version, or from its namesake under another prefix."""
+    against = warehouse.with_prefix(against_prefix).table(layer, table) if against_prefix else None
+    return report_changes(warehouse.table(layer, table), keys, against)
+
+
 def keyed_pseudonyms(spark: SparkSession, data_dir: str, warehouse: Warehouse, secret_file: Path) -> DataFrame:
     """Publish the stricter customer mart, whose pseudonyms need the secret in the given file."""
     return customers_keyed_pseudonyms(spark, data_dir, warehouse, secret_file.read_bytes().strip())
@@ -50,12 +60,12 @@ def stream_rates(spark: SparkSession, data_dir: str, warehouse: Warehouse, arriv
     return jobs.upsert_arriving_rates(warehouse, arrivals, read_table(spark, data_dir, "exchange_rates"))
 
 
-def stream_customers(spark: SparkSession, warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
+def stream_customers(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
     """Add newly arrived contact records to the analysts' and the restricted customer table."""
     return jobs.protect_arriving_customers(warehouse, arrivals)
 
 
-def stream_order_counts(spark: SparkSession, warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
+def stream_order_counts(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
     """Add newly arrived orders to the running counts per purchase day and status."""
     return jobs.count_arriving_orders(warehouse, arrivals)
 
@@ -65,6 +75,6 @@ def stream_payments(spark: SparkSession, data_dir: str, warehouse: Warehouse, ar
     return jobs.check_arriving_payments(warehouse, arrivals, read_table(spark, data_dir, "raw_orders"))
 
 
-def stream_review_alerts(spark: SparkSession, warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
+def stream_review_alerts(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
     """Raise alerts for newly arrived bad reviews of recent orders."""
     return jobs.alert_on_low_reviews(warehouse, arrivals)

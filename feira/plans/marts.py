@@ -95,7 +95,9 @@ def dim_geolocation(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return publish_mart(spark, data_dir, "dim_geolocation", warehouse)
 
 
-def dim_product_category_translation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def dim_product_category_translation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The lookup mart from Portuguese to English category names."""
     return publish_mart(spark, data_dir, "dim_product_category_translation", warehouse)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feira.functions.columns import any_of, named
 from feira.functions.text import unless_empty
 from feira.models import staging
-from feira.models.entities import Shop
+from feira.models.entities import COMMENTS, Shop
 from feira.models.lineage import MODELS
 from feira.operators.joins import lookup
 from feira.sources.tables import read_table
@@ -15,8 +15,6 @@ from feira.storage.warehouse import Layer, Warehouse
 # The published address is whatever follows the first comma, so these parts of it can survive.
 ADDRESS_LEAKS = {"with_house_number": r"\A[0-9]+,", "with_zip": ", [0-9]{5}", "with_coordinates": r"\(Lat:"}
 
-COMMENTS = ("review_comment_title", "review_comment_message")
-
 
 def anonymized_leak_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per state, how many published addresses still show a house number, a zip prefix or coordinates."""

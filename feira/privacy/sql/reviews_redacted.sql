@@ -1,0 +1,21 @@
+-- The review mart with e-mail addresses and phone numbers replaced by markers, and how many there were.
+WITH patterns AS (
+    SELECT '[\pL\pM\pN._%+-]+@[\pL\pM\pN._%+@-]+' AS email, '\+?\(?\d([ ().-]{0,2}\d){9,14}' AS phone,
+        '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?' AS moment
+), staged AS (
+    SELECT *, nullif(review_comment_title, 'NaN') AS title, replace(nullif(review_comment_message, 'NaN'), chr(10), ' ') AS message
+    FROM order_reviews, patterns
+), without_emails AS (
+    SELECT *, regexp_replace(title, email, '[email]', 'g') AS short_title, regexp_replace(message, email, '[email]', 'g') AS short_message
+    FROM staged
+)
+SELECT review_id, order_id, review_score,
+    regexp_replace(short_title, phone, '[phone]', 'g') AS review_comment_title,
+    regexp_replace(short_message, phone, '[phone]', 'g') AS review_comment_message,
+    CASE WHEN regexp_full_match(review_creation_date, moment) AND review_creation_date >= '0001'
+        THEN TRY_CAST(review_creation_date AS TIMESTAMP) END AS review_creation_date,
+    CASE WHEN regexp_full_match(review_answer_timestamp, moment) AND review_answer_timestamp >= '0001'
+        THEN TRY_CAST(review_answer_timestamp AS TIMESTAMP) END AS review_answer_timestamp,
+    len(regexp_extract_all(concat(title, '|', message), email)) AS emails_hidden,
+    len(regexp_extract_all(concat(short_title, '|', short_message), phone)) AS phones_hidden
+FROM without_emails

@@ -8,12 +8,12 @@ from feira.functions.text import trimmed
 from feira.functions.times import parsed_time
 from feira.operators.joins import lookup
 from feira.operators.merging import union_all
+from feira.operators.repeats import repeated_hashes
 from feira.quality.checks import failing_values
 from feira.quality.reports import read_relations
 from feira.quality.rules import ACCEPTED, RELATIONSHIPS, TIME_TEXTS, VALUE_LISTS
 from feira.sources.schemas import file_columns
 from feira.sources.tables import read_table
-from feira.storage.frames import materialize
 
 # The columns that are meant to identify a row.
 NATURAL_KEYS = {
@@ -37,8 +37,7 @@ def duplicate_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("key_hash", F.xxhash64(F.lit(table), *keys))
         for table, keys in NATURAL_KEYS.items()
     }
-    hashes = union_all(rows.select("key_hash") for rows in tables.values())
-    suspects, _ = materialize(hashes.groupBy("key_hash").count().where("count > 1").drop("count"))
+    suspects = repeated_hashes(union_all(rows.select("key_hash") for rows in tables.values()), "key_hash")
 
     def repeated_keys(table: str) -> DataFrame:
         key_value = F.concat_ws("-", *(F.col(key).cast("string") for key in NATURAL_KEYS[table]))

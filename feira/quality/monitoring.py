@@ -1,21 +1,25 @@
-"""Cheap signs that a load went wrong: stale sources, and columns that lost their values."""
+"""Cheap signs that a load went wrong: stale sources, odd volumes, and columns that lost their values."""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.defaults import AS_OF
-from feira.functions.columns import named
+from feira.functions.columns import first_match, named
 from feira.functions.numbers import distinct_sketch
-from feira.functions.times import DAY, SECOND, as_instant, elapsed, parsed_time, time_literal
+from feira.functions.times import DAY, SECOND, as_instant, day_of, elapsed, parsed_time, time_literal
 from feira.models.entities import PURCHASED
+from feira.operators.calendar import fill_days
 from feira.operators.merging import union_all
 from feira.sources.schemas import LINE_NO
 from feira.sources.tables import read_table
 
 PROFILED_TABLES = ("customer_pii", "raw_orders", "order_items", "order_payments", "order_reviews", "geolocation")
 
+# A day's count may stray this many standard deviations of a Poisson count from the usual by chance.
+CHANCE_DEVIATIONS = 4
+
 
 def row_times(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """For each source that tells, the ``row_time`` at which each of its rows came about; null if unknown."""
@@ -50,6 +54,33 @@ def source_freshness(
     )
 
 
+def daily_volume_anomalies(spark: SparkSession, data_dir: str, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """The rows of each source and day, against the median of that weekday in the ``weeks`` before.
+
+    A day is a 'drop' or a 'spike' if it is off by more than ``factor`` and by more than chance. That
+    finds a file that was lost or loaded twice, long after the source looks fresh again.
+    """
+    days = union_all(
+        times.select(*named(table_name=F.lit(table), row_date=day_of("row_time")))
+        for table, times in row_times(spark, data_dir).items()
+    )
+    counts = days.where(F.isnotnull("row_date")).groupBy("table_name", "row_date").agg(F.count("*").alias("row_count"))
+    # There is one row per source and calendar day, so the window is small.
+    same_weekdays = Window.partitionBy("table_name", F.weekday("row_date")).orderBy("row_date").rowsBetween(-weeks, -1)
+    found, usual = F.col("row_count"), F.col("usual_rows")
+    is_significant = F.abs(found - usual) > CHANCE_DEVIATIONS * F.sqrt(usual + 1)
+    verdicts = {
+        "no_history": usual.isNull(),
+        "drop": is_significant & (found * factor < usual),
+        "spike": is_significant & (found > usual * factor),
+    }
+    return (
+        fill_days(counts, "row_date", zeros=["row_count"], keys=["table_name"])
+        .withColumn("usual_rows", F.percentile(found, 0.5).over(same_weekdays))
+        .withColumn("verdict", first_match(verdicts, otherwise="normal"))
+    )
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: exact row and null counts, estimated distinct values, and the longest text, from one scan."""
     longest = (F.max(F.char_length(name)) if kind == "string" else F.lit(None) for name, kind in rows.dtypes)

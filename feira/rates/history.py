@@ -114,7 +114,8 @@ class RateHistory:
             written = self.write(upsert(self.read(), quotes, ["rate_date"], MERGE_ORDER))
         elif fetched:
             written = self.write(quotes, *QUOTE_ORDER)
-        self.warehouse.record("rate_history", file=self.file_name, days=window, fetched_rows=fetched, merged_rows=written)
+        counts = {"fetched_rows": fetched, "merged_rows": written}
+        self.warehouse.record("rate_history", file=self.file_name, days=window, **counts)
         return self.read()
 
     def _path(self) -> str | None:
