@@ -9,9 +9,9 @@ from feira.functions.columns import named
 from feira.functions.numbers import is_finite, or_zero
 from feira.geo.points import PREFIX, first_points
 from feira.operators.joins import lookup
-from feira.sources.csv_files import read_csv, write_csv
+from feira.sources.csv_files import export_csv
 from feira.sources.tables import read_optional_table, read_table
-from feira.storage.frames import column_types, materialize
+from feira.storage.frames import materialize
 from feira.storage.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,14 +56,13 @@ def customer_address_enrich(spark: SparkSession, data_dir: str, warehouse: Wareh
     else:
         points, counts = materialize(first_points(geolocation), points=or_zero(F.sum("point_count")))
 
-    addresses = with_addresses(customers, points)
     folder = warehouse.folder(Layer.RESTRICTED, CUSTOMER_FILE)
-    version = folder.replace(lambda path: write_csv(addresses, path, byte_order_mark=True))
+    addresses, written = export_csv(with_addresses(customers, points), folder, byte_order_mark=True)
     warehouse.record(
         "customer_address_enrich",
         customers=customers.count(),
         points=counts["points"],
         prefixes=counts["row_count"],
-        written_rows=version.facts["row_count"],
+        written_rows=written,
     )
-    return read_csv(spark, folder.paths(version)[0], column_types(addresses))
+    return addresses

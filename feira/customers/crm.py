@@ -13,8 +13,7 @@ from feira.functions.times import as_instant, time_literal
 from feira.models.entities import PURCHASED, Shop, is_completed_sale
 from feira.operators.joins import lookup
 from feira.operators.merging import keep_last
-from feira.sources.csv_files import read_csv, write_csv
-from feira.storage.frames import column_types
+from feira.sources.csv_files import export_csv
 from feira.storage.warehouse import Layer, Warehouse
 
 AUDIENCE_FILE = "winback_audience.csv"
@@ -61,6 +60,5 @@ def crm_winback_audience(
     audience = buyers.where(has_gone_quiet).select(
         "email", *fields, "order_count", as_instant(PURCHASED).alias("last_purchase_at"), "total_paid"
     )
-    folder = (warehouse or Warehouse.trial(spark)).folder(Layer.RESTRICTED, AUDIENCE_FILE)
-    version = folder.replace(lambda path: write_csv(audience, path))
-    return read_csv(spark, folder.paths(version)[0], column_types(audience))
+    exported, _ = export_csv(audience, (warehouse or Warehouse.trial(spark)).folder(Layer.RESTRICTED, AUDIENCE_FILE))
+    return exported

@@ -27,7 +27,7 @@ from feira.rates.answers import (
     quotes_of,
 )
 from feira.rates.planning import CHUNK_DAYS
-from feira.sources.csv_files import read_csv, write_csv
+from feira.sources.csv_files import LF, read_csv, write_csv
 from feira.sources.schemas import LINE_NO, SCHEMAS, file_columns
 from feira.sources.tables import read_optional_table, read_table, spread
 from feira.storage.frames import ddl, small_table
@@ -71,7 +71,7 @@ class RateHistory:
         """The stored rows with their ``line_no``; no rows if there is no history yet."""
         spark, columns, path = self.warehouse.spark, SCHEMAS["exchange_rates"], self._path()
         if path:
-            return read_csv(spark, path, columns)
+            return read_csv(spark, path, columns, LF)
         return small_table(spark, [], ddl(columns)) if self.opening is None else self.opening
 
     def write(self, rows: DataFrame, *tie_breakers: str) -> int:

@@ -1,11 +1,13 @@
 """CSV that survives a round trip: quoted line breaks, padding, backslashes, and null apart from empty text.
 
-A CSV dataset is one file or a folder of part files, each with a header. A quoted line break hides
-where records start, so Spark reads each file in one task; large sources should arrive in many files.
+A CSV dataset is one file or a folder of part files, each with a header and the same line ends. A quoted
+line break hides where records start, so Spark reads each file in one task; large sources should
+arrive in many files.
 """
 
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +16,19 @@ from feira.functions.times import as_utc_time
 from feira.operators.ranking import POSITION_BITS
 from feira.sources.schemas import LINE_NO
 from feira.storage.files import Files
-from feira.storage.frames import Facts, ddl, measured, small_table
+from feira.storage.frames import Facts, column_types, ddl, measured, small_table
+from feira.storage.versions import VersionedFolder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+LF, CRLF = "\n", "\r\n"
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_end: str | None = None) -> DataFrame:
     """Read by column position, skipping each file's header. A malformed record fails the read.
 
     If ``columns`` names ``line_no``, it is not looked for in the files but added: it rises through
-    each file, and from one file to the next in order of name.
+    each file, and from one file to the next in order of name. Unless given, ``line_end`` is taken
+    from a header.
     """
     records = spark.read.csv(
         path,
@@ -37,15 +42,13 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
         # With a null marker that no file holds, only a bare empty field is null and "" stays empty text.
         nullValue=uuid.uuid4().hex,
         emptyValue="",
-        # Any other separator makes the parser rewrite CR LF inside quotes. The CR that ends a record
-        # is dropped as trailing white space instead, which never touches quoted text.
-        lineSep="\n",
-        ignoreTrailingWhiteSpace=_lines_end_in_crlf(spark, path),
+        # Left to guess the separator, the parser would rewrite CR LF inside quotes.
+        lineSep=line_end or _line_end(spark, path),
     )
     return _with_line_no(records).select(*columns) if LINE_NO in columns else records
 
 
-def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_end: str = "\n") -> Facts:
+def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_end: str = LF) -> Facts:
     """Write a new folder of UTF-8 part files that keep the order of the rows; returns their ``row_count``.
 
     Text stands in quotes, null is a bare empty field and instants are given in UTC. Spark's CSV
@@ -53,17 +56,23 @@ def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_en
     """
     header = (BYTE_ORDER_MARK if byte_order_mark else "") + ",".join(rows.columns) + line_end
     record = F.concat_ws(",", *(F.coalesce(_field(name, kind), F.lit("")) for name, kind in rows.dtypes))
-    lines = rows.select(F.concat(F.when(_position_in_task() == 0, header).otherwise(""), record))
+    line = F.concat(F.when(_position_in_task() == 0, header).otherwise(""), record)
 
     def write(observed: DataFrame) -> None:
-        observed.write.option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
+        observed.select(line).write.option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
 
-    facts = measured(lines, write)
+    facts = measured(rows, write)
     if not facts["row_count"]:
         Files(rows.sparkSession, path).create(f"{path}/header.csv", header)
     return facts
 
 
+def export_csv(rows: DataFrame, folder: VersionedFolder, byte_order_mark: bool = False) -> tuple[DataFrame, int]:
+    """Publish the rows as the new version of a CSV dataset. Returns them as read back, and their number."""
+    version = folder.replace(lambda path: write_csv(rows, path, byte_order_mark))
+    return read_csv(rows.sparkSession, folder.paths(version)[0], column_types(rows), LF), version.facts["row_count"]
+
+
 def _field(column: str, kind: str) -> Column:
     if kind == "string":
         quote = F.lit('"')
@@ -77,13 +86,21 @@ def _position_in_task() -> Column:
     return F.monotonically_increasing_id() % 2**POSITION_BITS
 
 
-def _lines_end_in_crlf(spark: SparkSession, path: str) -> bool:
-    header = spark.read.text(path, lineSep="\n").head()
-    return header is not None and header.value.endswith("\r")
+def _line_end(spark: SparkSession, path: str) -> str:
+    lines = spark.read.text(path, lineSep=LF)
+    header = lines.head()
+    if header is None or not header.value.endswith("\r"):
+        return LF
+    # Read with CR LF, a file that has only LF would pass for one long header and be skipped.
+    first_blocks = lines.where("_metadata.file_block_start = 0")
+    headers = first_blocks.groupBy("_metadata.file_path").agg(F.first("value").alias("line"))
+    if not headers.where(~F.col("line").endswith("\r")).isEmpty():
+        raise ValueError(f"The files in {path} do not all end their lines alike.")
+    return CRLF
 
 
 def _with_line_no(records: DataFrame) -> DataFrame:
-    names = sorted(path.rpartition("/")[2] for path in records.inputFiles())
+    names = sorted((path.rpartition("/")[2] for path in records.inputFiles()), key=unquote)
     # One row per input file: the listing that Spark already holds in memory to plan the scan.
     ranks = small_table(records.sparkSession, enumerate(names), "_rank bigint, _file string")
     rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("Not in the listing: "), "_file")))

@@ -21,6 +21,7 @@ STATES = ["SP", "SP", " sp", f"RJ{WIDE_SPACE}", "RJ", "XX", "unknown", *BLANKS]
 PREFIXES = ["01037", "01037", "01037", "1037", "20000", "7", "00007", " 1037", "abc", "", None]
 STATUSES = [*["delivered"] * 8, "canceled", "unavailable", "shipped", "Delivered", " delivered", "lost", "", None]
 CATEGORIES = ["velas", "velas", "redes", "pipas", "Velas", "unknown", "sem_nome", "", None]
+TRANSLATIONS = {"velas": "candles", "redes": "candles", "pipas": None, "": 'a "b"\r\n', "x": ""}
 AMOUNTS = [None, *map(Decimal, ("0.00", "-10.00", "10.00", "10.00", "0.01", "19.99", "9999999999.99"))]
 COUNTS = [None, 0.0, 1.0, 2.5, -2.5, 0.49999999999999994, 3.5, 40.0, nan, inf, -inf, 1e19, 2.0**63, -(2.0**62)]
 LATITUDES = [None, nan, inf, 0.0, -34.0, 6.0, -34.000001, -23.123456, -23.5, -22.9, -3.1, -10.000001]
@@ -83,18 +84,22 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return draw.sample(rows, len(rows))
 
     def numbered(rows: list[dict]) -> list[dict]:
-        return [row | {"line_no": line} for row, line in zip(rows, draw.sample(range(-5, 10**6), len(rows)), strict=True)]
+        lines = draw.sample(range(-5, 10**6), len(rows))
+        return [row | {"line_no": line} for row, line in zip(rows, lines, strict=True)]
 
     def email() -> str | None:
-        address = pick(["sem@loja.example", f"pessoa{draw.randrange(90)}@correio.example", f"é{draw.randrange(30)}+.*@x.test"])
-        return pick([address, address, address.upper(), f"{NBSP}{address}\r\n", address, address, address, pick(BLANKS)])
+        plain, odd = f"pessoa{draw.randrange(90)}@correio.example", f"é{draw.randrange(30)}+.*@x.test"
+        address = pick(["sem@loja.example", plain, odd])
+        return pick([address, address, address.upper(), f"{NBSP}{address}\r\n", *[address] * 3, pick(BLANKS)])
 
     def phone() -> str | None:
         number = f"(00) 9{draw.randrange(2000):04d}"
-        return pick([number, number, f" {number}\t", "pessoa1@correio.example" if draw.random() < 0.1 else number, pick(BLANKS)])
+        mixed_up = "pessoa1@correio.example" if draw.random() < 0.1 else number
+        return pick([number, number, f" {number}\t", mixed_up, pick(BLANKS)])
 
     def body(target: str) -> str:
-        rates = {str(day): {"note": "x", target: pick([0.25, 1, 2e-7, draw.random()])} for day in draw.sample(RATE_DAYS, 3)}
+        days = draw.sample(RATE_DAYS, 3)
+        rates = {str(day): {"note": "x", target: pick([0.25, 1, 2e-7, draw.random()])} for day in days}
         return json.dumps({"rates": rates, "extra": [1, {"a": None}]}, indent=pick([None, 1]))
 
     contacts = [
@@ -233,7 +238,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ),
         "category_translation": [
             {"product_category_name": name, "product_category_name_english": english}
-            for name, english in {"velas": "candles", "redes": "candles", "pipas": None, "": 'a "b"\r\n', "x": ""}.items()
+            for name, english in TRANSLATIONS.items()
         ],
         "exchange_rates": numbered(
             [

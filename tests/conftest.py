@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from feira.session import build_session
 from feira.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.sound import sound_tables
 from tests.support import sample_folder, write_tables
 
 
@@ -53,6 +54,11 @@ def sample() -> str:
     return sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sound(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("sound"), **sound_tables())
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

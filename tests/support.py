@@ -1,8 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import hashlib
+import inspect
+import io
 import math
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,9 +16,20 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
-from feira.sources.schemas import SCHEMAS
+from feira.quality.findings import time_cast_failures
+from feira.quality.reports import source_checks, staging_checks
+from feira.sources.schemas import SCHEMAS, file_columns
+from feira.storage import catalog
+from feira.storage.frames import ddl, small_table
+from feira.storage.versions import VersionedFolder
+from feira.storage.warehouse import Warehouse
+
+# What a failed Spark job raises, depending on whether PySpark has a class for the error.
+JOB_ERRORS = (PySparkException, Py4JJavaError)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -43,6 +60,48 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, rate_payloads: Iterable[Mapping], **tables: Iterable[Mapping]) -> str:
+    """A landing folder: the answers of the rate service as Parquet, and each other table as a CSV file."""
+    write_table(folder / "rate_payloads.parquet", "rate_payloads", rate_payloads)
+    for name, rows in tables.items():
+        with (folder / f"{name}.csv").open("w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, list(file_columns(name)), extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(rows)
+    return str(folder)
+
+
+def raw_rows(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows of a raw table as a DataFrame. Columns that a row leaves out are null."""
+    return small_table(spark, ([row.get(column) for column in SCHEMAS[table]] for row in rows), ddl(SCHEMAS[table]))
+
+
+def email_id(email: str) -> str:
+    return hashlib.sha256(email.strip().lower().encode()).hexdigest()
+
+
+def csv_text(folder: VersionedFolder) -> str:
+    """The published part files of a CSV dataset, one after the other."""
+    parts = sorted(Path(folder.current_path().removeprefix("file:")).glob("part-*"))
+    return "".join(part.read_bytes().decode() for part in parts)
+
+
+def last_record(warehouse: Warehouse, job: str) -> dict[str, str]:
+    """What a job last added to the run log."""
+    records = [row for row in warehouse.run_log().collect() if row.job == job]
+    return max(records, key=lambda row: row.recorded_at).measures
+
+
+def tags_of(spark: SparkSession, table: str) -> str:
+    return catalog.properties(spark, table)["tags"]
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain(mode)
+    return output.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants as zone-less UTC times."""
 
@@ -55,9 +114,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     return [{name: plain(value) for name, value in row.items()} for row in table.to_pylist()]
 
 
-def tuples_of(result: DataFrame) -> list[tuple]:
-    """The rows as tuples, in a fixed order."""
-    return sorted((tuple(row.values()) for row in rows_of(result)), key=repr)
+def tuples_of(result: DataFrame) -> Counter[tuple]:
+    """How often each row occurs, as a tuple."""
+    return Counter(tuple(row.values()) for row in rows_of(result))
 
 
 def sql_rows(data_dir: str, query: str) -> list[dict]:
@@ -70,7 +129,17 @@ def sql_rows(data_dir: str, query: str) -> list[dict]:
 
 def sql_of(job: Callable) -> str:
     """The SQL that states a job's result: the file of its name in the ``sql`` folder beside its code."""
-    return (Path(job.__code__.co_filename).with_name("sql") / f"{job.__name__}.sql").read_text(encoding="utf-8")
+    return (Path(inspect.getfile(job)).with_name("sql") / f"{job.__name__}.sql").read_text(encoding="utf-8")
+
+
+def failed_checks_by_sql(data_dir: str) -> tuple[Counter[str], Counter[str]]:
+    """How many source checks and how many staging checks each table fails, as DuckDB sees it."""
+
+    def failed(report: Callable) -> Counter[str]:
+        return Counter(row["table_name"] for row in sql_rows(data_dir, sql_of(report)) if not row["passed"])
+
+    unparsable = {(row["table_name"], row["column_name"]) for row in sql_rows(data_dir, sql_of(time_cast_failures))}
+    return failed(source_checks), failed(staging_checks) + Counter(table for table, _ in unparsable)
 
 
 def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
@@ -89,5 +158,6 @@ def _same_value(ours, theirs) -> bool:
 
 def _sort_key(row: dict) -> tuple:
     """Exact values first, so that rounding in a double can't change which rows are compared."""
-    exact = [f"{Decimal(value):.9f}" if isinstance(value, int | Decimal) else repr(value) for value in row.values() if not isinstance(value, float)]
-    return exact, [repr(value) for value in row.values() if isinstance(value, float)]
+    exact = [value for value in row.values() if not isinstance(value, float)]
+    spelled = [f"{Decimal(value):.9f}" if isinstance(value, int | Decimal) else repr(value) for value in exact]
+    return spelled, [repr(value) for value in row.values() if isinstance(value, float)]
