@@ -106,16 +106,16 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*(F.sum(counter).alias(counter) for counter in counters))
     )
     so_far, from_here = Window.orderBy("day"), Window.orderBy(F.desc("day"))
-    levels = fill_days(days, "day", zeros=counters).select(
+    in_season = (F.sum("purchases").over(so_far) > 0) & (F.sum("purchases").over(from_here) > 0)
+    season = days.withColumn("in_season", in_season).where("in_season")
+    return fill_days(season, "day", zeros=counters).select(
         *named(
             calendar_day="day",
             purchased_count="purchases",
             open_count=F.sum("opened").over(so_far),
             overdue_count=F.sum("overdue").over(so_far),
-            in_season=(F.sum("purchases").over(so_far) > 0) & (F.sum("purchases").over(from_here) > 0),
         )
     )
-    return levels.where("in_season").drop("in_season")
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str, band_km: int = 250) -> DataFrame:

@@ -22,6 +22,7 @@ from feira.privacy import audits, generalisation, redaction, retention
 from feira.quality import consistency, findings, monitoring, quarantine, reports
 from feira.rates import answers, conversion, history, planning
 from feira.session import build_session
+from feira.storage.scratch import cleaning_up
 from feira.storage.warehouse import Layer, Warehouse
 
 type Job = Callable[..., DataFrame]
@@ -36,6 +37,7 @@ WRITERS = (
     commands.merge_review_batch,
     commands.merge_order_batch,
     commands.table_changes,
+    commands.superseded_folders,
     marts.int_customer_security,
     marts.dim_customers_anonymized,
     marts.dim_customers_crm,
@@ -159,11 +161,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     given = vars(options) | {"spark": spark, "warehouse": warehouse}
     given["data_dir"] = given.get("data_dir") or warehouse.location(Layer.RAW)
-    rows = job(**{name: given[name] for name in inspect.signature(job).parameters})
-    if layer:
-        rows = warehouse.publish(layer, options.job, rows)
-    if options.show:
-        rows.show(options.show, truncate=False)
+    with cleaning_up(spark):
+        rows = job(**{name: given[name] for name in inspect.signature(job).parameters})
+        if layer:
+            rows = warehouse.publish(layer, options.job, rows)
+        if options.show:
+            rows.show(options.show, truncate=False)
 
 
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -174,12 +177,10 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
         return
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = next((each for each in get_args(parameter.annotation) if each is not NoneType), parameter.annotation)
-    # Unlike a call from Python, a run from the command line is about today unless it is told otherwise.
-    now = datetime.now(UTC).replace(tzinfo=None)
-    default = {"run_date": now.date(), "as_of": now.date(), "checked_at": now}.get(parameter.name, parameter.default)
     if kind is bool:
         options.add_argument(flag, action="store_true")
         return
+    default = _default(parameter)
     is_required = default is inspect.Parameter.empty
     options.add_argument(
         flag,
@@ -190,3 +191,10 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
         default=default,
         help=None if is_required else "default: %(default)s",
     )
+
+
+def _default(parameter: inspect.Parameter) -> object:
+    """A scheduled run must not fall back on a fixed date: it is about today, and has to be given any other."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    fallback = inspect.Parameter.empty if isinstance(parameter.default, date) else parameter.default
+    return {"run_date": now.date(), "as_of": now.date(), "checked_at": now}.get(parameter.name, fallback)

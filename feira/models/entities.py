@@ -43,7 +43,7 @@ def days_late() -> Column:
 
 
 def valid_score() -> Column:
-    """The review's score if it is on the survey's scale, else null."""
+    """The review's score if it is from 1 to 5, else null."""
     score = F.col("review_score")
     return F.when(score.between(1, 5), score)
 

@@ -34,14 +34,14 @@ def most_frequent(count: str, *values: str) -> Column:
     return F.min(F.struct(F.negative(count), *values))
 
 
-def close_gaps(rows: DataFrame, column: str) -> DataFrame:
-    """Renumber ``column`` from 1 without gaps, keeping its order and shuffling no rows.
+def close_gaps(rows: DataFrame, column: str, block: Column | None = None) -> DataFrame:
+    """Renumber ``column`` from 1 without gaps, block after block, shuffling no rows.
 
-    The high bits of the column must name a block (a file or a partition), within which the numbers
-    are consecutive. The window and the broadcast hold one row per block, which is fewer than Spark
-    itself keeps track of to schedule the scan.
+    A block is a file, a stretch of a file or a partition, within which the numbers are consecutive. By
+    default the high bits of the column name it. The window and the broadcast hold one row per block,
+    which is no more than Spark itself keeps track of to schedule the scan.
     """
-    rows = rows.withColumn("_block", F.shiftright(column, POSITION_BITS))
+    rows = rows.withColumn("_block", F.shiftright(column, POSITION_BITS) if block is None else block)
     shifts = (
         rows.groupBy("_block")
         .agg(*named(size=F.count("*"), last=F.max(column)))

@@ -50,6 +50,12 @@ def table_changes(
     return report_changes(warehouse.table(layer, table), keys, against)
 
 
+def superseded_folders(warehouse: Warehouse) -> DataFrame:
+    """List the folders of old versions and unfinished writes, which a retention policy may remove while no job runs."""
+    folders = [(layer, path) for layer in Layer for path in warehouse.superseded(layer)]
+    return warehouse.report("superseded_folders", folders, "layer string, path string")
+
+
 def keyed_pseudonyms(spark: SparkSession, data_dir: str, warehouse: Warehouse, secret_file: Path) -> DataFrame:
     """Publish the stricter customer mart, whose pseudonyms need the secret in the given file."""
     return customers_keyed_pseudonyms(spark, data_dir, warehouse, secret_file.read_bytes().strip())

@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions.hashing import is_drawn
+from feira.geo.points import PREFIX
+from feira.operators.joins import lookup
 from feira.session import run_together
 from feira.sources.tables import read_table
 from feira.storage.frames import small_table
@@ -20,22 +22,33 @@ PARENT_TABLES = {
 }
 
 
-def ci_sample(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, sixteenths: int = 1) -> DataFrame:
+def ci_sample(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    sixteenths: int = 1,
+    with_lookups: bool = False,
+) -> DataFrame:
     """Copy a repeatable share of the orders, with all related rows, to the raw layer of the prefix ``<prefix>_ci``.
 
     The draw depends on the order id alone, so the order tables need no join to agree, and an order
-    stays in the sample as the data grows. Returns the size of each table and of its sample.
+    stays in the sample as the data grows. ``with_lookups`` adds the rates, the translations and the
+    sellers' geolocation points, so that every model can be built. Returns the size of each table and
+    of its sample.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    target = warehouse.with_prefix(f"{warehouse.prefix}_ci")
-    sources = {table: read_table(spark, data_dir, table) for table in (*ORDER_TABLES, *PARENT_TABLES)}
-    samples = {table: sources[table].where(is_drawn("order_id", sixteenths)) for table in ORDER_TABLES}
+    target, source = warehouse.with_prefix(f"{warehouse.prefix}_ci"), partial(read_table, spark, data_dir)
+    samples = {table: source(table).where(is_drawn("order_id", sixteenths)) for table in ORDER_TABLES}
     for table, (child, key) in PARENT_TABLES.items():
-        samples[table] = sources[table].join(samples[child].select(key).distinct(), key, "semi")
+        samples[table] = source(table).join(samples[child].select(key).distinct(), key, "semi")
+    if with_lookups:
+        prefixes = samples["sellers"].select("seller_zip_code_prefix").distinct().toDF(PREFIX)
+        samples["geolocation"] = lookup(source("geolocation"), prefixes, PREFIX, "semi")
+        samples |= {table: source(table) for table in ("category_translation", "exchange_rates")}
 
     def store(table: str) -> tuple[str, int, int]:
         version = target.table(Layer.RAW, table).replace(samples[table])
-        return table, sources[table].count(), version.facts["row_count"]
+        return table, source(table).count(), version.facts["row_count"]
 
     sizes = run_together(spark, (partial(store, table) for table in samples))
     return small_table(spark, sizes, "table_name string, source_rows bigint, sample_rows bigint")

@@ -1,49 +1,52 @@
-"""The Spark session, its shared scratch folder, and running independent Spark jobs side by side."""
+"""The Spark session, its settings, and running independent Spark jobs side by side."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# These can only be set before the session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-SETTINGS = {
+# No result depends on these, and they give way to whatever the cluster or the caller sets.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Both apply to sizes measured at run time; larger joins fall back to sorting.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column takes longer than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str = "feira", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session that splits skewed joins. Master, memory and metastore come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder that every executor can reach and that outlives any of them.
-
-    It lies in the folder the cluster names in ``spark.checkpoint.dir``. Only a local session may go
-    without that setting, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="feira-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/feira-{purpose}-{uuid.uuid4().hex}"
+    """A session tuned for the jobs. Master, memory, shuffle partitions and metastore come from ``spark-submit``."""
+    spark = SparkSession.builder.appName(name).config(map=START_SETTINGS | (settings or {})).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

@@ -1,8 +1,6 @@
 """CSV that survives a round trip: quoted line breaks, padding, backslashes, and null apart from empty text.
 
-A CSV dataset is one file or a folder of part files, each with a header and the same line ends. A quoted
-line break hides where records start, so Spark reads each file in one task; large sources should
-arrive in many files.
+A CSV dataset is one file or a folder of part files, each with a header and the same line ends.
 """
 
 import uuid
@@ -13,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.times import as_utc_time
-from feira.operators.ranking import POSITION_BITS
+from feira.operators.ranking import POSITION_BITS, close_gaps, number_rows
+from feira.sources import large_csv
 from feira.sources.schemas import LINE_NO
 from feira.storage.files import Files
 from feira.storage.frames import Facts, column_types, ddl, measured, small_table
@@ -22,6 +21,19 @@ from feira.storage.versions import VersionedFolder
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LF, CRLF = "\n", "\r\n"
 
+# Spark reads a file with quoted line breaks in one task. Beyond this size it is worth splitting it first.
+LARGE_FILE_BYTES = 2**30
+
+_DIALECT = {
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    # With a null marker that no file holds, only a bare empty field is null and "" stays empty text.
+    "nullValue": uuid.uuid4().hex,
+    "emptyValue": "",
+}
+
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_end: str | None = None) -> DataFrame:
     """Read by column position, skipping each file's header. A malformed record fails the read.
@@ -30,24 +42,22 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_en
     each file, and from one file to the next in order of name. Unless given, ``line_end`` is taken
     from a header.
     """
-    records = spark.read.csv(
-        path,
-        schema=ddl({name: kind for name, kind in columns.items() if name != LINE_NO}),
-        header=True,
-        multiLine=True,
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        # With a null marker that no file holds, only a bare empty field is null and "" stays empty text.
-        nullValue=uuid.uuid4().hex,
-        emptyValue="",
-        # Left to guess the separator, the parser would rewrite CR LF inside quotes.
-        lineSep=line_end or _line_end(spark, path),
-    )
+    schema = ddl({name: kind for name, kind in columns.items() if name != LINE_NO})
+    if _has_large_file(spark, path):
+        records = large_csv.read_records(spark, path).withColumn("record", F.from_csv("text", schema, _DIALECT))
+        return records.select(LINE_NO, "record.*").select(*columns)
+    # Left to guess the separator, the parser would rewrite CR LF inside quotes.
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, lineSep=line_end or _line_end(spark, path))
+    records = reader.csv(path, schema)
     return _with_line_no(records).select(*columns) if LINE_NO in columns else records
 
 
+def read_numbered_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """:func:`read_csv` with a ``line_no`` that counts the records of all files from 1, without gaps."""
+    rows = read_csv(spark, path, {LINE_NO: "bigint", **columns})
+    return number_rows(rows, [LINE_NO], LINE_NO) if _has_large_file(spark, path) else close_gaps(rows, LINE_NO)
+
+
 def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_end: str = LF) -> Facts:
     """Write a new folder of UTF-8 part files that keep the order of the rows; returns their ``row_count``.
 
@@ -86,6 +96,13 @@ def _position_in_task() -> Column:
     return F.monotonically_increasing_id() % 2**POSITION_BITS
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    if Files(spark, path).size(path) <= LARGE_FILE_BYTES:
+        return False
+    # Asked only for lengths, this source does not open the files.
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] > LARGE_FILE_BYTES
+
+
 def _line_end(spark: SparkSession, path: str) -> str:
     lines = spark.read.text(path, lineSep=LF)
     header = lines.head()

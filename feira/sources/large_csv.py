@@ -1,0 +1,69 @@
+"""Finding the records of a CSV file that is too large for one task, although quoted text may span lines.
+
+Spark can split a file into lines, but not into such records. A record of several lines starts and ends
+with a line that has an odd number of quotes, and no other line has. So the odd lines are paired off in
+file order, and only the lines from one to its partner are shuffled and put back together.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feira.functions.columns import named
+from feira.operators.joins import lookup
+from feira.operators.merging import union_all
+from feira.operators.ranking import close_gaps, number_rows
+from feira.sources.schemas import LINE_NO
+from feira.storage.frames import materialize
+
+# Quotes that lie further apart than this are taken for stray ones, and fail the read.
+MAX_RECORD_LINES = 1_000_000
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of every record but the headers, with the ``line_no`` over all files at which it starts."""
+    lines, has_odd_lines = _read_lines(spark, path)
+    records = _join_lines(lines) if has_odd_lines else lines
+    text = F.col("text")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.where(~F.col("is_header") & ~text.isin("", "\r")).select(LINE_NO, without_line_end.alias("text"))
+
+
+def _read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """The lines are stored, because a second read might cut the files at other places and so number them otherwise."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    # File names come percent-encoded, and would sort differently that way.
+    file = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines, facts = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.monotonically_increasing_id().alias(LINE_NO),
+            *named(file=file, offset="_metadata.file_block_start", is_odd=quotes % 2 == 1, text="value"),
+        ),
+        odd_lines=F.count_if("is_odd"),
+    )
+    # One row per file.
+    headers = F.broadcast(lines.where("offset = 0").groupBy("file").agg(F.min(LINE_NO).alias("header")))
+    lines = lines.join(headers, "file").withColumn("is_header", F.col(LINE_NO) == F.col("header"))
+    return close_gaps(lines, LINE_NO, block=F.struct("file", "offset")), facts["odd_lines"] > 0
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    first, last = F.col("first"), F.col("last")
+    stray_quote = F.raise_error(F.concat(F.lit("A quote is out of place at or before line "), first.cast("string")))
+    span = F.when((last - first).between(1, MAX_RECORD_LINES), F.sequence(first, last)).otherwise(stray_quote)
+    members, _ = materialize(
+        number_rows(lines.where("is_odd").select(LINE_NO), [LINE_NO], "place")
+        .groupBy(F.shiftright(F.col("place") + 1, 1))
+        .agg(*named(first=F.min(LINE_NO), last=F.max(LINE_NO)))
+        .select(first, F.explode(span).alias(LINE_NO))
+    )
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct(LINE_NO, "text")))["text"], "\n")
+    is_one_record = joined.rlike(_RECORD) & (F.min("file") == F.max("file"))
+    long_records = (
+        lookup(lines, members, LINE_NO, "inner")
+        .groupBy(first)
+        .agg(*named(text=F.when(is_one_record, joined).otherwise(stray_quote), is_header=F.bool_or("is_header")))
+    )
+    return union_all([lookup(lines, members, LINE_NO, "anti"), long_records.withColumnRenamed("first", LINE_NO)])

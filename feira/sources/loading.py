@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions.numbers import or_zero
-from feira.operators.ranking import close_gaps
 from feira.session import run_together
-from feira.sources.csv_files import read_csv
+from feira.sources.csv_files import read_csv, read_numbered_csv
 from feira.sources.schemas import LINE_NO, SCHEMAS, file_columns
 from feira.storage.frames import Facts
 from feira.storage.versions import Version
@@ -64,10 +63,9 @@ def load_files(warehouse: Warehouse, landing_dir: str, files: Iterable[str] = DA
 def load_numbered(warehouse: Warehouse, path: str, table: str) -> DataFrame:
     """Load a CSV dataset into ``<table>_records``, with each record's position over all files, from 1.
 
-    The gapless ``record_no`` lets a finding be traced to its record in the export. It costs a
-    counting pass over the files, but no sort and no shuffle of the records.
+    The gapless ``record_no`` lets a finding be traced to its record in the export.
     """
-    rows = close_gaps(read_csv(warehouse.spark, path, {LINE_NO: "bigint"} | file_columns(table)), LINE_NO)
+    rows = read_numbered_csv(warehouse.spark, path, file_columns(table))
     return warehouse.publish(Layer.RAW, f"{table}_records", rows.withColumnRenamed(LINE_NO, "record_no"))
 
 

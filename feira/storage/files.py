@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on whatever file system Spark reads a path from."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order of name."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
@@ -33,6 +39,17 @@ class Files:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name in ``parent``, give that name, and remove the folder after the block."""
+        name = f"feira-{uuid.uuid4().hex}"
+        folder = self._path(f"{parent}/{name}")
+        self._system.mkdirs(folder)
+        try:
+            yield name
+        finally:
+            self._system.delete(folder, True)
+
     def create(self, path: str, text: str) -> None:
         """Write a new small file, which appears complete or not at all."""
         draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")

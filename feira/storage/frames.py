@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feira.functions.columns import named
-from feira.session import scratch_folder
+from feira.storage.scratch import scratch_folder
 
 # What was measured on rows while they were written: always their ``row_count``.
 type Facts = dict[str, Any]

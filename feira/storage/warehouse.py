@@ -15,10 +15,10 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.session import scratch_folder
 from feira.storage import catalog
 from feira.storage.files import Files
 from feira.storage.frames import Facts, column_types, ddl, measured, small_table
+from feira.storage.scratch import scratch_folder
 from feira.storage.versions import Version, VersionedFolder, new_stamp
 
 log = logging.getLogger(__name__)
@@ -108,6 +108,11 @@ class Warehouse:
         table, location = self.catalog_name(layer, name), Files(self.spark, path).absolute(path)
         catalog.point_table(self.spark, table, location, columns, TAGS.get(layer, ""), partition)
 
+    def superseded(self, layer: Layer) -> list[str]:
+        """The folders of a layer that no current version uses."""
+        datasets = Files(self.spark, self.location(layer)).matches(f"{self.location(layer)}/*")
+        return [path for root in datasets for path in VersionedFolder(self.spark, root).superseded()]
+
     def record(self, job: str, **measures: Any) -> None:
         """Add what a job counted to the log and to :meth:`run_log`."""
         log.info("%s: %s", job, measures)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.session import with_settings
 from feira.sources.schemas import SCHEMAS
 from feira.storage.frames import ddl, small_table
 from feira.storage.versions import Version
@@ -62,10 +63,17 @@ def run_stream(
 
     The number of state partitions is fixed by the first run, at ``spark.sql.shuffle.partitions``.
     """
-    with _settings(warehouse.spark, STATE_SETTINGS):
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A stream with state turns adaptive execution off, and with it the splitting of the sink's hot keys.
+        with with_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            sink(batch, batch_id)
+
+    # A stream copies the session's settings when it starts, so they can be put back right after.
+    with with_settings(warehouse.spark, STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(sink)
+            .foreachBatch(write)
             .option("checkpointLocation", f"{warehouse.location(Layer.STREAMS)}/{name}")
             .trigger(availableNow=True)
             .start()
@@ -94,19 +102,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -114,11 +114,13 @@ def check_arriving_payments(warehouse: Warehouse, arrivals: Arrivals, raw_orders
     payments = arrivals.stream(warehouse.spark, "order_payments")
     clean = warehouse.table(Layer.MARTS, "live_payments")
     quarantine = warehouse.table(Layer.QUARANTINE, "live_payments")
-    order_ids, _ = materialize(raw_orders.select("order_id").distinct())
     has_passed = F.col("verdict") == PASSED
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(judge_payments(batch, order_ids)) as judged:
+        # Once stored, a batch has a known size. A small one is broadcast, and the orders are scanned but not shuffled.
+        batch, _ = materialize(batch)
+        paid_orders = lookup(raw_orders.select("order_id"), batch.select("order_id").distinct(), "order_id", "semi")
+        with cached(judge_payments(batch, paid_orders.distinct())) as judged:
             append_batch(clean, judged.where(has_passed).drop("verdict"), batch_id)
             append_batch(quarantine, judged.where(~has_passed), batch_id)
 

@@ -4,7 +4,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from feira.session import build_session
+from feira.session import build_session, with_settings
 from feira.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.sound import sound_tables
@@ -34,14 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""
-    with ExitStack() as undo:
-
-        def change(values: dict[str, str]) -> None:
-            for key, value in values.items():
-                undo.callback(spark.conf.set, key, spark.conf.get(key))
-                spark.conf.set(key, value)
-
-        yield change
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(with_settings(spark, values))
 
 
 @pytest.fixture

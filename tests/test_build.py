@@ -128,7 +128,7 @@ def test_the_security_view_stores_no_copy(spark, sound, tmp_path):
 
 
 def test_a_trial_build_on_the_sample_leaves_live_tables_alone(spark, sample, warehouse):
-    ci_sample(spark, sample, warehouse)
+    ci_sample(spark, sample, warehouse, with_lookups=True)
     trial = warehouse.with_prefix(f"{warehouse.prefix}_ci")
     sampled = trial.location(Layer.RAW)
     for parent, (child, key) in PARENT_TABLES.items():
@@ -136,8 +136,9 @@ def test_a_trial_build_on_the_sample_leaves_live_tables_alone(spark, sample, war
         assert tuples_of(read_table(spark, sampled, parent)) == tuples_of(wanted)
 
     warehouse_build(spark, sampled, trial)
-    assert trial.table(Layer.MARTS, "dim_products").exists()
-    assert not warehouse.table(Layer.MARTS, "dim_products").exists()
+    for mart in ("dim_products", "dim_geolocation", "dim_product_category_translation"):
+        assert trial.table(Layer.MARTS, mart).read().count() > 0
+        assert not warehouse.table(Layer.MARTS, mart).exists()
 
 
 def test_the_daily_run_can_be_repeated_and_stops_at_a_bad_file(spark, warehouse, tmp_path):

@@ -39,6 +39,12 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert datetime.now(UTC).date() - parse("daily_run").run_date <= timedelta(days=1)
 
 
+def test_no_run_falls_back_on_a_fixed_date(capsys):
+    with pytest.raises(SystemExit):
+        parse("rates_backfill")
+    assert "required: --start, --end" in capsys.readouterr().err
+
+
 def test_a_report_reads_the_raw_layer_and_is_stored_under_its_name(run, warehouse, tmp_path, capsys):
     landing = write_exports(tmp_path, **sound_tables())
     run("load_exports", "--data", landing, "--files", "order_items.csv", "order_payments.csv")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from feira.sources import csv_files
 from feira.sources.csv_files import BYTE_ORDER_MARK, read_csv, write_csv
 from feira.sources.loading import load_files, load_numbered, load_table, table_name
 from feira.sources.schemas import LINE_NO, file_columns
@@ -16,15 +17,28 @@ from tests.support import JOB_ERRORS, assert_same_rows, rows_of, tuples_of
 TRANSLATION = file_columns("category_translation")
 
 
+@pytest.fixture
+def large_files(monkeypatch, settings):
+    """Treat every file as large, and cut it every few thousand bytes."""
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    settings({"spark.sql.files.maxPartitionBytes": "4001", "spark.sql.files.openCostInBytes": "0"})
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("large_files")
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_any_text_survives_a_round_trip(spark, tmp_path, line_end):
+def test_any_text_survives_a_round_trip(spark, either_size, tmp_path, line_end):
     draw = random.Random(3)
     pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "😀", "NaN", "\0", BYTE_ORDER_MARK]
 
     def text() -> str | None:
         return None if draw.random() < 0.1 else "".join(draw.choices(pieces, k=draw.randrange(5)))
 
-    records = [*((text(), text()) for _ in range(2000)), (None, None), ("x" * 50_000, "")]
+    records = [*((text(), text()) for _ in range(2000)), (None, None), ("x\n" * 25_000, "")]
     rows = small_table(spark, records, "one string, other string")
     write_csv(rows, f"{tmp_path}/out", byte_order_mark=True, line_end=line_end)
     assert tuples_of(read_csv(spark, f"{tmp_path}/out", dict(rows.dtypes))) == Counter(records)
@@ -43,7 +57,7 @@ def test_an_empty_export_still_has_a_header(spark, tmp_path):
     assert read_csv(spark, f"{tmp_path}/out", TRANSLATION).count() == 0
 
 
-def test_a_spreadsheet_export_is_read_by_position(spark, tmp_path):
+def test_a_spreadsheet_export_is_read_by_position(spark, either_size, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(f'{BYTE_ORDER_MARK}Nome,Name\r\n01037,candles\r\n"a,""b""",\r\nredes,""'.encode())
     expected = [("01037", "candles"), ('a,"b"', None), ("redes", "")]
@@ -51,10 +65,16 @@ def test_a_spreadsheet_export_is_read_by_position(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_unquoted_padding_is_kept(spark, tmp_path, line_end):
+def test_unquoted_padding_is_kept(spark, either_size, tmp_path, line_end):
     path = tmp_path / "export.csv"
-    path.write_bytes(line_end.join(["a,b", " velas\t, candles ", "x, ", ""]).encode())
-    assert tuples_of(read_csv(spark, str(path), TRANSLATION)) == Counter([(" velas\t", " candles "), ("x", " ")])
+    path.write_bytes(line_end.join(["a,b", " velas\t, candles ", "", "#x, ", ""]).encode())
+    assert tuples_of(read_csv(spark, str(path), TRANSLATION)) == Counter([(" velas\t", " candles "), ("#x", " ")])
+
+
+def test_a_large_file_is_not_glued_together_by_stray_quotes(spark, large_files, tmp_path):
+    (tmp_path / "export.csv").write_text('a,b\ndisco,5"\nvelas,candles\ndisco,7"\n')
+    with pytest.raises(JOB_ERRORS, match="out of place"):
+        read_csv(spark, str(tmp_path), TRANSLATION).collect()
 
 
 def test_a_part_with_other_line_ends_is_not_skipped_silently(spark, tmp_path):
@@ -75,7 +95,7 @@ def test_a_part_with_other_line_ends_is_not_skipped_silently(spark, tmp_path):
         ("customer_pii", ",a,b,c,d,e,f"),
     ],
 )
-def test_a_bad_record_fails_the_load_and_keeps_the_table(warehouse, tmp_path, table, bad_record):
+def test_a_bad_record_fails_the_load_and_keeps_the_table(warehouse, either_size, tmp_path, table, bad_record):
     good = "\n".join([",".join(file_columns(table)), ",".join("1" * len(file_columns(table)))])
     (tmp_path / "good.csv").write_text(f"{good}\n")
     (tmp_path / "bad.csv").write_text(f"{good}\n{bad_record}\n")
@@ -98,7 +118,7 @@ def test_loading_again_doubles_nothing_and_reports_each_column(warehouse, tmp_pa
     assert warehouse.table(Layer.RAW, table_name("category.translation.csv")).read().count() == 2
 
 
-def test_records_are_numbered_in_order_of_file_name_whatever_the_sizes(warehouse, tmp_path):
+def test_records_are_numbered_in_order_of_file_name_whatever_the_sizes(warehouse, either_size, tmp_path):
     sizes, expected = {"a 1.csv": 2, "a!.csv": 300, "b.csv": 0, "c.csv": 40, "é.csv": 3}, []
     for name, size in sizes.items():
         records = [(name, f"line\n{number}") for number in range(size)]

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from feira.session import CHECKPOINT_SETTING, run_together, scratch_folder
+from feira.session import run_together
+from feira.storage.files import Files
 from feira.storage.frames import materialize, small_table
+from feira.storage.scratch import CHECKPOINT_SETTING, cleaning_up, scratch_folder
 from feira.storage.warehouse import ContactDataError, Layer, Warehouse
 from tests.support import JOB_ERRORS, tags_of, tuples_of
 
@@ -22,7 +24,7 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, table):
     table.replace(table.read().select((F.col("id") + 10).alias("id")))
     assert tuples_of(table.read()) == tuples_of(spark.table(table.catalog_name)) == Counter([(10,), (11,)])
     assert tuples_of(table.read(first)) == Counter([(0,), (1,)])
-    assert table.versions.superseded() == table.versions.paths(first)
+    assert table.warehouse.superseded(Layer.MARTS) == table.versions.paths(first)
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, table):
@@ -84,6 +86,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in rows.inputFiles())
 
 
+def test_a_run_removes_its_own_intermediate_results_and_no_others(spark):
+    earlier, _ = materialize(spark.range(1))
+    with cleaning_up(spark):
+        own_file = materialize(spark.range(1))[0].inputFiles()[0]
+    assert not Files(spark, own_file).exists(own_file)
+    assert earlier.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
