@@ -41,6 +41,8 @@ def table_name(file_name: str) -> str:
 
 def load_table(warehouse: Warehouse, path: str, table: str) -> Version:
     """Replace a raw table by a CSV dataset. If a record is bad, the load fails and the table stays as it was."""
+    if table not in SCHEMAS:
+        raise ValueError(f"No schema is declared for {table}, so {path} can't be loaded.")
     rows = read_csv(warehouse.spark, path, SCHEMAS[table])
     for column in REQUIRED.get(table, ()):
         rows = rows.withColumn(column, F.coalesce(column, F.raise_error(f"{table}.{column} is required.")))

@@ -1,6 +1,7 @@
 """The command line, run against the test session."""
 
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -30,6 +31,11 @@ def test_every_job_explains_itself(capsys):
         assert "--warehouse" in capsys.readouterr().out
 
 
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in cli.JOBS if f"`{name}`" not in guide] == []
+
+
 def test_options_take_the_types_of_the_jobs_parameters():
     backfill = parse("rates_backfill --start 2024-01-02 --end 2024-02-03 --pair BRL/EUR")
     assert (backfill.start, backfill.pair) == (date(2024, 1, 2), Pair("BRL", "EUR"))
