@@ -1,6 +1,7 @@
 """The command line: ``python -m feira <job> --data <folder> --warehouse <folder> [options]``.
 
-A job's options are the further parameters of its function.
+A job's options are the further parameters of its function. The exit status is 1 if the job broke, 2 if
+its options are wrong, and 3 if it ran to its end but the data failed a check.
 """
 
 import argparse
@@ -73,7 +74,6 @@ WRITERS = (
     commands.stream_order_counts,
     commands.stream_payments,
     commands.stream_review_alerts,
-    segments.customer_clusters,
     lateness.late_delivery_model,
     sentiment.low_review_model,
     categories.product_category_model,
@@ -119,6 +119,7 @@ REPORTS = {
         behaviour.customer_rfm_segments,
         behaviour.cohort_retention,
         behaviour.approx_active_buyers,
+        segments.customer_clusters,
     ),
     Layer.RESTRICTED: (identity.customer_identity_clusters, identity.customer_fuzzy_match),
 }
@@ -127,6 +128,16 @@ JOBS: dict[str, tuple[Job, Layer | None]] = {job.__name__: (job, None) for job i
     job.__name__: (job, layer) for layer, jobs in REPORTS.items() for job in jobs
 }
 
+# The jobs whose failures a scheduler should hear of, with the rows of their result that are failures.
+GATES = {
+    commands.daily_run: "NOT published",
+    build.warehouse_build: "status != 'built'",
+    reports.source_checks: "NOT passed",
+    reports.staging_checks: "NOT passed",
+    reports.declared_constraints_check: "NOT passed",
+}
+CHECKS_FAILED = 3
+
 # How to read an option of each type whose constructor doesn't take text.
 _PARSERS = {
     date: date.fromisoformat,
@@ -151,7 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feira").setLevel(logging.INFO)
     options = build_parser().parse_args(argv)
@@ -167,6 +179,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             rows = warehouse.publish(layer, options.job, rows)
         if options.show:
             rows.show(options.show, truncate=False)
+        return CHECKS_FAILED if job in GATES and not rows.where(GATES[job]).isEmpty() else 0
 
 
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

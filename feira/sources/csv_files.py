@@ -42,20 +42,28 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_en
     each file, and from one file to the next in order of name. Unless given, ``line_end`` is taken
     from a header.
     """
-    schema = ddl({name: kind for name, kind in columns.items() if name != LINE_NO})
+    schema = ddl({name: "string" for name in columns if name != LINE_NO})
     if _has_large_file(spark, path):
         records = large_csv.read_records(spark, path).withColumn("record", F.from_csv("text", schema, _DIALECT))
-        return records.select(LINE_NO, "record.*").select(*columns)
-    # Left to guess the separator, the parser would rewrite CR LF inside quotes.
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, lineSep=line_end or _line_end(spark, path))
-    records = reader.csv(path, schema)
-    return _with_line_no(records).select(*columns) if LINE_NO in columns else records
+        fields = records.select(LINE_NO, "record.*")
+    else:
+        # Left to guess the separator, the parser would rewrite CR LF inside quotes.
+        line_end = line_end or _line_end(spark, path)
+        fields = spark.read.csv(path, schema, header=True, multiLine=True, lineSep=line_end, **_DIALECT)
+        if LINE_NO in columns:
+            fields = _with_line_no(fields)
+    typed = {name: _typed(name, kind) for name, kind in columns.items() if kind != "string" and name != LINE_NO}
+    return fields.withColumns(typed).select(*columns)
 
 
 def read_numbered_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """:func:`read_csv` with a ``line_no`` that counts the records of all files from 1, without gaps."""
     rows = read_csv(spark, path, {LINE_NO: "bigint", **columns})
-    return number_rows(rows, [LINE_NO], LINE_NO) if _has_large_file(spark, path) else close_gaps(rows, LINE_NO)
+    if _has_large_file(spark, path):
+        return number_rows(rows, [LINE_NO], LINE_NO)
+    # The gaps depend on how files are packed into tasks, which can differ between two scans.
+    stored, _ = materialize(rows)
+    return close_gaps(stored, LINE_NO)
 
 
 def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_end: str = LF) -> Facts:
@@ -83,6 +91,13 @@ def export_csv(rows: DataFrame, folder: VersionedFolder, byte_order_mark: bool =
     return read_csv(rows.sparkSession, folder.paths(version)[0], column_types(rows), LF), version.facts["row_count"]
 
 
+def _typed(column: str, kind: str) -> Column:
+    """Exports that quote every field write "" for a missing number or time, which Spark's parser would reject."""
+    text = F.col(column)
+    misfit = F.raise_error(F.concat(F.lit(f"{column} holds a value that is no {kind}: "), text))
+    return F.when(text != "", F.coalesce(text.try_cast(kind), misfit))
+
+
 def _field(column: str, kind: str) -> Column:
     if kind == "string":
         quote = F.lit('"')
@@ -104,13 +119,12 @@ def _has_large_file(spark: SparkSession, path: str) -> bool:
 
 
 def _line_end(spark: SparkSession, path: str) -> str:
-    lines = spark.read.text(path, lineSep=LF)
+    lines = spark.read.text(path, lineSep=LF).where("_metadata.file_block_start = 0")
     header = lines.head()
     if header is None or not header.value.endswith("\r"):
         return LF
     # Read with CR LF, a file that has only LF would pass for one long header and be skipped.
-    first_blocks = lines.where("_metadata.file_block_start = 0")
-    headers = first_blocks.groupBy("_metadata.file_path").agg(F.first("value").alias("line"))
+    headers = lines.groupBy("_metadata.file_path").agg(F.first("value").alias("line"))
     if not headers.where(~F.col("line").endswith("\r")).isEmpty():
         raise ValueError(f"The files in {path} do not all end their lines alike.")
     return CRLF

@@ -59,6 +59,11 @@ def test_a_report_reads_the_raw_layer_and_is_stored_under_its_name(run, warehous
     assert "overpaid" in capsys.readouterr().out
 
 
+def test_failed_checks_show_in_the_exit_status(run, sound, awkward):
+    assert run("source_checks", "--data", sound) == 0
+    assert run("warehouse_build", "--data", awkward) == cli.CHECKS_FAILED
+
+
 def test_the_secret_comes_from_a_file_and_changes_every_pseudonym(run, sound, warehouse, tmp_path):
     # The secrets are made up for the test.
     for secret in ("first secret\n", "second secret\n"):

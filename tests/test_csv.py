@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -64,6 +65,12 @@ def test_a_spreadsheet_export_is_read_by_position(spark, either_size, tmp_path):
     assert tuples_of(read_csv(spark, str(path), TRANSLATION)) == Counter(expected)
 
 
+def test_quoted_emptiness_is_null_unless_the_column_is_text(spark, either_size, tmp_path):
+    (tmp_path / "export.csv").write_text('"a","b","c"\n"","",""\n"x","7","2024-02-29"\n')
+    rows = read_csv(spark, str(tmp_path), {"name": "string", "count": "bigint", "day": "date"})
+    assert tuples_of(rows) == Counter([("", None, None), ("x", 7, date(2024, 2, 29))])
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_unquoted_padding_is_kept(spark, either_size, tmp_path, line_end):
     path = tmp_path / "export.csv"
@@ -90,6 +97,8 @@ def test_a_part_with_other_line_ends_is_not_skipped_silently(spark, tmp_path):
         ("order_payments", "o2,1,boleto,1"),
         ("order_payments", "o2,1,boleto,1,2.00,extra"),
         ("order_payments", "o2,first,boleto,1,2.00"),
+        ("order_payments", "o2,1.5,boleto,1,2.00"),
+        ("order_payments", 'o2,1,boleto,1,"2,50"'),
         ("order_payments", 'o2,1,"bol"eto",1,2.00'),
         ("order_payments", 'o2,1,"boleto,1,2.00'),
         ("customer_pii", ",a,b,c,d,e,f"),
