@@ -1,7 +1,8 @@
 -- Delivered revenue per month and English category, in reais and dollars.
 WITH rates AS (
     SELECT rate_date, arg_max(exchange_rate, line_no) AS exchange_rate FROM exchange_rates
-    WHERE source_currency = 'BRL' AND target_currency = 'USD' AND rate_date IS NOT NULL AND isfinite(exchange_rate) AND exchange_rate > 0
+    WHERE source_currency = 'BRL' AND target_currency = 'USD' AND rate_date IS NOT NULL AND isfinite(exchange_rate)
+        AND exchange_rate > 0
     GROUP BY rate_date
 ),
 lines AS (

@@ -1,7 +1,8 @@
 -- Product pairs that share at least three orders, with their lift.
 WITH baskets AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IS NOT NULL),
 members AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM baskets)
-SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders, a.orders AS orders_a, b.orders AS orders_b,
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders, a.orders AS orders_a,
+    b.orders AS orders_b,
     count(*) * (SELECT count(DISTINCT order_id) FROM baskets) / (a.orders * b.orders) AS lift
 FROM members AS a JOIN members AS b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.orders, b.orders HAVING count(*) >= 3

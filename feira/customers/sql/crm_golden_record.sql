@@ -5,7 +5,8 @@ WITH customers AS (
         regexp_replace(real_name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS real_name,
         regexp_replace(phone_number, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS phone_number,
         regexp_replace(home_address, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS home_address,
-        (SELECT max(order_purchase_timestamp) FROM raw_orders WHERE raw_orders.customer_id = customer_pii.customer_id) AS purchased
+        (SELECT max(order_purchase_timestamp) FROM raw_orders
+            WHERE raw_orders.customer_id = customer_pii.customer_id) AS purchased
     FROM customer_pii
 ),
 ranked AS (SELECT *, row_number() OVER (ORDER BY purchased DESC NULLS LAST, customer_id DESC) AS place FROM customers)

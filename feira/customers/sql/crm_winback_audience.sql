@@ -1,5 +1,6 @@
 -- Repeat buyers whose last delivered order was purchased before July 2024.
-WITH paid AS (SELECT order_id, sum(payment_value) AS amount FROM (SELECT DISTINCT * FROM order_payments) GROUP BY order_id),
+WITH paid AS (SELECT order_id, sum(payment_value) AS amount FROM (SELECT DISTINCT * FROM order_payments)
+    GROUP BY order_id),
 sales AS (
     SELECT order_id, order_purchase_timestamp AS purchased, amount,
         lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS email,

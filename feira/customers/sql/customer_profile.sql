@@ -1,6 +1,7 @@
 -- Orders, spending, satisfaction and favourite category of each pseudonymous person.
 WITH people AS (
-    SELECT * FROM (SELECT customer_id, lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS email FROM customer_pii)
+    SELECT * FROM (SELECT customer_id,
+        lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS email FROM customer_pii)
     WHERE email <> ''
 ),
 paid AS (SELECT order_id, sum(payment_value) AS amount FROM (SELECT DISTINCT * FROM order_payments) GROUP BY order_id),

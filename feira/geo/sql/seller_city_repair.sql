@@ -19,11 +19,13 @@ known AS (
 alphabet AS (
     SELECT coalesce(string_agg(letter, '' ORDER BY letter), '') AS wide,
         array_to_string([chr(code::INTEGER) FOR code IN range(14, 14 + count(*))], '') AS narrow
-    FROM (SELECT DISTINCT unnest(regexp_extract_all(city, '[^\x00-\x7f]')) AS letter FROM (SELECT city FROM shops UNION SELECT city FROM known))
+    FROM (SELECT DISTINCT unnest(regexp_extract_all(city, '[^\x00-\x7f]')) AS letter
+        FROM (SELECT city FROM shops UNION SELECT city FROM known))
 ),
 distances AS (
     SELECT seller_id, known.city AS matched_city,
-        levenshtein(translate(shops.city, wide, coalesce(narrow, '')), translate(known.city, wide, coalesce(narrow, '')))::INTEGER AS edit_distance
+        levenshtein(translate(shops.city, wide, coalesce(narrow, '')),
+            translate(known.city, wide, coalesce(narrow, '')))::INTEGER AS edit_distance
     FROM shops JOIN known USING (state), alphabet WHERE shops.city <> ''
 ),
 nearest AS (

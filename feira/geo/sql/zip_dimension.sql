@@ -13,6 +13,7 @@ centres AS (
 ),
 places AS (
     SELECT zip_prefix, city, state FROM points WHERE city <> '' AND state <> ''
-    GROUP BY zip_prefix, city, state QUALIFY row_number() OVER (PARTITION BY zip_prefix ORDER BY count(*) DESC, city, state) = 1
+    GROUP BY zip_prefix, city, state
+    QUALIFY row_number() OVER (PARTITION BY zip_prefix ORDER BY count(*) DESC, city, state) = 1
 )
 SELECT * FROM centres LEFT JOIN places USING (zip_prefix)

@@ -11,6 +11,7 @@ flags(table_name, drawn) AS (
     UNION ALL SELECT 'sellers', seller_id IN (SELECT seller_id FROM drawn_items) FROM sellers
 )
 SELECT table_name, count(flags.table_name) AS source_rows, count(*) FILTER (drawn) AS sample_rows
-FROM unnest(['raw_orders', 'order_items', 'order_payments', 'order_reviews', 'customer_pii', 'products', 'sellers']) AS names(table_name)
+FROM unnest(['raw_orders', 'order_items', 'order_payments', 'order_reviews', 'customer_pii', 'products', 'sellers'])
+    AS names(table_name)
 LEFT JOIN flags USING (table_name)
 GROUP BY table_name

@@ -1,7 +1,9 @@
 -- Per state, how many published addresses show a house number, zip prefix or coordinates.
 WITH published AS (
     SELECT upper(regexp_replace(original_state, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS customer_state,
-        CASE WHEN contains(home_address, ',') THEN regexp_replace(regexp_extract(home_address, ',(.*)', 1), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') END AS address
+        CASE WHEN contains(home_address, ',')
+            THEN regexp_replace(regexp_extract(home_address, ',(.*)', 1), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '',
+            'g') END AS address
     FROM customer_pii
 )
 SELECT customer_state, count(*) AS customer_count,

@@ -1,7 +1,8 @@
 -- Keyed pseudonyms (HMAC-SHA-256 under the example secret) and the city.
 WITH key_block AS (SELECT unhex(rpad(hex('example-secret'), 128, '0'))::BIT AS bits),
 pads AS (
-    SELECT xor(bits, unhex(repeat('36', 64))::BIT)::BLOB AS inner_pad, xor(bits, unhex(repeat('5c', 64))::BIT)::BLOB AS outer_pad
+    SELECT xor(bits, unhex(repeat('36', 64))::BIT)::BLOB AS inner_pad,
+        xor(bits, unhex(repeat('5c', 64))::BIT)::BLOB AS outer_pad
     FROM key_block
 ),
 clear AS (

@@ -3,10 +3,12 @@ WITH patterns AS (
     SELECT '[\pL\pM\pN._%+-]+@[\pL\pM\pN._%+@-]+' AS email, '\+?\(?\d([ ().-]{0,2}\d){9,14}' AS phone,
         '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?' AS moment
 ), staged AS (
-    SELECT *, nullif(review_comment_title, 'NaN') AS title, replace(nullif(review_comment_message, 'NaN'), chr(10), ' ') AS message
+    SELECT *, nullif(review_comment_title, 'NaN') AS title,
+        replace(nullif(review_comment_message, 'NaN'), chr(10), ' ') AS message
     FROM order_reviews, patterns
 ), without_emails AS (
-    SELECT *, regexp_replace(title, email, '[email]', 'g') AS short_title, regexp_replace(message, email, '[email]', 'g') AS short_message
+    SELECT *, regexp_replace(title, email, '[email]', 'g') AS short_title,
+        regexp_replace(message, email, '[email]', 'g') AS short_message
     FROM staged
 )
 SELECT review_id, order_id, review_score,

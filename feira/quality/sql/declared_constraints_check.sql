@@ -2,7 +2,8 @@
 WITH items AS (SELECT *, (order_id, order_item_id) AS order_item_sk FROM order_items),
 payments AS (SELECT *, (order_id, payment_sequential) AS payment_sk FROM order_payments),
 shops AS (
-    SELECT lower(strip_accents(regexp_replace(seller_city, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'))) AS seller_city,
+    SELECT lower(strip_accents(regexp_replace(seller_city, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')))
+        AS seller_city,
         upper(regexp_replace(seller_state, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS seller_state
     FROM sellers
 ),
@@ -39,8 +40,10 @@ checks(table_name, column_name, constraint_type, failing_rows) AS (
         WHERE NOT EXISTS (SELECT 1 FROM sellers AS parent WHERE parent.seller_id = child.seller_id)
     UNION ALL SELECT 'raw_orders', 'customer_id', 'foreign_key', count(customer_id) FROM raw_orders AS child
         WHERE NOT EXISTS (SELECT 1 FROM customer_pii AS parent WHERE parent.customer_id = child.customer_id)
-    UNION ALL SELECT 'sellers', 'seller_zip_code_prefix', 'foreign_key', count(seller_zip_code_prefix) FROM sellers AS child
-        WHERE NOT EXISTS (SELECT 1 FROM geolocation AS parent WHERE parent.geolocation_zip_code_prefix = child.seller_zip_code_prefix)
+    UNION ALL SELECT 'sellers', 'seller_zip_code_prefix', 'foreign_key', count(seller_zip_code_prefix)
+    FROM sellers AS child
+        WHERE NOT EXISTS (SELECT 1 FROM geolocation AS parent
+            WHERE parent.geolocation_zip_code_prefix = child.seller_zip_code_prefix)
     UNION ALL SELECT 'sellers', 'seller_city', 'foreign_key', count(seller_city) FROM shops AS child
         WHERE NOT EXISTS (SELECT 1 FROM places AS parent WHERE parent.city = child.seller_city)
     UNION ALL SELECT 'sellers', 'seller_state', 'foreign_key', count(seller_state) FROM shops AS child

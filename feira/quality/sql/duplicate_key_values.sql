@@ -4,7 +4,8 @@ WITH keyed(table_name, key_value, version) AS (
     UNION ALL SELECT 'order_items', order_id || '-' || order_item_id, to_json(t) FROM order_items AS t
     UNION ALL SELECT 'order_payments', order_id || '-' || payment_sequential, to_json(t) FROM order_payments AS t
     UNION ALL SELECT 'order_reviews', review_id, to_json(t) FROM (SELECT * EXCLUDE (line_no) FROM order_reviews) AS t
-    UNION ALL SELECT 'exchange_rates', rate_date::VARCHAR, to_json(t) FROM (SELECT * EXCLUDE (line_no) FROM exchange_rates) AS t
+    UNION ALL SELECT 'exchange_rates', rate_date::VARCHAR, to_json(t)
+    FROM (SELECT * EXCLUDE (line_no) FROM exchange_rates) AS t
 )
 SELECT table_name, key_value, count(*) AS row_count, count(DISTINCT version) AS version_count
 FROM keyed WHERE key_value IS NOT NULL

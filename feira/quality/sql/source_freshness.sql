@@ -2,7 +2,8 @@
 WITH times(table_name, row_time) AS (
     SELECT 'raw_orders', order_purchase_timestamp FROM raw_orders
     UNION ALL SELECT 'order_reviews',
-        CASE WHEN regexp_full_match(review_answer_timestamp, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?') AND review_answer_timestamp >= '0001' THEN TRY_CAST(review_answer_timestamp AS TIMESTAMP) END
+        CASE WHEN regexp_full_match(review_answer_timestamp, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
+            AND review_answer_timestamp >= '0001' THEN TRY_CAST(review_answer_timestamp AS TIMESTAMP) END
         FROM order_reviews
     UNION ALL SELECT 'exchange_rates', rate_date::TIMESTAMP FROM exchange_rates
     UNION ALL SELECT 'rate_payloads', fetched_at FROM rate_payloads WHERE http_status = 200

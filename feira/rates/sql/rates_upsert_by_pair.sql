@@ -15,7 +15,8 @@ quotes AS (
 candidates AS (
     SELECT rate_date, source_currency, target_currency, exchange_rate, fetched_at, payload_id AS position FROM quotes
     UNION ALL SELECT rate_date, source_currency, target_currency, exchange_rate, NULL, line_no FROM exchange_rates
-    WHERE rate_date IS NOT NULL AND source_currency IS NOT NULL AND target_currency IS NOT NULL AND isfinite(exchange_rate)
+    WHERE rate_date IS NOT NULL AND source_currency IS NOT NULL AND target_currency IS NOT NULL
+        AND isfinite(exchange_rate)
 )
 SELECT source_currency, target_currency, rate_date,
     first(exchange_rate ORDER BY fetched_at DESC NULLS LAST, position DESC) AS exchange_rate,

@@ -15,7 +15,7 @@ from feira.operators.ranking import POSITION_BITS, close_gaps, number_rows
 from feira.sources import large_csv
 from feira.sources.schemas import LINE_NO
 from feira.storage.files import Files
-from feira.storage.frames import Facts, column_types, ddl, measured, small_table
+from feira.storage.frames import Facts, column_types, ddl, materialize, measured, small_table
 from feira.storage.versions import VersionedFolder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
