@@ -20,7 +20,8 @@ from feira.models.entities import (
 )
 from feira.operators.calendar import fill_days
 from feira.operators.joins import lookup
-from feira.operators.ranking import exact_medians
+from feira.operators.medians import exact_medians
+from feira.storage.frames import materialize
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -38,6 +39,7 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         days=fractional_days(PURCHASED, DELIVERED),
         is_late=days_late() > 0,
     )
+    deliveries, _ = materialize(deliveries.drop("order_id", "customer_id"))
     keys = ["customer_state", "purchase_month"]
     volume = {"order_count": F.count("*"), "mean_days": F.avg("days")}
     promised, late = F.count("is_late"), F.count_if("is_late")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from feira.functions.columns import named
 from feira.functions.text import folded, state_code
-from feira.operators.ranking import exact_medians, most_frequent
+from feira.operators.medians import exact_medians
+from feira.operators.ranking import most_frequent
 from feira.sources.schemas import LINE_NO
 from feira.sources.tables import read_table
+from feira.storage.frames import materialize
 
 PREFIX = "geolocation_zip_code_prefix"
 
@@ -60,7 +62,8 @@ def geo_first_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trustworthy row per prefix: the median of its plausible points, and the city most points agree on."""
-    points = read_table(spark, data_dir, "geolocation").where(F.isnotnull(PREFIX)).drop(LINE_NO).distinct()
+    geolocation = read_table(spark, data_dir, "geolocation")
+    points, _ = materialize(geolocation.where(F.isnotnull(PREFIX)).drop(LINE_NO).distinct())
     is_inside = in_brazil("geolocation_lat", "geolocation_lng")
     plausible = points.select(
         F.col(PREFIX).alias("zip_prefix"),

@@ -1,6 +1,6 @@
-"""Ranks, positions and medians that never gather a whole group in one task."""
+"""Ranks and positions that never gather a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,6 @@ from feira.storage.frames import materialize
 # monotonically_increasing_id counts the rows of a task in this many low bits.
 POSITION_BITS = 33
 
-# The sketch errs by at most a tenth of the bracket's margin around the median.
-_SKETCH_ACCURACY = 10_000
-_BRACKET = [0.499, 0.501]
-
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], limit: int, rank: str = "place"
@@ -74,25 +70,3 @@ def count_below(rows: DataFrame, keys: Sequence[str], value: str, span: int = 10
     return lookup(counts, blocks, [*keys, "_block"], match_nulls=True).select(
         *keys, value, (F.col("_before") + rows_before(value, "_block")).alias("rows_below")
     )
-
-
-def exact_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], **also: Column) -> DataFrame:
-    """Group by ``keys`` and take exact medians (result name to column of doubles) and the aggregates ``also``.
-
-    Spark's ``median`` holds all distinct values of a group in one task. So a first pass brackets
-    each median with a mergeable sketch, and the second clamps the values to that bracket. Clamping
-    leaves the median as it is, and about a five-hundredth of the values distinct.
-    """
-    sketches = {f"_{name}": F.percentile_approx(value, _BRACKET, _SKETCH_ACCURACY) for name, value in medians.items()}
-    brackets = rows.groupBy(*keys).agg(*named(**sketches))
-    exact = {name: _clamped_median(F.col(value), F.col(f"_{name}")) for name, value in medians.items()}
-    return lookup(rows, brackets, keys, match_nulls=True).groupBy(*keys).agg(*named(**exact, **also))
-
-
-def _clamped_median(value: Column, bracket: Column) -> Column:
-    low, high = bracket[0], bracket[1]
-    is_below, is_above = value < low, value > high
-    clamped = F.when(is_below, low).when(is_above, high).otherwise(value)
-    most_moved = F.greatest(F.count_if(is_below), F.count_if(is_above))
-    is_exact = (most_moved == 0) | (2 * most_moved < F.count(value))
-    return F.when(is_exact, F.median(clamped)).otherwise(F.raise_error("The sketch did not bracket the median."))

@@ -15,8 +15,9 @@ from feira.operators.components import NotConvergedError, component_roots
 from feira.operators.cooccurrence import frequent_pairs
 from feira.operators.differences import row_changes
 from feira.operators.joins import lookup
+from feira.operators.medians import MAX_VALUES, exact_medians
 from feira.operators.merging import keep_last, upsert
-from feira.operators.ranking import count_below, exact_medians, number_rows
+from feira.operators.ranking import count_below, number_rows
 from feira.operators.similarity import nearest_text, one_typo_links
 from feira.storage.frames import small_table
 from tests.support import tuples_of
@@ -84,19 +85,28 @@ def test_count_below(spark, draw):
     assert tuples_of(counted) == Counter(expected)
 
 
-def test_medians_are_exact_also_where_the_sketch_is_not(spark, draw):
+@pytest.mark.parametrize("max_values", [1, 100, MAX_VALUES])
+def test_medians_are_exact_however_far_the_groups_are_narrowed(spark, draw, max_values):
     groups = {
         "large and even": [draw.expovariate(1) for _ in range(120_000)],
         "large and odd": [draw.random() for _ in range(60_001)],
         "two heaps": [0.0] * 30_000 + [1.0] * 30_000,
+        "a heap in the middle": [0.5] * 500 + [draw.gauss(0.5, 1e-9) for _ in range(500)],
+        "far outliers": [-1e30, 1e10, 1e20, *(draw.random() for _ in range(301))],
         "with nulls": [None, None, None, 1.0, 4.0],
         "only nulls": [None],
-        None: [3.0],
+        None: [3.0, 1.0, 2.0, 9.0],
     }
     rows = small_table(spark, ((key, value) for key in groups for value in groups[key]), "key string, value double")
     present = {key: [value for value in values if value is not None] for key, values in groups.items()}
     expected = {key: statistics.median(values) if values else None for key, values in present.items()}
-    assert tuples_of(exact_medians(rows, ["key"], {"median": "value"})) == Counter(expected.items())
+    assert tuples_of(exact_medians(rows, ["key"], {"median": "value"}, max_values)) == Counter(expected.items())
+
+
+def test_a_group_without_finite_ends_cannot_be_narrowed(spark):
+    rows = small_table(spark, [("a", 1.0), ("a", 2.0), ("a", float("inf"))], "key string, value double")
+    with pytest.raises(ValueError, match="not finite"):
+        exact_medians(rows, ["key"], {"median": "value"}, max_values=1)
 
 
 def test_missing_days_are_filled_per_group(spark):
