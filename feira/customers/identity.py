@@ -20,6 +20,8 @@ PHONE_DIGITS = 11
 # In an address reduced to plain words, the state and zip prefix that end its postal part.
 STATE_AND_ZIP = r" [a-z]{2} [0-9]{4,5}\b"
 
+SPELLING = ["name", "address", "district"]
+
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Group customer ids into people and households by following shared e-mails and phones, however far.
@@ -57,27 +59,12 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records, _ = materialize(_comparable_records(spread(read_table(spark, data_dir, "customer_pii"))))
     records = records.where("name != '' AND address != ''")
-    spelling = ["name", "address", "district"]
-    # Records that are spelled alike are searched for once, under the first of them.
-    first = F.min(F.struct("customer_id", "email", "phone")).alias("first")
-    spellings, _ = materialize(records.groupBy(spelling).agg(first).select(*spelling, "first.*"))
-
-    # Each spelling is searched twice: by its name within its address, and by its address within name and district.
-    searches = F.stack(F.lit(2), "address", "name", F.concat_ws("@", "name", "district"), "address")
-    searches = spellings.select("customer_id", searches.alias("same", "similar"))
-    links = one_typo_links(searches, ["same"], "similar", "customer_id")
-    links = links.groupBy("customer_id").agg(F.min("linked").alias("linked"))
-    originals = spellings.select(F.col("customer_id").alias("linked"), F.struct("*").alias("original"))
-    typos, _ = materialize(lookup(links, originals, "linked", "inner"))
-    matches = spellings.join(typos, "customer_id", "left").select(
-        *spelling, F.coalesce("original", F.struct(*spellings.columns)).alias("match")
-    )
 
     shares_contact = (F.col("email") == F.col("match.email")) | (F.col("phone") == F.col("match.phone"))
     name_edits, address_edits = (F.levenshtein(text, f"match.{text}", 2) for text in ("name", "address"))
     similarity = 1 - (name_edits + address_edits) / (F.length("name") + F.length("address"))
     return (
-        lookup(records, matches, spelling, "inner")
+        lookup(records, _first_matches(records), SPELLING, "inner")
         .where((F.col("customer_id") != F.col("match.customer_id")) & ~shares_contact.eqNullSafe(True))
         .select(
             "customer_id",
@@ -87,6 +74,23 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _first_matches(records: DataFrame) -> DataFrame:
+    """For each spelling, as ``match``, the first record that has it or one a typo away."""
+    first = F.min(F.struct("customer_id", "email", "phone")).alias("first")
+    spellings, _ = materialize(records.groupBy(SPELLING).agg(first).select(*SPELLING, "first.*"))
+
+    # Each spelling is searched twice: by its name within its address, and by its address within name and district.
+    both_ways = F.stack(F.lit(2), "address", "name", F.concat_ws("@", "name", "district"), "address")
+    searches = spellings.select("customer_id", both_ways.alias("same", "similar"))
+    links = one_typo_links(searches, "same", "similar", "customer_id")
+    first_links = links.groupBy("customer_id").agg(F.min("linked").alias("linked"))
+
+    originals = spellings.select(F.col("customer_id").alias("linked"), F.struct("*").alias("original"))
+    typos, _ = materialize(lookup(first_links, originals, "linked", "inner"))
+    match = F.coalesce("original", F.struct(*spellings.columns)).alias("match")
+    return spellings.join(typos, "customer_id", "left").select(*SPELLING, match)
+
+
 def _comparable_records(customer_pii: DataFrame) -> DataFrame:
     words = plain_words(F.regexp_replace("home_address", r"(?s)\(Lat:.*?\)", ""))
     records = customer_pii.select(

@@ -49,22 +49,23 @@ def nearest_text(probes: DataFrame, known: DataFrame, keys: Sequence[str], text:
     )
 
 
-def one_typo_links(rows: DataFrame, same: Sequence[str], similar: str, label: str) -> DataFrame:
-    """Link rows that agree in the columns ``same`` and are one typo apart in ``similar``.
+def one_typo_links(rows: DataFrame, same: str, similar: str, label: str) -> DataFrame:
+    """Link rows that agree in ``same`` and are one typo apart in ``similar``.
 
     A typo adds, drops, replaces or moves one character; two texts that close become equal once each
     loses at most one character. Rows are grouped by those shortened forms, and each is linked to the
     smallest ``label`` of its group (returned as ``linked``), so a row costs one key per character.
+    Rows and forms that have no twin are ruled out by their hashes first.
     """
-    place, form = F.col("place"), [*same, "shortened"]
+    place, form = F.col("place"), [same, "shortened"]
     # Dropping either half of a double letter gives the same form, so only the second is dropped.
     ends_run = F.substr(similar, place + 1, F.lit(1)) != F.substr(similar, place + 2, F.lit(1))
-    blocks = rows.withColumn("block", F.xxhash64(*same))
+    blocks = rows.withColumn("block", F.xxhash64(same))
     forms = (
         lookup(blocks, repeated_hashes(blocks, "block"), "block", "semi")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(similar))))
         .where(ends_run | (place == F.length(similar)))
-        .select(label, *same, F.concat(F.left(similar, place), F.substr(similar, place + 2)).alias("shortened"))
+        .select(label, same, F.concat(F.left(similar, place), F.substr(similar, place + 2)).alias("shortened"))
         .withColumn("form_hash", F.xxhash64(*form))
     )
     forms, _ = materialize(lookup(forms, repeated_hashes(forms, "form_hash"), "form_hash", "semi"))

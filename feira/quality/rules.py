@@ -44,9 +44,9 @@ def expect(
     must hold its values in a column of the same name, or to ``"relation.column"``.
     """
     table = MODELS[relation].source_table if relation in MODELS else relation
-    unique, related = (Kind.UNIQUE, Kind.RELATIONSHIPS)
+    unique, related = Kind.UNIQUE, Kind.RELATIONSHIPS
     if stage == Stage.CONSTRAINT:
-        unique, related = (Kind.PRIMARY_KEY, Kind.FOREIGN_KEY)
+        unique, related = Kind.PRIMARY_KEY, Kind.FOREIGN_KEY
 
     def check(kind: Kind, column: str, **details) -> Check:
         return Check(stage, table, kind, Field(relation, column), **details)

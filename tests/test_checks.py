@@ -1,6 +1,7 @@
 """Each kind of check on rows that pass and rows that fail, and the column contracts."""
 
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from feira.models.lineage import MODELS
 from feira.quality.checks import Check, Field, Kind, Stage, failing_values, run_checks
 from feira.quality.contracts import ContractError, admit_candidates, enforce_contract
+from feira.quality.monitoring import daily_volume_anomalies
 from feira.quality.quarantine import order_items_quarantine
 from feira.quality.reports import read_relations
 from feira.quality.rules import CONSTRAINTS, CONVERSION_CHECKS, SOURCE_CHECKS, STAGING_CHECKS
 from feira.sources.tables import read_table
 from feira.storage.frames import small_table
 from feira.storage.warehouse import Layer
-from tests.sound import line, sound_tables
+from tests.sound import line, order, sound_tables
 from tests.support import tuples_of, write_tables
 
 CHILD, PARENT = Field("child", "key"), Field("parent", "key")
@@ -82,3 +84,13 @@ def test_the_quarantine_keeps_raw_values_and_is_replaced_by_a_rerun(spark, sound
 
     order_items_quarantine(spark, sound, warehouse)
     assert (quarantine.read().count(), clean.read().count()) == (0, 3)
+
+
+def test_a_lost_day_and_a_tripled_day_stand_out_but_quiet_sundays_do_not(spark, tmp_path):
+    days = [datetime(2024, 1, 1) + timedelta(offset) for offset in range(42)]
+    lost, tripled = days[30], days[32]
+    volumes = {day: 5 if day.isoweekday() == 7 else 50 for day in days} | {lost: 0, tripled: 150}
+    orders = [order(f"{day} {n}", order_purchase_timestamp=day) for day in days for n in range(volumes[day])]
+    report = daily_volume_anomalies(spark, write_tables(tmp_path, raw_orders=orders))
+    alerts = report.where("verdict IN ('drop', 'spike')").select("row_date", "verdict")
+    assert tuples_of(alerts) == Counter([(lost.date(), "drop"), (tripled.date(), "spike")])

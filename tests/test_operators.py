@@ -163,7 +163,7 @@ def test_each_row_is_linked_to_the_first_row_one_typo_away(spark, draw):
         return {text[:place] + text[place + 1 :] for place in range(len(text) + 1)}
 
     firsts = {label: min(n for n, k, t in rows if k == key and forms(t) & forms(text)) for label, key, text in rows}
-    links = one_typo_links(small_table(spark, rows, "label int, key string, text string"), ["key"], "text", "label")
+    links = one_typo_links(small_table(spark, rows, "label int, key string, text string"), "key", "text", "label")
     expected = [(label, first) for label, first in firsts.items() if first != label]
     assert tuples_of(links.groupBy("label").min("linked")) == Counter(expected)
 

@@ -46,6 +46,18 @@ def stop_and_resume(monkeypatch):
     return run
 
 
+def test_a_sink_can_split_hot_keys_although_its_stream_has_state(spark, warehouse, arrivals, land):
+    land("raw_orders", order("o1"), order("o1"))
+    seen = []
+
+    def sink(batch, batch_id):
+        seen.append((batch.count(), batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+
+    feeds.run_stream(warehouse, "orders", feeds.first_arrivals(arrivals.stream(spark, "raw_orders")), sink, "update")
+    assert seen == [(1, "true")]
+    assert not any(spark.conf.get(key, None) for key in feeds.STATE_SETTINGS)
+
+
 def test_a_late_older_answer_does_not_overwrite_a_rate(spark, warehouse, arrivals, land, stop_and_resume):
     monday, tuesday, wednesday = (date(2024, 12, day) for day in (2, 3, 4))
     opening = raw_rows(spark, "exchange_rates", [rate(1, monday, 0.1), rate(2, monday, 0.2), rate(3, tuesday, 0.3)])
