@@ -17,9 +17,14 @@ from feira.streaming import jobs
 from feira.streaming.feeds import Arrivals
 
 
-def daily_run(data_dir: str, warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Refresh the rates, load the CSV exports in the data folder, then check the data and publish what passes."""
-    return run_daily(warehouse, data_dir, run_date)
+def daily_run(
+    data_dir: str, warehouse: Warehouse, run_date: date, answers_dir: str | None = None, renamed: Sequence[str] = ()
+) -> DataFrame:
+    """Refresh the rates, load the CSV exports in the data folder, then check the data and publish what passes.
+
+    Exports that are not named after their tables are listed in ``renamed``, as ``<table>=<file>``.
+    """
+    return run_daily(warehouse, data_dir, run_date, answers_dir, renamed)
 
 
 def load_exports(data_dir: str, warehouse: Warehouse, files: Sequence[str] = DAILY_FILES) -> DataFrame:

@@ -1,5 +1,6 @@
 """The daily run: refresh the rates, load the exports, then check and publish."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -11,7 +12,7 @@ from feira.quality.checks import Stage
 from feira.rates.history import HISTORY_FILE, RateHistory, refresh_raw_rates, refresh_window
 from feira.session import run_together
 from feira.sources.csv_files import read_csv
-from feira.sources.loading import load_files
+from feira.sources.loading import DAILY_FILES, load_files
 from feira.sources.schemas import SCHEMAS
 from feira.sources.tables import read_table
 from feira.storage.files import Files
@@ -23,16 +24,21 @@ REPORT_COLUMNS = (
 )
 
 
-def run_daily(warehouse: Warehouse, landing_dir: str, run_date: date, answers_dir: str | None = None) -> DataFrame:
+def run_daily(
+    warehouse: Warehouse, landing_dir: str, run_date: date, answers_dir: str | None = None, renamed: Sequence[str] = ()
+) -> DataFrame:
     """Run the whole day's work and return one row per mart, saying whether it was published and why not.
 
     ``landing_dir`` holds the daily CSV exports and, optionally, an opening ``exchange_rates.csv``. The
-    table ``rate_payloads`` lies there too, or in ``answers_dir``. Nothing is transformed unless every
-    load succeeds. Each step replaces whole tables, so after a stop the run is simply started again.
+    table ``rate_payloads`` lies there too, or in ``answers_dir``. Exports that are not named after their
+    tables are listed in ``renamed``, as ``<table>=<file>``.
+
+    Nothing is transformed unless every load succeeds. Each step replaces whole tables, so after a stop
+    the run is simply started again.
     """
     spark = warehouse.spark
     rates = partial(_refresh_rates, warehouse, landing_dir, answers_dir or landing_dir, run_date)
-    run_together(spark, [rates, partial(load_files, warehouse, landing_dir)])
+    run_together(spark, [rates, partial(load_files, warehouse, landing_dir, [*DAILY_FILES, *renamed])])
     build = build_models(warehouse, warehouse.location(Layer.RAW))
 
     at_source, at_staging = build.failed_checks(Stage.SOURCE), build.failed_checks(Stage.STAGING)

@@ -52,10 +52,12 @@ def load_table(warehouse: Warehouse, path: str, table: str) -> Version:
 def load_files(warehouse: Warehouse, landing_dir: str, files: Iterable[str] = DAILY_FILES) -> DataFrame:
     """Load each file into the table named after it, and report what arrived in every column.
 
-    The figures are taken from the rows as they are written. One bad file doesn't keep the others
-    from loading, but is raised once they are done.
+    A file with another name is given as ``<table>=<file>``; of several files for a table the last
+    counts. The figures are taken from the rows as they are written. One bad file doesn't keep the
+    others from loading, but is raised once they are done.
     """
-    paths = {table_name(file): f"{landing_dir}/{file}" for file in files}
+    entries = (entry.rpartition("=") for entry in files)
+    paths = {table or table_name(file): f"{landing_dir}/{file}" for table, _, file in entries}
     versions = run_together(warehouse.spark, (partial(load_table, warehouse, paths[table], table) for table in paths))
     loads = zip(paths, versions, strict=True)
     lines = [line for table, version in loads for line in _report_lines(table, version.facts)]

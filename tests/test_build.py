@@ -145,15 +145,17 @@ def test_the_daily_run_can_be_repeated_and_stops_at_a_bad_file(spark, warehouse,
     landing = write_exports(tmp_path, **sound_tables())
     rates, orders = warehouse.table(Layer.MARTS, "dim_exchange_rates"), warehouse.table(Layer.MARTS, "dim_order")
 
-    first, second = (run_daily(warehouse, landing, RUN_DATE) for _ in range(2))
+    first = run_daily(warehouse, landing, RUN_DATE)
+    (tmp_path / "vendors.csv").write_bytes((tmp_path / "sellers.csv").read_bytes())
+    # A record that was cut off, made up for the test.
+    (tmp_path / "sellers.csv").write_text("a,b,c,d\ns1,010")
+    second = run_daily(warehouse, landing, RUN_DATE, renamed=["sellers=vendors.csv"])
     assert tuples_of(first) == tuples_of(second)
     assert tuples_of(second.select("failed_source_checks", "failed_staging_checks", "published")) == {(0, 0, True): 11}
     expected = {date(2024, 12, 20): 0.16, date(2024, 12, 27): 0.18, date(2024, 12, 30): 0.19}
     assert tuples_of(rates.read().select("date", "exchange_rate")) == Counter(expected.items())
 
     published = orders.versions.current()
-    # A record that was cut off, made up for the test.
-    (tmp_path / "sellers.csv").write_text("a,b,c,d\ns1,010")
     with pytest.raises(JOB_ERRORS):
         run_daily(warehouse, landing, RUN_DATE)
     assert orders.versions.current() == published
