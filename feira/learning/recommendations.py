@@ -55,11 +55,14 @@ def product_recommendations(
     lists, facts = materialize(lists, short=F.count_if(is_short))
     if facts["short"]:
         # Whoever owns most of their shelves gets the best sellers that they lack, however far down those are.
-        well_stocked = lookup(history, lists.where(is_short), "email_id", "semi")
+        well_stocked = lookup(history, lists.where(is_short), "email", "semi")
         lists = lists.where(~is_short).union(materialize(_best_seller_lists(well_stocked, products, slots))[0])
 
-    chosen = lists.select("email_id", F.posexplode("products").alias("slot", "product_id"))
-    chosen = chosen.withColumn("slot", F.col("slot") + 1)
+    chosen = (
+        lists.withColumn("email_id", pseudonym("email"))
+        .select("email_id", F.posexplode("products").alias("slot", "product_id"))
+        .withColumn("slot", F.col("slot") + 1)
+    )
     published, model_hits, baseline_hits = run_together(
         spark,
         [
@@ -81,9 +84,8 @@ def _purchases(shop: Shop, cut: datetime) -> DataFrame:
         .groupBy("email", "product_id")
         .agg(F.bool_or("is_earlier").alias("is_earlier"))
     )
-    return lookup(bought, staging.products(shop.table("products")), "product_id", "inner").select(
-        pseudonym("email").alias("email_id"), "product_id", "category_name", "is_earlier"
-    )
+    categories = staging.products(shop.table("products")).select("product_id", "category_name")
+    return lookup(bought, categories, "product_id", "inner")
 
 
 def _shelf_lists(history: DataFrame, products: DataFrame, slots: int, shop_weight: float) -> DataFrame:
@@ -96,11 +98,11 @@ def _shelf_lists(history: DataFrame, products: DataFrame, slots: int, shop_weigh
     bits = shelves.select("shelf", F.inline("stock")).select("shelf", "product_id", "bit")
     tastes = (
         lookup(_on_shelves(history), bits, ["shelf", "product_id"], match_nulls=True)
-        .groupBy("email_id", "shelf")
+        .groupBy("email", "shelf")
         .agg(*named(own=F.count("*"), owned=or_zero(F.bit_or("bit"))))
     )
     # The shop's shelf counts all of a person's purchases and its name is null, so it always comes first.
-    favourites = top_per_group(tastes, ["email_id"], [F.desc("own"), "shelf"], 1 + FAVOURITE_CATEGORIES)
+    favourites = top_per_group(tastes, ["email"], [F.desc("own"), "shelf"], 1 + FAVOURITE_CATEGORIES)
 
     weight = F.when(F.isnotnull("shelf"), F.col("own") / F.col("purchases")).otherwise(0) + shop_weight
     unowned = F.filter("stock", lambda product: product["bit"].bitwiseAND(F.col("owned")) == 0)
@@ -111,7 +113,7 @@ def _shelf_lists(history: DataFrame, products: DataFrame, slots: int, shop_weigh
     best_first = F.sort_array(F.flatten(F.collect_list(offers)))["product_id"]
     return (
         lookup(favourites, shelves, "shelf", "inner", match_nulls=True)
-        .groupBy("email_id")
+        .groupBy("email")
         .agg(F.slice(F.array_distinct(best_first), 1, slots).alias("products"))
     )
 
@@ -143,32 +145,32 @@ def _best_seller_lists(history: DataFrame, products: DataFrame, slots: int) -> D
     gives a few candidates per owned product, with no list of a person's products in any one place.
     """
     start = F.col("start")
-    starts = _ranked(history, products).select("email_id", F.col("shop_rank").alias("start"))
+    starts = _ranked(history, products).select("email", F.col("shop_rank").alias("start"))
     free = (
-        starts.union(history.select("email_id", F.lit(0)).distinct())
+        starts.union(history.select("email", F.lit(0)).distinct())
         .withColumn("shop_rank", F.explode(F.sequence(start, start + slots)))
-        .groupBy("email_id", "shop_rank")
+        .groupBy("email", "shop_rank")
         .agg(F.bool_or(F.col("shop_rank") == start).alias("taken"))
         .where("NOT taken")
     )
     return (
-        lookup(top_per_group(free, ["email_id"], ["shop_rank"], slots), products, "shop_rank", "inner")
-        .groupBy("email_id")
+        lookup(top_per_group(free, ["email"], ["shop_rank"], slots), products, "shop_rank", "inner")
+        .groupBy("email")
         .agg(F.sort_array(F.collect_list(F.struct("shop_rank", "product_id")))["product_id"].alias("products"))
     )
 
 
 def _hits(lists: DataFrame, later: DataFrame) -> int:
-    bought = lookup(later, lists, "email_id", "inner").where(F.array_contains("products", F.col("product_id")))
-    return bought.select("email_id").distinct().count()
+    bought = lookup(later, lists, "email", "inner").where(F.array_contains("products", F.col("product_id")))
+    return bought.select("email").distinct().count()
 
 
 def _best_seller_hits(history: DataFrame, later: DataFrame, products: DataFrame, slots: int) -> int:
     """The people whose most popular new product has fewer than ``slots`` products ahead of it that they lack."""
-    wanted = _ranked(later, products).groupBy("email_id").agg(F.min("shop_rank").alias("wanted"))
+    wanted = _ranked(later, products).groupBy("email").agg(F.min("shop_rank").alias("wanted"))
     return (
-        _ranked(lookup(history, wanted, "email_id", "inner"), products)
-        .groupBy("email_id", "wanted")
+        _ranked(lookup(history, wanted, "email", "inner"), products)
+        .groupBy("email", "wanted")
         .agg(F.count_if(F.col("shop_rank") < F.col("wanted")).alias("owned_ahead"))
         .where(F.col("wanted") - F.col("owned_ahead") <= slots)
         .count()
