@@ -19,6 +19,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(fold))
 
 
+def drawn(share: Column) -> Column:
+    """Whether a hash of ``doc_id`` puts a row into a sample of that share. A share of 1 or more takes all."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 48)) < share * (1 << 48)
+
+
 def text_key(text: Column | str = "text") -> Column:
     """128 bits that stand for a text in shuffles. Null counts as empty."""
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))

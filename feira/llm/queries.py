@@ -1,22 +1,50 @@
 """Each operator with its production settings, applied to the whole tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.llm.corpus import read_corpus_table, read_documents
+from feira.llm.corpus import in_fold, read_corpus_table, read_documents
 from feira.llm.decontamination import find_contamination
+from feira.llm.language_id import fit_languages, identify_languages
 from feira.llm.neighbours import nearest_neighbours
+from feira.llm.pieces import encode_pieces
+from feira.llm.quality import fit_quality, score_quality
 from feira.llm.token_counts import count_tokens
 from feira.llm.token_files import read_token_files, write_token_files
 from feira.llm.vocabularies import tokenizer_file
 from feira.storage.scratch import scratch_folder
 
+PIECE_MODEL = "piece_bpe_32k.model"
+SEGMENTATIONS = 3
 CONTEXT_TOKENS = 2048
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
 
+def held_out_third() -> Column:
+    """The documents that the classifiers never learn from."""
+    return in_fold(3, 1)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels of two thirds of them."""
+    docs = read_documents(spark, data_dir)
+    scorer = fit_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out_third()))
+    return score_quality(docs, scorer).select(
+        "doc_id",
+        *named(held_out=held_out_third(), score="score", predicted=(F.col("score") >= 0.5).cast("int")),
+        *named(n_lines=F.size("line_scores"), n_bad_lines=F.size(F.filter("line_scores", lambda good: good < 0.5))),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of them."""
+    docs = read_documents(spark, data_dir)
+    model = fit_languages(docs.where(~held_out_third()), tokenizer_file(PIECE_MODEL))
+    return identify_languages(docs, model).select("doc_id", held_out_third().alias("held_out"), "lang_pred", "score")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is too long for a model's context."""
     counts = count_tokens(read_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
@@ -31,6 +59,11 @@ def packed_token_ids(spark: SparkSession, data_dir: str, folder: str | None = No
     return read_token_files(spark, folder, with_ids=False)
 
 
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best SentencePiece segmentations, and whether the best decodes to its text."""
+    return encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL), SEGMENTATIONS)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     found = find_contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))

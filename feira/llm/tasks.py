@@ -15,7 +15,10 @@ import feira
 from feira.llm.arrays import offsets_of, run_starts
 
 SLICE_BYTES = 2 << 20
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 32 << 20
+
+# Work on new words takes far more memory per byte than looking them up.
+_NEW_WORD_BYTES = 128 << 10
 
 
 def share_package(spark: SparkSession) -> None:
@@ -77,7 +80,8 @@ class Memo:
         if len(new):
             places[new] = len(self._words) + np.arange(len(new))
             unseen = encoded.dictionary.take(new)
-            self._values = pa.concat_arrays([self._values, self._compute(unseen)])
+            computed = [self._compute(unseen[part]) for part in slices(pc.binary_length(unseen), _NEW_WORD_BYTES)]
+            self._values = pa.concat_arrays([self._values, *computed])
             self._words = pa.concat_arrays([self._words, unseen])
         return self._values.take(places).take(encoded.indices)
 
