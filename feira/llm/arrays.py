@@ -42,6 +42,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that the ranges ``start .. end`` cover, in order."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = np.ones(len(starts) + 1, bool)
+    gaps[1:-1] = starts[1:] > ends[:-1]
+    return starts[gaps[:-1]], ends[gaps[1:]]
+
+
 def groups_by(values: np.ndarray) -> list[np.ndarray]:
     """The positions of each distinct value, smallest value first. They let all sequences advance in lockstep."""
     order = np.argsort(values, kind="stable")

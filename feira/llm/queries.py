@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from feira.functions.columns import named
 from feira.llm.corpus import in_fold, read_corpus_table, read_documents
 from feira.llm.decontamination import find_contamination
+from feira.llm.jaccard_join import near_duplicate_components
 from feira.llm.language_id import fit_languages, identify_languages
+from feira.llm.language_model import score_texts
 from feira.llm.neighbours import nearest_neighbours
 from feira.llm.pieces import encode_pieces
 from feira.llm.quality import fit_quality, score_quality
+from feira.llm.repeated_spans import remove_repeats
 from feira.llm.token_counts import count_tokens
 from feira.llm.token_files import read_token_files, write_token_files
 from feira.llm.vocabularies import tokenizer_file
@@ -27,6 +30,11 @@ def held_out_third() -> Column:
     return in_fold(3, 1)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: texts linked by sharing three quarters of their five-word shingles."""
+    return near_duplicate_components(read_documents(spark, data_dir))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels of two thirds of them."""
     docs = read_documents(spark, data_dir)
@@ -51,6 +59,19 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        *named(
+            n_removed=F.col("n_bytes") - F.octet_length("kept"),
+            n_spans=F.size("spans").cast("long"),
+            kept_sha256=F.sha2("kept", 256),
+        ),
+    )
+
+
 def packed_token_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the corpus as bit-packed token ids, and report each document's place and checksum from the files."""
     folder = folder or scratch_folder(spark, "tokens")
@@ -79,6 +100,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    return score_texts(read_documents(spark, data_dir), train_on=~in_fold(7, 2)).select(
+        "doc_id", *named(held_out=~F.col("trained_on")), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of all embeddings for every twentieth one."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
