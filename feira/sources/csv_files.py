@@ -1,28 +1,39 @@
 """CSV that survives a round trip: quoted line breaks, padding, backslashes, and null apart from empty text.
 
-A CSV dataset is one file or a folder of part files, each with a header and the same line ends.
+A CSV dataset is one file or a folder of part files, each with a header. Lines end with LF or CR LF.
 """
 
+import csv
 import uuid
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.times import as_utc_time
-from feira.operators.ranking import POSITION_BITS, close_gaps, number_rows
-from feira.sources import large_csv
+from feira.functions.times import as_instant, as_utc_time
+from feira.operators.ranking import POSITION_BITS, close_gaps
+from feira.sources.csv_records import read_records
 from feira.sources.schemas import LINE_NO
 from feira.storage.files import Files
-from feira.storage.frames import Facts, column_types, ddl, materialize, measured, small_table
+from feira.storage.frames import Facts, column_types, ddl, materialize, measured
 from feira.storage.versions import VersionedFolder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LF, CRLF = "\n", "\r\n"
 
-# Spark reads a file with quoted line breaks in one task. Beyond this size it is worth splitting it first.
-LARGE_FILE_BYTES = 2**30
+# The forms that a typed field may have. Spark's casts alone would accept a bare year, trailing words or "0.2d".
+_DAY = "[+-]?[0-9]{4,7}-[0-9]{2}-[0-9]{2}"
+_ZONE = "(?:Z| UTC|[+-][0-9]{2}:[0-9]{2})"
+_TIME = rf"{_DAY}(?:[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}}0*)?{_ZONE}?)?"
+_FORMS = {
+    "boolean": "(?i)true|false",
+    "int": "[+-]?[0-9]+",
+    "bigint": "[+-]?[0-9]+",
+    "double": r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|[+-]?Infinity",
+    "date": _DAY,
+    "timestamp": _TIME,
+    "timestamp_ntz": _TIME,
+}
 
 _DIALECT = {
     "mode": "FAILFAST",
@@ -35,37 +46,33 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_end: str | None = None) -> DataFrame:
-    """Read by column position, skipping each file's header. A malformed record fails the read.
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read by column position, skipping each file's header. A malformed record or value fails the read.
 
     If ``columns`` names ``line_no``, it is not looked for in the files but added: it rises through
-    each file, and from one file to the next in order of name. Unless given, ``line_end`` is taken
-    from a header.
+    each file, and from one file to the next in order of name. Times with an offset are moved to UTC.
     """
     schema = ddl({name: "string" for name in columns if name != LINE_NO})
-    if _has_large_file(spark, path):
-        records = large_csv.read_records(spark, path).withColumn("record", F.from_csv("text", schema, _DIALECT))
-        fields = records.select(LINE_NO, "record.*")
-    else:
-        # Left to guess the separator, the parser would rewrite CR LF inside quotes.
-        line_end = line_end or _line_end(spark, path)
-        fields = spark.read.csv(path, schema, header=True, multiLine=True, lineSep=line_end, **_DIALECT)
-        if LINE_NO in columns:
-            fields = _with_line_no(fields)
-    typed = {name: _typed(name, kind) for name, kind in columns.items() if kind != "string" and name != LINE_NO}
-    return fields.withColumns(typed).select(*columns)
+    records = read_records(spark, path).withColumn("record", F.from_csv("text", schema, _DIALECT))
+    return records.select(
+        *(name if name == LINE_NO else _typed(F.col("record")[name], name, kind) for name, kind in columns.items())
+    )
 
 
 def read_numbered_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """:func:`read_csv` with a ``line_no`` that counts the records of all files from 1, without gaps."""
-    rows = read_csv(spark, path, {LINE_NO: "bigint", **columns})
-    if _has_large_file(spark, path):
-        return number_rows(rows, [LINE_NO], LINE_NO)
-    # The gaps depend on how files are packed into tasks, which can differ between two scans.
-    stored, _ = materialize(rows)
+    stored, _ = materialize(read_csv(spark, path, {LINE_NO: "bigint", **columns}))
     return close_gaps(stored, LINE_NO)
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the first file."""
+    header = read_records(spark, path, headers=True).orderBy(LINE_NO).first()
+    if header is None:
+        raise ValueError(f"{path} has no header.")
+    return next(csv.reader([header.text]))
+
+
 def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_end: str = LF) -> Facts:
     """Write a new folder of UTF-8 part files that keep the order of the rows; returns their ``row_count``.
 
@@ -88,14 +95,27 @@ def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_en
 def export_csv(rows: DataFrame, folder: VersionedFolder, byte_order_mark: bool = False) -> tuple[DataFrame, int]:
     """Publish the rows as the new version of a CSV dataset. Returns them as read back, and their number."""
     version = folder.replace(lambda path: write_csv(rows, path, byte_order_mark))
-    return read_csv(rows.sparkSession, folder.paths(version)[0], column_types(rows), LF), version.facts["row_count"]
+    return read_csv(rows.sparkSession, folder.paths(version)[0], column_types(rows)), version.facts["row_count"]
+
+
+def _typed(text: Column, name: str, kind: str) -> Column:
+    """Exports that quote every field write "" for a missing number or time, so that is null too."""
+    if kind == "string":
+        return text.alias(name)
+    value = text.try_cast(kind)
+    if kind.startswith("timestamp"):
+        zoned = as_utc_time(text.try_cast("timestamp"))
+        value = F.when(text.rlike(rf"{_ZONE}\z"), zoned).otherwise(text.try_cast("timestamp_ntz"))
+        value = as_instant(value) if kind == "timestamp" else value
+    misfit = F.raise_error(F.concat(F.lit(f"{name} holds a value that is no {kind}: "), text))
+    return F.when(text != "", F.coalesce(F.when(text.rlike(rf"\A(?:{_form(kind)})\z"), value), misfit)).alias(name)
 
 
-def _typed(column: str, kind: str) -> Column:
-    """Exports that quote every field write "" for a missing number or time, which Spark's parser would reject."""
-    text = F.col(column)
-    misfit = F.raise_error(F.concat(F.lit(f"{column} holds a value that is no {kind}: "), text))
-    return F.when(text != "", F.coalesce(text.try_cast(kind), misfit))
+def _form(kind: str) -> str:
+    if kind.startswith("decimal"):
+        scale = kind.rstrip(")").rpartition(",")[2]
+        return rf"[+-]?[0-9]++(?:\.[0-9]{{0,{scale}}}0*+)?"
+    return _FORMS[kind]
 
 
 def _field(column: str, kind: str) -> Column:
@@ -109,34 +129,3 @@ def _field(column: str, kind: str) -> Column:
 
 def _position_in_task() -> Column:
     return F.monotonically_increasing_id() % 2**POSITION_BITS
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    if Files(spark, path).size(path) <= LARGE_FILE_BYTES:
-        return False
-    # Asked only for lengths, this source does not open the files.
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] > LARGE_FILE_BYTES
-
-
-def _line_end(spark: SparkSession, path: str) -> str:
-    lines = spark.read.text(path, lineSep=LF).where("_metadata.file_block_start = 0")
-    header = lines.head()
-    if header is None or not header.value.endswith("\r"):
-        return LF
-    # Read with CR LF, a file that has only LF would pass for one long header and be skipped.
-    headers = lines.groupBy("_metadata.file_path").agg(F.first("value").alias("line"))
-    if not headers.where(~F.col("line").endswith("\r")).isEmpty():
-        raise ValueError(f"The files in {path} do not all end their lines alike.")
-    return CRLF
-
-
-def _with_line_no(records: DataFrame) -> DataFrame:
-    names = sorted((path.rpartition("/")[2] for path in records.inputFiles()), key=unquote)
-    # One row per input file: the listing that Spark already holds in memory to plan the scan.
-    ranks = small_table(records.sparkSession, enumerate(names), "_rank bigint, _file string")
-    rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("Not in the listing: "), "_file")))
-    return (
-        records.withColumns({"_file": F.col("_metadata.file_name"), "_position": _position_in_task()})
-        .join(F.broadcast(ranks), "_file", "left")
-        .withColumn(LINE_NO, F.shiftleft(rank, POSITION_BITS) + F.col("_position") + 1)
-    )

@@ -105,8 +105,15 @@ SCHEMAS = {
         "http_status": "int",
         "body": "string",
     },
+    "erasure_requests": {
+        "request_id": "bigint",
+        "email": "string",
+        "requested_at": "timestamp_ntz",
+    },
 }
 
+SCHEMAS["order_exports"] = {LINE_NO: "bigint", "exported_at": "timestamp_ntz", **SCHEMAS["raw_orders"]}
+
 
 def file_columns(table: str) -> dict[str, str]:
     """The columns that a table's source file holds."""

@@ -2,33 +2,32 @@
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from feira.sources import csv_files
 from feira.sources.csv_files import BYTE_ORDER_MARK, read_csv, write_csv
+from feira.sources.detection import detect_types, detected_schema
 from feira.sources.loading import load_files, load_numbered, load_table, table_name
 from feira.sources.schemas import LINE_NO, file_columns
 from feira.sources.tables import read_table
 from feira.storage.frames import small_table
 from feira.storage.warehouse import Layer
-from tests.support import JOB_ERRORS, assert_same_rows, rows_of, tuples_of
+from tests.support import JOB_ERRORS, assert_same_rows, plan_of, rows_of, tuples_of
 
 TRANSLATION = file_columns("category_translation")
 
 
-@pytest.fixture
-def large_files(monkeypatch, settings):
-    """Treat every file as large, and cut it every few thousand bytes."""
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
-    settings({"spark.sql.files.maxPartitionBytes": "4001", "spark.sql.files.openCostInBytes": "0"})
+@pytest.fixture(params=["whole", "cut"])
+def either_size(request, settings):
+    """Read each file in one piece, or cut it every few thousand bytes."""
+    if request.param == "cut":
+        settings({"spark.sql.files.maxPartitionBytes": "4001", "spark.sql.files.openCostInBytes": "0"})
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("large_files")
+@pytest.fixture(params=[7, 30, 2**27])
+def any_split_size(request, settings):
+    settings({"spark.sql.files.maxPartitionBytes": str(request.param)})
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -78,17 +77,84 @@ def test_unquoted_padding_is_kept(spark, either_size, tmp_path, line_end):
     assert tuples_of(read_csv(spark, str(path), TRANSLATION)) == Counter([(" velas\t", " candles "), ("#x", " ")])
 
 
-def test_a_large_file_is_not_glued_together_by_stray_quotes(spark, large_files, tmp_path):
-    (tmp_path / "export.csv").write_text('a,b\ndisco,5"\nvelas,candles\ndisco,7"\n')
+@pytest.mark.parametrize(
+    "records",
+    [
+        'disco,5"\nvelas,candles\ndisco,7"\n',
+        'velas,"candles\nredes,nets\n',
+        'velas,"candles\nredes,"nets\n',
+        'velas,candles\nredes,"ne',
+        "velas,candles\rredes,nets\r",
+    ],
+)
+def test_stray_and_unclosed_quotes_fail_wherever_the_file_is_cut(spark, any_split_size, tmp_path, records):
+    (tmp_path / "export.csv").write_bytes(f"a,b\n{records}".encode())
+    with pytest.raises(JOB_ERRORS, match="out of place"):
+        read_csv(spark, str(tmp_path), TRANSLATION).collect()
+
+
+def test_a_file_whose_lines_end_with_cr_alone_does_not_pass_for_a_header(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b"a,b\rvelas,candles\r")
     with pytest.raises(JOB_ERRORS, match="out of place"):
         read_csv(spark, str(tmp_path), TRANSLATION).collect()
 
 
-def test_a_part_with_other_line_ends_is_not_skipped_silently(spark, tmp_path):
-    (tmp_path / "large.csv").write_bytes(b"a,b\r\nvelas,candles\r\n")
-    (tmp_path / "small.csv").write_bytes(b"a,b\nx,y\n")
-    with pytest.raises(ValueError, match="alike"):
-        read_csv(spark, str(tmp_path), TRANSLATION)
+def test_line_ends_may_be_mixed(spark, any_split_size, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b'a,b\r\nvelas,candles\r\n"1\r\n2\n\n3",""""\n')
+    (tmp_path / "two.csv").write_bytes(b"a,b\nx,y\r\nz,w\n")
+    expected = [("velas", "candles"), ("1\r\n2\n\n3", '"'), ("x", "y"), ("z", "w")]
+    assert tuples_of(read_csv(spark, str(tmp_path), TRANSLATION)) == Counter(expected)
+
+
+@pytest.mark.parametrize(("records", "shuffles"), [("x,y\n", 0), ('x,"y\nz"\n', 1)])
+def test_an_export_is_shuffled_at_most_once(spark, tmp_path, records, shuffles):
+    (tmp_path / "export.csv").write_text(f"a,b\n{records}")
+    assert plan_of(read_csv(spark, str(tmp_path), {LINE_NO: "bigint", **TRANSLATION})).count(" Exchange ") == shuffles
+
+
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        ("date", "2024"),
+        ("date", "2024-01-02 junk"),
+        ("date", "2023-02-29"),
+        ("double", "0.2d"),
+        ("decimal(12,2)", "2.999"),
+        ("timestamp_ntz", "2024-01-02 03"),
+    ],
+)
+def test_a_value_is_never_bent_to_fit_its_type(spark, tmp_path, kind, value):
+    (tmp_path / "export.csv").write_text(f"a\n{value}\n")
+    with pytest.raises(JOB_ERRORS, match="holds a value that is no"):
+        read_csv(spark, str(tmp_path), {"a": kind}).collect()
+
+
+def test_a_time_with_an_offset_is_moved_to_utc(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("a\n2024-01-01 23:30:00-03:00\n2024-01-02T02:30:00Z\n2024-01-02 02:30:00\n")
+    assert tuples_of(read_csv(spark, str(tmp_path), {"a": "timestamp_ntz"})) == {(datetime(2024, 1, 2, 2, 30),): 3}
+
+
+def test_types_are_detected_from_all_values_and_can_be_loaded(warehouse, tmp_path):
+    lines = [
+        f'{BYTE_ORDER_MARK}count,"unit.price",zip,day,"sent\nat",note,none',
+        '1,2.5,"20000",2024-02-29,2024-01-01,"a\nb",',
+        f'-7,{2**63},01037,2024-03-01,2024-01-01 10:00:00,5,""',
+        '"",1e3,30000,,2024-01-02,,',
+    ]
+    (tmp_path / "new.csv").write_text("\n".join(lines), encoding="utf-8")
+    assert tuples_of(detect_types(warehouse, str(tmp_path), ["new.csv"]).drop("table_name")) == Counter(
+        [
+            ("count", 2, "bigint", "bigint", 0),
+            ("unit.price", 3, "double", "double", 0),
+            ("zip", 3, "string", "bigint", 1),
+            ("day", 2, "date", "date", 0),
+            ("sent\nat", 3, "timestamp", "timestamp", 0),
+            ("note", 2, "string", "string", 0),
+            ("none", 0, "string", "string", 0),
+        ]
+    )
+    loaded = read_csv(warehouse.spark, f"{tmp_path}/new.csv", detected_schema(warehouse, "new"))
+    assert (1, 2.5, "20000", date(2024, 2, 29), datetime(2024, 1, 1), "a\nb", None) in tuples_of(loaded)
 
 
 @pytest.mark.parametrize(
@@ -101,6 +167,7 @@ def test_a_part_with_other_line_ends_is_not_skipped_silently(spark, tmp_path):
         ("order_payments", 'o2,1,boleto,1,"2,50"'),
         ("order_payments", 'o2,1,"bol"eto",1,2.00'),
         ("order_payments", 'o2,1,"boleto,1,2.00'),
+        ("sellers", 's2,01037,sao paulo,"SP\ns3,01037,sao paulo,SP'),
         ("customer_pii", ",a,b,c,d,e,f"),
     ],
 )
