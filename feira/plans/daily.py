@@ -25,19 +25,25 @@ REPORT_COLUMNS = (
 
 
 def run_daily(
-    warehouse: Warehouse, landing_dir: str, run_date: date, answers_dir: str | None = None, renamed: Sequence[str] = ()
+    warehouse: Warehouse,
+    landing_dir: str,
+    run_date: date,
+    answers_dir: str | None = None,
+    renamed: Sequence[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
     """Run the whole day's work and return one row per mart, saying whether it was published and why not.
 
     ``landing_dir`` holds the daily CSV exports and, optionally, an opening ``exchange_rates.csv``. The
     table ``rate_payloads`` lies there too, or in ``answers_dir``. Exports that are not named after their
-    tables are listed in ``renamed``, as ``<table>=<file>``.
+    tables are listed in ``renamed``, as ``<table>=<file>``. If ``strict``, an answer without the target
+    currency stops the run.
 
     Nothing is transformed unless every load succeeds. Each step replaces whole tables, so after a stop
     the run is simply started again.
     """
     spark = warehouse.spark
-    rates = partial(_refresh_rates, warehouse, landing_dir, answers_dir or landing_dir, run_date)
+    rates = partial(_refresh_rates, warehouse, landing_dir, answers_dir or landing_dir, run_date, strict)
     run_together(spark, [rates, partial(load_files, warehouse, landing_dir, [*DAILY_FILES, *renamed])])
     build = build_models(warehouse, warehouse.location(Layer.RAW))
 
@@ -51,8 +57,8 @@ def run_daily(
     return warehouse.report("daily_run", lines, REPORT_COLUMNS)
 
 
-def _refresh_rates(warehouse: Warehouse, landing_dir: str, answers_dir: str, run_date: date) -> None:
+def _refresh_rates(warehouse: Warehouse, landing_dir: str, answers_dir: str, run_date: date, strict: bool) -> None:
     spark, path = warehouse.spark, f"{landing_dir}/{HISTORY_FILE}"
     opening = read_csv(spark, path, SCHEMAS["exchange_rates"]) if Files(spark, path).exists(path) else None
     payloads = read_table(spark, answers_dir, "rate_payloads")
-    refresh_raw_rates(RateHistory(warehouse, opening=opening), payloads, refresh_window(run_date))
+    refresh_raw_rates(RateHistory(warehouse, opening=opening, strict=strict), payloads, refresh_window(run_date))

@@ -3,6 +3,7 @@
 An answer is used whole or not at all: one bad day casts doubt on the others.
 """
 
+import uuid
 from datetime import date, timedelta
 from http import HTTPStatus
 from typing import NamedTuple, Self
@@ -52,7 +53,10 @@ OUTCOMES = (USABLE, "not_found", "no_rates", *ERRORS)
 QUOTE_ORDER = ("fetched_at", "payload_id")
 
 _REQUEST = ("payload_id", "fetched_at", "source_currency", "target_currency", "start_date", "end_date", "http_status")
-_END_MARK = "end of body"
+
+# Parsers ignore whatever follows a complete value, so a body goes into an array with an end mark that none can imitate.
+_END_MARK = uuid.uuid4().hex
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def concerning(payloads: DataFrame, days: Days) -> DataFrame:
@@ -81,14 +85,19 @@ def parse_answers(payloads: DataFrame) -> DataFrame:
         "malformed": quotes.isNull() | F.exists(quotes["rate_date"], F.isnull),
         "missing_target": F.exists(quotes["exchange_rate"], F.isnull),
     }
-    # The parser ignores whatever follows a complete value, so the body goes into an array with an end mark.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END_MARK}"]')))
-    is_complete = F.try_variant_get("wrapped", "$[1]", "string") == _END_MARK
+    wrapped = F.when(status == HTTPStatus.OK, F.concat(F.lit("["), "body", F.lit(f', {{"end": "{_END_MARK}"}}]')))
+    is_complete = F.try_variant_get("wrapped", "$[1].end", "string") == _END_MARK
     answer = F.when(is_complete, F.try_variant_get("wrapped", "$[0]", "map<string, variant>"))
+    # A variant can't hold a key twice. Keys other than 'rates' don't matter, so such a body is read for that one alone.
+    unparsed = F.when(F.col("wrapped").isNull(), wrapped)
+    second_try = F.col("second_try")
+    rescued = F.when(F.get(second_try, 1)["end"] == _END_MARK, F.get(second_try, 0)["rates"])
     return (
-        payloads.select(*_REQUEST, F.when(status == HTTPStatus.OK, wrapped).alias("wrapped"))
+        payloads.withColumn("wrapped", F.try_parse_json(wrapped))
+        .withColumn("second_try", F.from_json(unparsed, "array<struct<rates: variant, end: string>>", _STRICT_JSON))
         .withColumn("answer", answer)
-        .withColumns({"is_object": F.isnotnull("answer"), "rates": F.col("answer")["rates"]})
+        .withColumn("rates", F.coalesce(F.col("answer")["rates"], rescued))
+        .withColumn("is_object", F.isnotnull("answer") | F.isnotnull("rates"))
         .withColumn("quotes", F.transform(days, _quote))
         .withColumn("outcome", first_match(outcomes, otherwise=USABLE))
         .select(*_REQUEST, "outcome", F.when(F.col("outcome") == USABLE, quotes).alias("quotes"))

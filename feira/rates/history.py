@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feira.defaults import BACKFILL_FROM, BACKFILL_TO, RUN_DATE
 from feira.functions.numbers import is_finite, or_zero
 from feira.functions.times import day_chunks
-from feira.operators.merging import KEPT, UPDATED, upsert
+from feira.operators.merging import KEPT, UPDATED, keep_last, union_all, upsert
 from feira.rates.answers import (
     BRL_TO_USD,
     ERRORS,
@@ -27,7 +27,7 @@ from feira.rates.answers import (
     quotes_of,
 )
 from feira.rates.planning import CHUNK_DAYS
-from feira.sources.csv_files import LF, read_csv, write_csv
+from feira.sources.csv_files import read_csv, write_csv
 from feira.sources.schemas import LINE_NO, SCHEMAS, file_columns
 from feira.sources.tables import read_optional_table, read_table, spread
 from feira.storage.frames import ddl, small_table
@@ -71,7 +71,7 @@ class RateHistory:
         """The stored rows with their ``line_no``; no rows if there is no history yet."""
         spark, columns, path = self.warehouse.spark, SCHEMAS["exchange_rates"], self._path()
         if path:
-            return read_csv(spark, path, columns, LF)
+            return read_csv(spark, path, columns)
         return small_table(spark, [], ddl(columns)) if self.opening is None else self.opening
 
     def write(self, rows: DataFrame, *tie_breakers: str) -> int:
@@ -169,6 +169,7 @@ def rates_backfill(
     end: date = BACKFILL_TO,
     file_name: str = HISTORY_FILE,
     pair: Pair = BRL_TO_USD,
+    strict: bool = False,
 ) -> DataFrame:
     """Refill a long range of the history, and show for each date whether it was inserted, replaced or kept.
 
@@ -177,7 +178,7 @@ def rates_backfill(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     opening = read_optional_table(spark, data_dir, "exchange_rates") if pair == BRL_TO_USD else None
-    history = RateHistory(warehouse, file_name, opening, pair)
+    history = RateHistory(warehouse, file_name, opening, pair, strict)
     quotes, fetched = history.fetch(read_table(spark, data_dir, "rate_payloads"), Days(start, end))
 
     stored_rate = F.max_by("exchange_rate", LINE_NO)
@@ -200,10 +201,21 @@ def rates_backfill(
 
 
 def rates_upsert_by_pair(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep a history keyed by currency pair and date, with how far the quotes for each day differed."""
+    """Merge the folder's quotes into a history keyed by currency pair and date, with how far each day's differed.
+
+    Every quote ever seen is kept once in ``raw.rate_quotes``. So a later run can bring other answers without
+    losing the earlier ones, an older answer that comes late does not win, and a rerun counts nothing twice.
+    """
+    warehouse = warehouse or Warehouse.trial(spark)
     keys, rate = ["source_currency", "target_currency", "rate_date"], F.col("exchange_rate")
-    stored = read_table(spark, data_dir, "exchange_rates").dropna(subset=keys).where(is_finite(rate))
     quotes = quotes_of(parse_answers(spread(read_table(spark, data_dir, "rate_payloads"))))
+    sides = [quotes.withColumn(LINE_NO, F.lit(None).cast("bigint"))]
+    if (opening := read_optional_table(spark, data_dir, "exchange_rates")) is not None:
+        sides.append(opening.dropna(subset=keys).where(is_finite(rate)))
+    ledger = warehouse.table(Layer.RAW, "rate_quotes")
+    seen = union_all([*sides, ledger.read()]).distinct() if ledger.exists() else union_all(sides)
+
+    # Opening rows have no fetch, and null sorts first, so any answer beats them.
     revisions = {"quote_count": F.count("*"), "lowest_rate": F.min(rate), "highest_rate": F.max(rate)}
-    merged = upsert(stored, quotes, keys, MERGE_ORDER, **revisions).select(*keys, rate, *revisions)
-    return (warehouse or Warehouse.trial(spark)).publish(Layer.MARTS, "exchange_rates_by_pair", merged)
+    merged = keep_last(ledger.read(ledger.replace(seen)), keys, MERGE_ORDER, **revisions)
+    return warehouse.publish(Layer.MARTS, "exchange_rates_by_pair", merged.select(*keys, rate, *revisions))

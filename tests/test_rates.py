@@ -13,6 +13,7 @@ from feira.rates.history import (
     rates_backfill,
     rates_daily_refresh,
     rates_first_load,
+    rates_upsert_by_pair,
     refresh_window,
 )
 from feira.storage.warehouse import Layer
@@ -35,9 +36,24 @@ def test_the_window_is_the_last_week_unless_both_ends_are_given():
     assert refresh_window(day(31), day(1), day(2)) == (day(1), day(2))
 
 
+def test_the_history_by_pair_merges_with_itself_and_counts_a_rerun_once(spark, warehouse, tmp_path):
+    first = [payload(1, {day(2): 0.15}, "EUR"), payload(2, {day(2): 0.2})]
+    second = [payload(3, {day(2): 0.3, day(3): 0.4}, fetched_at=datetime(2024, 12, 4))]
+    opening = [rate(1, day(2), 0.1)]
+    rates_upsert_by_pair(spark, write_tables(tmp_path / "1", rate_payloads=first, exchange_rates=opening), warehouse)
+    next_day = write_tables(tmp_path / "2", rate_payloads=second, exchange_rates=opening)
+    for _ in range(2):
+        assert tuples_of(rates_upsert_by_pair(spark, next_day, warehouse).drop("source_currency")) == Counter(
+            [("EUR", day(2), 0.15, 1, 0.15, 0.15), ("USD", day(2), 0.2, 3, 0.1, 0.3), ("USD", day(3), 0.4, 1, 0.4, 0.4)]
+        )
+
+
 def test_every_shape_of_body_gets_its_outcome(spark, tmp_path):
     outcomes = {
         ' {"x": [{}], "rates": {"2024-12-24": {"EUR": "?", "USD": 1e-3}}}\n': "ok",
+        '{"base": "BRL", "base": "BRL", "rates": {"2024-12-24": {"USD": 1}}}': "ok",
+        '{"base": "BRL", "base": "BRL", "rates": {"2024-12-24": {"USD": 1}}': "malformed",
+        '{"rates": {"2024-12-24": {"USD": 1}}}, "end of body"] junk': "malformed",
         '{"rates": {"2024-12-24": {"USD": 1}}} {}': "malformed",
         '{"rates": {"2024-12-24": {"USD": 1}}}, 1': "malformed",
         "{'rates': {'2024-12-24': {'USD': 1}}}": "malformed",
