@@ -1,24 +1,24 @@
 """Working out which customer ids belong together: by shared contact data, or by name and address."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.columns import named
+from feira.functions.columns import all_of, named
 from feira.functions.text import email_address, plain_words, trimmed, unless_empty
 from feira.operators.components import component_roots
 from feira.operators.joins import lookup
-from feira.operators.similarity import one_typo_links
+from feira.operators.similarity import one_typo_groups
 from feira.sources.tables import read_table, spread
 from feira.storage.frames import materialize
 
 # An e-mail or phone with more holders than this is a placeholder, such as a shop's own number.
 MAX_HOLDERS = 100
 
-# A mobile number has 11 digits with its area code; formats differ in what stands before them.
-PHONE_DIGITS = 11
+# What may be dialled before the 10 or 11 digits of area code and subscriber number.
+DIALLING_PREFIX = r"^0*(?:55)?0?(?=[0-9]{10,11}$)"
 
-# In an address reduced to plain words, the state and zip prefix that end its postal part.
-STATE_AND_ZIP = r" [a-z]{2} [0-9]{4,5}\b"
+# The postal part of an address ends with its last " - state, zip prefix"; coordinates and delivery notes may follow.
+POSTAL_ADDRESS = r"(?sU)\A(.*-\s*+(\p{L}{2}\s*+,\s*+[0-9]{4,5}))(?![0-9])"
 
 SPELLING = ["name", "address", "district"]
 
@@ -44,6 +44,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str, max_holders:
     roots = component_roots(anchored.select("email_anchor", "phone_anchor"))
     nodes = anchored.select("customer_id", F.coalesce("email_anchor", "phone_anchor", "customer_id").alias("node"))
     members = lookup(nodes, roots, "node").select("customer_id", F.coalesce("root", "node").alias("cluster_id"))
+    members, _ = materialize(members)
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(members, sizes, "cluster_id", match_nulls=True).select("customer_id", "cluster_id", "cluster_size")
 
@@ -51,55 +52,79 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str, max_holders:
 def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records that are probably the same person, although they share neither e-mail nor phone.
 
-    Names and addresses are compared without case, accents and punctuation, and without the
-    coordinates or delivery notes that follow the zip prefix. Two records with the same zip prefix
-    match if one of the two is equal and the other at most one typo apart. Each record is held against
-    the smallest customer id that it matches, not against all of them, so a crowd of copies gives one
-    row each. ``similarity`` runs from 0 to 1.
+    Names and whole postal addresses are compared without case, accents and punctuation. Two records with the
+    same state and zip prefix match if one of the two is equal and the other at most one typo apart. Records that
+    all match each other form a group, and within each of its groups a record is paired with the first earlier one
+    that shares no contact data with it. So every record that has such a match gets one, and a crowd of copies
+    gives one row each. ``similarity`` runs from 0 to 1.
     """
     records, _ = materialize(_comparable_records(spread(read_table(spark, data_dir, "customer_pii"))))
     records = records.where("name != '' AND address != ''")
+    pairs = _first_strangers(_matching_groups(records))
 
-    shares_contact = (F.col("email") == F.col("match.email")) | (F.col("phone") == F.col("match.phone"))
-    name_edits, address_edits = (F.levenshtein(text, f"match.{text}", 2) for text in ("name", "address"))
+    texts = records.select("customer_id", "name", "address")
+    matched = texts.toDF(*(f"matched_{column}" for column in texts.columns))
+    name_edits, address_edits = (F.levenshtein(text, f"matched_{text}", 2) for text in ("name", "address"))
     similarity = 1 - (name_edits + address_edits) / (F.length("name") + F.length("address"))
     return (
-        lookup(records, _first_matches(records), SPELLING, "inner")
-        .where((F.col("customer_id") != F.col("match.customer_id")) & ~shares_contact.eqNullSafe(True))
-        .select(
-            "customer_id",
-            F.col("match.customer_id").alias("matched_customer_id"),
-            *named(name_edits=name_edits, address_edits=address_edits, similarity=similarity),
-        )
+        lookup(lookup(pairs, matched, "matched_customer_id", "inner"), texts, "customer_id", "inner")
+        .select(*pairs.columns, *named(name_edits=name_edits, address_edits=address_edits, similarity=similarity))
+        .where("name_edits >= 0 AND address_edits >= 0")
     )
 
 
-def _first_matches(records: DataFrame) -> DataFrame:
-    """For each spelling, as ``match``, the first record that has it or one a typo away."""
-    first = F.min(F.struct("customer_id", "email", "phone")).alias("first")
-    spellings, _ = materialize(records.groupBy(SPELLING).agg(first).select(*SPELLING, "first.*"))
-
+def _matching_groups(records: DataFrame) -> DataFrame:
+    """The ``record``s of each ``group``: those with one spelling, or with spellings that are a typo apart."""
+    spellings, _ = materialize(records.groupBy(SPELLING).agg(*named(spelling=F.min("customer_id"), uses=F.count("*"))))
     # Each spelling is searched twice: by its name within its address, and by its address within name and district.
     both_ways = F.stack(F.lit(2), "address", "name", F.concat_ws("@", "name", "district"), "address")
-    searches = spellings.select("customer_id", both_ways.alias("same", "similar"))
-    links = one_typo_links(searches, "same", "similar", "customer_id")
-    first_links = links.groupBy("customer_id").agg(F.min("linked").alias("linked"))
+    typos = one_typo_groups(spellings.select("spelling", both_ways.alias("same", "similar")), "same", "similar", "spelling")
+    groups = typos.union(spellings.where("uses > 1").select("spelling", F.xxhash64("spelling")))
+    members = lookup(lookup(records, spellings, SPELLING, "inner"), groups, "spelling", "inner")
+    return materialize(members.select("group", F.struct("customer_id", "email", "phone").alias("record")))[0]
+
+
+def _first_strangers(members: DataFrame) -> DataFrame:
+    """Pair each record with the first of its group that has neither its e-mail nor its phone.
+
+    Five records of a group are enough to find that one for everybody. Whoever shares the first record's e-mail
+    takes the first with another e-mail or, on sharing that one's phone, the first that avoids both; and likewise
+    with the roles swapped.
+    """
 
-    originals = spellings.select(F.col("customer_id").alias("linked"), F.struct("*").alias("original"))
-    typos, _ = materialize(lookup(first_links, originals, "linked", "inner"))
-    match = F.coalesce("original", F.struct(*spellings.columns)).alias("match")
-    return spellings.join(typos, "customer_id", "left").select(*SPELLING, match)
+    def differs(contact: str, other: Column) -> Column:
+        return ~(F.col("record")[contact] == other[contact]).eqNullSafe(True)
+
+    def first_avoiding(**contacts: str) -> Column:
+        return F.min(F.when(all_of(differs(contact, F.col(of)) for contact, of in contacts.items()), F.col("record")))
+
+    steps = [
+        {"first": F.min("record")},
+        {"other_email": first_avoiding(email="first"), "other_phone": first_avoiding(phone="first")},
+        {
+            "then_other_phone": first_avoiding(email="first", phone="other_email"),
+            "then_other_email": first_avoiding(phone="first", email="other_phone"),
+        },
+    ]
+    known, witnesses = members, []
+    for step in steps:
+        found, _ = materialize(known.groupBy("group", *witnesses).agg(*named(**step)))
+        known, witnesses = lookup(members, found, "group", "inner"), [*witnesses, *step]
+    strangers = F.filter(F.array(*witnesses), lambda other: differs("email", other) & differs("phone", other))
+    pairs = known.select("record.customer_id", F.array_min(strangers["customer_id"]).alias("matched_customer_id"))
+    return pairs.where("matched_customer_id < customer_id").distinct()
 
 
 def _comparable_records(customer_pii: DataFrame) -> DataFrame:
-    words = plain_words(F.regexp_replace("home_address", r"(?s)\(Lat:.*?\)", ""))
-    records = customer_pii.select(
+    written = F.regexp_replace("home_address", r"\(Lat:[^()]*+\)", "")
+    postal, district = (F.regexp_extract(written, POSTAL_ADDRESS, part) for part in (1, 2))
+    return customer_pii.select(
         "customer_id",
         *named(
             name=plain_words("real_name"),
-            address=F.regexp_replace(words, f"({STATE_AND_ZIP}).*", "$1"),
+            address=plain_words(F.coalesce(unless_empty(postal), written)),
+            district=plain_words(district),
             email=unless_empty(email_address("email")),
-            phone=unless_empty(F.right(F.regexp_replace("phone_number", "[^0-9]", ""), F.lit(PHONE_DIGITS))),
+            phone=unless_empty(F.regexp_replace(F.regexp_replace("phone_number", "[^0-9]", ""), DIALLING_PREFIX, "")),
         ),
     )
-    return records.withColumn("district", F.regexp_extract("address", STATE_AND_ZIP, 0))

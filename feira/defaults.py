@@ -1,4 +1,4 @@
-"""Business dates that jobs fall back on when the caller names none.
+"""Business dates and values that jobs fall back on when the caller names none.
 
 They are fixed rather than read from the clock, so that a job called twice on the same tables gives
 the same answer. Scheduled runs pass their own dates.
@@ -12,6 +12,9 @@ RUN_DATE = date(2024, 12, 31)
 AS_OF = datetime(2025, 1, 1)
 AS_OF_DAY = AS_OF.date()
 
+# What the shop enters for customers who give no e-mail. These addresses stand for nobody.
+PLACEHOLDER_EMAILS = ("sem.email@loja.example",)
+
 # The stretch of the rate history that a backfill refills.
 BACKFILL_FROM, BACKFILL_TO = date(2023, 6, 1), date(2024, 3, 31)
 

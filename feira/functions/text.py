@@ -1,5 +1,7 @@
 """Cleaning and standardising text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,6 +67,12 @@ def email_address(text: ColumnLike) -> Column:
     return F.lower(trimmed(text))
 
 
+def personal_email(text: ColumnLike, placeholders: Iterable[str]) -> Column:
+    """The cleaned e-mail if it names a person; null if it is empty or a placeholder."""
+    email = email_address(text)
+    return F.when(~email.isin("", *(placeholder.strip(WHITE_SPACE).lower() for placeholder in placeholders)), email)
+
+
 def padded_zip(prefix: ColumnLike) -> Column:
     """Give back the leading zeros that a zip prefix lost when some tool took it for a number."""
     prefix = as_column(prefix)

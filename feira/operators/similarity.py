@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
@@ -49,28 +49,34 @@ def nearest_text(probes: DataFrame, known: DataFrame, keys: Sequence[str], text:
     )
 
 
-def one_typo_links(rows: DataFrame, same: str, similar: str, label: str) -> DataFrame:
-    """Link rows that agree in ``same`` and are one typo apart in ``similar``.
+def one_typo_groups(rows: DataFrame, same: str, similar: str, label: str) -> DataFrame:
+    """Gather rows that agree in ``same`` and are one typo apart in ``similar``: each ``label`` with its ``group``s.
 
-    A typo adds, drops, replaces or moves one character; two texts that close become equal once each
-    loses at most one character. Rows are grouped by those shortened forms, and each is linked to the
-    smallest ``label`` of its group (returned as ``linked``), so a row costs one key per character.
-    Rows and forms that have no twin are ruled out by their hashes first.
+    A typo adds, drops, replaces or moves one character; two texts that close become equal once each loses at
+    most one character. A group is the 64-bit hash of such a shortened form that several rows have. The hash is an
+    XOR over characters and their places, so each form follows from the next in constant time and none is ever
+    spelled out: the cost is linear in the length of a text.
     """
-    place, form = F.col("place"), [same, "shortened"]
-    # Dropping either half of a double letter gives the same form, so only the second is dropped.
-    ends_run = F.substr(similar, place + 1, F.lit(1)) != F.substr(similar, place + 2, F.lit(1))
+    place, letters = F.col("place"), F.col("letters")
     blocks = rows.withColumn("block", F.xxhash64(same))
-    forms = (
+    by_place = F.transform(letters, lambda letter, at: F.xxhash64(letter, at))
+    whole = F.aggregate(by_place, F.col("block"), lambda hashed, more: hashed.bitwiseXOR(more))
+    # Dropping one place earlier puts the following character, if there is any, in this one's place.
+    moved_up = F.when(place + 1 < F.size(letters), F.xxhash64(letters[place + 1], place)).otherwise(0)
+    change = F.when(place < F.size(letters), F.xxhash64(letters[place], place).bitwiseXOR(moved_up))
+    from_end = Window.partitionBy(label, "block").orderBy(place.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    forms, _ = materialize(
         lookup(blocks, repeated_hashes(blocks, "block"), "block", "semi")
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(similar))))
-        .where(ends_run | (place == F.length(similar)))
-        .select(label, same, F.concat(F.left(similar, place), F.substr(similar, place + 2)).alias("shortened"))
-        .withColumn("form_hash", F.xxhash64(*form))
+        .repartition(label, "block")
+        .withColumn("letters", F.array_remove(F.split(similar, ""), ""))
+        .withColumn("whole", whole)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size(letters))))
+        .select(label, "block", "place", F.coalesce(change, "whole").alias("change"))
+        .select(label, "block", F.bit_xor("change").over(from_end).alias("group"))
+        .distinct()
+        .drop("block")
     )
-    forms, _ = materialize(lookup(forms, repeated_hashes(forms, "form_hash"), "form_hash", "semi"))
-    smallest = forms.groupBy(form).agg(F.min(label).alias("linked"))
-    return lookup(forms, smallest, form, "inner").where(F.col("linked") != F.col(label)).select(label, "linked")
+    return lookup(forms, repeated_hashes(forms, "group"), "group", "semi")
 
 
 def _placements(max_edits: int) -> list[tuple[int, int, int]]:

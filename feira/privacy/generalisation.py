@@ -1,11 +1,14 @@
 """Publishing where customers live no more precisely than a crowd can hide."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.defaults import PLACEHOLDER_EMAILS
 from feira.functions.columns import named
 from feira.functions.hashing import pseudonym
-from feira.functions.text import folded, padded_zip, state_code, unless_empty
+from feira.functions.text import folded, padded_zip, personal_email, state_code, unless_empty
 from feira.models.entities import Shop
 from feira.operators.joins import lookup
 from feira.operators.merging import union_all
@@ -17,13 +20,18 @@ PLACE_LEVELS = {"zip": ("state", "city", "zip_prefix"), "city": ("state", "city"
 
 
 def customers_k_anonymous(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, min_people: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    min_people: int = 10,
+    placeholders: Sequence[str] = PLACEHOLDER_EMAILS,
 ) -> DataFrame:
     """Publish each customer's place at the finest level that at least ``min_people`` people are published under.
 
-    People are counted rather than customer ids, since one loyal buyer has many ids. Whoever got a
-    finer level no longer counts towards a coarser one, so the leftovers of a city are a crowd
-    themselves. Customers who fit no level get no place at all.
+    People are told apart by e-mail, since one loyal buyer has many ids. Ids without an e-mail of their own
+    could all be one person, so they hide in a crowd but never count towards it. Whoever got a finer level no
+    longer counts towards a coarser one, so the leftovers of a city are a crowd themselves. Customers who
+    fit no level get no place at all.
     """
     shop = Shop(spark, data_dir)
     residents = shop.table("raw_customers").join(shop.people(), "customer_id", "left")
@@ -32,7 +40,7 @@ def customers_k_anonymous(
         city=unless_empty(folded("customer_city")),
         zip_prefix=unless_empty(padded_zip("customer_zip_code_prefix")),
     )
-    person = F.coalesce(pseudonym("email"), "customer_id").alias("person")
+    person = pseudonym(personal_email("email", placeholders)).alias("person")
     unplaced, _ = materialize(residents.select("customer_id", person, *place))
 
     parts = []

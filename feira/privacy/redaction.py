@@ -11,11 +11,18 @@ from feira.storage.warehouse import Layer, Warehouse
 
 _IN_ADDRESS = r"\p{L}\p{M}\p{N}._%+\-"
 
-# What is hidden, in this order. The look-behind keeps the search linear in the length of a word.
-# A phone is any run of 10 to 15 digits with separators, which errs on the side of hiding.
+_GAP = r"[\p{Zs}\t.\p{Pd}]{0,3}"
+_COUNTRY = rf"(?:\+{_GAP}[0-9]{{1,3}}|55){_GAP}"
+# Two bare digits are no area code if they end a date or a time.
+_AREA = rf"(?:\({_GAP}0?[0-9]{{2}}{_GAP}\)|(?<![0-9][:/.\-])0?[0-9]{{2}}){_GAP}"
+_SUBSCRIBER = rf"(?:9{_GAP})?[0-9]{{4,5}}{_GAP}[0-9]{{4}}(?![0-9])"
+_TWO_YEARS = rf"(?:19|20)[0-9]{{2}}{_GAP}(?:19|20)[0-9]{{2}}(?![0-9])"
+
+# What is hidden, in this order. The look-behinds keep the search linear in the length of a word. A phone is a
+# subscriber number with or without area and country code, or, erring on the side of hiding, any ten digits in a row.
 CONTACT_PATTERNS = {
     "email": rf"(?<![{_IN_ADDRESS}])[{_IN_ADDRESS}]++@[{_IN_ADDRESS}@]++",
-    "phone": r"\+?\(?[0-9](?:[ ().\-]{0,2}[0-9]){9,14}",
+    "phone": rf"(?<![0-9])(?=[0-9+(])(?!{_TWO_YEARS})(?:(?:(?:{_COUNTRY})?{_AREA})?{_SUBSCRIBER}|\+?[0-9]{{10,}}+)",
 }
 
 

@@ -1,13 +1,14 @@
 """Keeping contact data no longer than there is a reason to."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.customers.identity import MAX_HOLDERS
-from feira.defaults import AS_OF_DAY
+from feira.defaults import AS_OF_DAY, PLACEHOLDER_EMAILS
 from feira.functions.columns import named
+from feira.functions.text import personal_email
 from feira.functions.times import day_of
 from feira.models import staging
 from feira.models.entities import Shop
@@ -16,26 +17,27 @@ from feira.storage.warehouse import CONTACT_COLUMNS, Layer, Warehouse
 
 
 def crm_contact_retention(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = AS_OF_DAY, days: int = 365
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date = AS_OF_DAY,
+    days: int = 365,
+    placeholders: Sequence[str] = PLACEHOLDER_EMAILS,
 ) -> DataFrame:
     """Publish the marketing mart without the contact data of people who have not ordered in the last ``days``.
 
-    An order under any of a person's customer ids keeps all of them, but a placeholder e-mail keeps
-    nobody else's. Erased rows keep their id, city and state, so that orders still join.
+    An order under any of a person's customer ids keeps all of them, however many they are, but an e-mail
+    among the ``placeholders`` keeps nobody else's. Erased rows keep their id, city and state, so that orders still join.
     """
     shop = Shop(spark, data_dir)
     customers = staging.customer_pii(shop.table("customer_pii"))
     dated = customers.join(shop.last_purchases(), "customer_id", "left")
-    people = (
-        dated.where(F.col("email") != "")
-        .groupBy("email")
-        .agg(*named(last_of_person=F.max("last_purchase"), holders=F.count("*")))
-        .where(F.col("holders").between(2, MAX_HOLDERS))
-    )
+    dated = dated.withColumn("person", personal_email("email", placeholders))
+    people = dated.groupBy("person").agg(F.max("last_purchase").alias("last_of_person"))
     last_active = day_of(F.coalesce("last_of_person", "last_purchase"))
     is_current = F.coalesce(last_active >= as_of - timedelta(days), F.lit(False))
     rows = (
-        lookup(dated, people, "email")
+        lookup(dated, people, "person")
         .select(*customers.columns, *named(last_active=last_active, erased=~is_current))
         .withColumns({column: F.when(~F.col("erased"), F.col(column)) for column in CONTACT_COLUMNS})
     )

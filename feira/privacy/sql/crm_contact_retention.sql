@@ -9,7 +9,7 @@ WITH customers AS (
     FROM customers
 ), judged AS (
     SELECT *,
-        CASE WHEN email <> '' AND count(*) OVER person <= 100 THEN max(own_day) OVER person
+        CASE WHEN email NOT IN ('', 'sem.email@loja.example') THEN max(own_day) OVER person
             ELSE own_day END AS last_active,
         last_active IS NULL OR last_active < DATE '2025-01-01' - 365 AS erased
     FROM dated WINDOW person AS (PARTITION BY email)

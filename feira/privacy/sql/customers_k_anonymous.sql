@@ -1,8 +1,8 @@
 -- Each customer's place at the finest level under which at least ten people are published.
 WITH residents AS (
     SELECT customer_id,
-        coalesce('e' || nullif(lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), ''),
-            'c' || customer_id) AS person,
+        nullif(nullif(lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), ''),
+            'sem.email@loja.example') AS person,
         nullif(upper(regexp_replace(customer_state, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')), '') AS state,
         nullif(lower(strip_accents(regexp_replace(customer_city, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'))),
             '') AS city,

@@ -1,5 +1,6 @@
 """Customer files, identities and privacy. All names, addresses, contact data and secrets are made up for the tests."""
 
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from feira.customers.addresses import CUSTOMER_FILE, customer_address_enrich
 from feira.customers.crm import AUDIENCE_FILE, crm_winback_audience
 from feira.customers.identity import customer_fuzzy_match, customer_identity_clusters
+from feira.defaults import PLACEHOLDER_EMAILS
 from feira.functions.hashing import hmac_pads
-from feira.models.entities import Shop
+from feira.models import staging
+from feira.models.entities import COMMENTS, Shop
 from feira.privacy.generalisation import customers_k_anonymous
 from feira.privacy.pseudonyms import customers_keyed_pseudonyms, with_keyed_pseudonyms
-from feira.privacy.redaction import redact_comments
+from feira.privacy.redaction import redact_comments, reviews_redacted
 from feira.privacy.retention import crm_contact_retention
 from feira.sources.csv_files import BYTE_ORDER_MARK
 from feira.sources.tables import read_table
@@ -75,7 +78,40 @@ def test_fuzzy_matches_tolerate_typos_but_not_neighbours_or_namesakes(spark, tmp
     rows.append(rows[0] | {"customer_id": "h known by e-mail", "phone_number": None})
     matches = customer_fuzzy_match(spark, write_tables(tmp_path, customer_pii=rows)).drop("similarity")
     edits = {"b respelled": (0, 0), "c name typo": (2, 0), "d street typo": (0, 1)}
-    assert tuples_of(matches) == Counter((key, "a original", *edits[key]) for key in edits)
+    expected = [(key, "a original", *edits[key]) for key in edits] + [("h known by e-mail", "b respelled", 0, 0)]
+    assert tuples_of(matches) == Counter(expected)
+
+
+def test_fuzzy_matching_reads_whole_addresses_and_looks_past_known_partners(spark, tmp_path):
+    def record(key: str, name: str, street: str = "Rua Um, 1", place: str = "Manaus - AM, 69000", **contact) -> dict:
+        return customer(key, real_name=name, home_address=f"{street}, {place}", **{"phone_number": None} | contact)
+
+    long_street = "Rua " + "abcdefghij" * 5000
+    rows = [
+        record("flat 1", "Jose Silva", "Rua Um, 10, ap 1201"),
+        record("flat 2", "Jose Silva", "Rua Um, 10, ap 1201", "Pelotas - RS, 96000"),
+        record("trio a", "Xarla Dias", email="carla@x.test"),
+        record("trio b", "Carla Diaz"),
+        record("trio c", "Carla Dias", email="carla@x.test"),
+        record("landline 1", "Bento Reis", phone_number="+55 (11) 3000-0001"),
+        record("landline 2", "Bento Reis", phone_number="(11) 3000-0001"),
+        record("long 1", "Lia Luz", long_street),
+        record("long 2", "Lia Luz", long_street + "k"),
+    ]
+    draw = random.Random(1)
+    crowd = [
+        record(f"crowd {n:03}", "Rui Paz", email=draw.choice([None, *"aab"]), phone_number=draw.choice([None, *"1123"]))
+        for n in range(200)
+    ]
+
+    def are_strangers(one: dict, other: dict) -> bool:
+        return all(one[contact] is None or one[contact] != other[contact] for contact in ("email", "phone_number"))
+
+    expected = [("trio c", "trio b"), ("long 2", "long 1")]
+    for place, own in enumerate(crowd):
+        expected += [(own["customer_id"], first["customer_id"]) for first in crowd[:place] if are_strangers(own, first)][:1]
+    matches = customer_fuzzy_match(spark, write_tables(tmp_path, customer_pii=rows + crowd))
+    assert tuples_of(matches.select("customer_id", "matched_customer_id")) == Counter(expected)
 
 
 def test_fuzzy_matching_finds_people_again_once_their_contact_data_is_hidden(spark, sample, tmp_path):
@@ -115,12 +151,45 @@ def test_redaction_reads_whole_messages(spark):
     assert [(row.emails_hidden, row.phones_hidden) for row in redacted] == [(1, 1), (0, 2), (0, 0), (1, 0)]
 
 
+def test_phones_are_hidden_whole_while_dates_and_times_survive(spark):
+    phones = ["99876-5432", "3000 0001", "(11) 99876 - 5432", "11\xa099876\xa05432", "+55 11 9 9876.5432", "0" * 30]
+    harmless = ["2024-03-05 14:30", "05/03/2024 14:30:59", "safra 2023-2024", "CEP 01037-010", "R$ 12.345,67"]
+    messages = {f"ligue {phone}, ok?": "ligue [phone], ok?" for phone in phones} | {text: text for text in harmless}
+    messages |= {"11998765432 11912345678": "[phone] [phone]", "2024-03-05 14:30 99876-5432": "2024-03-05 14:30 [phone]"}
+    reviews = [review(number, review_comment_message=message) for number, message in enumerate(messages)]
+    redacted = redact_comments(raw_rows(spark, "order_reviews", reviews)).orderBy("line_no").collect()
+    assert [row.review_comment_message for row in redacted] == list(messages.values())
+
+
+def test_the_redacted_mart_differs_from_the_review_mart_only_where_it_hides(spark, data_dir):
+    redacted, plain = reviews_redacted(spark, data_dir), staging.order_reviews(read_table(spark, data_dir, "order_reviews"))
+    assert tuples_of(redacted.select(*plain.columns).drop(*COMMENTS)) == tuples_of(plain.drop(*COMMENTS))
+    assert tuples_of(redacted.where("emails_hidden + phones_hidden = 0").select(*plain.columns)) <= tuples_of(plain)
+    assert redacted.where(F.concat_ws(" ", *COMMENTS).rlike(r"\w@\w|9[0-9]{4}[- ]?[0-9]{4}")).isEmpty()
+
+
+def test_ids_without_an_e_mail_make_no_crowd(spark, tmp_path):
+    place = {"customer_zip_code_prefix": "01037", "customer_city": "São Paulo", "customer_state": "SP"}
+    customers = [customer(str(n), email=[None, " ", PLACEHOLDER_EMAILS[0], "ana@x.test"][n % 4]) for n in range(40)]
+    residents = [place | {"customer_id": row["customer_id"]} for row in customers]
+    data_dir = write_tables(tmp_path, customer_pii=customers, raw_customers=residents)
+    assert tuples_of(customers_k_anonymous(spark, data_dir, min_people=2).select("place_level")) == {("none",): 40}
+
+
+def test_a_loyal_buyer_keeps_any_number_of_records_but_a_placeholder_only_its_own(spark, tmp_path):
+    customers = [customer(f"loyal {n}", email="ana@x.test") for n in range(10_000)]
+    customers += [customer(f"unknown {n}", email=PLACEHOLDER_EMAILS[0]) for n in range(3)]
+    orders = [order("o1", customer_id="loyal 7"), order("o2", customer_id="unknown 0")]
+    retained = crm_contact_retention(spark, write_tables(tmp_path, customer_pii=customers, raw_orders=orders))
+    assert tuples_of(retained.where("erased").select("customer_id")) == Counter([("unknown 1",), ("unknown 2",)])
+
+
 def test_every_published_place_is_shared_by_enough_people(spark, sample):
     places = customers_k_anonymous(spark, sample, min_people=3).where("place_level != 'none'")
     crowds = (
         places.join(Shop(spark, sample).people(), "customer_id", "left")
         .groupBy("place_level", "state", "city", "zip_prefix")
-        .agg(F.count_distinct(F.coalesce("email", "customer_id")).alias("people"))
+        .agg(F.count_distinct("email").alias("people"))
         .collect()
     )
     assert {crowd.place_level for crowd in crowds} == {"zip", "city", "state"}

@@ -18,7 +18,7 @@ from feira.operators.joins import lookup
 from feira.operators.medians import MAX_VALUES, exact_medians
 from feira.operators.merging import keep_last, upsert
 from feira.operators.ranking import count_below, number_rows
-from feira.operators.similarity import nearest_text, one_typo_links
+from feira.operators.similarity import nearest_text, one_typo_groups
 from feira.storage.frames import small_table
 from tests.support import tuples_of
 
@@ -162,10 +162,10 @@ def test_each_row_is_linked_to_the_first_row_one_typo_away(spark, draw):
     def forms(text: str) -> set[str]:
         return {text[:place] + text[place + 1 :] for place in range(len(text) + 1)}
 
-    firsts = {label: min(n for n, k, t in rows if k == key and forms(t) & forms(text)) for label, key, text in rows}
-    links = one_typo_links(small_table(spark, rows, "label int, key string, text string"), "key", "text", "label")
-    expected = [(label, first) for label, first in firsts.items() if first != label]
-    assert tuples_of(links.groupBy("label").min("linked")) == Counter(expected)
+    groups = one_typo_groups(small_table(spark, rows, "label int, key string, text string"), "key", "text", "label")
+    members = groups.groupBy("group").agg(F.collect_list("label").alias("labels")).collect()
+    found = {(one, other) for group in members for one in group.labels for other in group.labels if one < other}
+    assert found == {(m, n) for m, k, t in rows for n, key, text in rows if m < n and k == key and forms(t) & forms(text)}
 
 
 def test_row_changes_with_nulls_repeats_and_a_new_column(spark):
