@@ -1,18 +1,22 @@
 """Turning counts on some days into counts on every day."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_days(days: DataFrame, day: str, zeros: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def fill_days(
+    days: DataFrame, day: str, zeros: Sequence[str], keys: Sequence[str] = (), until: date | None = None
+) -> DataFrame:
     """Add the days that are missing between a group's first and last, with 0 in the columns ``zeros``.
 
-    ``days`` has one row per group and day, so the calendar bounds the window.
+    A group that ends before ``until`` is filled up to that day. ``days`` has one row per group and day,
+    so the calendar bounds the window.
     """
     next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
-    stretches = days.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
+    stretches = days.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), F.greatest(day, F.lit(until))))
     is_given = F.col("_day") == F.col(day)
     return stretches.withColumn("_day", F.explode(F.sequence(day, "_until"))).select(
         *keys, F.col("_day").alias(day), *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in zeros)

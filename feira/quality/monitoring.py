@@ -1,11 +1,11 @@
 """Cheap signs that a load went wrong: stale sources, odd volumes, and columns that lost their values."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feira.defaults import AS_OF
+from feira.defaults import AS_OF, AS_OF_DAY
 from feira.functions.columns import first_match, named
 from feira.functions.numbers import distinct_sketch
 from feira.functions.times import DAY, SECOND, as_instant, day_of, elapsed, parsed_time, time_literal
@@ -54,11 +54,14 @@ def source_freshness(
     )
 
 
-def daily_volume_anomalies(spark: SparkSession, data_dir: str, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+def daily_volume_anomalies(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF_DAY, weeks: int = 4, factor: float = 1.5
+) -> DataFrame:
     """The rows of each source and day, against the median of that weekday in the ``weeks`` before.
 
     A day is a 'drop' or a 'spike' if it is off by more than ``factor`` and by more than chance. That
-    finds a file that was lost or loaded twice, long after the source looks fresh again.
+    finds a file that was lost or loaded twice, long after the source looks fresh again. Every day before
+    ``as_of`` gets a row, also after a source has fallen silent.
     """
     days = union_all(
         times.select(*named(table_name=F.lit(table), row_date=day_of("row_time")))
@@ -75,7 +78,7 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str, weeks: int = 4, f
         "spike": is_significant & (found > usual * factor),
     }
     return (
-        fill_days(counts, "row_date", zeros=["row_count"], keys=["table_name"])
+        fill_days(counts, "row_date", zeros=["row_count"], keys=["table_name"], until=as_of - DAY)
         .withColumn("usual_rows", F.percentile(found, 0.5).over(same_weekdays))
         .withColumn("verdict", first_match(verdicts, otherwise="normal"))
     )

@@ -9,7 +9,9 @@ WITH times AS (
 ), counts AS (
     SELECT table_name, row_date, count(*) AS found FROM times WHERE row_date IS NOT NULL GROUP BY ALL
 ), calendar AS (
-    SELECT table_name, unnest(generate_series(min(row_date), max(row_date), INTERVAL 1 DAY))::DATE AS row_date
+    SELECT table_name,
+        unnest(generate_series(min(row_date), greatest(max(row_date), DATE '2024-12-31'), INTERVAL 1 DAY))::DATE
+            AS row_date
     FROM counts GROUP BY table_name
 ), days AS (
     SELECT table_name, row_date, coalesce(found, 0) AS row_count,
@@ -21,7 +23,7 @@ WITH times AS (
 SELECT *,
     CASE WHEN usual_rows IS NULL THEN 'no_history'
         WHEN abs(row_count - usual_rows) <= 4 * sqrt(usual_rows + 1) THEN 'normal'
-        WHEN 2 * row_count < usual_rows THEN 'drop'
-        WHEN row_count > 2 * usual_rows THEN 'spike'
+        WHEN 1.5 * row_count < usual_rows THEN 'drop'
+        WHEN row_count > 1.5 * usual_rows THEN 'spike'
         ELSE 'normal' END AS verdict
 FROM days

@@ -86,11 +86,11 @@ def test_the_quarantine_keeps_raw_values_and_is_replaced_by_a_rerun(spark, sound
     assert (quarantine.read().count(), clean.read().count()) == (0, 3)
 
 
-def test_a_lost_day_and_a_tripled_day_stand_out_but_quiet_sundays_do_not(spark, tmp_path):
-    days = [datetime(2024, 1, 1) + timedelta(offset) for offset in range(42)]
-    lost, tripled = days[30], days[32]
-    volumes = {day: 5 if day.isoweekday() == 7 else 50 for day in days} | {lost: 0, tripled: 150}
+def test_lost_days_and_a_doubled_day_stand_out_but_quiet_sundays_do_not(spark, tmp_path):
+    *days, today = [datetime(2024, 1, 1) + timedelta(offset) for offset in range(45)]
+    lost, doubled, yesterday = days[30], days[32], days[-1]
+    volumes = {day: 5 if day.isoweekday() == 7 else 50 for day in days} | {lost: 0, doubled: 100, yesterday: 0}
     orders = [order(f"{day} {n}", order_purchase_timestamp=day) for day in days for n in range(volumes[day])]
-    report = daily_volume_anomalies(spark, write_tables(tmp_path, raw_orders=orders))
+    report = daily_volume_anomalies(spark, write_tables(tmp_path, raw_orders=orders), today.date())
     alerts = report.where("verdict IN ('drop', 'spike')").select("row_date", "verdict")
-    assert tuples_of(alerts) == Counter([(lost.date(), "drop"), (tripled.date(), "spike")])
+    assert tuples_of(alerts) == Counter([(lost.date(), "drop"), (doubled.date(), "spike"), (yesterday.date(), "drop")])
