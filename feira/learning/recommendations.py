@@ -1,7 +1,7 @@
 """Recommending products from what a person bought before.
 
-People come back to the categories they know. Every category has a *shelf* of its best sellers, and so
-has the shop as a whole. A person is offered the shop's shelf and those of their favourite categories,
+People come back to the categories they know. Every category has a *shelf* of all its products, best sellers
+first, and so has the shop as a whole. A person is offered the shop's shelf and those of all their categories,
 less what they own, and the products with the highest estimated chance of a purchase win.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from feira.defaults import HOLDOUT_FROM
 from feira.functions.columns import named
 from feira.functions.hashing import pseudonym
-from feira.functions.numbers import or_zero
 from feira.functions.times import time_literal
 from feira.models import staging
 from feira.models.entities import PURCHASED, Shop
@@ -23,11 +22,6 @@ from feira.session import run_together
 from feira.storage.frames import materialize
 from feira.storage.warehouse import Layer, Warehouse
 
-# What a person owns of a shelf is a bit mask, so a shelf can't hold more than 62 products.
-SHELF_SIZE = 32
-
-FAVOURITE_CATEGORIES = 3
-
 # The shop-wide taste weighs as much as this many purchases of the person's own.
 PRIOR_PURCHASES = 2
 
@@ -48,21 +42,13 @@ def product_recommendations(
     purchases, facts = materialize(_purchases(Shop(spark, data_dir), holdout_from), earlier=F.count_if("is_earlier"))
     history, later = purchases.where("is_earlier"), purchases.where("NOT is_earlier")
     popularity = history.groupBy("product_id", "category_name").agg(F.count("*").alias("buyers"))
-    products = number_rows(popularity, [F.desc("buyers"), "product_id"], "shop_rank")
-
-    lists = _shelf_lists(history, products, slots, shop_weight=PRIOR_PURCHASES / max(facts["earlier"], 1))
-    is_short = F.size("products") < slots
-    lists, facts = materialize(lists, short=F.count_if(is_short))
-    if facts["short"]:
-        # Whoever owns most of their shelves gets the best sellers that they lack, however far down those are.
-        well_stocked = lookup(history, lists.where(is_short), "email", "semi")
-        lists = lists.where(~is_short).union(materialize(_best_seller_lists(well_stocked, products, slots))[0])
-
-    chosen = (
-        lists.withColumn("email_id", pseudonym("email"))
-        .select("email_id", F.posexplode("products").alias("slot", "product_id"))
-        .withColumn("slot", F.col("slot") + 1)
-    )
+    stock = number_rows(_on_shelves(popularity), [F.asc_nulls_first("shelf"), F.desc("buyers"), "product_id"], "spot")
+    stock, _ = materialize(stock)
+    products = stock.where("shelf IS NULL").withColumnRenamed("spot", "shop_rank")
+
+    offers = _offers(history, stock, slots, shop_weight=PRIOR_PURCHASES / max(facts["earlier"], 1))
+    lists, _ = materialize(top_per_group(offers, ["email"], [F.desc("score"), "product_id"], slots, "slot"))
+    chosen = lists.select(pseudonym("email").alias("email_id"), "slot", "product_id")
     published, model_hits, baseline_hits = run_together(
         spark,
         [
@@ -88,81 +74,45 @@ def _purchases(shop: Shop, cut: datetime) -> DataFrame:
     return lookup(bought, categories, "product_id", "inner")
 
 
-def _shelf_lists(history: DataFrame, products: DataFrame, slots: int, shop_weight: float) -> DataFrame:
-    """Each person's up to ``slots`` best ``products`` from their shelves.
+def _offers(history: DataFrame, stock: DataFrame, slots: int, shop_weight: float) -> DataFrame:
+    """The ``score`` of every product that could be among a person's best: the first ``slots`` they lack on each shelf.
 
-    A product scores its number of buyers, weighted by the person's share of all purchases in its
-    category: that is how many of it one would expect among purchases like theirs.
+    A product scores its number of buyers, weighted by the person's share of all purchases in its category: that is
+    how many of it one would expect among purchases like theirs. A lacking product lies at most ``slots`` spots behind
+    the start of the shelf or behind an owned one. That gives a few candidates per purchase, however many a person
+    has, with no list of them in any one place.
     """
-    shelves, _ = materialize(_shelves(products))
-    bits = shelves.select("shelf", F.inline("stock")).select("shelf", "product_id", "bit")
-    tastes = (
-        lookup(_on_shelves(history), bits, ["shelf", "product_id"], match_nulls=True)
-        .groupBy("email", "shelf")
-        .agg(*named(own=F.count("*"), owned=or_zero(F.bit_or("bit"))))
-    )
-    # The shop's shelf counts all of a person's purchases and its name is null, so it always comes first.
-    favourites = top_per_group(tastes, ["email"], [F.desc("own"), "shelf"], 1 + FAVOURITE_CATEGORIES)
-
+    shelves = stock.groupBy("shelf").agg(*named(first=F.min("spot"), last=F.max("spot"), purchases=F.sum("buyers")))
     weight = F.when(F.isnotnull("shelf"), F.col("own") / F.col("purchases")).otherwise(0) + shop_weight
-    unowned = F.filter("stock", lambda product: product["bit"].bitwiseAND(F.col("owned")) == 0)
-    offers = F.transform(
-        F.slice(unowned, 1, slots),
-        lambda product: F.struct(-product["buyers"] * weight, product["product_id"].alias("product_id")),
-    )
-    best_first = F.sort_array(F.flatten(F.collect_list(offers)))["product_id"]
-    return (
-        lookup(favourites, shelves, "shelf", "inner", match_nulls=True)
-        .groupBy("email")
-        .agg(F.slice(F.array_distinct(best_first), 1, slots).alias("products"))
+    tastes = _on_shelves(history).groupBy("email", "shelf").agg(F.count("*").alias("own"))
+    deepest = F.least("last", F.col("first") + F.col("own") + slots - 1)
+    tastes = lookup(tastes, shelves, "shelf", match_nulls=True)
+    tastes, _ = materialize(tastes.select("email", "shelf", "first", *named(weight=weight, deepest=deepest)))
+
+    owned = lookup(history, stock, "product_id", "inner").select("email", "shelf", F.col("spot").alias("start"))
+    in_the_way = lookup(owned, tastes, ["email", "shelf"], "inner", match_nulls=True).where("start <= deepest")
+    start = F.col("start")
+    free = (
+        in_the_way.unionByName(tastes.withColumn("start", F.col("first") - 1))
+        .withColumn("spot", F.explode(F.sequence(F.greatest(start, "first"), F.least(start + slots, "deepest"))))
+        .groupBy("email", "spot", "weight")
+        .agg(F.bool_or(F.col("spot") == start).alias("taken"))
+        .where("NOT taken")
     )
+    offers = lookup(free, stock, "spot", "inner").groupBy("email", "product_id")
+    return offers.agg(F.max(F.col("buyers") * F.col("weight")).alias("score"))
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", F.explode(F.array("category_name", F.lit(None))))
 
 
-def _shelves(products: DataFrame) -> DataFrame:
-    """Each ``shelf`` with its ``stock``, best first, and the ``purchases`` of all products that belong to it."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place")).alias("bit")
-    stock = (
-        top_per_group(_on_shelves(products), ["shelf"], ["shop_rank"], SHELF_SIZE)
-        .groupBy("shelf")
-        .agg(F.sort_array(F.collect_list(F.struct(bit, "product_id", "buyers"))).alias("stock"))
-    )
-    sales = _on_shelves(products).groupBy("shelf").agg(F.sum("buyers").alias("purchases"))
-    return lookup(stock, sales, "shelf", match_nulls=True)
-
-
 def _ranked(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(purchases, products.select("product_id", "shop_rank"), "product_id", "inner")
 
 
-def _best_seller_lists(history: DataFrame, products: DataFrame, slots: int) -> DataFrame:
-    """For each person, the ``slots`` most popular ``products`` that they have not bought, however many they have.
-
-    Each of those lies at most ``slots`` ranks behind the start or behind a product they own. That
-    gives a few candidates per owned product, with no list of a person's products in any one place.
-    """
-    start = F.col("start")
-    starts = _ranked(history, products).select("email", F.col("shop_rank").alias("start"))
-    free = (
-        starts.union(history.select("email", F.lit(0)).distinct())
-        .withColumn("shop_rank", F.explode(F.sequence(start, start + slots)))
-        .groupBy("email", "shop_rank")
-        .agg(F.bool_or(F.col("shop_rank") == start).alias("taken"))
-        .where("NOT taken")
-    )
-    return (
-        lookup(top_per_group(free, ["email"], ["shop_rank"], slots), products, "shop_rank", "inner")
-        .groupBy("email")
-        .agg(F.sort_array(F.collect_list(F.struct("shop_rank", "product_id")))["product_id"].alias("products"))
-    )
-
-
 def _hits(lists: DataFrame, later: DataFrame) -> int:
-    bought = lookup(later, lists, "email", "inner").where(F.array_contains("products", F.col("product_id")))
-    return bought.select("email").distinct().count()
+    return later.join(lists, ["email", "product_id"], "semi").select("email").distinct().count()
 
 
 def _best_seller_hits(history: DataFrame, later: DataFrame, products: DataFrame, slots: int) -> int:

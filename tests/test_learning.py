@@ -1,5 +1,6 @@
 """The learned models: their quality on rows they have not seen, what they may look at, and odd input."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -11,7 +12,8 @@ from feira.customers.behaviour import buying_habits
 from feira.defaults import AS_OF_DAY
 from feira.learning.categories import product_category_model
 from feira.learning.lateness import late_delivery_model, order_features
-from feira.learning.recommendations import SHELF_SIZE, product_recommendations
+from feira.learning.loyalty import repeat_purchase_model
+from feira.learning.recommendations import PRIOR_PURCHASES, product_recommendations
 from feira.learning.segments import HABITS, assign_segments, customer_clusters
 from feira.learning.sentiment import LOW_REVIEW, low_review_model, with_terms
 from feira.learning.training import load_model
@@ -115,9 +117,55 @@ def test_recommendations_are_new_to_each_buyer_and_beat_the_best_sellers(spark,
     assert last_record(warehouse, "product_recommendations") == {name: str(count) for name, count in hits.items()}
 
 
+def test_recommendations_equal_a_ranking_of_all_products(spark, tmp_path):
+    draw = random.Random(5)
+    category = {f"p{number:03}": f"c{min(number // 15, 6)}" for number in range(150)}
+    owned = {f"buyer{n}": set(draw.sample(sorted(category), draw.choice([1, 3, 12, 70]))) for n in range(40)}
+    popular = Counter(product for products in owned.values() for product in products)
+    owned["collector"] = {product for product, _ in popular.most_common(40)}
+    data_dir = write_tables(
+        tmp_path,
+        products=[{"product_id": product, "product_category_name": name} for product, name in category.items()],
+        customer_pii=[customer(name, email=name) for name in owned],
+        raw_orders=[order(name, customer_id=name, order_purchase_timestamp=datetime(2024, 1, 1)) for name in owned],
+        order_items=[line(name, n, product_id=product) for name in owned for n, product in enumerate(owned[name])],
+    )
+    buyers = Counter(product for products in owned.values() for product in products)
+    sales, expected = Counter(map(category.get, buyers.elements())), []
+    for name, products in owned.items():
+        taste = Counter(map(category.get, products))
+        weights = {shelf: taste[shelf] / sales[shelf] + PRIOR_PURCHASES / buyers.total() for shelf in sales}
+        ranking = sorted((-buyers[new] * weights[category[new]], new) for new in buyers.keys() - products)
+        expected += [(email_id(name), slot, product) for slot, (_, product) in enumerate(ranking[:10], 1)]
+    assert tuples_of(product_recommendations(spark, data_dir)) == Counter(expected)
+
+
+def test_repeat_purchases_are_predicted_well_and_without_bias(spark, large_sample, warehouse):
+    scores = repeat_purchase_model(spark, large_sample, warehouse).toPandas()
+    assert float(last_record(warehouse, "repeat_purchase")["area_under_roc"]) >= 0.78
+    assert 0.5 < scores.repeat_probability.mean() / scores.ordered_again.mean() < 2
+
+
+def test_orders_from_the_cut_on_decide_the_label_but_never_the_score(spark, tmp_path):
+    def bought(buyer: int, *day: int) -> dict:
+        return order(f"{buyer} {day}", customer_id=str(buyer), order_purchase_timestamp=datetime(2024, *day))
+
+    customers = [customer(str(buyer), email=str(buyer)) for buyer in range(5)]
+    earlier = [*(bought(buyer, buyer + 1, 1) for buyer in range(4)), bought(0, 7, 1), bought(0, 7, 1)]
+    later = [bought(1, 9, 1), bought(2, 11, 29, 23, 59, 59), bought(3, 11, 30), bought(4, 10, 1)]
+    blind, knowing = (
+        repeat_purchase_model(spark, write_tables(tmp_path / name, customer_pii=customers, raw_orders=orders))
+        for name, orders in {"blind": earlier, "knowing": earlier + later}.items()
+    )
+    labels = [(2, False), (1, True), (1, True), (1, False)]
+    assert tuples_of(knowing.drop("repeat_probability")) == Counter((email_id(str(n)), *labels[n]) for n in range(4))
+    blind, knowing = (dict(rows.select("email_id", "repeat_probability").collect()) for rows in (blind, knowing))
+    assert blind == pytest.approx(knowing)
+
+
 def test_whoever_owns_the_shelves_gets_what_is_left(spark, tmp_path):
-    products = [f"p{number:03}" for number in range(SHELF_SIZE + 20)]
-    owned = {"all": products, "nearly": products[:-3], "shelves": products[: SHELF_SIZE + 2]}
+    products = [f"p{number:03}" for number in range(52)]
+    owned = {"all": products, "nearly": products[:-3], "shelves": products[:34]}
     data_dir = write_tables(
         tmp_path,
         products=[{"product_id": product} for product in products],
