@@ -14,13 +14,14 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.models.descriptions import DESCRIPTIONS
 from feira.models.lineage import MARTS, MODELS, STAGING_VIEWS, Model
 from feira.quality.checks import Check, Field, Finding, Stage, run_checks
 from feira.quality.contracts import ContractError, enforce_contract
 from feira.quality.reports import report_findings
 from feira.quality.rules import CONVERSION_CHECKS, NON_BLOCKING, SOURCE_CHECKS, STAGING_CHECKS
 from feira.session import run_together
-from feira.sources.tables import find_table, read_as_stored
+from feira.sources.tables import find_table, read_as_stored, read_table
 from feira.storage.frames import column_types
 from feira.storage.warehouse import Layer, Warehouse
 
@@ -79,6 +80,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 def build_models(warehouse: Warehouse, data_dir: str) -> Build:
     """Build all models from the raw tables in ``data_dir``; the findings go to ``audit.build_checks``."""
     spark, build = warehouse.spark, Build()
+    warehouse.describe(DESCRIPTIONS)
     sources = run_together(spark, (partial(attach_source, warehouse, data_dir, table) for table in STAGING_VIEWS))
     relations = {table: rows for table, rows in zip(STAGING_VIEWS, sources, strict=True) if rows is not None}
     build.findings += _evaluate(SOURCE_CHECKS, relations)
@@ -101,6 +103,18 @@ def build_models(warehouse: Warehouse, data_dir: str) -> Build:
     return build
 
 
+def build_ungated(warehouse: Warehouse, data_dir: str) -> None:
+    """Copy the raw tables in ``data_dir`` into the warehouse and build every model, without running any data check."""
+    spark = warehouse.spark
+    warehouse.describe(DESCRIPTIONS)
+    sources = {table: read_table(spark, data_dir, table) for table in STAGING_VIEWS}
+    run_together(spark, (partial(warehouse.table(Layer.RAW, table).replace, rows) for table, rows in sources.items()))
+    for model in MODELS.values():
+        if model.is_view:
+            register_view(warehouse, model)
+    run_together(spark, (partial(_settle_mart, warehouse, mart, passed=True) for mart in MARTS))
+
+
 def attach_source(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame | None:
     """Put a raw table into the catalog without copying it. Returns its rows, or None if it is missing."""
     path = find_table(warehouse.spark, data_dir, table)

@@ -6,6 +6,7 @@ Unlike the gated build, these jobs publish whatever the data checks find, and le
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.models.descriptions import DESCRIPTIONS
 from feira.models.lineage import MODELS
 from feira.plans.build import attach_source, register_view
 from feira.quality.checks import run_checks
@@ -21,6 +22,7 @@ from feira.storage.warehouse import Layer, Warehouse
 def publish_mart(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Derive a mart from its raw table, replace it as a whole, and report that table's checks."""
     warehouse, mart = warehouse or Warehouse.trial(spark), MODELS[name]
+    warehouse.describe(DESCRIPTIONS)
     checks = [check for check in SOURCE_CHECKS + STAGING_CHECKS + CONVERSION_CHECKS if check.table == mart.source_table]
     parents = {check.parent.relation for check in checks if check.parent}
     relations = {parent: read_table(spark, data_dir, parent) for parent in parents}
@@ -44,6 +46,7 @@ def publish_rates_mart(warehouse: Warehouse, history_path: str) -> DataFrame:
 def int_customer_security(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Register the view that shows clear and protected values side by side, for staff who may resolve pseudonyms."""
     warehouse, view = warehouse or Warehouse.trial(spark), MODELS["int_customer_security"]
+    warehouse.describe(DESCRIPTIONS)
     if attach_source(warehouse, data_dir, view.source_table) is None:
         raise FileNotFoundError(f"{data_dir} holds no table {view.source_table}.")
     register_view(warehouse, MODELS[view.parent])

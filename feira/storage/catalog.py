@@ -4,56 +4,90 @@ All tables are external, so no statement here touches data.
 """
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.storage.frames import column_types, ddl
+from feira.storage.frames import column_types
+
+
+@dataclass(frozen=True)
+class Descriptions:
+    """What tables and columns mean, by their names. Only the columns of described tables get a description."""
+
+    tables: dict[str, str] = field(default_factory=dict)
+    columns: dict[str, str] = field(default_factory=dict)
+
+    def of(self, table: str, column: str | None = None) -> str | None:
+        own = self.tables.get(table.rpartition(".")[2])
+        return self.columns.get(column) if own and column else own
+
+    def clause(self, table: str, column: str | None = None) -> str:
+        text = self.of(table, column)
+        return f"COMMENT {_quoted(text)}" if text else ""
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(location)}")
 
 
-def create_view(view: str, parent: str, projection: DataFrame) -> None:
+def create_view(view: str, parent: str, projection: DataFrame, descriptions: Descriptions) -> None:
     """Store a single ``select`` from the table or view ``parent`` as a view.
 
     A view that outlives the session has to be SQL, so Spark is asked for the SQL of each column.
     """
     columns = projection._jdf.queryExecution().analyzed().projectList()
     select_list = ", ".join(columns.apply(place).sql() for place in range(columns.size()))
-    projection.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {select_list} FROM {parent}")
+    names = ", ".join(f"`{name}` {descriptions.clause(view, name)}" for name in projection.columns)
+    projection.sparkSession.sql(
+        f"CREATE OR REPLACE VIEW {view} ({names}) {descriptions.clause(view)} AS SELECT {select_list} FROM {parent}"
+    )
 
 
 def point_table(
-    spark: SparkSession, table: str, location: str, columns: Mapping[str, str], tags: str, partition: str | None
+    spark: SparkSession,
+    table: str,
+    location: str,
+    columns: Mapping[str, str],
+    tags: str,
+    partition: str | None,
+    descriptions: Descriptions,
 ) -> None:
     """Make ``table`` read the Parquet files at ``location``. Unless its columns change, it is never absent."""
     if spark.catalog.tableExists(table):
         if column_types(spark.table(table)) == columns:
             spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
+            _update_descriptions(spark, table, descriptions)
             spark.catalog.refreshTable(table)
             return
         spark.sql(f"DROP TABLE {table}")
     partitioning = f"PARTITIONED BY (`{partition}`)" if partition else ""
+    declared = ", ".join(f"`{name}` {kind} {descriptions.clause(table, name)}" for name, kind in columns.items())
     spark.sql(
-        f"CREATE TABLE {table} ({ddl(columns)}) USING parquet {partitioning}"
+        f"CREATE TABLE {table} ({declared}) USING parquet {partitioning} {descriptions.clause(table)}"
         f" LOCATION {_quoted(location)} TBLPROPERTIES ('tags' = {_quoted(tags)})"
     )
 
 
 def swap_partitions(
-    spark: SparkSession, table: str, column: str, dropped: Collection[str], added: Mapping[str, str]
+    spark: SparkSession, table: str, column: str, dropped: Collection[str], changed: Mapping[str, str]
 ) -> None:
-    """Drop the partitions with the values ``dropped``, then add those of ``added``, from value to location."""
+    """Point the partitions of ``changed`` at their locations, then drop those with the values ``dropped``.
+
+    A partition that stays is never absent, so a stop at any moment leaves its old or its new rows readable.
+    """
 
     def partition(value: str) -> str:
         return f"PARTITION (`{column}` = {_quoted(value)})"
 
+    present = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    if added := sorted(changed.keys() - present):
+        places = (f"{partition(value)} LOCATION {_quoted(changed[value])}" for value in added)
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(places)}")
+    for value in sorted(changed.keys() & present):
+        spark.sql(f"ALTER TABLE {table} {partition(value)} SET LOCATION {_quoted(changed[value])}")
     if dropped:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(partition, dropped))}")
-    if added:
-        places = (f"{partition(value)} LOCATION {_quoted(location)}" for value, location in added.items())
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(places)}")
 
 
 def properties(spark: SparkSession, table: str) -> dict[str, str]:
@@ -64,5 +98,15 @@ def set_property(spark: SparkSession, table: str, key: str, value: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_quoted(key)} = {_quoted(value)})")
 
 
+def _update_descriptions(spark: SparkSession, table: str, descriptions: Descriptions) -> None:
+    if descriptions.of(table) is None:
+        return
+    if spark.catalog.getTable(table).description != descriptions.of(table):
+        set_property(spark, table, "comment", descriptions.of(table))
+    for column in spark.table(table).schema:
+        if descriptions.of(table, column.name) not in (None, column.metadata.get("comment")):
+            spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{column.name}` {descriptions.clause(table, column.name)}")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -50,6 +50,10 @@ class Files:
         finally:
             self._system.delete(folder, True)
 
+    def remove(self, folder: str) -> None:
+        """Only for folders that the caller made itself in this run."""
+        self._system.delete(self._path(folder), True)
+
     def create(self, path: str, text: str) -> None:
         """Write a new small file, which appears complete or not at all."""
         draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")

@@ -8,14 +8,17 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict
 from datetime import UTC, datetime
 from enum import StrEnum
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.storage import catalog
+from feira.storage.catalog import Descriptions
 from feira.storage.files import Files
 from feira.storage.frames import Facts, column_types, ddl, measured, small_table
 from feira.storage.scratch import scratch_folder
@@ -59,6 +62,7 @@ class Warehouse:
         self.prefix = _identifier(prefix)
         self.root = Files(spark, root).absolute(root)
         self.restricted_root = Files(spark, restricted_root).absolute(restricted_root) if restricted_root else self.root
+        self.folders_written: set[str] = set()
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Self:
@@ -85,6 +89,24 @@ class Warehouse:
     def table(self, layer: Layer, name: str) -> "Table":
         return Table(self, layer, name)
 
+    def tables(self, layer: Layer) -> list["Table"]:
+        """The tables of a layer that have a published version."""
+        records = Files(self.spark, self.location(layer)).matches(f"{self.location(layer)}/*/_published")
+        versions = {name: self.folder(layer, name).current() for name in (path.split("/")[-2] for path in records)}
+        return [self.table(layer, name) for name, version in versions.items() if version and "columns" in version.facts]
+
+    @cached_property
+    def descriptions(self) -> Descriptions:
+        """The descriptions that are kept with the warehouse, and shown with whatever is put into the catalog."""
+        version = self.folder(Layer.FILES, "descriptions").current()
+        return Descriptions(**version.facts["texts"]) if version else Descriptions()
+
+    def describe(self, descriptions: Descriptions) -> None:
+        if descriptions != self.descriptions:
+            folder = self.folder(Layer.FILES, "descriptions")
+            folder.publish(folder.current(), [], {"texts": asdict(descriptions)})
+            self.descriptions = descriptions
+
     def publish(self, layer: Layer, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
         table = self.table(layer, name)
@@ -95,9 +117,11 @@ class Warehouse:
         return self.publish(Layer.AUDIT, name, small_table(self.spark, lines, schema).coalesce(1))
 
     def create_view(self, layer: Layer, name: str, parent: str, projection: DataFrame) -> DataFrame:
-        """Store a ``select`` from the catalog's ``parent`` as a view, and return the view."""
+        """Store a ``select`` from the catalog's ``parent`` as a view, note that it was built, and return it."""
         catalog.create_schema(self.spark, self.schema(layer), self.location(layer))
-        catalog.create_view(self.catalog_name(layer, name), parent, projection)
+        catalog.create_view(self.catalog_name(layer, name), parent, projection, self.descriptions)
+        if self.folder(layer, name).current() is None:
+            self.folder(layer, name).publish(None, [], {"view_of": parent})
         return self.spark.table(self.catalog_name(layer, name))
 
     def attach(
@@ -106,7 +130,7 @@ class Warehouse:
         """Show Parquet files as a table of a layer, with the layer's tags, without copying them."""
         catalog.create_schema(self.spark, self.schema(layer), self.location(layer))
         table, location = self.catalog_name(layer, name), Files(self.spark, path).absolute(path)
-        catalog.point_table(self.spark, table, location, columns, TAGS.get(layer, ""), partition)
+        catalog.point_table(self.spark, table, location, columns, TAGS.get(layer, ""), partition, self.descriptions)
 
     def superseded(self, layer: Layer) -> list[str]:
         """The folders of a layer that no current version uses."""
@@ -138,6 +162,9 @@ class Table:
     def exists(self) -> bool:
         return self.versions.current() is not None
 
+    def partitions(self) -> list[str]:
+        return list(_partition_folders(self.versions.current()))
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes don't change them."""
         spark = self.warehouse.spark
@@ -156,6 +183,7 @@ class Table:
         columns = self._admitted_columns(rows)
 
         def write(path: str) -> Facts:
+            self.warehouse.folders_written.add(self.versions.files.absolute(path))
             return measured(rows, lambda observed: observed.write.parquet(path), **measures) | {"columns": columns}
 
         version = self.versions.replace(write)
@@ -187,6 +215,12 @@ class Table:
         self.register(version)
         return version
 
+    def remove_own_superseded(self) -> list[str]:
+        """Remove the superseded versions that this run wrote, and return the folders of all other superseded ones."""
+        for folder in self.warehouse.folders_written.intersection(self.versions.superseded()):
+            self.versions.files.remove(folder)
+        return self.versions.superseded()
+
     def register(self, version: Version | None = None) -> None:
         """Point the catalog at a version, by default the current one, if there is any."""
         version = version or self.versions.current()
@@ -204,11 +238,11 @@ class Table:
         last_seen = catalog.properties(spark, self.catalog_name).get("version")
         before = _partition_folders(self.versions.numbered(int(last_seen)) if last_seen else None)
         after = _partition_folders(version)
-        dropped = [value for value, folder in before.items() if after.get(value) != folder]
-        added = {
+        dropped = [value for value in before if value not in after]
+        changed = {
             value: f"{self.versions.root}/{folder}" for value, folder in after.items() if before.get(value) != folder
         }
-        catalog.swap_partitions(spark, self.catalog_name, version.facts["partition"], dropped, added)
+        catalog.swap_partitions(spark, self.catalog_name, version.facts["partition"], dropped, changed)
         catalog.set_property(spark, self.catalog_name, "version", str(version.number))
 
     def _admitted_columns(self, rows: DataFrame) -> dict[str, str]:
