@@ -8,9 +8,10 @@ from feira.functions.numbers import or_zero
 from feira.functions.times import as_utc_time, day_of
 from feira.models import staging
 from feira.models.entities import DELIVERED, PURCHASED
-from feira.operators.merging import upsert
+from feira.operators.joins import lookup
+from feira.operators.merging import INSERTED, KEPT, UPDATED, keep_last
 from feira.sources.schemas import LINE_NO
-from feira.storage.frames import materialize, measured
+from feira.storage.frames import materialize
 from feira.storage.warehouse import Layer, Warehouse
 
 REVIEW_KEY = ("review_id", "order_id")
@@ -23,21 +24,28 @@ def merge_reviews(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
     The first batch creates the table. Returns the merged rows with the ``action`` taken on each.
     The action is not stored, so that merging a batch again leaves the table exactly as it is.
+
+    Stored keys are unique, so only the batch is reduced. Once that is stored Spark knows its size, and
+    broadcasts a small one rather than shuffle the table.
     """
     table = warehouse.table(Layer.RAW, "current_reviews")
     previous = table.versions.current()
     stored = table.read(previous) if previous else batch.limit(0)
-    merged = upsert(stored, batch, REVIEW_KEY, [LINE_NO], batch_rows=F.count_if("in_batch"))
-    counts = measured(
-        merged, lambda rows: table.replace(rows.drop("batch_rows", "action")), batch_rows=or_zero(F.sum("batch_rows"))
-    )
+    latest = keep_last(batch, REVIEW_KEY, [LINE_NO], copies=F.count("*"))
+    latest, facts = materialize(latest, batch_rows=or_zero(F.sum("copies")))
+    keys = latest.select(*REVIEW_KEY)
+    version = table.replace(lookup(stored, keys, REVIEW_KEY, "anti", match_nulls=True).unionByName(latest.drop("copies")))
     warehouse.record(
         "merge_reviews",
         stored_rows=previous.facts["row_count"] if previous else 0,
-        batch_rows=counts["batch_rows"],
-        merged_rows=counts["row_count"],
+        batch_rows=facts["batch_rows"],
+        merged_rows=version.facts["row_count"],
     )
-    return merged.drop("batch_rows")
+
+    replaced = lookup(stored.select(*REVIEW_KEY), keys, REVIEW_KEY, "semi", match_nulls=True)
+    actions = lookup(keys, replaced.withColumn("action", F.lit(UPDATED)), REVIEW_KEY, match_nulls=True)
+    actions, _ = materialize(actions.fillna({"action": INSERTED}))
+    return lookup(table.read(version), actions, REVIEW_KEY, match_nulls=True).fillna({"action": KEPT})
 
 
 def refresh_order_months(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

@@ -9,17 +9,19 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.session import with_settings
 from feira.sources.schemas import SCHEMAS
 from feira.storage.frames import ddl, small_table
-from feira.storage.versions import Version
 from feira.storage.warehouse import Layer, Table, Warehouse
 
 BATCH = "batch_id"
 
+# So many partitions of one size are merged into one, which keeps their number logarithmic in that of the batches.
+MERGED_AT_ONCE = 16
+
 # No row may be dropped for being late, so state is never evicted and has to live on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -84,10 +86,22 @@ def run_stream(
         query.stop()
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int, **measures: Column) -> Version:
-    """Add a batch as a partition of its own, so that a repeat of it replaces rather than doubles."""
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch as a partition named after it, unless the table already has it."""
+    version = table.versions.current()
+    if version and version.facts[BATCH] == batch_id:
+        # Already added before a stop. The batch still has to be read for the stream's state to advance.
+        rows.count()
+        table.register(version)
+        return
+    reach = 1
+    while (batch_id + 1) % (reach * MERGED_AT_ONCE) == 0:
+        reach *= MERGED_AT_ONCE
+    merged = [int(value) for value in table.partitions() if int(value) > batch_id - reach]
+    if merged:
+        rows = rows.unionByName(table.read(version).where(F.col(BATCH).isin(merged)).drop(BATCH))
     rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    return table.replace_partitions(rows, BATCH, emptied=[batch_id], **measures)
+    table.replace_partitions(rows, BATCH, emptied=merged, **{BATCH: F.lit(batch_id)})
 
 
 def result(table: Table, columns: Mapping[str, str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs. Each works off what has arrived since its last run and returns its table as it then stands."""
 
-from datetime import date, timedelta
+import math
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from feira.quality.quarantine import PASSED, judge_payments
 from feira.rates.answers import BRL_TO_USD, USABLE, parse_answers, quotes_of
 from feira.rates.history import MERGE_ORDER, RATE_COLUMNS
 from feira.session import run_together
+from feira.storage.files import Files
 from feira.storage.frames import column_types, materialize
 from feira.storage.warehouse import Layer, Warehouse
 from feira.streaming.feeds import BATCH, Arrivals, append_batch, cached, first_arrivals, result, run_stream
@@ -23,6 +25,9 @@ from feira.streaming.feeds import BATCH, Arrivals, append_batch, cached, first_a
 # A bad review raises an alert if it comes at most this long after the purchase.
 ALERT_PERIOD = timedelta(days=30)
 
+# The log of orders and reviews has a folder for each stretch of this length.
+LOG_STRETCH = timedelta(days=16)
+
 ALERT_COLUMNS = {
     "line_no": "bigint",
     "order_id": "string",
@@ -133,11 +138,11 @@ def alert_on_low_reviews(warehouse: Warehouse, arrivals: Arrivals, within: timed
     """Raise an alert for each review of 1 or 2 stars that is given ``within`` a period after its order's purchase.
 
     Either side may come first, and arbitrarily late. A stream-to-stream join would have to keep
-    every order in its state for ever, and can't split a hot key. So both feeds are logged in one
-    slim table, and each batch joins the stretch of that log that lies near it in time. An alert
-    belongs to the batch that completes it.
+    every order in its state for ever, and can't split a hot key. So both feeds go into one slim log,
+    partitioned by time. A batch opens only the stretches that its own rows can reach, and joins only its
+    own orders. An alert belongs to the batch that completes it.
     """
-    log, table = warehouse.table(Layer.STREAMS, "review_events"), warehouse.table(Layer.MARTS, "low_review_alerts")
+    log, table = f"{warehouse.location(Layer.STREAMS)}/review_log", warehouse.table(Layer.MARTS, "low_review_alerts")
     reviews = (
         arrivals.stream(warehouse.spark, "order_reviews")
         .where(valid_score() <= LOW_SCORE)
@@ -147,21 +152,27 @@ def alert_on_low_reviews(warehouse: Warehouse, arrivals: Arrivals, within: timed
     events = (
         union_all([reviews, headers.select("order_id", "customer_id", F.col(PURCHASED).alias("happened"))])
         .where(F.isnotnull("happened"))
-        .withColumn("day", day_of("happened"))
+        .withColumn("stretch", F.floor(F.unix_date(day_of("happened")) / LOG_STRETCH.days))
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        version = append_batch(log, batch, batch_id, first_day=F.min("day"), last_day=F.max("day"))
-        near = _near(log.read(version), version.facts["first_day"], version.facts["last_day"], within)
-        append_batch(table, _alerts(near, batch_id, within), batch_id)
+        # The calendar bounds the stretches. A batch that is logged again after a stop only repeats its rows.
+        batch, facts = materialize(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), at=F.collect_set("stretch"))
+        batch.hint("rebalance", "stretch").write.partitionBy("stretch").parquet(log, mode="append")
+        near = read_log_near(batch, log, facts["at"], within)
+        related = lookup(near, batch.select("order_id").distinct(), "order_id", "semi")
+        append_batch(table, _alerts(related.distinct(), batch_id, within), batch_id)
 
     run_stream(warehouse, "review_alerts", events, match)
     return result(table, ALERT_COLUMNS)
 
 
-def _near(events: DataFrame, first: date | None, last: date | None, within: timedelta) -> DataFrame:
-    days = within.days + 1
-    return events.where(F.col("day").between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days)))
+def read_log_near(batch: DataFrame, log: str, stretches: list[int], within: timedelta) -> DataFrame:
+    """The logged events in the folders that lie ``within`` a period of the batch's stretches."""
+    spark, reach = batch.sparkSession, math.ceil(within / LOG_STRETCH)
+    wanted = {stretch + step for stretch in stretches for step in range(-reach, reach + 1)}
+    folders = list(filter(Files(spark, log).exists, (f"{log}/stretch={stretch}" for stretch in sorted(wanted))))
+    return spark.read.schema(batch.schema).option("basePath", log).parquet(*folders) if folders else batch
 
 
 def _alerts(events: DataFrame, batch_id: int, within: timedelta) -> DataFrame:

@@ -26,6 +26,7 @@ AMOUNTS = [None, *map(Decimal, ("0.00", "-10.00", "10.00", "10.00", "0.01", "19.
 COUNTS = [None, 0.0, 1.0, 2.5, -2.5, 0.49999999999999994, 3.5, 40.0, nan, inf, -inf, 1e19, 2.0**63, -(2.0**62)]
 LATITUDES = [None, nan, inf, 0.0, -34.0, 6.0, -34.000001, -23.123456, -23.5, -22.9, -3.1, -10.000001]
 LONGITUDES = [None, nan, 0.0, -74.0, -34.0, -46.654321, -46.6, -43.2, -60.0, -50.000004]
+EXPORT_TIMES = [datetime(2018, 11, day, 0, 30) for day in (1, 2, 3, 4, 6, 7)]
 TIMES = [
     None,
     # Half past midnight did not exist in Sao Paulo on this day.
@@ -252,4 +253,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             ]
         ),
         "rate_payloads": payloads,
+        "erasure_requests": [{"request_id": n, "email": email(), "requested_at": pick(TIMES)} for n in range(60)],
+        "order_exports": numbered(
+            [
+                {"exported_at": pick(EXPORT_TIMES), "order_id": key("o", 40), "order_status": pick(STATUSES)}
+                for _ in range(600)
+            ]
+        ),
     }

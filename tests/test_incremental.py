@@ -3,11 +3,15 @@
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from feira.plans.changes import report_changes
 from feira.plans.incremental import merge_reviews, refresh_order_months
+from feira.plans.status_history import order_status_history
 from feira.storage.warehouse import Layer
+from tests.awkward import EXPORT_TIMES, awkward_tables
 from tests.sound import order, review
-from tests.support import last_record, raw_rows, tuples_of
+from tests.support import last_record, plan_of, raw_rows, tuples_of, write_tables
 
 
 def bought(order_id: str, month: int | None, **changes) -> dict:
@@ -23,6 +27,7 @@ def test_merging_reviews_again_or_merging_nothing_changes_nothing(spark, warehou
 
     merged = merge_reviews(warehouse, batch).select("review_id", "review_score", "action")
     assert tuples_of(merged) == Counter([("r8", 5, "kept"), ("r9", None, "updated"), ("r3", 5, "inserted")])
+    assert " Exchange " not in plan_of(merged) and "Aggregate" not in plan_of(merged)
     assert last_record(warehouse, "merge_reviews") == {"stored_rows": "2", "batch_rows": "3", "merged_rows": "3"}
     changes = report_changes(table, ["review_id"]).select("review_id", "change", "changed_columns")
     assert tuples_of(changes) == Counter([("r9", "changed", "line_no,review_score"), ("r3", "added", None)])
@@ -32,6 +37,34 @@ def test_merging_reviews_again_or_merging_nothing_changes_nothing(spark, warehou
         assert report_changes(table, ["review_id"]).isEmpty()
 
 
+def test_a_status_that_comes_back_starts_a_new_run(spark, tmp_path):
+    first, second, third, fourth = EXPORT_TIMES[:4]
+    seen = [(first, "a", "x"), (first, "a", None), (second, "a", None), (third, "b", "x"), (fourth, "a", None)]
+    rows = [
+        {"line_no": number, "exported_at": time, "order_id": order_id, "order_status": status}
+        for number, (time, order_id, status) in enumerate([*seen, (fourth, "b", "X")])
+    ]
+    assert tuples_of(order_status_history(spark, write_tables(tmp_path, order_exports=rows))) == Counter(
+        [
+            ("a", 1, None, first, third, False, "removed"),
+            ("a", 2, None, fourth, None, True, None),
+            ("b", 1, "x", third, fourth, False, "changed"),
+            ("b", 2, "X", fourth, None, True, None),
+        ]
+    )
+
+
+def test_adding_exports_singly_or_again_gives_the_same_history(spark, warehouse, awkward, tmp_path):
+    exports = awkward_tables()["order_exports"]
+    for number, time in enumerate([*EXPORT_TIMES, EXPORT_TIMES[2]]):
+        one = write_tables(tmp_path / str(number), order_exports=[row for row in exports if row["exported_at"] == time])
+        history = order_status_history(spark, one, warehouse)
+    assert tuples_of(history) == tuples_of(order_status_history(spark, awkward))
+    too_late = write_tables(tmp_path / "late", order_exports=[exports[0] | {"exported_at": datetime(2018, 11, 5)}])
+    with pytest.raises(ValueError, match="older"):
+        order_status_history(spark, too_late, warehouse)
+
+
 def test_only_touched_months_are_rewritten_also_when_an_order_moves(spark, warehouse):
     table = warehouse.table(Layer.MARTS, "orders_by_month")
     stored = [bought("quiet", 1), bought("moves", 2), bought("arrives", 3), bought("stays", 3), bought("undated", None)]

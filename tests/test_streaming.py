@@ -109,6 +109,33 @@ def test_each_payment_is_passed_or_quarantined_once(spark, warehouse, arrivals,
     assert spark.table(warehouse.catalog_name(Layer.MARTS, "live_payments")).count() == 2
 
 
+def test_appended_batches_are_merged_without_losing_or_doubling_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(feeds, "MERGED_AT_ONCE", 2)
+    table = warehouse.table(Layer.MARTS, "appended")
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        feeds.append_batch(table, spark.range(batch_id, batch_id + 1), batch_id)
+    assert table.partitions() == ["3", "4"]
+    assert sorted(row.id for row in spark.table(table.catalog_name).collect()) == list(range(5))
+
+
+def test_a_small_batch_reads_only_the_log_near_its_own_rows(warehouse, arrivals, land, monkeypatch):
+    land("raw_orders", *(order(f"o{n}", order_purchase_timestamp=PURCHASE - timedelta(100 * n)) for n in range(8)))
+    land("order_reviews")
+    jobs.alert_on_low_reviews(warehouse, arrivals)
+
+    read_log_near, seen = jobs.read_log_near, []
+
+    def watched(*arguments):
+        seen.append(read_log_near(*arguments))
+        return seen[-1]
+
+    monkeypatch.setattr(jobs, "read_log_near", watched)
+    answers = {n: str(PURCHASE - timedelta(100 * n - 1)) for n in (0, 7)}
+    land("order_reviews", *(review(n, f"o{n}", review_score=1, review_answer_timestamp=answers[n]) for n in answers))
+    assert jobs.alert_on_low_reviews(warehouse, arrivals).count() == 2
+    assert {row.order_id for row in warehouse.spark.read.parquet(*seen[-1].inputFiles()).collect()} == {"o0", "o7"}
+
+
 def test_an_alert_is_raised_once_whichever_side_comes_first(warehouse, arrivals, land, stop_and_resume):
     def bad_review(line_no: int, order_id: str, after: timedelta) -> dict:
         return review(line_no, order_id, review_score=1, review_answer_timestamp=str(PURCHASE + after))
