@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from feira.analytics import delivery, facts, sales
 from feira.customers import addresses, behaviour, crm, identity
 from feira.geo import points, sellers
-from feira.learning import categories, lateness, recommendations, segments, sentiment
-from feira.plans import build, commands, marts, sampling
-from feira.privacy import audits, generalisation, redaction, retention
+from feira.learning import categories, lateness, loyalty, recommendations, segments, sentiment
+from feira.plans import build, cataloguing, commands, marts, sampling, status_history
+from feira.privacy import access, audits, generalisation, redaction, retention
 from feira.quality import consistency, findings, monitoring, quarantine, reports
 from feira.rates import answers, conversion, history, planning
 from feira.session import build_session
@@ -33,7 +33,11 @@ WRITERS = (
     commands.daily_run,
     commands.load_exports,
     commands.load_records,
+    commands.detect_csv_types,
     build.warehouse_build,
+    cataloguing.reopen_warehouse,
+    cataloguing.document_warehouse,
+    status_history.order_status_history,
     sampling.ci_sample,
     commands.merge_review_batch,
     commands.merge_order_batch,
@@ -64,6 +68,8 @@ WRITERS = (
     generalisation.customers_k_anonymous,
     redaction.reviews_redacted,
     retention.crm_contact_retention,
+    access.customer_data_export,
+    commands.erase_requested,
     addresses.customer_address_enrich,
     crm.crm_golden_record,
     crm.crm_winback_audience,
@@ -76,6 +82,7 @@ WRITERS = (
     commands.stream_review_alerts,
     lateness.late_delivery_model,
     sentiment.low_review_model,
+    loyalty.repeat_purchase_model,
     categories.product_category_model,
     recommendations.product_recommendations,
 )

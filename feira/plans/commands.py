@@ -6,10 +6,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.defaults import PLACEHOLDER_EMAILS
 from feira.plans.changes import report_changes
 from feira.plans.daily import run_daily
 from feira.plans.incremental import merge_reviews, refresh_order_months
+from feira.privacy.erasure import erase_customers
 from feira.privacy.pseudonyms import customers_keyed_pseudonyms
+from feira.sources.detection import detect_types
 from feira.sources.loading import DAILY_FILES, load_files, load_numbered
 from feira.sources.tables import read_table
 from feira.storage.warehouse import Layer, Warehouse
@@ -18,13 +21,18 @@ from feira.streaming.feeds import Arrivals
 
 
 def daily_run(
-    data_dir: str, warehouse: Warehouse, run_date: date, answers_dir: str | None = None, renamed: Sequence[str] = ()
+    data_dir: str,
+    warehouse: Warehouse,
+    run_date: date,
+    answers_dir: str | None = None,
+    renamed: Sequence[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
     """Refresh the rates, load the CSV exports in the data folder, then check the data and publish what passes.
 
     Exports that are not named after their tables are listed in ``renamed``, as ``<table>=<file>``.
     """
-    return run_daily(warehouse, data_dir, run_date, answers_dir, renamed)
+    return run_daily(warehouse, data_dir, run_date, answers_dir, renamed, strict)
 
 
 def load_exports(data_dir: str, warehouse: Warehouse, files: Sequence[str] = DAILY_FILES) -> DataFrame:
@@ -37,6 +45,11 @@ def load_records(data_dir: str, warehouse: Warehouse, table: str = "order_review
     return load_numbered(warehouse, f"{data_dir}/{table}.csv", table)
 
 
+def detect_csv_types(data_dir: str, warehouse: Warehouse, files: Sequence[str]) -> DataFrame:
+    """Detect the column types of CSV files in the data folder, and count the values that keep a column text."""
+    return detect_types(warehouse, data_dir, files)
+
+
 def merge_review_batch(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
     """Merge the reviews in the data folder into the stored ones; the later answer wins."""
     return merge_reviews(warehouse, read_table(spark, data_dir, "order_reviews"))
@@ -66,6 +79,14 @@ def keyed_pseudonyms(spark: SparkSession, data_dir: str, warehouse: Warehouse, s
     return customers_keyed_pseudonyms(spark, data_dir, warehouse, secret_file.read_bytes().strip())
 
 
+def erase_requested(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse, placeholders: Sequence[str] = PLACEHOLDER_EMAILS
+) -> DataFrame:
+    """Erase the contact data and review texts of the people in the data folder's ``erasure_requests``."""
+    orders = read_table(spark, warehouse.location(Layer.RAW), "raw_orders")
+    return erase_customers(warehouse, read_table(spark, data_dir, "erasure_requests"), orders, placeholders)
+
+
 def stream_rates(spark: SparkSession, data_dir: str, warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
     """Merge newly arrived answers of the rate service into the history, which opens with the data folder's."""
     return jobs.upsert_arriving_rates(warehouse, arrivals, read_table(spark, data_dir, "exchange_rates"))
