@@ -1,16 +1,17 @@
 """Every job whose result can be stated in SQL must give what DuckDB gives."""
 
+import inspect
 from pathlib import Path
 
 import pytest
 
-import feira
 from feira.cli import JOBS
 from feira.privacy.pseudonyms import customers_keyed_pseudonyms
 from tests.support import assert_same_rows, rows_of, sql_of, sql_rows
 
 BY_NAME = {job.__name__: job for job in (*(job for job, _ in JOBS.values()), customers_keyed_pseudonyms)}
-STATED = sorted(path.stem for path in Path(feira.__file__).parent.glob("*/sql/*.sql"))
+SQL_FOLDERS = {Path(inspect.getfile(job)).with_name("sql") for job in BY_NAME.values()}
+STATED = sorted(path.stem for folder in SQL_FOLDERS for path in folder.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", STATED)
