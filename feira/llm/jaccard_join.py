@@ -7,14 +7,16 @@ one-deletion neighbourhoods finds every partner, and each set can put its units
 
 1. Whole segments are counted first. A set with more than H segments that nobody shares has an allocation that costs
    nothing and finds nothing. Most sets end here, and their neighbourhoods are never built.
-2. Equal sets collapse into the one with the smallest id.
+2. Equal sets collapse into the one with the smallest id. Shingles that no other remaining set has then limit how
+   large a set's partner can be, which rules out the near misses around a template without comparing them.
 3. The rest are indexed in full, allocate their units by cost, and probe. Candidates are verified on their words.
 
-For components, the members of a crowded list are first verified against its smallest member alone. Pairs within a
+For components, the members of a crowded list are first verified against one typical member alone. Pairs within a
 component need no probe after that, so a large group of near copies costs linear time.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from fractions import Fraction
 from functools import lru_cache
 from itertools import pairwise
@@ -41,6 +43,9 @@ from feira.storage.frames import materialize
 CROWD = 8
 _CROWD_SEGMENTS = 16
 
+# Without neighbourhoods, the first count needs more segments than the index to have any units to spare.
+_SCREEN_SURPLUS = 1.3
+
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links of that similarity lead to.
@@ -93,7 +98,7 @@ class _Join:
         open_sets = broadcast_if_small(members.rows.where(_is_open()), 64 * members.facts["open"])
         chosen = lookup(texts, open_sets, ["doc_id", "key"], "inner").select("doc_id", "bands", "text")
         self._texts = work.store(chosen.distinct()).rows
-        self._blocks = store_word_blocks(work, self._texts).rows
+        self._blocks = self._with_size_limits(store_word_blocks(work, self._texts))
 
     def _screen(self, texts: DataFrame) -> Stored:
         """Each document with its ``set_id`` and a mask of the ``bands`` in which it may have a partner."""
@@ -108,28 +113,37 @@ class _Join:
             members = lookup(once, sets, "digest").withColumn("set_id", F.coalesce("set_id", "doc_id")).drop("digest")
             return self._work.store(members, open=F.count_if(_is_open()))
 
+    def _with_size_limits(self, blocks: Stored) -> DataFrame:
+        index, schema = self._index, blocks.rows.drop("words").schema.toDDL()
+        limited = with_tally(self._work, blocks.rows, index.shingles, blocks.facts["words"], index.limit_sizes, schema)
+        # A block grows into millions of postings, so each gets a task of its own.
+        return self._work.store(limited).rows.repartitionByRange(max(blocks.row_count, 1), "block")
+
     def crowd_pairs(self) -> DataFrame:
-        """Each member of a crowded list, paired with the list's smallest member."""
-        postings = self._work.store(map_batches(self._blocks, self._index.leading, "signature long, doc_id long")).rows
-        lists = postings.groupBy("signature").agg(*named(length=F.count("*"), other_id=F.min("doc_id")))
-        pairs = lookup(postings, lists.where(F.col("length") >= CROWD), "signature", "inner")
+        """Each member of a crowded list, paired with the list's most typical member: that with the least of its own."""
+        postings = self._work.store(map_batches(self._blocks, self._index.leading, _Index.LEADING)).rows
+        own_share = (F.col("size") / F.col("limit")).alias("own_share")
+        leader = F.min(F.struct(own_share, *named(other_id="doc_id", other_size="size", other_limit="limit")))
+        lists = postings.groupBy("signature").agg(*named(length=F.count("*"), leader=leader))
+        leaders = lists.where(F.col("length") >= CROWD).select("signature", "leader.*")
+        pairs = lookup(postings, leaders, "signature", "inner").where(_sizes_fit())
         return pairs.where(F.col("doc_id") != F.col("other_id")).select("doc_id", "other_id").distinct()
 
     def candidates(self, known_roots: DataFrame | None = None) -> DataFrame:
         """Pairs that include every similar pair, except those that already have the same root."""
         postings = self._shared_postings(known_roots)
-        probes = _allocate(postings)
-        theirs = postings.select(
-            "signature", *named(other_whole="whole", other_root="root", other_id="doc_id", other_size="size")
-        )
+        probes = self._work.store(_allocate(postings))
+        others = named(other_whole="whole", other_root="root", other_id="doc_id", other_size="size", other_limit="limit")
+        theirs = postings.select("signature", *others)
+        probed = broadcast_if_small(probes.rows.select("signature").distinct(), 16 * probes.row_count)
+        theirs = self._work.store(lookup(theirs, probed, "signature", "semi")).rows
         # Meeting the roots of a list before its members keeps a crowd from being compared with itself.
         sublist = ["signature", "other_whole", "other_root"]
-        met = lookup(probes, theirs.select(*sublist).distinct(), ["signature", "other_whole"], "inner")
-        met = met.where(F.col("root") != F.col("other_root"))
-        least, whole = self._index.similarity.threshold.as_integer_ratio()
+        roots = theirs.groupBy(*sublist).agg(*named(other_size=F.min("other_size"), other_limit=F.max("other_limit")))
+        met = lookup(probes.rows, roots, ["signature", "other_whole"], "inner")
+        met = met.where((F.col("root") != F.col("other_root")) & _sizes_fit()).drop("other_size", "other_limit")
         is_smaller = F.array("other_size", "other_id") < F.array("size", "doc_id")
-        pairs = lookup(met, theirs, sublist, "inner").where(is_smaller)
-        pairs = pairs.where(F.col("other_size") * whole >= F.col("size") * least)
+        pairs = lookup(met, theirs, sublist, "inner").where(is_smaller & _sizes_fit())
         return self._work.store(pairs.select("doc_id", "other_id").distinct()).rows
 
     def _shared_postings(self, known_roots: DataFrame | None) -> DataFrame:
@@ -141,11 +155,12 @@ class _Join:
             roots = broadcast_if_small(known_roots.withColumnRenamed("node", "doc_id"), 32 * known_roots.count())
             postings = postings.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
         lists = postings.groupBy("signature").agg(
-            *named(wholes=F.count_if("whole"), deletions=F.count_if(~F.col("whole"))),
+            *named(wholes=F.count_if("whole"), deletions=F.count_if(~F.col("whole")), smallest=F.min("size")),
             (F.min("root") < F.max("root")).alias("mixed"),
         )
         lists = self._work.store(lists.where("mixed AND wholes > 0").drop("mixed"))
-        shared = self._work.store(lookup(postings, lists.rows, "signature", "inner")).rows
+        shared = lookup(postings, lists.rows, "signature", "inner").where(F.col("smallest") <= F.col("limit"))
+        shared = self._work.store(shared.drop("smallest")).rows
         lists.discard()
         return shared
 
@@ -160,6 +175,10 @@ def _is_open() -> Column:
     return (F.col("doc_id") == F.col("set_id")) & (F.col("bands") != 0)
 
 
+def _sizes_fit() -> Column:
+    return (F.col("other_size") <= F.col("limit")) & (F.col("size") <= F.col("other_limit"))
+
+
 def _allocate(postings: DataFrame) -> DataFrame:
     """The postings that each set probes with: it gives up its ``spare`` dearest units and keeps all others.
 
@@ -167,10 +186,8 @@ def _allocate(postings: DataFrame) -> DataFrame:
     or less there, and can be had only with the first, so a second unit that is cheaper evens out their prices.
     Segments without a shared posting are free, and need no probe.
     """
-    whole = F.col("whole")
-    segments = postings.where(F.col("spare") >= 0).repartition("doc_id").groupBy(
-        "doc_id", "root", "size", "spare", "segment"
-    )
+    whole, of_set = F.col("whole"), ["doc_id", "root", "size", "limit"]
+    segments = postings.where(F.col("spare") >= 0).repartition("doc_id").groupBy(*of_set, "spare", "segment")
     segments = segments.agg(
         F.sum(F.when(whole, F.col("wholes") - 1).otherwise(0)).alias("equal"),
         F.sum(F.when(whole, F.col("deletions")).otherwise(F.col("wholes"))).alias("near"),
@@ -181,25 +198,26 @@ def _allocate(postings: DataFrame) -> DataFrame:
     dearest_first = Window.partitionBy("doc_id").orderBy(price.desc(), "segment", F.desc("unit"))
     units = segments.withColumn("unit", F.explode(F.lit([1, 2]))).withColumn("place", F.row_number().over(dearest_first))
     kept = units.where((F.col("place") > F.col("spare")) & (F.element_at(F.array("equal", "near"), F.col("unit")) > 0))
-    probes = kept.select("doc_id", "root", "size", "unit", F.inline("postings")).where(whole | (F.col("unit") == 2))
-    return probes.select("doc_id", "root", "size", "signature", *named(other_whole=(F.col("unit") == 1) | ~whole))
+    probes = kept.select(*of_set, "unit", F.inline("postings")).where(whole | (F.col("unit") == 2))
+    return probes.select(*of_set, "signature", *named(other_whole=(F.col("unit") == 1) | ~whole))
 
 
 class _Index:
     """What the tasks of a join do with blocks of words and with pairs of texts."""
 
-    POSTINGS = "signature long, whole boolean, segment long, doc_id long, size long, spare long"
+    LEADING = "doc_id long, size long, limit long, signature long"
+    POSTINGS = f"{LEADING}, whole boolean, segment long, spare long"
 
     def __init__(self, similarity: Similarity):
         self.similarity = similarity
 
     def whole_segments(self, block: Block) -> tuple[np.ndarray, bool]:
-        segments = self.similarity.segments(*self.similarity.hashed_sets(block))
+        segments = self.similarity.segments(*self.similarity.hashed_sets(block), _SCREEN_SURPLUS)
         return segments.signatures[segments.filled], True
 
     def screen(self, block: Block, tally: Tally) -> pa.Table:
         shingles, offsets = self.similarity.hashed_sets(block)
-        segments = self.similarity.segments(shingles, offsets)
+        segments = self.similarity.segments(shingles, offsets, _SCREEN_SURPLUS)
         unshared = segments.filled.copy()
         unshared[segments.filled] = tally.totals[tally.slots] == 1
         is_open = sums(unshared, segments.offsets) <= segments.distances
@@ -209,30 +227,39 @@ class _Index:
         given = {name: block.documents.field(name) for name in ("doc_id", "key")}
         return pa.table(given | {"n_shingles": np.diff(offsets), "digest": digests, "bands": bands})
 
+    def shingles(self, block: Block) -> tuple[np.ndarray, bool]:
+        return self.similarity.hashed_sets(block)[0], True
+
+    def limit_sizes(self, block: Block, tally: Tally) -> pa.Table:
+        offsets = self.similarity.hashed_sets(block)[1]
+        limits = self.similarity.largest_partner(np.diff(offsets), sums(tally.totals[tally.slots] > 1, offsets))
+        return pa.table(replace(block, arrays=block.arrays | {"limits": limits}).as_row())
+
     def leading(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for segments, doc_ids, _ in self._entries(blocks):
+        for segments, entries in self._entries(blocks):
             chosen = segments.filled & (ranges(0, np.diff(segments.offsets)) < _CROWD_SEGMENTS)
-            signatures = segments.signatures[chosen].view(np.int64)
-            yield pa.record_batch({"signature": signatures, "doc_id": doc_ids[owners(segments.offsets)[chosen]]})
+            rows = {name: values[owners(segments.offsets)[chosen]] for name, values in entries.items()}
+            yield pa.record_batch(rows | {"signature": segments.signatures[chosen].view(np.int64)})
 
     def postings(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Every segment, whole and with each shingle deleted. A set probes only in its own band, so elsewhere its
-        number of ``spare`` units is -1."""
-        for segments, doc_ids, sizes in self._entries(blocks):
-            counts, entry_of = np.diff(segments.offsets), owners(segments.offsets)
-            spare = np.where(segments.bands == band_of(sizes), 2 * counts - self.similarity.distance(2 * sizes) - 1, -1)
-            deletions = segments.signatures[segments.segment_of_shingle] - segments.shingles
-            kinds = (True, segments.signatures, np.arange(len(entry_of))), (False, deletions, segments.segment_of_shingle)
-            for whole, signatures, places in kinds:
-                entries = entry_of[places]
+        """Every segment, whole and with each shingle deleted.
+
+        A set probes only in its own band. In the others its number of ``spare`` units is -1.
+        """
+        for segments, entries in self._entries(blocks):
+            entry_of, sizes = owners(segments.offsets), entries["size"]
+            spare = 2 * np.diff(segments.offsets) - self.similarity.distance(2 * sizes) - 1
+            spare[segments.bands != band_of(sizes)] = -1
+            for places, deleted in ((np.arange(len(entry_of)), None), (segments.segment_of_shingle, segments.shingles)):
+                signatures = segments.signatures[places] if deleted is None else segments.signatures[places] - deleted
+                own = entry_of[places]
                 yield pa.record_batch(
                     {
+                        **{name: values[own] for name, values in entries.items()},
                         "signature": signatures.view(np.int64),
-                        "whole": np.full(len(places), whole),
-                        "segment": places - segments.offsets[entries],
-                        "doc_id": doc_ids[entries],
-                        "size": sizes[entries],
-                        "spare": spare[entries],
+                        "whole": np.full(len(places), deleted is None),
+                        "segment": places - segments.offsets[own],
+                        "spare": spare[own],
                     }
                 )
 
@@ -246,8 +273,13 @@ class _Index:
         sized = {"doc_id": pairs["doc_id"], "other_id": pairs["other_id"], "shared": shared, "total": totals}
         yield pa.record_batch(sized).filter(list(map(self.similarity.is_met, shared, totals)))
 
-    def _entries(self, blocks: pa.RecordBatch) -> Iterator[tuple[Segments, np.ndarray, np.ndarray]]:
+    def _entries(self, blocks: pa.RecordBatch) -> Iterator[tuple[Segments, dict[str, np.ndarray]]]:
+        """The segments of each block's sets in the bands that are still open to them, and who each entry is."""
         for block in map(Block.of, blocks.to_struct_array()):
             shingles, offsets = self.similarity.hashed_sets(block)
-            segments = self.similarity.segments(shingles, offsets, block.documents.field("bands").to_numpy())
-            yield segments, block.documents.field("doc_id").to_numpy()[segments.sets], np.diff(offsets)[segments.sets]
+            sizes, limits = np.diff(offsets), block.arrays["limits"]
+            reachable = ((2 << band_of(np.maximum(sizes, limits))) - 1) * (limits > 0)
+            bands = block.documents.field("bands").to_numpy() & reachable
+            segments = self.similarity.segments(shingles, offsets, 1, bands)
+            sets = {"doc_id": block.documents.field("doc_id").to_numpy(), "size": sizes, "limit": limits}
+            yield segments, {name: values[segments.sets] for name, values in sets.items()}

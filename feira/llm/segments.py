@@ -14,9 +14,6 @@ import numpy as np
 from feira.llm.arrays import mix, offsets_of, owners, ranges, scaled
 from feira.llm.blocks import Block
 
-# A band has this many times the segments that the pigeonhole principle needs, which leaves the allocation a choice.
-_SEGMENT_SURPLUS = 1.3
-
 
 @dataclass(frozen=True)
 class Segments:
@@ -59,6 +56,11 @@ class Similarity:
         least, whole = self.threshold.as_integer_ratio()
         return combined_size * (whole - least) // (whole + least)
 
+    def largest_partner(self, sizes: np.ndarray, shareable: np.ndarray) -> np.ndarray:
+        """How large a partner can be if only ``shareable`` of a set's shingles occur elsewhere; 0 if it has none."""
+        least, whole = self.threshold.as_integer_ratio()
+        return (shareable * (whole + least) // least - sizes) * (shareable * whole >= sizes * least)
+
     def hashed_sets(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct shingle hashes of each text of a word block."""
         words, word_offsets = block.arrays["vocabulary"][block.arrays["words"]], block.arrays["offsets"]
@@ -77,10 +79,15 @@ class Similarity:
         kept = np.flatnonzero(is_new)
         return shingles[kept[:-1]], np.searchsorted(kept, offsets)
 
-    def segments(self, shingles: np.ndarray, set_offsets: np.ndarray, band_masks: np.ndarray | None = None) -> Segments:
-        """Cut each set up for all its bands, or for those whose bits are set in its mask."""
+    def segments(
+        self, shingles: np.ndarray, set_offsets: np.ndarray, surplus: float, band_masks: np.ndarray | None = None
+    ) -> Segments:
+        """Cut each set up for all its bands, or for those whose bits are set in its mask.
+
+        A band gets ``surplus`` times the segments that the pigeonhole principle needs for exact matches alone.
+        """
         all_sizes = np.diff(set_offsets)
-        largest_partners = all_sizes * self.threshold.denominator // self.threshold.numerator
+        largest_partners = self.largest_partner(all_sizes, all_sizes)
         band_counts = (band_of(largest_partners) - band_of(all_sizes) + 1) * (all_sizes > 0)
         sets, bands = owners(offsets_of(band_counts)), ranges(band_of(all_sizes), band_counts)
         if band_masks is not None:
@@ -88,7 +95,7 @@ class Similarity:
             sets, bands = sets[wanted], bands[wanted]
 
         sizes = all_sizes[sets]
-        counts = np.ceil(_SEGMENT_SURPLUS * (self.distance(2 << bands) + 1)).astype(np.int64)
+        counts = np.ceil(surplus * (self.distance(2 << bands) + 1)).astype(np.int64)
         offsets = offsets_of(counts)
         members = shingles[ranges(set_offsets[sets], sizes)]
         segment_of_member = np.repeat(offsets[:-1], sizes) + scaled(members, np.repeat(counts, sizes))
