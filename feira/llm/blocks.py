@@ -22,15 +22,23 @@ from feira.llm.workspace import Stored, Workspace
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Compress an array byte plane by byte plane, in which small or sorted numbers shrink well."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.str.encode() + zstandard.compress(planes.tobytes(), 1)
+    """Compress whole numbers byte plane by byte plane, in which small or sorted ones shrink well.
+
+    High planes that hold only zeros are left out.
+    """
+    unsigned = np.ascontiguousarray(values).view(f"<u{values.itemsize}")
+    width = max(1, (int(unsigned.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(unsigned.view(np.uint8).reshape(-1, values.itemsize)[:, :width].T)
+    return values.dtype.str.encode() + bytes([width]) + zstandard.compress(planes.ravel(), 1)
 
 
 def expand(squeezed: bytes) -> np.ndarray:
     kind = np.dtype(squeezed[:3].decode())
-    planes = np.frombuffer(zstandard.decompress(squeezed[3:]), np.uint8).reshape(kind.itemsize, -1)
-    return planes.T.copy().view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(squeezed[4:]), np.uint8).reshape(squeezed[3], -1)
+    values = np.zeros((planes.shape[1], kind.itemsize), np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.view(kind).ravel()
 
 
 @dataclass(frozen=True)
