@@ -19,7 +19,7 @@ from feira.storage.frames import materialize
 SHINGLE_WORDS = 3
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # A row is known by its id and a hash of its text, so that rows with a null or repeated id keep their own results.
 _ROW = ["doc_id", "text_hash"]
@@ -38,7 +38,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     Other columns are ignored. With an empty benchmark nothing is hit, and no documents give no rows.
     """
     hits = _hits(docs, benchmark, window_words)
-    rows = _identified(docs).select(*_ROW, F.size(_words()).cast("long").alias("n_words"))
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
+    rows = _identified(docs).select(*_ROW, n_words.alias("n_words"))
     spans = F.coalesce("spans", F.array())
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return lookup(rows, hits, _ROW, match_nulls=True).select(
