@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """Encode each whole text, append ``end_id``, and write the ids to a new folder in order of ``doc_id``.
 
     A null or empty text is its end id alone. Every row is written: null ids come first, and rows with the same
-    id are ordered by text. Other columns are ignored, and an empty table gives an empty stream.
+    id are ordered by a hash of their text. Other columns are ignored, and an empty table gives an empty stream.
     """
     spark = docs.sparkSession
     share_package(spark)
@@ -62,8 +62,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 offset += len(ids)
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    ordered = docs.select(*named(doc_id=F.col("doc_id").cast("long"), text=text)).orderBy("doc_id", "text")
-    blocks = ordered.mapInArrow(pack_shard, _BLOCKS)
+    rows = docs.select(*named(doc_id=F.col("doc_id").cast("long"), text=text))
+    blocks = rows.orderBy("doc_id", F.xxhash64("text")).mapInArrow(pack_shard, _BLOCKS)
     blocks.write.options(**LARGE_ROW_OPTIONS).parquet(f"{folder}/blocks", compression="none")
 
     # The window, like the broadcast in _blocks, holds one row per task of the write.
