@@ -4,7 +4,9 @@ import duckdb
 import pytest
 
 from feira.llm import queries
+from feira.llm.__main__ import main
 from feira.llm.corpus import read_corpus_table
+from feira.llm.token_files import read_token_files
 from tests.support import assert_same_rows, plan_of, rows_of, sql_of
 
 STATED = (queries.near_duplicates, queries.benchmark_contamination, queries.embedding_neighbours)
@@ -19,6 +21,13 @@ def test_query_matches_its_sql(spark, sample, query):
     assert_same_rows(rows_of(query(spark, sample)), expected)
 
 
+def test_the_command_line_leaves_token_files_and_their_index(spark, sample, tmp_path):
+    main(["packed_token_ids", "--data", sample, "--tokens", f"{tmp_path}/tokens", "--output", f"{tmp_path}/index"])
+    index = spark.read.parquet(f"{tmp_path}/index")
+    assert index.count() == read_corpus_table(spark, sample, "documents").count()
+    assert_same_rows(rows_of(index), rows_of(read_token_files(spark, f"{tmp_path}/tokens").drop("ids")))
+
+
 def test_held_out_quality(spark, sample):
     scored = queries.document_quality(spark, sample).join(read_corpus_table(spark, sample, "labels"), "doc_id")
     held_out = scored.where("held_out").toPandas()
