@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.llm.arrays import eight_bytes, hash_spans, merged, mix, ranges, run_starts
+from feira.llm.arrays import eight_bytes, hash_spans, merged, ranges, run_starts
 from feira.llm.blocks import Block, text_blocks
 from feira.llm.corpus import text_key
 from feira.llm.prefix_doubling import PAIRS, UNIQUE, rank_runs, rerank, with_pairs, with_runs
@@ -33,9 +33,10 @@ from feira.llm.workspace import Stored, Workspace, broadcast_if_small
 from feira.operators.joins import lookup
 from feira.storage.frames import materialize
 
-# A minimiser is chosen among this part of a window's positions. It trades phrases to sort against windows left open.
-_CHOICE_DIVISOR = 6
+# A minimiser is chosen among at most so many positions. More give fewer phrases to sort, but leave more windows open.
+_MOST_CHOICES = 64
 _WINDOWS_AT_ONCE = 1 << 16
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 _ANCHOR = ["first", "windows", "core_start", "core_end", "core_length", "core_rank"]
 _HULL = ["hull_length", "hull_rank", "hull_lead"]
@@ -78,8 +79,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
         runs = rank_runs(work, text_blocks(texts, partial(_parse, min_bytes), PAIRS)).rows
         hulls = map_batches(runs, _repeated_hulls, _SPANS)
         open_anchors = _open_anchors(work, runs)
-        anchors = broadcast_if_small(open_anchors.rows, open_anchors.facts["size"])
-        windows = text_blocks(lookup(texts, anchors, "key", "inner"), partial(_single_windows, min_bytes), PAIRS)
+        keys = broadcast_if_small(open_anchors.rows.select("key"), 32 * open_anchors.row_count)
+        open_texts = lookup(texts, keys, "key", "semi").distinct().join(open_anchors.rows, "key")
+        windows = text_blocks(open_texts, partial(_single_windows, min_bytes), PAIRS)
         ends = rerank(work, work.store(windows).rows, partial(_repeated_windows, min_bytes), _SPANS)
         spans, facts = materialize(merged_spans(hulls.union(ends), ["key"]), size=F.sum(32 * (2 + F.size("spans"))))
     return broadcast_if_small(spans, facts["size"])
@@ -87,8 +89,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 def minimisers(data: np.ndarray, gram_bytes: int, choices: int) -> np.ndarray:
     """For each position, which of the ``choices`` positions from there on starts the gram with the least hash."""
-    grams = eight_bytes(data) << np.uint64(64 - 8 * gram_bytes)
-    least = mix(grams) >> 32 << 32 | np.arange(len(data), dtype=np.uint64)
+    least = eight_bytes(data) << np.uint64(64 - 8 * gram_bytes)
+    least *= _GOLDEN_RATIO
+    # The hash stays in the high half, and the position takes the low one.
+    least.view("<u4")[::2] = np.arange(len(data), dtype=np.uint32)
     reach = 1
     while reach < choices:
         step = min(reach, choices - reach)
@@ -104,7 +108,7 @@ def _parse(min_bytes: int, block: Block) -> pa.RecordBatch:
     before ``first`` and end ``reach`` after it.
     """
     data, offsets = block.arrays["data"], block.arrays["offsets"]
-    choices = max(1, min_bytes // _CHOICE_DIVISOR)
+    choices = max(1, min(min_bytes // 4, _MOST_CHOICES))
     gram_bytes = min(8, choices)
     context = choices + gram_bytes - 1
     chosen = minimisers(data, gram_bytes, choices)
@@ -183,7 +187,7 @@ def _open_anchors(work: Workspace, runs: DataFrame) -> Stored:
     examples = partners.groupBy(*_HULL, "windows").agg(F.min(F.struct("key", *_ANCHOR)).alias("example"))
     anchors = tied.rows.where(is_open).select("key", *_ANCHOR).union(examples.select("example.*"))
     by_text = anchors.groupBy("key").agg(F.collect_list(F.struct(*_ANCHOR)).alias("anchors"))
-    stored = work.store(by_text, size=F.sum(64 * (1 + F.size("anchors"))))
+    stored = work.store(by_text)
     tied.discard()
     return stored
 
