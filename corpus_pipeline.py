@@ -18,6 +18,9 @@ from feira.llm.vocabularies import tokenizer_file
 from feira.llm.workspace import Workspace
 from feira.storage.frames import materialize
 
+# Fifty words of four letters and a space.
+PASSAGE_BYTES = 250
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or fit no learned language with even odds.
@@ -34,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur twice, and drop documents that had nothing else. Null texts pass unchanged."""
-    return cut_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return cut_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
