@@ -15,36 +15,25 @@ For components, the members of a crowded list are first verified against one typ
 component need no probe after that, so a large group of near copies costs linear time.
 """
 
-from collections.abc import Iterator
-from dataclasses import replace
 from fractions import Fraction
-from functools import lru_cache
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.llm.arrays import owners, ranges, sums
-from feira.llm.blocks import Block, store_word_blocks
+from feira.llm.blocks import store_word_blocks
 from feira.llm.corpus import text_key
-from feira.llm.segments import Segments, Similarity, band_of
-from feira.llm.tally import Tally, with_tally
+from feira.llm.segment_index import LEADING, LINKS, POSTINGS, SCREENED, SegmentIndex
+from feira.llm.segments import Similarity
+from feira.llm.tally import with_tally
 from feira.llm.tasks import map_batches
 from feira.llm.workspace import Stored, Workspace, broadcast_if_small
 from feira.operators.components import component_roots
 from feira.operators.joins import lookup
 from feira.storage.frames import materialize
 
-# Lists of this length among the first few segments of a band are crowded. Neither number changes any result.
+# An index list of this length is crowded. The number changes no result.
 CROWD = 8
-_CROWD_SEGMENTS = 16
-
-# Without neighbourhoods, the first count needs more segments than the index to have any units to spare.
-_SCREEN_SURPLUS = 1.3
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -91,7 +80,7 @@ class _Join:
     def __init__(self, work: Workspace, docs: DataFrame, similarity: Similarity):
         if not 0.5 <= similarity.threshold <= 1 or similarity.shingle_words < 1:
             raise ValueError("The threshold must lie between 0.5 and 1, and a shingle must have a word.")
-        self._work, self._index = work, _Index(similarity)
+        self._work, self._index = work, SegmentIndex(similarity)
         texts = docs.select(*named(doc_id=F.col("doc_id").cast("long"), key=text_key()), "text").dropna(subset="doc_id")
         members = self._screen(texts)
         self.members = members.rows
@@ -103,10 +92,8 @@ class _Join:
     def _screen(self, texts: DataFrame) -> Stored:
         """Each document with its ``set_id`` and a mask of the ``bands`` in which it may have a partner."""
         with Workspace(texts.sparkSession) as passing:
-            blocks = store_word_blocks(passing, texts)
-            schema = "doc_id long, key binary, n_shingles long, digest binary, bands long"
-            index = self._index
-            rows = with_tally(passing, blocks.rows, index.whole_segments, blocks.facts["words"], index.screen, schema)
+            blocks, index = store_word_blocks(passing, texts), self._index
+            rows = with_tally(passing, blocks.rows, index.whole_segments, blocks.facts["words"], index.screen, SCREENED)
             once = rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns[1:])).alias("own")).select("doc_id", "own.*")
             once = passing.store(once).rows
             sets = once.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
@@ -121,7 +108,7 @@ class _Join:
 
     def crowd_pairs(self) -> DataFrame:
         """Each member of a crowded list, paired with the list's most typical member: that with the least of its own."""
-        postings = self._work.store(map_batches(self._blocks, self._index.leading, _Index.LEADING)).rows
+        postings = self._work.store(map_batches(self._blocks, self._index.leading, LEADING)).rows
         own_share = (F.col("size") / F.col("limit")).alias("own_share")
         leader = F.min(F.struct(own_share, *named(other_id="doc_id", other_size="size", other_limit="limit")))
         lists = postings.groupBy("signature").agg(*named(length=F.count("*"), leader=leader))
@@ -133,8 +120,8 @@ class _Join:
         """Pairs that include every similar pair, except those that already have the same root."""
         postings = self._shared_postings(known_roots)
         probes = self._work.store(_allocate(postings))
-        others = named(other_whole="whole", other_root="root", other_id="doc_id", other_size="size", other_limit="limit")
-        theirs = postings.select("signature", *others)
+        others = {f"other_{name}": name for name in ("whole", "root", "size", "limit")}
+        theirs = postings.select("signature", *named(other_id="doc_id", **others))
         probed = broadcast_if_small(probes.rows.select("signature").distinct(), 16 * probes.row_count)
         theirs = self._work.store(lookup(theirs, probed, "signature", "semi")).rows
         # Meeting the roots of a list before its members keeps a crowd from being compared with itself.
@@ -148,7 +135,7 @@ class _Join:
 
     def _shared_postings(self, known_roots: DataFrame | None) -> DataFrame:
         """The postings that can lead to another root, with the number of ``wholes`` and ``deletions`` in their list."""
-        postings = map_batches(self._blocks, self._index.postings, _Index.POSTINGS)
+        postings = map_batches(self._blocks, self._index.postings, POSTINGS)
         if known_roots is None:
             postings = postings.withColumn("root", F.col("doc_id"))
         else:
@@ -168,7 +155,7 @@ class _Join:
         ours = self._texts.select("doc_id", F.col("text").cast("binary"))
         theirs = ours.toDF("other_id", "other_text")
         with_texts = lookup(lookup(pairs, theirs, "other_id", "inner"), ours, "doc_id", "inner")
-        return map_batches(with_texts, self._index.verify, "doc_id long, other_id long, shared long, total long")
+        return map_batches(with_texts, self._index.verify, LINKS)
 
 
 def _is_open() -> Column:
@@ -196,90 +183,8 @@ def _allocate(postings: DataFrame) -> DataFrame:
     mean = (F.col("equal") + F.col("near")) / 2
     price = F.when(F.col("unit") == 1, F.least("equal", mean)).otherwise(F.greatest("near", mean))
     dearest_first = Window.partitionBy("doc_id").orderBy(price.desc(), "segment", F.desc("unit"))
-    units = segments.withColumn("unit", F.explode(F.lit([1, 2]))).withColumn("place", F.row_number().over(dearest_first))
+    units = segments.withColumn("unit", F.explode(F.lit([1, 2])))
+    units = units.withColumn("place", F.row_number().over(dearest_first))
     kept = units.where((F.col("place") > F.col("spare")) & (F.element_at(F.array("equal", "near"), F.col("unit")) > 0))
     probes = kept.select(*of_set, "unit", F.inline("postings")).where(whole | (F.col("unit") == 2))
     return probes.select(*of_set, "signature", *named(other_whole=(F.col("unit") == 1) | ~whole))
-
-
-class _Index:
-    """What the tasks of a join do with blocks of words and with pairs of texts."""
-
-    LEADING = "doc_id long, size long, limit long, signature long"
-    POSTINGS = f"{LEADING}, whole boolean, segment long, spare long"
-
-    def __init__(self, similarity: Similarity):
-        self.similarity = similarity
-
-    def whole_segments(self, block: Block) -> tuple[np.ndarray, bool]:
-        segments = self.similarity.segments(*self.similarity.hashed_sets(block), _SCREEN_SURPLUS)
-        return segments.signatures[segments.filled], True
-
-    def screen(self, block: Block, tally: Tally) -> pa.Table:
-        shingles, offsets = self.similarity.hashed_sets(block)
-        segments = self.similarity.segments(shingles, offsets, _SCREEN_SURPLUS)
-        unshared = segments.filled.copy()
-        unshared[segments.filled] = tally.totals[tally.slots] == 1
-        is_open = sums(unshared, segments.offsets) <= segments.distances
-        bands = np.zeros(len(block.documents), np.int64)
-        np.add.at(bands, segments.sets[is_open], 1 << segments.bands[is_open])
-        digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets)]
-        given = {name: block.documents.field(name) for name in ("doc_id", "key")}
-        return pa.table(given | {"n_shingles": np.diff(offsets), "digest": digests, "bands": bands})
-
-    def shingles(self, block: Block) -> tuple[np.ndarray, bool]:
-        return self.similarity.hashed_sets(block)[0], True
-
-    def limit_sizes(self, block: Block, tally: Tally) -> pa.Table:
-        offsets = self.similarity.hashed_sets(block)[1]
-        limits = self.similarity.largest_partner(np.diff(offsets), sums(tally.totals[tally.slots] > 1, offsets))
-        return pa.table(replace(block, arrays=block.arrays | {"limits": limits}).as_row())
-
-    def leading(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for segments, entries in self._entries(blocks):
-            chosen = segments.filled & (ranges(0, np.diff(segments.offsets)) < _CROWD_SEGMENTS)
-            rows = {name: values[owners(segments.offsets)[chosen]] for name, values in entries.items()}
-            yield pa.record_batch(rows | {"signature": segments.signatures[chosen].view(np.int64)})
-
-    def postings(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Every segment, whole and with each shingle deleted.
-
-        A set probes only in its own band. In the others its number of ``spare`` units is -1.
-        """
-        for segments, entries in self._entries(blocks):
-            entry_of, sizes = owners(segments.offsets), entries["size"]
-            spare = 2 * np.diff(segments.offsets) - self.similarity.distance(2 * sizes) - 1
-            spare[segments.bands != band_of(sizes)] = -1
-            for places, deleted in ((np.arange(len(entry_of)), None), (segments.segment_of_shingle, segments.shingles)):
-                signatures = segments.signatures[places] if deleted is None else segments.signatures[places] - deleted
-                own = entry_of[places]
-                yield pa.record_batch(
-                    {
-                        **{name: values[own] for name, values in entries.items()},
-                        "signature": signatures.view(np.int64),
-                        "whole": np.full(len(places), deleted is None),
-                        "segment": places - segments.offsets[own],
-                        "spare": spare[own],
-                    }
-                )
-
-    def verify(self, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=4)(self.similarity.shingles)
-        shared, totals = [], []
-        for ours, theirs in zip(pairs["text"], pairs["other_text"], strict=True):
-            one, other = shingles(ours.as_py()), shingles(theirs.as_py())
-            shared.append(len(one & other))
-            totals.append(len(one) + len(other) - shared[-1])
-        sized = {"doc_id": pairs["doc_id"], "other_id": pairs["other_id"], "shared": shared, "total": totals}
-        yield pa.record_batch(sized).filter(list(map(self.similarity.is_met, shared, totals)))
-
-    def _entries(self, blocks: pa.RecordBatch) -> Iterator[tuple[Segments, dict[str, np.ndarray]]]:
-        """The segments of each block's sets in the bands that are still open to them, and who each entry is."""
-        for block in map(Block.of, blocks.to_struct_array()):
-            shingles, offsets = self.similarity.hashed_sets(block)
-            sizes, limits = np.diff(offsets), block.arrays["limits"]
-            reachable = ((2 << band_of(np.maximum(sizes, limits))) - 1) * (limits > 0)
-            bands = block.documents.field("bands").to_numpy() & reachable
-            segments = self.similarity.segments(shingles, offsets, 1, bands)
-            sets = {"doc_id": block.documents.field("doc_id").to_numpy(), "size": sizes, "limit": limits}
-            yield segments, {name: values[segments.sets] for name, values in sets.items()}

@@ -71,7 +71,7 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert model.languages == list(LANGUAGES)
     assert np.allclose(np.exp(model.log_probabilities).sum(axis=0), 1)
 
-    unseen = [(number, prose(900 + number, 4, LANGUAGES[code]).upper() + " ### 42") for number, code in enumerate(codes)]
+    unseen = [(n, prose(900 + n, 4, LANGUAGES[code]).upper() + " ### 42") for n, code in enumerate(codes)]
     rows = [*unseen, (500, "12 + 34 🙂"), *odd_rows()]
     found = identify_languages(table(spark, rows), model).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)

@@ -76,6 +76,6 @@ def test_a_space_mark_in_the_text_is_reported_as_lost():
 
 def test_decoding_takes_any_ids(spark, model):
     sequences = [[1, *model.encode("so it"), 2], [0, 272], [35, 272], [200, 272], [28705, 272], []]
-    rows = [*enumerate(sequences), (10, None), (11, [None, 99_999, -1])]
-    decoded = dict(decode_pieces(table(spark, rows, "doc_id long, ids array<int>"), tokenizer_file(PIECE_MODEL)).collect())
+    rows = table(spark, [*enumerate(sequences), (10, None), (11, [None, 99_999, -1])], "doc_id long, ids array<int>")
+    decoded = dict(decode_pieces(rows, tokenizer_file(PIECE_MODEL)).collect())
     assert decoded == dict(enumerate(map(model.decode, sequences))) | {10: "", 11: model.decode([0, 0, 0])}
