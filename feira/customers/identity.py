@@ -78,7 +78,8 @@ def _matching_groups(records: DataFrame) -> DataFrame:
     spellings, _ = materialize(records.groupBy(SPELLING).agg(*named(spelling=F.min("customer_id"), uses=F.count("*"))))
     # Each spelling is searched twice: by its name within its address, and by its address within name and district.
     both_ways = F.stack(F.lit(2), "address", "name", F.concat_ws("@", "name", "district"), "address")
-    typos = one_typo_groups(spellings.select("spelling", both_ways.alias("same", "similar")), "same", "similar", "spelling")
+    searches = spellings.select("spelling", both_ways.alias("same", "similar"))
+    typos = one_typo_groups(searches, "same", "similar", "spelling")
     groups = typos.union(spellings.where("uses > 1").select("spelling", F.xxhash64("spelling")))
     members = lookup(lookup(records, spellings, SPELLING, "inner"), groups, "spelling", "inner")
     return materialize(members.select("group", F.struct("customer_id", "email", "phone").alias("record")))[0]

@@ -54,9 +54,11 @@ def reopen_warehouse(warehouse: Warehouse) -> DataFrame:
             return model.name, model.layer, None, None, None
         name = warehouse.catalog_name(model.layer, model.name)
         materialized = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
-        return model.name, model.layer, materialized, catalog.properties(spark, name).get("tags"), spark.table(name).count()
+        tags = catalog.properties(spark, name).get("tags")
+        return model.name, model.layer, materialized, tags, spark.table(name).count()
 
-    return small_table(spark, run_together(spark, (partial(line, model) for model in MODELS.values())), REGISTERED_COLUMNS)
+    lines = run_together(spark, (partial(line, model) for model in MODELS.values()))
+    return small_table(spark, lines, REGISTERED_COLUMNS)
 
 
 def document_warehouse(warehouse: Warehouse) -> DataFrame:

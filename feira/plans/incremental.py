@@ -34,7 +34,8 @@ def merge_reviews(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     latest = keep_last(batch, REVIEW_KEY, [LINE_NO], copies=F.count("*"))
     latest, facts = materialize(latest, batch_rows=or_zero(F.sum("copies")))
     keys = latest.select(*REVIEW_KEY)
-    version = table.replace(lookup(stored, keys, REVIEW_KEY, "anti", match_nulls=True).unionByName(latest.drop("copies")))
+    kept = lookup(stored, keys, REVIEW_KEY, "anti", match_nulls=True)
+    version = table.replace(kept.unionByName(latest.drop("copies")))
     warehouse.record(
         "merge_reviews",
         stored_rows=previous.facts["row_count"] if previous else 0,

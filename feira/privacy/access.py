@@ -51,7 +51,8 @@ def customer_data_export(
         record = F.to_json(F.struct(*rows.columns), _JSON_OPTIONS)
         return lookup(rows, owners, key, "inner").select("person", record.alias(table))
 
-    lists = union_all(map(records, HELD_IN)).groupBy("person").agg(*(F.collect_set(name).alias(name) for name in HELD_IN))
+    by_person = union_all(map(records, HELD_IN)).groupBy("person")
+    lists = by_person.agg(*(F.collect_set(name).alias(name) for name in HELD_IN))
     sections = (F.concat(F.lit(f'"{name}":['), F.array_join(F.sort_array(name), ","), F.lit("]")) for name in HELD_IN)
     documents = lists.select(
         F.col("person").alias("email"),

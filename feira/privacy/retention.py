@@ -27,7 +27,8 @@ def crm_contact_retention(
     """Publish the marketing mart without the contact data of people who have not ordered in the last ``days``.
 
     An order under any of a person's customer ids keeps all of them, however many they are, but an e-mail
-    among the ``placeholders`` keeps nobody else's. Erased rows keep their id, city and state, so that orders still join.
+    among the ``placeholders`` keeps nobody else's. Erased rows keep their id, city and state, so that orders
+    still join.
     """
     shop = Shop(spark, data_dir)
     customers = staging.customer_pii(shop.table("customer_pii"))

@@ -55,7 +55,8 @@ def _detect_file(warehouse: Warehouse, path: str, table: str) -> list[tuple]:
     rows = read_csv(warehouse.spark, path, {f"field_{place}": "string" for place in range(len(names))})
 
     def counts(text: Column) -> Column:
-        return F.struct(*(F.count_if(fits).alias(kind) for kind, fits in (_fits(text) | {"string": text != ""}).items()))
+        tests = _fits(text) | {"string": text != ""}
+        return F.struct(*(F.count_if(fits).alias(kind) for kind, fits in tests.items()))
 
     lines, columns = [], {}
     for name, found in zip(names, rows.agg(*map(counts, map(F.col, rows.columns))).first(), strict=True):

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes first and writes afterwards, and cannot read what it replaces. Here
 each write goes to a new folder, and counts once a small record that names the folder is in place.
-Nothing is deleted; :meth:`VersionedFolder.superseded` tells a retention policy what may go.
+Nothing is deleted here; :meth:`VersionedFolder.superseded` tells a retention policy what may go.
 """
 
 import json

@@ -109,7 +109,8 @@ def test_fuzzy_matching_reads_whole_addresses_and_looks_past_known_partners(spar
 
     expected = [("trio c", "trio b"), ("long 2", "long 1")]
     for place, own in enumerate(crowd):
-        expected += [(own["customer_id"], first["customer_id"]) for first in crowd[:place] if are_strangers(own, first)][:1]
+        strangers = [earlier for earlier in crowd[:place] if are_strangers(own, earlier)]
+        expected += [(own["customer_id"], first["customer_id"]) for first in strangers[:1]]
     matches = customer_fuzzy_match(spark, write_tables(tmp_path, customer_pii=rows + crowd))
     assert tuples_of(matches.select("customer_id", "matched_customer_id")) == Counter(expected)
 
@@ -155,14 +156,16 @@ def test_phones_are_hidden_whole_while_dates_and_times_survive(spark):
     phones = ["99876-5432", "3000 0001", "(11) 99876 - 5432", "11\xa099876\xa05432", "+55 11 9 9876.5432", "0" * 30]
     harmless = ["2024-03-05 14:30", "05/03/2024 14:30:59", "safra 2023-2024", "CEP 01037-010", "R$ 12.345,67"]
     messages = {f"ligue {phone}, ok?": "ligue [phone], ok?" for phone in phones} | {text: text for text in harmless}
-    messages |= {"11998765432 11912345678": "[phone] [phone]", "2024-03-05 14:30 99876-5432": "2024-03-05 14:30 [phone]"}
+    messages["11998765432 11912345678"] = "[phone] [phone]"
+    messages["2024-03-05 14:30 99876-5432"] = "2024-03-05 14:30 [phone]"
     reviews = [review(number, review_comment_message=message) for number, message in enumerate(messages)]
     redacted = redact_comments(raw_rows(spark, "order_reviews", reviews)).orderBy("line_no").collect()
     assert [row.review_comment_message for row in redacted] == list(messages.values())
 
 
 def test_the_redacted_mart_differs_from_the_review_mart_only_where_it_hides(spark, data_dir):
-    redacted, plain = reviews_redacted(spark, data_dir), staging.order_reviews(read_table(spark, data_dir, "order_reviews"))
+    redacted = reviews_redacted(spark, data_dir)
+    plain = staging.order_reviews(read_table(spark, data_dir, "order_reviews"))
     assert tuples_of(redacted.select(*plain.columns).drop(*COMMENTS)) == tuples_of(plain.drop(*COMMENTS))
     assert tuples_of(redacted.where("emails_hidden + phones_hidden = 0").select(*plain.columns)) <= tuples_of(plain)
     assert redacted.where(F.concat_ws(" ", *COMMENTS).rlike(r"\w@\w|9[0-9]{4}[- ]?[0-9]{4}")).isEmpty()

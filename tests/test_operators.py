@@ -165,7 +165,8 @@ def test_each_row_is_linked_to_the_first_row_one_typo_away(spark, draw):
     groups = one_typo_groups(small_table(spark, rows, "label int, key string, text string"), "key", "text", "label")
     members = groups.groupBy("group").agg(F.collect_list("label").alias("labels")).collect()
     found = {(one, other) for group in members for one in group.labels for other in group.labels if one < other}
-    assert found == {(m, n) for m, k, t in rows for n, key, text in rows if m < n and k == key and forms(t) & forms(text)}
+    pairs = combinations(sorted(rows), 2)
+    assert found == {(m, n) for (m, k, t), (n, key, text) in pairs if k == key and forms(t) & forms(text)}
 
 
 def test_row_changes_with_nulls_repeats_and_a_new_column(spark):

@@ -37,7 +37,7 @@ def requested(tmp_path) -> str:
         order_items=[line("o1"), line("o1"), line("o2"), line("o3")],
         order_payments=[payment("o3")],
         order_reviews=[review(1, "o1", review_comment_message="words of ana."), review(2, "o1"), review(3, "o3")],
-        erasure_requests=[{"request_id": key, "email": email, "requested_at": PURCHASE} for key, email in asked.items()],
+        erasure_requests=[{"request_id": n, "email": asked[n], "requested_at": PURCHASE} for n in asked],
     )
 
 

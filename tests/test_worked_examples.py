@@ -48,7 +48,8 @@ def shop(tmp_path_factory) -> str:
             customer("l1", email="lia@x.test", real_name="Lia", phone_number="3", home_address="Way, 1"),
         ],
         raw_customers=[
-            {"customer_id": "a1", "customer_state": " sp", "customer_city": "SAO PAULO", "customer_zip_code_prefix": "2"},
+            {"customer_id": "a1", "customer_state": " sp", "customer_city": "SAO PAULO"}
+            | {"customer_zip_code_prefix": "2"},
             {"customer_id": "a2", "customer_state": "SP", "customer_city": "Santos"},
         ],
         raw_orders=[
@@ -83,8 +84,16 @@ def shop(tmp_path_factory) -> str:
             for product, category in {"p1": "velas", "p2": "redes", "p3": None, "p4": "velas"}.items()
         ],
         category_translation=[{"product_category_name": "velas", "product_category_name_english": "candles"}],
-        sellers=[seller("s1"), seller("s2", seller_state="rj", seller_zip_code_prefix="1037"), seller("s3", seller_city=None)],
-        geolocation=[point(5), point(7, geolocation_lat=0.0), point(6, geolocation_zip_code_prefix="2", geolocation_lat=-20.5)],
+        sellers=[
+            seller("s1"),
+            seller("s2", seller_state="rj", seller_zip_code_prefix="1037"),
+            seller("s3", seller_city=None),
+        ],
+        geolocation=[
+            point(5),
+            point(7, geolocation_lat=0.0),
+            point(6, geolocation_zip_code_prefix="2", geolocation_lat=-20.5),
+        ],
         exchange_rates=[
             rate(1, MARCH, 0.25),
             rate(2, MARCH, 0.5),
@@ -156,7 +165,10 @@ EXPECTED = {
         ("o4", None, -1, None, "no_items"),
         ("lost", -5, None, None, "no_payments"),
     ],
-    consistency.order_timeline_violations: [("o2", "delivered_before_carrier", 1), ("o3", "delivered_without_date", None)],
+    consistency.order_timeline_violations: [
+        ("o2", "delivered_before_carrier", 1),
+        ("o3", "delivered_without_date", None),
+    ],
     consistency.customer_file_reconciliation: [
         ("a2", "place_differs", "santos", "SP", "sao paulo", "SP"),
         ("r1", "missing_in_customers", None, None, "sao paulo", "SP"),
@@ -260,8 +272,10 @@ def test_zip_medians_and_city_repair(spark, tmp_path):
         sampled(6, "2", 0.0, 0.0, "Santas"),
         sampled(7, None, -20.0, -50.0, "Campinas"),
     ]
-    repairs = {"ITU ": ("itu", 0), "ita": ("itu", 1), "santus": ("santas", 1), "ntos": ("santos", 2), "campinas": (None, None)}
-    vendors = [*(seller(city, seller_city=city) for city in repairs), seller("far", seller_city="itu", seller_state="RJ")]
+    repairs = {"ITU ": ("itu", 0), "ita": ("itu", 1), "santus": ("santas", 1), "ntos": ("santos", 2)}
+    repairs["campinas"] = (None, None)
+    vendors = [seller(city, seller_city=city) for city in repairs]
+    vendors.append(seller("far", seller_city="itu", seller_state="RJ"))
     data_dir = write_tables(tmp_path, geolocation=geolocation, sellers=vendors)
 
     zips = [("1", 3, 2, -14.0, -54.0, "ita", "SP"), ("2", 2, 0, None, None, "santas", "SP")]
