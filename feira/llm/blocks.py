@@ -86,7 +86,7 @@ def text_blocks(
     return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(gather, schema)
 
 
-def store_word_blocks(work: Workspace, docs: DataFrame) -> Stored:
+def store_word_blocks(work: Workspace, docs: DataFrame, block_bytes: int = 2 * SLICE_BYTES) -> Stored:
     """Blocks of texts cut at ASCII white space, with A-Z lower-cased. The fact ``words`` counts all their words.
 
     The arrays are ``vocabulary`` (a hash of each distinct word), ``words`` (indexes into it) and ``offsets``.
@@ -101,5 +101,5 @@ def store_word_blocks(work: Workspace, docs: DataFrame) -> Stored:
         arrays = {"vocabulary": vocabulary, "words": encoded.indices.to_numpy(), "offsets": offsets}
         return Block(block.number, block.documents, arrays).as_row(words=[len(words)])
 
-    blocks = text_blocks(docs, tokenise, "words long", 2 * SLICE_BYTES)
+    blocks = text_blocks(docs, tokenise, "words long", block_bytes)
     return work.store(blocks, words=F.coalesce(F.sum("words"), F.lit(0)))

@@ -29,7 +29,9 @@ from feira.llm.tasks import map_batches
 from feira.llm.workspace import Workspace
 from feira.storage.frames import materialize
 
-_LANE_TOKENS = 128
+# The bytes of text in a block, times the order. A block's automaton takes about twenty times this in memory.
+_AUTOMATON_BUDGET = 6 << 20
+_LANE_TOKENS = 64
 _SCORES = "doc_id long, trained_on boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -46,7 +48,7 @@ def score_texts(docs: DataFrame, train_on: Column, order: int = 3, smoothing: fl
     """
     rows = docs.select(*named(doc_id=F.col("doc_id").cast("long"), trained_on=train_on.eqNullSafe(True)), "text")
     with Workspace(docs.sparkSession) as work:
-        blocks = store_word_blocks(work, rows)
+        blocks = store_word_blocks(work, rows, _AUTOMATON_BUDGET // order)
         unigrams = map_batches(blocks.rows, _training_unigrams, "token long, count long").groupBy("token").sum("count")
         types, tokens = unigrams.agg(F.count("*"), F.sum("sum(count)")).first()
         model = NgramModel(order, smoothing, base_total=(tokens or 0) + types + 1)
