@@ -26,14 +26,19 @@ PAIRS = "pairs array<struct<left: long, right: long, length: long, copies: long>
 UNIQUE = 0
 
 
-def with_pairs(block: Block, left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
-    """A block's row with the ``pairs`` that it wants ranked, each distinct one once."""
+def with_pairs(
+    block: Block, places: np.ndarray, left: np.ndarray, right: np.ndarray, lengths: np.ndarray
+) -> pa.RecordBatch:
+    """A block's row with the ``pairs`` that it wants ranked, each distinct one once.
+
+    A pair that is asked for twice at the same place is still one occurrence, and no copy of itself.
+    """
     slots = np.zeros(len(left), np.int64)
     for column in (left, right, lengths):
         slots = pd.factorize(slots << 32 | pd.factorize(column)[0])[0]
-    copies = np.bincount(slots)
-    examples = np.zeros(len(copies), np.int64)
+    examples = np.zeros(slots.max(initial=-1) + 1, np.int64)
     examples[slots] = np.arange(len(slots))
+    copies = 1 + np.bincount(slots[places != places[examples][slots]], minlength=len(examples))
     left, right = left[examples].astype(np.int64), right[examples].astype(np.int64)
     pairs = structs(left=left, right=right, length=lengths[examples], copies=copies)
     return replace(block, arrays=block.arrays | {"slots": slots}).as_row(pairs=lists(pairs, [0, len(pairs)]))
@@ -77,7 +82,7 @@ def with_runs(block: Block, symbols: tuple[np.ndarray, np.ndarray]) -> pa.Record
     positions = np.arange(len(symbols[0]))
     asked = np.append(positions, runs["begin"][runs["length"] == 1])
     block = replace(block, arrays=runs | {"positions": positions})
-    return with_pairs(block, symbols[0][asked], symbols[1][asked], np.ones(len(asked), np.int64))
+    return with_pairs(block, asked, symbols[0][asked], symbols[1][asked], np.ones(len(asked), np.int64))
 
 
 def rank_runs(work: Workspace, blocks: DataFrame) -> Stored:
@@ -112,4 +117,4 @@ def _double(span: int, block: Block, answers: np.ndarray) -> pa.RecordBatch:
     positions = ranges(firsts, limits - firsts)
     starts, lengths = np.append(positions, begin[ending]), np.append(np.full(len(positions), 2 * span), length[ending])
     block = replace(block, arrays=runs | {"positions": positions})
-    return with_pairs(block, ranks[starts], ranks[starts + lengths - span], lengths)
+    return with_pairs(block, starts, ranks[starts], ranks[starts + lengths - span], lengths)

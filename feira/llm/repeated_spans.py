@@ -207,7 +207,8 @@ def _single_windows(min_bytes: int, block: Block) -> pa.RecordBatch:
         flanks[part] = hash_spans(data, base + starts[part], base + anchor["core_start"][own], 1)
         flanks[part] += hash_spans(data, base + anchor["core_end"][own], base + starts[part] + min_bytes, 2)
     block = replace(block, arrays={"text": text, "start": starts})
-    return with_pairs(block, flanks, anchor["core_rank"][of_window], anchor["core_length"][of_window])
+    places = offsets[text] + starts
+    return with_pairs(block, places, flanks, anchor["core_rank"][of_window], anchor["core_length"][of_window])
 
 
 def _repeated_windows(min_bytes: int, block: Block, ranks: np.ndarray) -> pa.RecordBatch:

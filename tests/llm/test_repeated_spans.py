@@ -40,7 +40,7 @@ def test_spans_are_exact_to_the_byte(spark):
     assert found(spark, rows, 400) == bag(by_all_windows(rows, 400))
 
 
-@pytest.mark.parametrize("size", [2, 13])
+@pytest.mark.parametrize("size", [2, 13, 16])
 def test_short_thresholds_on_texts_full_of_chance_repeats(spark, size):
     chance = random.Random(size)
     rows = [(number, "".join(chance.choices("ab", k=chance.randint(0, 120)))) for number in range(40)]
