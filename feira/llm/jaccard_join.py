@@ -12,7 +12,8 @@ one-deletion neighbourhoods finds every partner, and each set can put its units
 3. The rest are indexed in full, allocate their units by cost, and probe. Candidates are verified on their words.
 
 For components, the members of a crowded list are first verified against one typical member alone. Pairs within a
-component need no probe after that, so a large group of near copies costs linear time.
+crowd need no probe after that, and of any other pair only the side with the smaller crowd probes. So a large group of
+near copies costs linear time.
 """
 
 from fractions import Fraction
@@ -120,34 +121,36 @@ class _Join:
         """Pairs that include every similar pair, except those that already have the same root."""
         postings = self._shared_postings(known_roots)
         probes = self._work.store(_allocate(postings))
-        others = {f"other_{name}": name for name in ("whole", "root", "size", "limit")}
+        others = {f"other_{name}": name for name in ("whole", "root", "crowd", "size", "limit")}
         theirs = postings.select("signature", *named(other_id="doc_id", **others))
         probed = broadcast_if_small(probes.rows.select("signature").distinct(), 16 * probes.row_count)
         theirs = self._work.store(lookup(theirs, probed, "signature", "semi")).rows
         # Meeting the roots of a list before its members keeps a crowd from being compared with itself.
         sublist = ["signature", "other_whole", "other_root"]
-        roots = theirs.groupBy(*sublist).agg(*named(other_size=F.min("other_size"), other_limit=F.max("other_limit")))
-        met = lookup(probes.rows, roots, ["signature", "other_whole"], "inner")
-        met = met.where((F.col("root") != F.col("other_root")) & _sizes_fit()).drop("other_size", "other_limit")
-        is_smaller = F.array("other_size", "other_id") < F.array("size", "doc_id")
-        pairs = lookup(met, theirs, sublist, "inner").where(is_smaller & _sizes_fit())
+        extremes = named(other_size=F.min("other_size"), other_limit=F.max("other_limit"))
+        met = lookup(probes.rows, theirs.groupBy(*sublist, "other_crowd").agg(*extremes), sublist[:2], "inner")
+        is_our_turn = F.array("crowd", "other_root") < F.array("other_crowd", "root")
+        met = met.where(is_our_turn & _sizes_fit()).drop("other_size", "other_limit")
+        pairs = lookup(met, theirs, sublist, "inner").where(_sizes_fit())
         return self._work.store(pairs.select("doc_id", "other_id").distinct()).rows
 
     def _shared_postings(self, known_roots: DataFrame | None) -> DataFrame:
         """The postings that can lead to another root, with the number of ``wholes`` and ``deletions`` in their list."""
         postings = map_batches(self._blocks, self._index.postings, POSTINGS)
         if known_roots is None:
-            postings = postings.withColumn("root", F.col("doc_id"))
+            postings = postings.withColumns({"root": F.col("doc_id"), "crowd": F.lit(0)})
         else:
-            roots = broadcast_if_small(known_roots.withColumnRenamed("node", "doc_id"), 32 * known_roots.count())
-            postings = postings.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+            crowds = self._work.store(_with_crowd_sizes(known_roots))
+            postings = postings.join(broadcast_if_small(crowds.rows, 32 * crowds.row_count), "doc_id", "left")
+            postings = postings.withColumn("root", F.coalesce("root", "doc_id")).fillna({"crowd": 0})
         lists = postings.groupBy("signature").agg(
             *named(wholes=F.count_if("whole"), deletions=F.count_if(~F.col("whole")), smallest=F.min("size")),
-            (F.min("root") < F.max("root")).alias("mixed"),
+            *named(first_root=F.min("root"), last_root=F.max("root"), largest_crowd=F.max("crowd")),
         )
-        lists = self._work.store(lists.where("mixed AND wholes > 0").drop("mixed"))
+        lists = self._work.store(lists.where("first_root < last_root AND wholes > 0").drop("last_root"))
         shared = lookup(postings, lists.rows, "signature", "inner").where(F.col("smallest") <= F.col("limit"))
-        shared = self._work.store(shared.drop("smallest")).rows
+        shared = shared.withColumn("may_probe", F.expr("largest_crowd > crowd OR first_root < root"))
+        shared = self._work.store(shared.drop("smallest", "first_root", "largest_crowd")).rows
         lists.discard()
         return shared
 
@@ -162,19 +165,26 @@ def _is_open() -> Column:
     return (F.col("doc_id") == F.col("set_id")) & (F.col("bands") != 0)
 
 
+def _with_crowd_sizes(roots: DataFrame) -> DataFrame:
+    """Each set that is or has a ``root``, with the number of sets under that root as ``crowd``."""
+    sizes = roots.groupBy("root").agg(F.count("*").alias("crowd"))
+    members = lookup(roots, sizes, "root", "inner").withColumnRenamed("node", "doc_id")
+    return members.unionByName(sizes.withColumn("doc_id", F.col("root")))
+
+
 def _sizes_fit() -> Column:
     return (F.col("other_size") <= F.col("limit")) & (F.col("size") <= F.col("other_limit"))
 
 
 def _allocate(postings: DataFrame) -> DataFrame:
-    """The postings that each set probes with: it gives up its ``spare`` dearest units and keeps all others.
+    """The postings that each set probes with: in each band, it gives up its ``spare`` dearest units.
 
     A segment's first unit costs the other sets with the same segment. Its second costs the sets with one shingle more
     or less there, and can be had only with the first, so a second unit that is cheaper evens out their prices.
-    Segments without a shared posting are free, and need no probe.
+    Segments in which a set has nobody to look for are free, and need no probe.
     """
-    whole, of_set = F.col("whole"), ["doc_id", "root", "size", "limit"]
-    segments = postings.where(F.col("spare") >= 0).repartition("doc_id").groupBy(*of_set, "spare", "segment")
+    whole, of_set = F.col("whole"), ["doc_id", "root", "crowd", "size", "limit"]
+    segments = postings.where("may_probe").repartition("doc_id").groupBy(*of_set, "band", "spare", "segment")
     segments = segments.agg(
         F.sum(F.when(whole, F.col("wholes") - 1).otherwise(0)).alias("equal"),
         F.sum(F.when(whole, F.col("deletions")).otherwise(F.col("wholes"))).alias("near"),
@@ -182,7 +192,7 @@ def _allocate(postings: DataFrame) -> DataFrame:
     )
     mean = (F.col("equal") + F.col("near")) / 2
     price = F.when(F.col("unit") == 1, F.least("equal", mean)).otherwise(F.greatest("near", mean))
-    dearest_first = Window.partitionBy("doc_id").orderBy(price.desc(), "segment", F.desc("unit"))
+    dearest_first = Window.partitionBy("doc_id", "band").orderBy(price.desc(), "segment", F.desc("unit"))
     units = segments.withColumn("unit", F.explode(F.lit([1, 2])))
     units = units.withColumn("place", F.row_number().over(dearest_first))
     kept = units.where((F.col("place") > F.col("spare")) & (F.element_at(F.array("equal", "near"), F.col("unit")) > 0))

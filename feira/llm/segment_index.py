@@ -16,7 +16,7 @@ from feira.llm.tally import Tally
 
 SCREENED = "doc_id long, key binary, n_shingles long, digest binary, bands long"
 LEADING = "doc_id long, size long, limit long, signature long"
-POSTINGS = f"{LEADING}, whole boolean, segment long, spare long"
+POSTINGS = f"{LEADING}, whole boolean, band long, segment long, spare long"
 LINKS = "doc_id long, other_id long, shared long, total long"
 
 # Without neighbourhoods, the screen needs more segments than the index to have any units to spare.
@@ -63,14 +63,11 @@ class SegmentIndex:
             yield pa.record_batch(rows | {"signature": segments.signatures[chosen].view(np.int64)})
 
     def postings(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Every segment, whole and with each shingle deleted.
-
-        A set probes only in its own band. In the others its number of ``spare`` units is -1.
-        """
+        """Every segment, whole and with each shingle deleted, and the units that its entry has to ``spare``."""
         for segments, entries in self._entries(blocks):
-            entry_of, sizes = owners(segments.offsets), entries["size"]
-            spare = 2 * np.diff(segments.offsets) - self.similarity.distance(2 * sizes) - 1
-            spare[segments.bands != band_of(sizes)] = -1
+            entry_of = owners(segments.offsets)
+            distances = self.similarity.distance(entries["size"] + np.minimum(entries["limit"], 1 << segments.bands))
+            spare = 2 * np.diff(segments.offsets) - distances - 1
             for places, deleted in ((np.arange(len(entry_of)), None), (segments.segment_of_shingle, segments.shingles)):
                 signatures = segments.signatures[places] if deleted is None else segments.signatures[places] - deleted
                 own = entry_of[places]
@@ -79,6 +76,7 @@ class SegmentIndex:
                         **{name: values[own] for name, values in entries.items()},
                         "signature": signatures.view(np.int64),
                         "whole": np.full(len(places), deleted is None),
+                        "band": segments.bands[own],
                         "segment": places - segments.offsets[own],
                         "spare": spare[own],
                     }
