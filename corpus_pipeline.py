@@ -12,7 +12,7 @@ from feira.llm.decontamination import drop_contaminated
 from feira.llm.jaccard_join import drop_near_duplicates
 from feira.llm.language_id import fit_languages, keep_identified
 from feira.llm.pieces import encode_pieces
-from feira.llm.queries import PIECE_MODEL, SEGMENTATIONS, held_out_third
+from feira.llm.queries import PIECE_MODEL, SEGMENTATIONS
 from feira.llm.repeated_spans import cut_repeats
 from feira.llm.vocabularies import tokenizer_file
 from feira.llm.workspace import Workspace
@@ -27,7 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The languages are learned from the documents' own ``lang``. A null there only keeps a row out of the training.
     """
-    return keep_identified(docs, fit_languages(docs.where(~held_out_third()), tokenizer_file(PIECE_MODEL)))
+    return keep_identified(docs, fit_languages(docs, tokenizer_file(PIECE_MODEL)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
