@@ -1,5 +1,6 @@
 """The gated build, the daily run and single marts: what gets published, and what is held back."""
 
+import json
 from collections import Counter
 from datetime import date
 
@@ -124,7 +125,10 @@ def test_a_single_mart_reports_what_it_had_to_make_null(spark, warehouse, tmp_pa
 
 def test_the_security_view_stores_no_copy(spark, sound, tmp_path):
     assert int_customer_security(spark, sound, Warehouse(spark, str(tmp_path), "views_only")).count() == 2
-    assert not any(path.is_file() for path in tmp_path.rglob("*"))
+    # All that is written are the descriptions, and the notes that the two views were built.
+    files = [path for path in tmp_path.rglob("[!.]*") if path.is_file()]
+    assert [json.loads(path.read_text())["folders"] for path in files] == [[]] * 3
+    assert not any("correio" in path.read_text().lower() for path in files)
 
 
 def test_a_trial_build_on_the_sample_leaves_live_tables_alone(spark, sample, warehouse):
