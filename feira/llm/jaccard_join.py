@@ -9,11 +9,12 @@ one-deletion neighbourhoods finds every partner, and each set can put its units
    nothing and finds nothing. Most sets end here, and their neighbourhoods are never built.
 2. Equal sets collapse into the one with the smallest id. Shingles that no other remaining set has then limit how
    large a set's partner can be, which rules out the near misses around a template without comparing them.
-3. The rest are indexed in full, allocate their units by cost, and probe. Candidates are verified on their words.
+3. The rest are indexed in full, allocate their units by cost, and probe.
+4. Bitmaps rule out most of the candidates that are left, and the others are verified on their words.
 
 For components, the members of a crowded list are first verified against one typical member alone. Pairs within a
 crowd need no probe after that, and of any other pair only the side with the smaller crowd probes. So a large group of
-near copies costs linear time.
+near copies costs linear time, and each set that just misses it costs a bitmap comparison per member.
 """
 
 from fractions import Fraction
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from feira.functions.columns import named
 from feira.llm.blocks import store_word_blocks
 from feira.llm.corpus import text_key
-from feira.llm.segment_index import LEADING, LINKS, POSTINGS, SCREENED, SegmentIndex
+from feira.llm.segment_index import LEADING, LINKS, POSTINGS, SCREENED, SKETCHES, SegmentIndex
 from feira.llm.segments import Similarity
 from feira.llm.tally import with_tally
 from feira.llm.tasks import map_batches
@@ -121,19 +122,29 @@ class _Join:
         """Pairs that include every similar pair, except those that already have the same root."""
         postings = self._shared_postings(known_roots)
         probes = self._work.store(_allocate(postings))
-        others = {f"other_{name}": name for name in ("whole", "root", "crowd", "size", "limit")}
-        theirs = postings.select("signature", *named(other_id="doc_id", **others))
-        probed = broadcast_if_small(probes.rows.select("signature").distinct(), 16 * probes.row_count)
-        theirs = self._work.store(lookup(theirs, probed, "signature", "semi")).rows
-        # Meeting the roots of a list before its members keeps a crowd from being compared with itself.
-        sublist = ["signature", "other_whole", "other_root"]
-        extremes = named(other_size=F.min("other_size"), other_limit=F.max("other_limit"))
-        met = lookup(probes.rows, theirs.groupBy(*sublist, "other_crowd").agg(*extremes), sublist[:2], "inner")
+        probed = broadcast_if_small(probes.rows.select("signature").distinct(), 64 * probes.row_count)
+        found = self._work.store(lookup(postings, probed, "signature", "semi")).rows
+
+        # A probe meets the roots in a list rather than its members, so a crowd is never compared with itself.
+        extremes = named(size=F.min("size"), limit=F.max("limit"))
+        roots = _as_other(found.groupBy("signature", "whole", "root", "crowd").agg(*extremes), "signature")
         is_our_turn = F.array("crowd", "other_root") < F.array("other_crowd", "root")
-        met = met.where(is_our_turn & _sizes_fit()).drop("other_size", "other_limit")
-        pairs = lookup(met, theirs, sublist, "inner").where(_sizes_fit())
+        met = lookup(probes.rows, roots, ["signature", "other_whole"], "inner").where(is_our_turn)
+        met = met.where(_sizes_fit()).select("doc_id", "band", "other_root").distinct()
+
+        entry = ["doc_id", "band"]
+        sketches = self._work.store(map_batches(self._blocks, self._index.sketches, SKETCHES)).rows
+        members = _as_other(found.select(*entry, "root").distinct().join(sketches, entry), "band")
+        pairs = lookup(lookup(met, sketches, entry, "inner"), members, ["band", "other_root"], "inner")
+        pairs = pairs.where(_sizes_fit() & self._sketches_fit())
         return self._work.store(pairs.select("doc_id", "other_id").distinct()).rows
 
+    def _sketches_fit(self) -> Column:
+        least, whole = self._index.similarity.threshold.as_integer_ratio()
+        differing = F.zip_with("sketch", "other_sketch", lambda ours, theirs: F.bit_count(ours.bitwiseXOR(theirs)))
+        distance = F.aggregate(differing, F.lit(0).cast("long"), lambda total, bits: total + bits)
+        return distance * (whole + least) <= (F.col("size") + F.col("other_size")) * (whole - least)
+
     def _shared_postings(self, known_roots: DataFrame | None) -> DataFrame:
         """The postings that can lead to another root, with the number of ``wholes`` and ``deletions`` in their list."""
         postings = map_batches(self._blocks, self._index.postings, POSTINGS)
@@ -172,6 +183,10 @@ def _with_crowd_sizes(roots: DataFrame) -> DataFrame:
     return members.unionByName(sizes.withColumn("doc_id", F.col("root")))
 
 
+def _as_other(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name.removeprefix('doc_')}" for name in rows.columns if name != key})
+
+
 def _sizes_fit() -> Column:
     return (F.col("other_size") <= F.col("limit")) & (F.col("size") <= F.col("other_limit"))
 
@@ -183,8 +198,8 @@ def _allocate(postings: DataFrame) -> DataFrame:
     or less there, and can be had only with the first, so a second unit that is cheaper evens out their prices.
     Segments in which a set has nobody to look for are free, and need no probe.
     """
-    whole, of_set = F.col("whole"), ["doc_id", "root", "crowd", "size", "limit"]
-    segments = postings.where("may_probe").repartition("doc_id").groupBy(*of_set, "band", "spare", "segment")
+    whole, of_set = F.col("whole"), ["doc_id", "band", "root", "crowd", "size", "limit"]
+    segments = postings.where("may_probe").repartition("doc_id").groupBy(*of_set, "spare", "segment")
     segments = segments.agg(
         F.sum(F.when(whole, F.col("wholes") - 1).otherwise(0)).alias("equal"),
         F.sum(F.when(whole, F.col("deletions")).otherwise(F.col("wholes"))).alias("near"),

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from feira.llm.arrays import owners, ranges, sums
+from feira.llm.arrays import lists, offsets_of, owners, ranges, sums
 from feira.llm.blocks import Block
 from feira.llm.segments import Segments, Similarity, band_of
 from feira.llm.tally import Tally
@@ -17,12 +17,14 @@ from feira.llm.tally import Tally
 SCREENED = "doc_id long, key binary, n_shingles long, digest binary, bands long"
 LEADING = "doc_id long, size long, limit long, signature long"
 POSTINGS = f"{LEADING}, whole boolean, band long, segment long, spare long"
+SKETCHES = "doc_id long, size long, limit long, band long, sketch array<long>"
 LINKS = "doc_id long, other_id long, shared long, total long"
 
 # Without neighbourhoods, the screen needs more segments than the index to have any units to spare.
 _SCREEN_SURPLUS = 1.3
 
 _LEADING_SEGMENTS = 16
+_SKETCH_BITS_PER_SHINGLE = 4
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,16 @@ class SegmentIndex:
                     }
                 )
 
+    def sketches(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """A bitmap of each entry in which every shingle flips one bit. Two differ in no more bits than shingles."""
+        for segments, entries in self._entries(blocks):
+            lengths = np.maximum((_SKETCH_BITS_PER_SHINGLE << segments.bands) // 64, 1)
+            offsets, own = offsets_of(lengths), owners(segments.offsets)[segments.segment_of_shingle]
+            bits = segments.shingles.view(np.int64) % (64 * lengths[own])
+            words = np.zeros(offsets[-1], np.int64)
+            np.bitwise_xor.at(words, offsets[own] + bits // 64, 1 << bits % 64)
+            yield pa.record_batch(entries | {"band": segments.bands, "sketch": lists(words, offsets)})
+
     def verify(self, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The pairs whose texts meet the threshold, on their words rather than on hashes."""
         shingles = lru_cache(maxsize=4)(self.similarity.shingles)
