@@ -20,6 +20,7 @@ PROMISED = "order_estimated_delivery_date"
 COMMENTS = ("review_comment_title", "review_comment_message")
 
 LINE_KEY = ["order_id", "order_item_id"]
+_LINE_RANGE_BITS = 10
 
 # A review with at most this score is a bad one.
 LOW_SCORE = 2
@@ -49,8 +50,15 @@ def valid_score() -> Column:
 
 
 def distinct_lines(order_items: DataFrame, *columns: ColumnLike) -> DataFrame:
-    """One row per order line, with its key and the given columns."""
-    return order_items.select(*LINE_KEY, *columns).distinct()
+    """One row per order line, with its key and the given columns.
+
+    An order's lines travel as one row and stay together, so the next aggregation by order has little left to
+    shuffle. A huge order is still split, by ranges of its line numbers.
+    """
+    lines = order_items.select(*LINE_KEY, *columns)
+    together = lines.groupBy("order_id", F.shiftright("order_item_id", _LINE_RANGE_BITS))
+    line = F.struct(*lines.drop("order_id").columns)
+    return together.agg(F.collect_set(line).alias("lines")).select("order_id", F.inline("lines"))
 
 
 @dataclass(frozen=True)
