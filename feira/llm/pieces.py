@@ -12,7 +12,7 @@ runner-up costs least, so the branching search is needed on those alone, however
 import heapq
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -111,16 +111,25 @@ class Search:
         return arrays.structs(ids=ids, score=self._reach[lattice.lasts], margin=margins)
 
     def paths(self, word: int) -> Iterator[Path]:
-        """All segmentations of a word, best first, by A* search from its end."""
-        lattice = self._lattice
-        agenda = [(0.0, lattice.lasts.item(word), [])]
+        """All segmentations of a word, best first, by A* search from its end.
+
+        Partial paths share their tails as nested pairs, so a step costs the same however long the word is.
+        """
+        lattice, turns = self._lattice, count()
+        agenda = [(0.0, lattice.lasts.item(word), next(turns), None)]
         while agenda:
-            loss, node, pieces = heapq.heappop(agenda)
+            loss, node, _, tail = heapq.heappop(agenda)
             if node == lattice.firsts[word]:
-                yield loss, pieces
+                yield loss, list(_unrolled(tail))
             for edge in range(self._incoming[node], self._incoming[node + 1]):
-                longer = [lattice.pieces.item(edge), *pieces]
-                heapq.heappush(agenda, (loss + self._losses.item(edge), lattice.starts.item(edge), longer))
+                longer = lattice.pieces.item(edge), tail
+                heapq.heappush(agenda, (loss + self._losses.item(edge), lattice.starts.item(edge), next(turns), longer))
+
+
+def _unrolled(tail: tuple | None) -> Iterator[int]:
+    while tail:
+        piece, tail = tail
+        yield piece
 
 
 class Segmenter:

@@ -33,8 +33,9 @@ def prose(seed: int, words: int, syllables: str = "ka lo mi nu pe ra si tu vo we
 
 
 def odd_rows(first_id: int = 1000) -> list[tuple[int | None, str | None]]:
-    """The odd texts, a very long one, a repeated row and a row without an id."""
-    rows = list(enumerate([*ODD_TEXTS, prose(-1, 30_000), prose(-2, 90)], first_id))
+    """The odd texts, a very long one, one very long word, a repeated row and a row without an id."""
+    long_ones = [prose(-1, 30_000), prose(-4, 6000).replace(" ", "")]
+    rows = list(enumerate([*ODD_TEXTS, *long_ones, prose(-2, 90)], first_id))
     return [*rows, rows[-1], (None, prose(-3, 20))]
 
 
