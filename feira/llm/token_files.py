@@ -10,6 +10,7 @@ The stream is a folder of two tables, so Spark's commit protocol guards it on an
 So id ``i`` of a block lies at bit ``i * bits``, and can be read without unpacking any other.
 """
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
@@ -23,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.llm.arrays import eight_bytes, lists, offsets_of, values_of
+from feira.llm.arrays import bytes_of, eight_bytes, lists, offsets_of, values_of
 from feira.llm.tasks import Memo, map_batches, share_package, slices
-from feira.llm.vocabularies import load_tokenizer, word_chunks
+from feira.llm.vocabularies import joined_chunks, load_tokenizer, token_bytes, word_chunks
 from feira.llm.workspace import LARGE_ROW_OPTIONS
 
 _BLOCKS = "shard int, offset long, n_ids long, bits int, doc_ids array<long>, doc_lengths array<long>, packed binary"
 _SHARDS = "shard int, shard_start long"
-_ENCODED_AT_ONCE = 4096
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int) -> None:
@@ -145,6 +145,7 @@ class Encoder:
 
     def __init__(self, tokenizer_path: str, end_id: int):
         self._tokenizer = load_tokenizer(tokenizer_path)
+        self._token_bytes = token_bytes(self._tokenizer)
         self._end_id = end_id
         self.bits = max(end_id, 1, *self._tokenizer.get_vocab().values()).bit_length()
 
@@ -160,7 +161,15 @@ class Encoder:
         return Memo(self._encode_chunks)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        words = chunks.cast(pa.large_string()).to_pylist()
-        batches = (words[first : first + _ENCODED_AT_ONCE] for first in range(0, len(words), _ENCODED_AT_ONCE))
-        encoded = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        return pa.array([word.ids for batch in encoded for word in batch], pa.list_(pa.int32()))
+        """A call costs more than a word does, so chunks go in together wherever their ids can be told apart again."""
+        if self._token_bytes is None:
+            return self._encode_each(chunks)
+        ids = self._encode_each(joined_chunks(chunks)).flatten()
+        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+        return lists(ids, np.searchsorted(token_offsets, bytes_of(chunks)[1]))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = self._tokenizer.encode_batch_fast(texts.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
+        return pa.array([text.ids for text in encoded], pa.list_(pa.int32()))

@@ -6,8 +6,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from feira.llm.arrays import bytes_of, split_before
+from feira.llm.arrays import binaries, bytes_of, split_before
 
 _PROBE = "One  two,\n\nthree's 45\tcafé \n six"
 
@@ -26,6 +28,13 @@ def word_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_before(data, offsets, after_visible & ((data == 0x20) | (data == 0x0A)))
 
 
+def joined_chunks(chunks: pa.Array) -> pa.Array:
+    """The chunks in their order, run together wherever ``word_chunks`` would cut them apart again."""
+    data, offsets = bytes_of(chunks)
+    cuts = bytes_of(word_chunks(binaries(data, offsets[[0, -1]]))[0])[1]
+    return binaries(data, np.setdiff1d(offsets, cuts[1:-1], assume_unique=True))
+
+
 def load_tokenizer(path: str) -> Tokenizer:
     """A tokenizer without truncation or padding. It must encode a text as it encodes the text's ``word_chunks``."""
     tokenizer = Tokenizer.from_file(path)
@@ -36,3 +45,18 @@ def load_tokenizer(path: str) -> Tokenizer:
     if by_chunk != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
         raise ValueError(f"The tokenizer in {path} does not encode words independently of each other.")
     return tokenizer
+
+
+def token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for; ``None`` unless the tokens spell every text byte for byte."""
+    model, splitter, vocabulary = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_vocab()
+    added = tokenizer.get_added_tokens_decoder()
+    keeps_text = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
+    has_no_marks = isinstance(model, BPE) and not (model.end_of_word_suffix or model.continuing_subword_prefix)
+    takes_spaces = any(token.lstrip or token.rstrip for token in added.values())
+    if takes_spaces or not (keeps_text and has_no_marks and vocabulary.keys() >= set(ByteLevel.alphabet())):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return lengths

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from feira.llm import tasks
 from feira.llm.token_counts import TokenCounter, count_tokens
 from feira.llm.token_files import Encoder, pack_ids, read_token_files, read_token_range, unpack_ids, write_token_files
-from feira.llm.vocabularies import tokenizer_file
+from feira.llm.vocabularies import joined_chunks, load_tokenizer, token_bytes, tokenizer_file
 from tests.llm.support import bag, odd_rows, table
 
 FRAGMENTS = [*" \n\t  .'aAsé7Σ́中🙂", "  ", "'ll", "the", "ing", "<|endoftext|>", "<|", "aaaa"]
@@ -41,10 +41,24 @@ def test_counts_of_odd_rows(spark):
     assert count_tokens(table(spark, []), path).collect() == []
 
 
-def test_encoding_word_by_word_equals_encoding_whole_texts():
-    texts = jumbles(9)
-    ids, _ = Encoder(tokenizer_file("byte_bpe_50k.json"), 0)(pa.array(texts))
-    assert ids.tolist() == [token for own in library_ids("byte_bpe_50k.json", texts) for token in [*own, 0]]
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoding_word_by_word_equals_encoding_whole_texts(name):
+    texts = [*jumbles(9), *(text or "" for _, text in odd_rows())]
+    ids, lengths = Encoder(tokenizer_file(name), 0)(pa.array(texts))
+    expected = [[*own, 0] for own in library_ids(name, texts)]
+    assert ids.tolist() == [token for own in expected for token in own]
+    assert lengths.tolist() == list(map(len, expected))
+
+
+def test_chunks_are_joined_only_where_they_would_be_cut_again():
+    chunks = pa.array(["one", " two", "\nthree", "four", " five ", " six"])
+    assert joined_chunks(chunks).to_pylist() == [b"one two\nthree", b"four five ", b" six"]
+
+
+def test_tokens_have_byte_lengths_only_if_they_spell_the_text():
+    tokenizer, text = load_tokenizer(tokenizer_file("byte_bpe_50k.json")), "café  🙂<|endoftext|>\n"
+    assert token_bytes(tokenizer)[tokenizer.encode(text).ids].sum() == len(text.encode())
+    assert token_bytes(load_tokenizer(tokenizer_file("word_bpe_49k.json"))) is None
 
 
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 31])
