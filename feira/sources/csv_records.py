@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from feira.functions.columns import named
 from feira.operators.ranking import POSITION_BITS
 from feira.sources.schemas import LINE_NO
-from feira.storage.frames import materialize
 
 _QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED}"|[^",\r]*+)'
@@ -30,15 +29,16 @@ def read_records(spark: SparkSession, path: str, headers: bool = False) -> DataF
     A quote that is out of place or never closed, or a bare CR, fails the read.
     """
     lines = _read_lines(spark, path)
-    splits, facts = materialize(_describe_splits(lines), odd_lines=F.sum("odd_lines"))
     # One row per split: no more than Spark itself holds to schedule the scan.
-    lines = lines.join(F.broadcast(splits), _SPLIT, "left")
+    splits = _describe_splits(lines).toArrow()
+    lines = lines.join(F.broadcast(spark.createDataFrame(splits)), _SPLIT, "left")
     moved = F.raise_error(f"The files in {path} changed while they were read.")
     split = F.when(F.col("place").between(F.col("first"), F.col("last")), F.col("split")).otherwise(moved)
     is_header = (F.col("offset") == 0) & (F.col("place") == F.col("first"))
     lines = lines.withColumns({"split": split, "is_header": F.coalesce(is_header, moved)})
 
-    records = _join_lines(lines) if facts["odd_lines"] else lines.withColumn("is_sound", _is_sound(F.lit(False)))
+    spans_lines = splits["odd_lines"].to_numpy().any()
+    records = _join_lines(lines) if spans_lines else lines.withColumn("is_sound", _is_sound(F.lit(False)))
     text = F.col("text")
     without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     line_no = F.shiftleft("split", POSITION_BITS) + F.monotonically_increasing_id() % 2**POSITION_BITS + 1
