@@ -12,6 +12,8 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build repeats its steps for every table, and makes far more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # No result depends on these, and they give way to whatever the cluster or the caller sets.
@@ -19,6 +21,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets equal stages share their compiled code, wherever they stand in a plan.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Both apply to sizes measured at run time; larger joins fall back to sorting.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
