@@ -25,6 +25,11 @@ from feira.storage.warehouse import Layer, Warehouse
 # The shop-wide taste weighs as much as this many purchases of the person's own.
 PRIOR_PURCHASES = 2
 
+# Shelves are searched in stretches of so many spots, so that what a person owns of one fits the bits of a long.
+_STRETCH = 64
+_OFFERS_PER_TASK = 1_000_000
+_BROADCAST_ROWS = 200_000
+
 
 def product_recommendations(
     spark: SparkSession,
@@ -46,9 +51,11 @@ def product_recommendations(
     stock, _ = materialize(stock)
     products = stock.where("shelf IS NULL").withColumnRenamed("spot", "shop_rank")
 
-    offers = _offers(history, stock, slots, shop_weight=PRIOR_PURCHASES / max(facts["earlier"], 1))
-    lists, _ = materialize(top_per_group(offers, ["email"], [F.desc("score"), "product_id"], slots, "slot"))
-    chosen = lists.select(pseudonym("email").alias("email_id"), "slot", "product_id")
+    stretches = _stretches(history, stock, slots, shop_weight=PRIOR_PURCHASES / max(facts["earlier"], 1))
+    tasks = max(spark.sparkContext.defaultParallelism, facts["earlier"] * slots // _OFFERS_PER_TASK)
+    best = top_per_group(_offers(stretches, stock, tasks), ["email"], [F.desc("score"), "product_id"], slots, "slot")
+    lists, _ = materialize(best.groupBy("email").agg(F.collect_list(F.struct("slot", "product_id")).alias("list")))
+    chosen = lists.select(pseudonym("email").alias("email_id"), "list").select("email_id", F.inline("list"))
     published, model_hits, baseline_hits = run_together(
         spark,
         [
@@ -74,33 +81,73 @@ def _purchases(shop: Shop, cut: datetime) -> DataFrame:
     return lookup(bought, categories, "product_id", "inner")
 
 
-def _offers(history: DataFrame, stock: DataFrame, slots: int, shop_weight: float) -> DataFrame:
-    """The ``score`` of every product that could be among a person's best: the first ``slots`` they lack on each shelf.
+def _stretches(history: DataFrame, stock: DataFrame, slots: int, shop_weight: float) -> DataFrame:
+    """The spots from ``start`` to ``end`` that hold the first ``slots`` products a person lacks on each shelf.
 
-    A product scores its number of buyers, weighted by the person's share of all purchases in its category: that is
-    how many of it one would expect among purchases like theirs. A lacking product lies at most ``slots`` spots behind
-    the start of the shelf or behind an owned one. That gives a few candidates per purchase, however many a person
-    has, with no list of them in any one place.
+    The bits of ``taken`` mark the spots that they own, and ``weight`` is their share of all purchases on the shelf.
+    The first stretch of a shelf is nearly always enough. Whoever owns too much of it also gets the next ones with a
+    free spot, however deep. Each is a row of its own, so no list of a person's purchases is in any one place.
     """
     shelves = stock.groupBy("shelf").agg(*named(first=F.min("spot"), last=F.max("spot"), purchases=F.sum("buyers")))
+    shelves, shelf_facts = materialize(shelves)
+    shelves = _broadcast_if_few(shelves, shelf_facts["row_count"])
+    place, offset = ["product_id", "category_name", "shelf"], (F.col("spot") - F.col("first")) % _STRETCH
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
+    spots = lookup(stock, shelves, "shelf", match_nulls=True).withColumns({"start": F.col("spot") - offset, "bit": bit})
+    fronts = _broadcast_if_few(spots.where("start = first").select(*place, "bit"), shelf_facts["row_count"] * _STRETCH)
+
+    taken = F.coalesce(F.bit_or("bit"), F.lit(0)).alias("taken")
+    tastes = lookup(_on_shelves(history), fronts, place, match_nulls=True).groupBy("email", "shelf")
+    tastes = lookup(tastes.agg(F.count("*").alias("own"), taken), shelves, "shelf", match_nulls=True)
     weight = F.when(F.isnotnull("shelf"), F.col("own") / F.col("purchases")).otherwise(0) + shop_weight
-    tastes = _on_shelves(history).groupBy("email", "shelf").agg(F.count("*").alias("own"))
     deepest = F.least("last", F.col("first") + F.col("own") + slots - 1)
-    tastes = lookup(tastes, shelves, "shelf", match_nulls=True)
-    tastes, _ = materialize(tastes.select("email", "shelf", "first", *named(weight=weight, deepest=deepest)))
-
-    owned = lookup(history, stock, "product_id", "inner").select("email", "shelf", F.col("spot").alias("start"))
-    in_the_way = lookup(owned, tastes, ["email", "shelf"], "inner", match_nulls=True).where("start <= deepest")
-    start = F.col("start")
-    free = (
-        in_the_way.unionByName(tastes.withColumn("start", F.col("first") - 1))
-        .withColumn("spot", F.explode(F.sequence(F.greatest(start, "first"), F.least(start + slots, "deepest"))))
-        .groupBy("email", "spot", "weight")
-        .agg(F.bool_or(F.col("spot") == start).alias("taken"))
-        .where("NOT taken")
+    tastes = tastes.select("email", "shelf", "taken", *named(start="first", weight=weight, deepest=deepest))
+    next_start = F.col("start") + _STRETCH
+    reach = F.least(F.col("start") + F.bit_count("taken") + slots - 1, "deepest")
+    tastes, facts = materialize(tastes, deep=F.count_if(reach >= next_start))
+
+    deep = tastes.where(reach >= next_start)
+    collectors = _broadcast_if_few(deep.select("email", "shelf", "weight", "deepest"), facts["deep"])
+    collected = _on_shelves(lookup(history, collectors.select("email"), "email", "semi"))
+    collected = lookup(collected, collectors, ["email", "shelf"], "inner", match_nulls=True)
+    further = (
+        lookup(collected, spots.where("start > first").select(*place, "start", "bit"), place, "inner", match_nulls=True)
+        .where("start <= deepest")
+        .unionByName(
+            deep.withColumn("start", F.explode(F.sequence(next_start, "deepest", F.lit(_STRETCH)))),
+            allowMissingColumns=True,
+        )
+        .groupBy("email", "shelf", "start", "weight", "deepest")
+        .agg(taken)
+        .where(F.bit_count("taken") < _STRETCH)
     )
-    offers = lookup(free, stock, "spot", "inner").groupBy("email", "product_id")
-    return offers.agg(F.max(F.col("buyers") * F.col("weight")).alias("score"))
+    further, _ = materialize(top_per_group(further, ["email", "shelf"], ["start"], slots).drop("place"))
+    return tastes.unionByName(further).withColumn("end", F.least(reach, next_start - 1))
+
+
+def _offers(stretches: DataFrame, stock: DataFrame, tasks: int) -> DataFrame:
+    """The ``score`` of every product that could be among a person's best: those they lack in their stretches.
+
+    A product scores its number of buyers, weighted by the person's share of all purchases in its category: that is
+    how many of it one would expect among purchases like theirs. Offers far outnumber purchases, so the stretches are
+    dealt out by person first, and each task makes and ranks its own offers.
+    """
+    of_anyone = stretches.groupBy("start").agg(*named(end=F.max("end"), taken=F.bit_and("taken")))
+    reached, facts = materialize(_free_spots(of_anyone).select("spot"))
+    on_offer = lookup(stock, _broadcast_if_few(reached, facts["row_count"]), "spot", "semi")
+    free = _free_spots(stretches.repartition(tasks, "email"))
+    offers = lookup(free, _broadcast_if_few(on_offer, facts["row_count"]), "spot", "inner")
+    return offers.groupBy("email", "product_id").agg(F.max(F.col("buyers") * F.col("weight")).alias("score"))
+
+
+def _free_spots(stretches: DataFrame) -> DataFrame:
+    spots = stretches.withColumn("spot", F.explode(F.sequence("start", "end")))
+    return spots.where(F.bit_get("taken", (F.col("spot") - F.col("start")).cast("int")) == 0)
+
+
+def _broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Adaptive execution would broadcast them too, but only after it has shuffled the other side."""
+    return F.broadcast(rows) if row_count <= _BROADCAST_ROWS else rows
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
@@ -112,7 +159,8 @@ def _ranked(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _hits(lists: DataFrame, later: DataFrame) -> int:
-    return later.join(lists, ["email", "product_id"], "semi").select("email").distinct().count()
+    offered = lookup(later, lists.select("email", F.col("list.product_id").alias("offered")), "email", "inner")
+    return offered.where(F.array_contains("offered", F.col("product_id"))).select("email").distinct().count()
 
 
 def _best_seller_hits(history: DataFrame, later: DataFrame, products: DataFrame, slots: int) -> int:

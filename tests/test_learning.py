@@ -10,6 +10,7 @@ import pytest
 
 from feira.customers.behaviour import buying_habits
 from feira.defaults import AS_OF_DAY
+from feira.learning import recommendations
 from feira.learning.categories import product_category_model
 from feira.learning.lateness import late_delivery_model, order_features
 from feira.learning.loyalty import repeat_purchase_model
@@ -18,8 +19,9 @@ from feira.learning.segments import HABITS, assign_segments, customer_clusters
 from feira.learning.sentiment import LOW_REVIEW, low_review_model, with_terms
 from feira.learning.training import load_model
 from feira.models.entities import Shop
+from feira.storage.frames import materialize
 from tests.sound import customer, line, order, review, sound_tables
-from tests.support import email_id, last_record, raw_rows, sample_folder, sql_rows, tuples_of, write_tables
+from tests.support import email_id, last_record, plan_of, raw_rows, sample_folder, sql_rows, tuples_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -140,6 +142,49 @@ def test_recommendations_equal_a_ranking_of_all_products(spark, tmp_path):
     assert tuples_of(product_recommendations(spark, data_dir)) == Counter(expected)
 
 
+def test_offers_are_ranked_where_they_are_made(spark, sound, settings, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, **measures):
+        plans.append(plan_of(rows))
+        return materialize(rows, **measures)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(recommendations, "materialize", noting_the_plan)
+    product_recommendations(spark, sound)
+    (ranking,) = (plan for plan in plans if "AS slot#" in plan)
+    after_making_offers = ranking[: ranking.index("Generate explode(sequence")]
+    assert " Exchange " not in after_making_offers
+
+
+@pytest.mark.parametrize(("slots", "broadcasts"), [(1, True), (10, True), (10, False), (70, True)])
+def test_collectors_are_offered_the_gaps_deep_in_a_shelf(spark, tmp_path, settings, monkeypatch, slots, broadcasts):
+    category = {f"p{number:04}": "large" if number < 1000 else "small" for number in range(1128)}
+    products, draw = sorted(category), random.Random(7)
+    gaps = set(products[63:65] + products[127:129] + products[990:1003])
+    owned = {f"first{size}": set(products[:size]) for size in (1, 54, 55, 63, 64, 65, 128, 900, 1125, 1128)}
+    owned |= {"gaps": set(products) - gaps, "only_gaps": gaps, "most": set(draw.sample(products, 1050))}
+    owned["the_rest"] = set(products) - owned["most"]
+    data_dir = write_tables(
+        tmp_path,
+        products=[{"product_id": product, "product_category_name": name} for product, name in category.items()],
+        customer_pii=[customer(name, email=name) for name in owned],
+        raw_orders=[order(name, customer_id=name, order_purchase_timestamp=datetime(2024, 1, 1)) for name in owned],
+        order_items=[line(name, n, product_id=product) for name in owned for n, product in enumerate(owned[name])],
+    )
+    buyers = Counter(product for own in owned.values() for product in own)
+    sales, expected = Counter(map(category.get, buyers.elements())), []
+    for name, own in owned.items():
+        taste = Counter(map(category.get, own))
+        weights = {shelf: taste[shelf] / sales[shelf] + PRIOR_PURCHASES / buyers.total() for shelf in sales}
+        ranking = sorted((-buyers[new] * weights[category[new]], new) for new in buyers.keys() - own)
+        expected += [(email_id(name), slot, product) for slot, (_, product) in enumerate(ranking[:slots], 1)]
+    if not broadcasts:
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(recommendations, "_BROADCAST_ROWS", 0)
+    assert tuples_of(product_recommendations(spark, data_dir, slots=slots)) == Counter(expected)
+
+
 def test_repeat_purchases_are_predicted_well_and_without_bias(spark, large_sample, warehouse):
     scores = repeat_purchase_model(spark, large_sample, warehouse).toPandas()
     assert float(last_record(warehouse, "repeat_purchase")["area_under_roc"]) >= 0.78
