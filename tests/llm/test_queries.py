@@ -1,5 +1,7 @@
 """The operators with their production settings on the sample corpus."""
 
+from hashlib import sha256
+
 import duckdb
 import pytest
 
@@ -7,6 +9,7 @@ from feira.llm import queries
 from feira.llm.__main__ import main
 from feira.llm.corpus import read_corpus_table
 from feira.llm.token_files import read_token_files
+from tests.llm.support import bag, prose, table
 from tests.support import assert_same_rows, plan_of, rows_of, sql_of
 
 STATED = (queries.near_duplicates, queries.benchmark_contamination, queries.embedding_neighbours)
@@ -28,6 +31,27 @@ def test_the_command_line_leaves_token_files_and_their_index(spark, sample, tmp_
     assert_same_rows(rows_of(index), rows_of(read_token_files(spark, f"{tmp_path}/tokens").drop("ids")))
 
 
+def test_repeated_passages_go_by_their_bytes_and_not_by_their_words(spark, tmp_path):
+    # The texts are made up for the test. The brackets differ, so that a repeat ends where its passage does.
+    short, long, one_word = prose(1, 99)[:399], prose(2, 99)[:400], prose(3, 99).replace(" ", "")[:400]
+    assert len(short.split()) > 50
+    texts = [f"{left}{passage}{right}" for passage in (short, long, one_word) for left, right in ("<>", "()")]
+    texts.append(prose(4, 200)[:900])
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (0, 401, 0, 0, texts[0]),
+        (1, 401, 0, 0, texts[1]),
+        (2, 402, 400, 1, "<>"),
+        (3, 402, 400, 1, "()"),
+        (4, 402, 400, 1, "<>"),
+        (5, 402, 400, 1, "()"),
+        (6, 900, 0, 0, texts[6]),
+    ]
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert bag(found) == [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in expected]
+
+
 def test_held_out_quality(spark, sample):
     scored = queries.document_quality(spark, sample).join(read_corpus_table(spark, sample, "labels"), "doc_id")
     held_out = scored.where("held_out").toPandas()
