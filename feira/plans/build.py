@@ -2,12 +2,15 @@
 
 A failure holds back only the models that descend from the table at fault. Their earlier versions
 stay in place, so analysts see yesterday's good data rather than today's bad data.
+
+Most staging checks look at values that stand in a raw column as they are. Those share the scan of the
+source checks, and only the columns that a view computes take a second one.
 """
 
 import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from functools import partial
 
@@ -16,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.models.descriptions import DESCRIPTIONS
 from feira.models.lineage import MARTS, MODELS, STAGING_VIEWS, Model
-from feira.quality.checks import Check, Field, Finding, Stage, run_checks
+from feira.quality.checks import Check, Field, Finding, Kind, Stage, run_checks
 from feira.quality.contracts import ContractError, enforce_contract
 from feira.quality.reports import report_findings
 from feira.quality.rules import CONVERSION_CHECKS, NON_BLOCKING, SOURCE_CHECKS, STAGING_CHECKS
 from feira.session import run_together
+from feira.sources.schemas import file_columns
 from feira.sources.tables import find_table, read_as_stored, read_table
+from feira.storage.catalog import unchanged_columns
 from feira.storage.frames import column_types
 from feira.storage.warehouse import Layer, Warehouse
 
@@ -77,13 +82,17 @@ def warehouse_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return warehouse.report("build_status", lines, STATUS_COLUMNS)
 
 
-def build_models(warehouse: Warehouse, data_dir: str) -> Build:
-    """Build all models from the raw tables in ``data_dir``; the findings go to ``audit.build_checks``."""
+def build_models(warehouse: Warehouse, data_dir: str, nulls: Mapping[Field, int] | None = None) -> Build:
+    """Build all models from the raw tables in ``data_dir``; the findings go to ``audit.build_checks``.
+
+    A caller that counted the ``nulls`` of raw columns while loading them can spare the checks counting them again.
+    """
     spark, build = warehouse.spark, Build()
     warehouse.describe(DESCRIPTIONS)
     sources = run_together(spark, (partial(attach_source, warehouse, data_dir, table) for table in STAGING_VIEWS))
     relations = {table: rows for table, rows in zip(STAGING_VIEWS, sources, strict=True) if rows is not None}
-    build.findings += _evaluate(SOURCE_CHECKS, relations)
+    found = _check_raw_tables(relations, nulls or {})
+    build.findings += [found[check] for check in SOURCE_CHECKS]
 
     for view in filter(build.allows, STAGING_VIEWS.values()):
         try:
@@ -92,7 +101,8 @@ def build_models(warehouse: Warehouse, data_dir: str) -> Build:
             log.error("%s cannot be staged: %s", view.parent, error)
             build.findings.append(Finding(Stage.STAGING, view.parent, None, "contract", None, False))
     checks = [check for check in STAGING_CHECKS + CONVERSION_CHECKS if build.allows(STAGING_VIEWS[check.table])]
-    build.findings += _evaluate(checks, relations)
+    found |= _evaluate([check for check in checks if check not in found], relations)
+    build.findings += [found[check] for check in checks]
     report_findings(warehouse, "build_checks", build.findings)
 
     for model in filter(build.allows, MODELS.values()):
@@ -138,11 +148,39 @@ def _rows(warehouse: Warehouse, model: Model) -> DataFrame:
     return enforce_contract(model, model.transform(warehouse.spark.table(_parent(warehouse, model))))
 
 
-def _evaluate(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> list[Finding]:
+def _check_raw_tables(tables: Mapping[str, DataFrame], nulls: Mapping[Field, int]) -> dict[Check, Finding]:
+    """The findings of all checks that the raw columns can answer. What both stages ask is counted once."""
+    restated = {check: check for check in SOURCE_CHECKS}
+    for table, rows in tables.items():
+        restated |= _as_source_checks(table, rows)
+    needed = dict.fromkeys(restated.values())
+    counted = [check for check in needed if check.kind == Kind.NOT_NULL and check.field in nulls]
+    found = {check: check.finding(nulls[check.field]) for check in counted}
+    found |= _evaluate([check for check in needed if check not in found], tables)
+    return {check: check.finding(found[on_raw].failures) for check, on_raw in restated.items()}
+
+
+def _as_source_checks(table: str, rows: DataFrame) -> dict[Check, Check]:
+    """A table's staging checks whose values stand in a raw column, each with the same check of that column."""
+    # A check may raise an error on a column whose type has drifted, so it has to wait for the view's contract.
+    if not file_columns(table).items() <= column_types(rows).items():
+        return {}
+    view = STAGING_VIEWS[table]
+    origins = {Field(view.name, name): source for name, source in unchanged_columns(rows, view.transform(rows)).items()}
+    origins |= {Field(table, name): name for name in rows.columns}
+    return {
+        check: replace(check, stage=Stage.SOURCE, field=Field(table, origins[check.field]))
+        for check in STAGING_CHECKS + CONVERSION_CHECKS
+        if check.field in origins and not check.parent
+    }
+
+
+def _evaluate(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> dict[Check, Finding]:
     """Run the checks. One whose table or column has gone missing fails without being run."""
     present = {Field(name, column) for name, rows in relations.items() for column in rows.columns}
     runnable = [check for check in checks if present.issuperset(check.fields_read)]
-    return run_checks(runnable, relations) + [check.finding(None) for check in checks if check not in runnable]
+    found = dict(zip(runnable, run_checks(runnable, relations), strict=True))
+    return {check: found.get(check, check.finding(None)) for check in checks}
 
 
 def _settle_mart(warehouse: Warehouse, mart: Model, passed: bool) -> int | None:

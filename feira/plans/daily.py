@@ -6,13 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from feira.models.lineage import MARTS
+from feira.models.lineage import MARTS, STAGING_VIEWS
 from feira.plans.build import build_models
-from feira.quality.checks import Stage
+from feira.quality.checks import Field, Stage
 from feira.rates.history import HISTORY_FILE, RateHistory, refresh_raw_rates, refresh_window
 from feira.session import run_together
 from feira.sources.csv_files import read_csv
-from feira.sources.loading import DAILY_FILES, load_files
+from feira.sources.loading import DAILY_FILES, load_files, null_counts
 from feira.sources.schemas import SCHEMAS
 from feira.sources.tables import read_table
 from feira.storage.files import Files
@@ -45,13 +45,15 @@ def run_daily(
     spark = warehouse.spark
     rates = partial(_refresh_rates, warehouse, landing_dir, answers_dir or landing_dir, run_date, strict)
     run_together(spark, [rates, partial(load_files, warehouse, landing_dir, [*DAILY_FILES, *renamed])])
-    build = build_models(warehouse, warehouse.location(Layer.RAW))
+    loads = {table: warehouse.table(Layer.RAW, table).versions.current().facts for table in STAGING_VIEWS}
+    nulls = {Field(table, name): count for table in loads for name, count in null_counts(table, loads[table]).items()}
+    build = build_models(warehouse, warehouse.location(Layer.RAW), nulls)
 
     at_source, at_staging = build.failed_checks(Stage.SOURCE), build.failed_checks(Stage.STAGING)
     lines = []
     for mart in MARTS:
         table = mart.source_table
-        loaded = warehouse.table(Layer.RAW, table).versions.current().facts["row_count"]
+        loaded = loads[table]["row_count"]
         staging_failures = None if at_source[table] else at_staging[table]
         lines.append((mart.name, mart.layer, table, loaded, at_source[table], staging_failures, build.allows(mart)))
     return warehouse.report("daily_run", lines, REPORT_COLUMNS)

@@ -73,6 +73,12 @@ def load_numbered(warehouse: Warehouse, path: str, table: str) -> DataFrame:
     return warehouse.publish(Layer.RAW, f"{table}_records", rows.withColumnRenamed(LINE_NO, "record_no"))
 
 
+def null_counts(table: str, facts: Facts) -> dict[str, int]:
+    """The nulls that a load counted in each column. A version that was written in another way has no such facts."""
+    counted = (column for column in file_columns(table) if f"values_{column}" in facts)
+    return {column: facts["row_count"] - facts[f"values_{column}"] for column in counted}
+
+
 def _column_measures(table: str) -> dict[str, Column]:
     measures = {}
     for column, kind in file_columns(table).items():
@@ -85,6 +91,5 @@ def _column_measures(table: str) -> dict[str, Column]:
 
 def _report_lines(table: str, facts: Facts) -> Iterator[tuple]:
     rows = facts["row_count"]
-    for column in file_columns(table):
-        nulls = rows - facts[f"values_{column}"]
+    for column, nulls in null_counts(table, facts).items():
         yield table, column, rows, nulls, facts.get(f"empties_{column}"), facts.get(f"chars_{column}")

@@ -36,14 +36,23 @@ def create_view(view: str, parent: str, projection: DataFrame, descriptions: Des
 
     A view that outlives the session has to be SQL, so Spark is asked for the SQL of each column.
     """
-    columns = projection._jdf.queryExecution().analyzed().projectList()
-    select_list = ", ".join(columns.apply(place).sql() for place in range(columns.size()))
+    select_list = ", ".join(_column_sql(projection))
     names = ", ".join(f"`{name}` {descriptions.clause(view, name)}" for name in projection.columns)
     projection.sparkSession.sql(
         f"CREATE OR REPLACE VIEW {view} ({names}) {descriptions.clause(view)} AS SELECT {select_list} FROM {parent}"
     )
 
 
+def unchanged_columns(parent: DataFrame, projection: DataFrame) -> dict[str, str]:
+    """The columns that a single ``select`` only copies, renames or casts to their own type, with their old names."""
+    return {
+        name: source
+        for name, sql in zip(projection.columns, _column_sql(projection), strict=True)
+        for source, kind in parent.dtypes
+        if sql.removesuffix(f" AS {name}") in (source, f"CAST({source} AS {kind.upper()})")
+    }
+
+
 def point_table(
     spark: SparkSession,
     table: str,
@@ -98,6 +107,11 @@ def set_property(spark: SparkSession, table: str, key: str, value: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_quoted(key)} = {_quoted(value)})")
 
 
+def _column_sql(projection: DataFrame) -> list[str]:
+    columns = projection._jdf.queryExecution().analyzed().projectList()
+    return [columns.apply(place).sql() for place in range(columns.size())]
+
+
 def _update_descriptions(spark: SparkSession, table: str, descriptions: Descriptions) -> None:
     if descriptions.of(table) is None:
         return
