csv_type_detection: take the header from the first line

Symptom: Detecting types read every export four times, and shuffled it twice if quoted text spanned lines.
Evidence: On 0.08 GB, finding the eight headers took 16 full scans, 5.0 million rows and 59 MB of shuffle, because read_header ran the whole record reader to keep one row.
Fix: read_header reads only the first line of the first file that has any. A header that is blank, malformed or spans lines still goes through the record reader. All records are still validated when their values are counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1158 -> 824 s, shuffle 1.18 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 6.58 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 4474 -> 3164 s, shuffle 7.06 -> 3.20 GB, spill 6.91 -> 0.00 GB, read 74.14 -> 39.43 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1144 -> 836 s, shuffle 1.17 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 6.54 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.times import as_instant, as_utc_time
 from feira.operators.ranking import POSITION_BITS, close_gaps
-from feira.sources.csv_records import read_records
+from feira.sources.csv_records import read_first_header, read_records
 from feira.sources.schemas import LINE_NO
 from feira.storage.files import Files
 from feira.storage.frames import Facts, column_types, ddl, materialize, measured
@@ -67,10 +67,10 @@ def read_numbered_csv(spark: SparkSession, path: str, columns: Mapping[str, str]
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of the first file."""
-    header = read_records(spark, path, headers=True).orderBy(LINE_NO).first()
+    header = read_first_header(spark, path)
     if header is None:
         raise ValueError(f"{path} has no header.")
-    return next(csv.reader([header.text]))
+    return next(csv.reader([header]))
 
 
 def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False, line_end: str = LF) -> Facts:

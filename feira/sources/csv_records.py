@@ -6,7 +6,10 @@ starts. If no line ends inside quotes, lines are records and nothing is shuffled
 once, to the split in which their record starts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
@@ -21,6 +24,9 @@ _LINE = rf"\A(?:{_FIELD},)*+(?:{_FIELD}\r?|{_QUOTED})\z"
 _SPLIT = ["path", "offset"]
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
+# Spark takes a path for a pattern unless these are escaped.
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_records(spark: SparkSession, path: str, headers: bool = False) -> DataFrame:
     """The ``text`` of every record after each file's header, or else of the ``headers``. Blank lines are skipped.
@@ -46,6 +52,26 @@ def read_records(spark: SparkSession, path: str, headers: bool = False) -> DataF
     return records.where(is_wanted).select(line_no.alias(LINE_NO), without_line_end.alias("text"))
 
 
+def read_first_header(spark: SparkSession, path: str) -> str | None:
+    """The text of the first header. If it is a single well-formed line, nothing after that line is read."""
+    line = _first_line(spark, path)
+    if line and line.is_record:
+        return line.text.removesuffix("\r")
+    header = read_records(spark, path, headers=True).orderBy(LINE_NO).first()
+    return header.text if header else None
+
+
+def _first_line(spark: SparkSession, path: str) -> Row | None:
+    """The ``text`` that the first file with any lines starts with, and whether that line ``is_record`` on its own."""
+    text = F.col("text")
+    is_record = text.rlike(_LINE) & ~F.col("is_odd") & ~text.isin("", "\r")
+    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
+        lines = _read_lines(spark, _GLOB_SIGNS.sub(r"\\\g<0>", file))
+        if line := lines.select(text, is_record.alias("is_record")).first():
+            return line
+    return None
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     # Left open, this follows the number of executors, and two scans could cut the files at different places.
     spark.conf.set(_LEAST_SPLITS, spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism)

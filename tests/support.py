@@ -6,6 +6,7 @@ import inspect
 import io
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
@@ -102,6 +103,21 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return output.getvalue()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """Run an action, and return the number of tasks in each stage that ran for it."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    planned = filter(None, map(tracker.getStageInfo, sorted(stages)))
+    return [stage.numCompletedTasks for stage in planned if stage.numCompletedTasks]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants as zone-less UTC times."""
 

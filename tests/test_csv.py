@@ -6,14 +6,14 @@ from datetime import date, datetime
 
 import pytest
 
-from feira.sources.csv_files import BYTE_ORDER_MARK, read_csv, write_csv
+from feira.sources.csv_files import BYTE_ORDER_MARK, read_csv, read_header, write_csv
 from feira.sources.detection import detect_types, detected_schema
 from feira.sources.loading import load_files, load_numbered, load_table, table_name
 from feira.sources.schemas import LINE_NO, file_columns
 from feira.sources.tables import read_table
 from feira.storage.frames import small_table
 from feira.storage.warehouse import Layer
-from tests.support import JOB_ERRORS, assert_same_rows, plan_of, rows_of, tuples_of
+from tests.support import JOB_ERRORS, assert_same_rows, plan_of, rows_of, stages_of, tuples_of
 
 TRANSLATION = file_columns("category_translation")
 
@@ -157,6 +157,46 @@ def test_types_are_detected_from_all_values_and_can_be_loaded(warehouse, tmp_pat
     assert (1, 2.5, "20000", date(2024, 2, 29), datetime(2024, 1, 1), "a\nb", None) in tuples_of(loaded)
 
 
+def test_a_header_takes_one_task_however_large_the_export(spark, either_size, tmp_path):
+    (tmp_path / "a.csv").touch()
+    for name in ("b.csv", "c.csv"):
+        (tmp_path / name).write_text("a,b\n" + 'x,"y\nz"\n' * 2000)
+    assert stages_of(spark, lambda: read_header(spark, str(tmp_path))) == [1]
+
+
+@pytest.mark.parametrize(
+    ("files", "names"),
+    [
+        ({"a.csv": f'{BYTE_ORDER_MARK}a,"b,""c""",,a\r\n1,2,3,4\r\n'}, ["a", 'b,"c"', "", "a"]),
+        ({"a.csv": 'a,"b\n\nc"\n1,2\n'}, ["a", "b\n\nc"]),
+        ({"a 1.csv": "first", "a!.csv": "second\n" * 9}, ["first"]),
+        ({"[b]{c}*?\\%20+#.csv": "first\n", "b.csv": "second\n"}, ["first"]),
+        ({"a.csv": "", "b.csv": "second\n"}, ["second"]),
+        ({"a.csv": "\r\nvalue\n", "b.csv": "second\n"}, ["second"]),
+    ],
+)
+def test_the_header_is_that_of_the_first_file_that_has_one(spark, any_split_size, tmp_path, files, names):
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    assert read_header(spark, str(tmp_path)) == names
+
+
+@pytest.mark.parametrize("text", ["", "\na,b\n"])
+def test_a_missing_header_is_an_error(spark, tmp_path, text):
+    (tmp_path / "new.csv").write_text(text)
+    with pytest.raises(ValueError, match="has no header"):
+        read_header(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("text", ["a,b\r1,2\r", 'a,"b\n1,2\n', 'a,b\n1,"2\n', 'a,b\n1,2"3"\n', "a,b\n1,2,3\n"])
+def test_no_schema_is_detected_from_a_malformed_file(warehouse, tmp_path, text):
+    (tmp_path / "new.csv").write_bytes(text.encode())
+    with pytest.raises(JOB_ERRORS):
+        detect_types(warehouse, str(tmp_path), ["new.csv"])
+    with pytest.raises(FileNotFoundError):
+        detected_schema(warehouse, "new")
+
+
 @pytest.mark.parametrize(
     ("table", "bad_record"),
     [
