@@ -112,6 +112,30 @@ def test_an_export_is_shuffled_at_most_once(spark, tmp_path, records, shuffles):
     assert plan_of(read_csv(spark, str(tmp_path), {LINE_NO: "bigint", **TRANSLATION})).count(" Exchange ") == shuffles
 
 
+def test_lines_are_joined_in_two_sorts_and_no_aggregation(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('a,b\nx,"y\nz"\n')
+    plan = plan_of(read_csv(spark, str(tmp_path), {LINE_NO: "bigint", **TRANSLATION}))
+    assert (plan.count(" Sort "), plan.count("Aggregate"), plan.count("sort_array")) == (2, 0, 1)
+
+
+def test_joined_records_keep_their_order_nulls_repeats_and_inner_blank_lines(warehouse, any_split_size, tmp_path):
+    records = ['"z\ny,x\n\nw",""', '"z\ny,x\n\nw",""', "", ",", ",", '"\n","\r\n"', "", '"b\n""a""\n",c']
+    (tmp_path / "export.csv").write_bytes("\r\n".join(['"a\nb",c', *records]).encode())
+    expected = [("z\ny,x\n\nw", "")] * 2 + [(None, None)] * 2 + [("\n", "\r\n"), ('b\n"a"\n', "c")]
+    loaded = load_numbered(warehouse, str(tmp_path), "category_translation")
+    assert tuples_of(loaded) == Counter((number, *record) for number, record in enumerate(expected, 1))
+
+
+@pytest.mark.parametrize(
+    "text", ['a,b\nx,"1\n2"3"4\n5"\n', 'a,b\nx,"1\n2"3\n', 'a,b\nx,"1\n2"\ny,3"4"\n', 'a,"b\nc"d\nx,y\n']
+)
+def test_a_stray_quote_in_any_line_fails_and_names_its_file(spark, any_split_size, tmp_path, text):
+    (tmp_path / "one.csv").write_text("a,b\nx,y\n")
+    (tmp_path / "two.csv").write_text(text)
+    with pytest.raises(JOB_ERRORS, match=r"out of place in \S+/two\.csv"):
+        read_csv(spark, str(tmp_path), TRANSLATION).collect()
+
+
 @pytest.mark.parametrize(
     ("kind", "value"),
     [
