@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from feira.sources.csv_files import BYTE_ORDER_MARK, read_csv, read_header, write_csv
 from feira.sources.detection import detect_types, detected_schema
@@ -112,10 +113,24 @@ def test_an_export_is_shuffled_at_most_once(spark, tmp_path, records, shuffles):
     assert plan_of(read_csv(spark, str(tmp_path), {LINE_NO: "bigint", **TRANSLATION})).count(" Exchange ") == shuffles
 
 
+@pytest.mark.parametrize(("record", "stages"), [("x,y\n", 4), ('x,"y\nz"\n', 5)])
+def test_numbering_the_splits_takes_no_stage_of_its_own(spark, either_size, tmp_path, record, stages):
+    (tmp_path / "export.csv").write_text("a,b\n" + record * 2000)
+    assert len(stages_of(spark, lambda: read_csv(spark, str(tmp_path), TRANSLATION).collect())) == stages
+
+
+def test_a_quote_left_open_is_not_closed_by_the_next_file(spark, any_split_size, tmp_path):
+    for name in ("a 1.csv", "a!.csv"):
+        (tmp_path / name).write_text('a,b\nx,y\nz,"w\n')
+    with pytest.raises(SparkRuntimeException, match=r"out of place in \S+/a%201\.csv"):
+        read_csv(spark, str(tmp_path), TRANSLATION)
+
+
 def test_lines_are_joined_in_two_sorts_and_no_aggregation(spark, tmp_path):
     (tmp_path / "export.csv").write_text('a,b\nx,"y\nz"\n')
     plan = plan_of(read_csv(spark, str(tmp_path), {LINE_NO: "bigint", **TRANSLATION}))
-    assert (plan.count(" Sort "), plan.count("Aggregate"), plan.count("sort_array")) == (2, 0, 1)
+    on_lines = plan.partition("BroadcastExchange")[0]
+    assert (on_lines.count(" Sort "), plan.count("Aggregate"), plan.count("sort_array")) == (2, 0, 1)
 
 
 def test_joined_records_keep_their_order_nulls_repeats_and_inner_blank_lines(warehouse, any_split_size, tmp_path):
